@@ -53,8 +53,10 @@ class Tag(NamedTuple):
     whole_class: bool = False
     direct: bool = False
 
-    def __str__(self) -> str:
-        return ".".join([self.name, *(self.css_class or "").split()])
+
+def selector(path: tuple[Tag, ...]) -> str:
+    """A path in the notation of CSS, for messages."""
+    return " ".join(".".join([tag.name, *(tag.css_class or "").split()]) for tag in path)
 
 
 class Page:
@@ -150,7 +152,7 @@ class Text:
         if self.otherwise is not None:
             return self.otherwise.read(page, scope, missing)
         if self.optional_beside is None or page.descend((self.optional_beside,), scope) is None:
-            missing.append(" ".join(map(str, self.path)))
+            missing.append(selector(self.path))
         return None
 
 
@@ -175,7 +177,7 @@ class Each:
     def read(self, page: Page, scope: int, missing: list[str]) -> list | None:
         container = page.descend(self.container, scope)
         if container is None:
-            missing.append(" ".join(map(str, self.container)))
+            missing.append(selector(self.container))
             return None
         return [self.giving.read(page, e, missing) for e in page.select(self.tag, container)]
 
@@ -194,14 +196,15 @@ def _per_page(html: Column | str, read: Callable[[Page], object], result: pa.Dat
 
 
 def read_layout(html: Column | str, layout: Layout) -> Column:
-    """A struct of the layout's fields, plus `missing`: the first required element not found."""
+    """A struct of the layout's fields, plus `missing`: the required elements not found."""
     fields = Fields(**layout)
 
     def read(page: Page) -> dict:
         missing = []
-        return {**fields.read(page, _WHOLE_PAGE, missing), "missing": next(iter(missing), None)}
+        return {**fields.read(page, _WHOLE_PAGE, missing), "missing": list(dict.fromkeys(missing))}
 
-    return _per_page(html, read, pa.struct([*fields.arrow_type, ("missing", pa.string())]))
+    result = pa.struct([*fields.arrow_type, ("missing", pa.list_(pa.string()))])
+    return _per_page(html, read, result)
 
 
 def class_tokens(html: Column | str) -> Column:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.pages import diagnostics, extracts, reading, validation
+from shelfwatch.pages import diagnostics, extracts, reading, relearning, validation
 from shelfwatch.pages.markup import Tag, Text
 from shelfwatch.pages.minishop import Minishop
 from shelfwatch.pages.quarantine import PageIntake
 from shelfwatch.pages.shops import BUILT_IN
 from shelfwatch.sources.files import publish, work_folder
-from shelfwatch.sources.tables import read_table
+from shelfwatch.sources.tables import read_store, read_table
 
 
 def _captures_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -103,3 +103,9 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_wording_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shops' stock wordings, showing which are merely assumed to mean in stock."""
     return diagnostics.stock_wordings(read_table(spark, data_dir, "raw_variants"))
+
+
+def selector_relearning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New extraction rules for the fields that a redesign has moved, with their evidence."""
+    captures = read_table(spark, data_dir, "page_captures")
+    return relearning.propose_selectors(captures, read_store(spark, data_dir))

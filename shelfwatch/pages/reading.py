@@ -45,7 +45,7 @@ def extract_pages(captures: DataFrame, shops: Shops = BUILT_IN) -> DataFrame:
     failure = """cast(CASE
         WHEN NOT registered THEN ('dispatch', 'no extractor is registered for the platform')
         WHEN NOT fetched THEN ('acquire', 'the fetch brought no page')
-        WHEN missing IS NOT NULL THEN ('extract', 'missing element ' || missing)
+        WHEN size(missing) > 0 THEN ('extract', 'missing elements: ' || array_join(missing, ', '))
         WHEN exists(variants, v -> v.stock_text IS NULL)
             THEN ('extract', 'a variant has no stock text of its own')
         WHEN size(variants) > 0 AND item_id IS NULL THEN ('extract', 'the page has no item id')

@@ -6,18 +6,12 @@ from pyspark.sql import functions as F
 from shelfwatch.pages.shops import ALL_PLATFORMS
 from shelfwatch.plans.monitor import Monitor
 from shelfwatch.sources.files import work_folder
-from shelfwatch.sources.tables import read_table, stream_table
-from shelfwatch.store.queries import working_copy
+from shelfwatch.sources.tables import read_run_inputs, read_store, read_table, stream_table
+from shelfwatch.store.folder import working_copy
 
 
 def _new_monitor(spark: SparkSession, data_dir: str) -> Monitor:
-    return Monitor(working_copy(spark, data_dir), work_folder(spark, "monitor"))
-
-
-def run_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The watch lists, captures and runs of a data folder."""
-    names = ("watch_lists", "page_captures", "monitor_runs")
-    return [read_table(spark, data_dir, name) for name in names]
+    return Monitor(working_copy(read_store(spark, data_dir)), work_folder(spark, "monitor"))
 
 
 def monitor_run(
@@ -25,7 +19,7 @@ def monitor_run(
 ) -> DataFrame:
     """Performs one run, by default the oldest captured one, and returns its alerts."""
     monitor = _new_monitor(spark, data_dir)
-    watch_lists, captures, runs = run_inputs(spark, data_dir)
+    watch_lists, captures, runs = read_run_inputs(spark, data_dir)
     if run_id is None:
         run_id = captures.agg(F.min("run_id")).first()[0]
     if run_id is None:
@@ -35,7 +29,7 @@ def monitor_run(
 
 def monitor_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works off all captured runs in order and reports what each one did."""
-    return _new_monitor(spark, data_dir).catch_up(*run_inputs(spark, data_dir))
+    return _new_monitor(spark, data_dir).catch_up(*read_run_inputs(spark, data_dir))
 
 
 def incremental_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

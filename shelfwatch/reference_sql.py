@@ -1,0 +1,17 @@
+"""Plain DuckDB statements of what the queries return, kept in each package's `sql` folder.
+
+They run over the input tables as views and ignore scale. The tests compare the jobs with them.
+"""
+
+from importlib.resources import files
+
+
+def reference_sql() -> dict[str, str]:
+    """The SQL by query name, for the queries that SQL can state."""
+    folders = (package / "sql" for package in files("shelfwatch").iterdir())
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for folder in folders
+        if folder.is_dir()
+        for file in folder.iterdir()
+    }

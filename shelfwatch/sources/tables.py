@@ -46,3 +46,9 @@ def read_store(spark: SparkSession, data_dir: str) -> StoreTables:
     """The stored platforms, items, SKUs and snapshots of a data folder."""
     names = ("shop_platforms", "shop_items", "sku_specs", "sku_status")
     return StoreTables(*(read_table(spark, data_dir, name) for name in names))
+
+
+def read_run_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The watch lists, captures and runs of a data folder, in this order."""
+    names = ("watch_lists", "page_captures", "monitor_runs")
+    return [read_table(spark, data_dir, name) for name in names]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import empty_frame
 from shelfwatch.schemas import column_names
+from shelfwatch.sources.files import work_folder
 from shelfwatch.sources.sinks import BatchLog
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.base import STORE_SCHEMAS, HighWater, Store
@@ -48,5 +49,11 @@ class FolderStore(Store):
         return HighWater(None, None) if self._copy_of is None else _high_water(self._copy_of.status)
 
 
+def working_copy(tables: StoreTables) -> FolderStore:
+    """A writable copy of stored tables, in a new folder under the shared one."""
+    spark = tables.status.sparkSession
+    return FolderStore(spark, work_folder(spark, "store"), copy_of=tables)
+
+
 def _high_water(status: DataFrame) -> HighWater:
     return HighWater(*status.agg(F.max("run_id"), F.max("status_id")).first())

@@ -10,20 +10,15 @@ from shelfwatch.sources.sinks import distinct_runs
 from shelfwatch.sources.tables import read_store, read_table
 from shelfwatch.store import audit, loading, repair, retention, views
 from shelfwatch.store.current_state import CurrentState
-from shelfwatch.store.folder import FolderStore
+from shelfwatch.store.folder import FolderStore, working_copy
 from shelfwatch.store.item_versions import ItemVersions
 
 _ID_RANGE = ("min(status_id) AS first_status_id", "max(status_id) AS last_status_id")
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> FolderStore:
-    """A writable store that starts with the data folder's stored tables."""
-    return FolderStore(spark, work_folder(spark, "store"), copy_of=read_store(spark, data_dir))
-
-
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the waiting observations and returns the appended snapshots with their SKUs."""
-    store = working_copy(spark, data_dir)
+    store = working_copy(read_store(spark, data_dir))
     appended = loading.load(store, read_table(spark, data_dir, "sku_observations"))
     return views.with_spec(appended, store.read("specs"))
 
@@ -45,7 +40,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the store's figures per run, which equal those of an undisturbed load.
     """
-    store = working_copy(spark, data_dir)
+    store = working_copy(read_store(spark, data_dir))
     observations = read_table(spark, data_dir, "sku_observations")
     runs = [observations.where(f"run_id = {run_id}") for run_id in distinct_runs(observations)]
     for run in runs[:-1]:

@@ -19,14 +19,22 @@ from shelfwatch.watching.lists import list_entries
 _MASK_BITS = 63
 
 
-def co_watched_targets(
-    watch_lists: DataFrame, neighbours: int = 5, min_shared: int = 3, long_list: int = 200
+def co_watched_targets(watch_lists: DataFrame, **options: int) -> DataFrame:
+    """Each target's `nearest_targets`, with the lift over what independent choices would give."""
+    listed = list_entries(watch_lists).where("target != ''").select("watcher_id", *TARGET_KEY)
+    everyone = listed.agg(F.countDistinct("watcher_id")).scalar()
+    lift = everyone * F.expr("both_watchers / (double(watchers) * other_watchers)")
+    nearest = nearest_targets(listed, **options)
+    return nearest.withColumn("lift", lift).drop("watchers", "other_watchers")
+
+
+def nearest_targets(
+    listed: DataFrame, neighbours: int = 5, min_shared: int = 3, long_list: int = 200
 ) -> DataFrame:
-    """For each target, the `neighbours` that most of its watchers also watch, with their lift.
+    """For rows of watcher and target, the `neighbours` that share most watchers with each target.
 
     `long_list` is the length from which a list may become a bit. It does not affect the result.
     """
-    listed = list_entries(watch_lists).where("target != ''").select("watcher_id", *TARGET_KEY)
     watching = listed.distinct()
     popular = watching.groupBy(*TARGET_KEY).agg(F.expr("count(*) AS watchers"))
     # Numbered in the order that breaks ties, so only numbers need to travel.
@@ -62,11 +70,9 @@ def co_watched_targets(
         neighbours,
         "neighbour_rank",
     )
-    everyone = listed.agg(F.countDistinct("watcher_id")).scalar()
-    lift = everyone * F.expr("both_watchers / (double(watchers) * other_watchers)")
     return ranked.select(
-        *(*TARGET_KEY, "neighbour_rank", "other_platform", "other_target", "both_watchers"),
-        lift.alias("lift"),
+        *(*TARGET_KEY, "neighbour_rank", "other_platform", "other_target"),
+        *("both_watchers", "watchers", "other_watchers"),
     )
 
 

@@ -19,7 +19,7 @@ from shelfwatch.watching.lists import (
 
 
 def scan_pages(
-    runs: DataFrame, watch_lists: DataFrame, captures: DataFrame, shops: Shops = BUILT_IN
+    watch_lists: DataFrame, captures: DataFrame, runs: DataFrame, shops: Shops = BUILT_IN
 ) -> DataFrame:
     """For each captured run, every target it should have fetched: captured, failed or missing."""
     choice = F.col("platform_choice")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.pages.shops import ALL_PLATFORMS
-from shelfwatch.sources.tables import read_store, read_table
+from shelfwatch.sources.tables import read_run_inputs, read_store, read_table
 from shelfwatch.watching import affinity, coverage, lists
 
 
@@ -19,8 +19,7 @@ def url_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending run's watched targets beside the pages captured for them."""
-    names = ("monitor_runs", "watch_lists", "page_captures")
-    return coverage.scan_pages(*(read_table(spark, data_dir, name) for name in names))
+    return coverage.scan_pages(*read_run_inputs(spark, data_dir))
 
 
 def stale_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,19 @@
+"""Every query that SQL can state returns what its plain DuckDB version returns."""
+
+import pytest
+
+from shelfwatch.reference_sql import reference_sql
+from shelfwatch.registry import all_queries
+from tests.support import assert_matches_sql, duck
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(all_queries()[name](spark, data_dir), SQL[name], data_dir)
+
+
+def test_awkward_tables_give_every_query_something_to_find(awkward_dir):
+    tables = duck(awkward_dir)
+    assert [name for name, sql in SQL.items() if not tables.sql(sql).fetchall()] == []
