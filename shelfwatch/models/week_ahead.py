@@ -52,7 +52,7 @@ def situations(store: StoreTables, hold_out_hours: int = 168) -> DataFrame:
     ).selectExpr(
         *("specs_id", "days_back", "ran_out", "low"),
         f"""struct(
-            days_back AS age, current_price, discount, inventory, in_stock,
+            days_back % 7 AS age, current_price, discount, inventory, in_stock,
             min(if(price_step != 0, days_back, NULL)) OVER ({in_time}) - days_back AS steady_days,
             max(days_back) OVER ({in_time}) - days_back AS known_days,
             count_if(price_step < 0) {past_month} AS recent_cuts,

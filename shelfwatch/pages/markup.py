@@ -38,7 +38,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""", re.ASCII)
 _CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
-_WHOLE_PAGE = -1
+
+# The scope that encloses all elements.
+WHOLE_PAGE = -1
 
 
 class Tag(NamedTuple):
@@ -67,7 +69,7 @@ class Page:
         self._texts, self._attributes = pieces[0::4], pieces[3::4]
         self._by_name = defaultdict(list)
         self._parent, self._end = {}, {}
-        open_elements, open_names = [(_WHOLE_PAGE, "")], defaultdict(int)
+        open_elements, open_names = [(WHOLE_PAGE, "")], defaultdict(int)
         for position, tag in enumerate(pieces[2::4]):
             if tag is None:
                 continue
@@ -133,43 +135,55 @@ class Page:
 
 
 class Text:
-    """The text of the element that `path` leads to, or else what the rule `otherwise` reads.
+    """The text of the element that `path` leads to, or else of the first of the `fallbacks`.
 
-    The element is required, except where the element `optional_beside` exists.
+    The element is required, except where the sibling field `optional_beside` was found.
     """
 
     arrow_type = pa.string()
 
     def __init__(
-        self, *path: Tag, otherwise: "Text | None" = None, optional_beside: Tag | None = None
+        self, *path: Tag, fallbacks: tuple[Tag, ...] = (), optional_beside: str | None = None
     ):
-        self.path, self.otherwise, self.optional_beside = path, otherwise, optional_beside
+        self.path, self.fallbacks, self.optional_beside = path, fallbacks, optional_beside
+
+    def or_else(self, tag: Tag) -> "Text":
+        """This rule with one more place to look, as after a redesign."""
+        fallbacks = (*self.fallbacks, tag)
+        return Text(*self.path, fallbacks=fallbacks, optional_beside=self.optional_beside)
 
     def read(self, page: Page, scope: int, missing: list[str]) -> str | None:
-        element = page.descend(self.path, scope)
-        if element is not None:
-            return page.text(element)
-        if self.otherwise is not None:
-            return self.otherwise.read(page, scope, missing)
-        if self.optional_beside is None or page.descend((self.optional_beside,), scope) is None:
-            missing.append(selector(self.path))
+        for path in (self.path, *((tag,) for tag in self.fallbacks)):
+            element = page.descend(path, scope)
+            if element is not None:
+                return page.text(element)
+        missing.append(selector(self.path))
         return None
 
 
 class Fields:
     """Several named rules, read from the same element."""
 
+    optional_beside = None
+
     def __init__(self, **rules: "Rule"):
         self.rules = rules
         self.arrow_type = pa.struct({name: rule.arrow_type for name, rule in rules.items()})
 
     def read(self, page: Page, scope: int, missing: list[str]) -> dict:
-        return {name: rule.read(page, scope, missing) for name, rule in self.rules.items()}
+        lacking = {name: [] for name in self.rules}
+        values = {name: rule.read(page, scope, lacking[name]) for name, rule in self.rules.items()}
+        for name, rule in self.rules.items():
+            if values.get(rule.optional_beside) is None:
+                missing += lacking[name]
+        return values
 
 
 class Each:
     """The rule `giving` for every match of the last step of `path`; earlier steps are required."""
 
+    optional_beside = None
+
     def __init__(self, *path: Tag, giving: "Rule"):
         self.container, self.tag, self.giving = path[:-1], path[-1], giving
         self.arrow_type = pa.list_(giving.arrow_type)
@@ -201,7 +215,7 @@ def read_layout(html: Column | str, layout: Layout) -> Column:
 
     def read(page: Page) -> dict:
         missing = []
-        return {**fields.read(page, _WHOLE_PAGE, missing), "missing": list(dict.fromkeys(missing))}
+        return {**fields.read(page, WHOLE_PAGE, missing), "missing": list(dict.fromkeys(missing))}
 
     result = pa.struct([*fields.arrow_type, ("missing", pa.list_(pa.string()))])
     return _per_page(html, read, result)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.pages import diagnostics, extracts, reading, relearning, validation
-from shelfwatch.pages.markup import Tag, Text
+from shelfwatch.pages.markup import Tag
 from shelfwatch.pages.minishop import Minishop
 from shelfwatch.pages.quarantine import PageIntake
-from shelfwatch.pages.shops import BUILT_IN
+from shelfwatch.pages.shops import BUILT_IN, Runway, Zozotown
 from shelfwatch.sources.files import publish, work_folder
 from shelfwatch.sources.tables import read_store, read_table
 
@@ -33,21 +33,19 @@ def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rejected pages yield once zozotown's redesigned heading is understood."""
-    zozotown = BUILT_IN["zozotown"]
-    heading = Text(*zozotown.layout["name"].path, otherwise=Text(Tag("h1", "p-goods-title")))
-    fixed = BUILT_IN.register(zozotown.with_rules(name=heading))
+    fixed = BUILT_IN.register(Zozotown().with_fallback("name", Tag("h1", "p-goods-title")))
     return _take_pages(spark, data_dir).replay(*_captures_and_runs(spark, data_dir), fixed)
 
 
 def extract_runway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unchecked variant texts from runway's nested-list pages."""
     captures = read_table(spark, data_dir, "page_captures")
-    return reading.raw_variants(captures, BUILT_IN["runway"]).drop("item_id")
+    return reading.raw_variants(captures, Runway()).drop("item_id")
 
 
 def extract_zozotown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unchecked variant texts and item ids from zozotown's definition-list pages."""
-    return reading.raw_variants(read_table(spark, data_dir, "page_captures"), BUILT_IN["zozotown"])
+    return reading.raw_variants(read_table(spark, data_dir, "page_captures"), Zozotown())
 
 
 def platform_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,22 +73,11 @@ def propose_selectors(
 def with_proposals(shops: Shops, proposals: DataFrame) -> Shops:
     """The shops with each proposal, of which there is one per field at most, as a fallback."""
     for proposal in proposals.collect():
-        shop = shops[proposal.platform]
-        rule = _with_fallback(shop.layout[proposal.field], Tag(proposal.tag, proposal.css_class))
-        shops = shops.register(shop.with_rules(**{proposal.field: rule}))
+        tag = Tag(proposal.tag, proposal.css_class)
+        shops = shops.register(shops[proposal.platform].with_fallback(proposal.field, tag))
     return shops
 
 
-def _with_fallback(rule: Text, tag: Tag) -> Text:
-    if rule.otherwise is not None:
-        return Text(*rule.path, otherwise=_with_fallback(rule.otherwise, tag))
-    return Text(*rule.path, otherwise=Text(tag, optional_beside=rule.optional_beside))
-
-
-def _last_resort(rule: Text) -> str:
-    return selector(rule.path) if rule.otherwise is None else _last_resort(rule.otherwise)
-
-
 def _read_fields(captures: DataFrame, shop: Shop, shops: Shops) -> DataFrame:
     """Per page, the `fields` as read today and, if any is missing, all `elements` with a class."""
     rules = {name: rule for name, rule in shop.layout.items() if isinstance(rule, Text)}
@@ -97,7 +86,7 @@ def _read_fields(captures: DataFrame, shop: Shop, shops: Shops) -> DataFrame:
             F.lit(name).alias("field"),
             F.lit(selector(rule.path)).alias("old_selector"),
             F.col(f"page.{name}").alias("text"),
-            F.array_contains("page.missing", _last_resort(rule)).alias("is_missing"),
+            F.array_contains("page.missing", selector(rule.path)).alias("is_missing"),
         )
         for name, rule in rules.items()
     )

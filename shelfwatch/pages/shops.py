@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import ascii_digits, remove_marks, strip
-from shelfwatch.pages.markup import Each, Fields, Layout, Rule, Tag, Text
+from shelfwatch.pages.markup import Each, Fields, Layout, Tag, Text
 
 ALL_PLATFORMS = "all"
 
@@ -45,10 +45,10 @@ class Shop(ABC):
         """The address of a target's page."""
         return target
 
-    def with_rules(self, **rules: Rule) -> Self:
-        """This shop with some fields of its layout read by other rules."""
+    def with_fallback(self, field: str, tag: Tag) -> Self:
+        """This shop, reading a page-level text from `tag` where its usual element is missing."""
         changed = copy(self)
-        changed.layout = {**self.layout, **rules}
+        changed.layout = {**self.layout, field: self.layout[field].or_else(tag)}
         return changed
 
 
@@ -132,9 +132,9 @@ class FashionShop(Shop):
 def _price_rules(regular: Tag, struck: Tag, sale: Tag) -> Layout:
     """A page needs its regular price, or else both of the others."""
     return {
-        "regular_text": Text(regular, optional_beside=sale),
-        "struck_text": Text(struck, optional_beside=regular),
-        "sale_text": Text(sale, optional_beside=regular),
+        "regular_text": Text(regular, optional_beside="sale_text"),
+        "struck_text": Text(struck, optional_beside="regular_text"),
+        "sale_text": Text(sale, optional_beside="regular_text"),
     }
 
 

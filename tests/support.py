@@ -16,6 +16,10 @@ from shelfwatch.sources.tables import TABLE_SCHEMAS, StoreTables
 
 START = dt.datetime(2025, 1, 6)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+DESCRIBED_HISTORY = """
+    FROM sku_status JOIN sku_specs USING (specs_id)
+    JOIN (SELECT DISTINCT ON (platform_id, item_id) * FROM shop_items ORDER BY ALL)
+    USING (platform_id, item_id)"""
 
 
 def at(hours=0, **more):
@@ -70,6 +74,15 @@ def duck(data_dir):
     return connection
 
 
+def fetch(data_dir, sql):
+    return duck(data_dir).sql(sql).fetchall()
+
+
+def area_under_roc(truth, scores):
+    ranks = scores.rank()
+    return 0.5 + (ranks[truth].mean() - ranks[~truth].mean()) / len(ranks)
+
+
 def assert_matches_sql(frame, sql, data_dir):
     expected = duck(data_dir).sql(sql)
     assert frame.columns == expected.columns
