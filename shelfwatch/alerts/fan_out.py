@@ -7,7 +7,7 @@ from shelfwatch.alerts.detection import ALERT_COLUMNS
 from shelfwatch.alerts.digest import MESSAGE, Mail, compose_messages, number_alerts
 from shelfwatch.operators.skew import lookup
 from shelfwatch.sources.files import materialize
-from shelfwatch.watching.lists import item_reference, list_entries, target_reference
+from shelfwatch.watching.lists import stored_product, list_entries, watched_product
 
 WATCHER_OUTBOX = f"run_id bigint, watcher_id bigint, {MESSAGE}"
 _RECIPIENT = ["run_id", "watcher_id"]
@@ -15,12 +15,12 @@ _RECIPIENT = ["run_id", "watcher_id"]
 
 def alerts_per_watcher(alerts: DataFrame, watch_lists: DataFrame) -> DataFrame:
     """One row per watcher and alert on a product that they list, in whatever spelling."""
-    entries = list_entries(watch_lists).withColumn("reference", target_reference())
-    interests = entries.where("reference IS NOT NULL").select("watcher_id", "platform", "reference")
+    entries = list_entries(watch_lists).withColumn("product", watched_product())
+    interests = entries.where("product IS NOT NULL").select("watcher_id", "platform", "product")
     matched = lookup(
         interests.distinct(),
-        alerts.withColumn("reference", item_reference()),
-        ["platform", "reference"],
+        alerts.withColumn("product", stored_product()),
+        ["platform", "product"],
         spread_by=["watcher_id"],
         sample_from=interests,
     )

@@ -6,11 +6,25 @@ from pyspark.sql import functions as F
 from shelfwatch.alerts.detection import latest_two
 from shelfwatch.functions.snapshots import compared_state, has_changed, pair_columns
 from shelfwatch.functions.times import seconds_between
-from shelfwatch.operators.frames import exprs
+from shelfwatch.operators.frames import exprs, overall_max
 from shelfwatch.operators.skew import lookup
 from shelfwatch.operators.timeline import following, greatest_before, previous, total_before
-from shelfwatch.schemas import ITEM_KEY, SPEC_KEY
-from shelfwatch.store.views import by_arrival, by_fetch_time, latest_snapshots, newest
+from shelfwatch.schemas import ITEM_KEY, SKU_KEY, SPEC_KEY
+from shelfwatch.sources.tables import StoreTables
+from shelfwatch.store.views import by_arrival, by_fetch_time, latest_snapshots, newest, sku_catalog
+
+
+def first_sightings(store: StoreTables) -> DataFrame:
+    """SKUs with a single snapshot, which gives the alert rule nothing to compare."""
+    return (
+        latest_snapshots(store.status, F.expr("count(*) AS snapshots"))
+        .where("snapshots = 1")
+        .join(sku_catalog(store), "specs_id")
+        .select(
+            "specs_id", *SKU_KEY, "name", "url", "current_price", "in_stock", "as_of", "run_id",
+            (F.col("run_id") == overall_max(store.status, "run_id")).alias("in_latest_run"),
+        )
+    )
 
 
 def late_snapshots(status: DataFrame) -> DataFrame:
@@ -23,7 +37,7 @@ def late_snapshots(status: DataFrame) -> DataFrame:
     )
     late = scanned.where("as_of < newest_before").select("*", *pair_columns())
     return late.select(
-        *("status_id", "specs_id", "run_id", "as_of", "newest_before"),
+        "status_id", "specs_id", "run_id", "as_of", "newest_before",
         seconds_between("as_of", "newest_before").alias("lag_seconds"),
         F.expr("next_id IS NULL AS is_latest"),
         has_changed().alias("looks_changed"),

@@ -52,11 +52,22 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(changes, work_folder(spark, "change_log"))
 
 
+def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the alerts that each stored run raised, for a store that did not keep them."""
+    alerts = detection.alerts_by_run(read_store(spark, data_dir))
+    return publish(alerts, work_folder(spark, "past_alerts"))
+
+
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes announced if each SKU may speak once in 48 hours, and how many are not."""
     return cooldown.throttle_alerts(read_table(spark, data_dir, "sku_status"))
 
 
+def first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs seen just once: new arrivals that no alert announces, or one-off extraction errors."""
+    return quality.first_sightings(read_store(spark, data_dir))
+
+
 def late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots stored after fresher ones, which can pass an old state off as news."""
     return quality.late_snapshots(read_table(spark, data_dir, "sku_status"))

@@ -43,8 +43,8 @@ def in_stock_alternatives(store: StoreTables, count: int = 3) -> DataFrame:
         lookup(questions, prefixed(slots, "other_", key), key, spread_by=["specs_id"])
         .where("item_id != other_item_id OR color != other_color")
         .selectExpr(
-            *("specs_id", "price", "other_specs_id AS alternative_id"),
-            *("other_price AS alternative_price", "item_id = other_item_id AS same_item"),
+            "specs_id", "price", "other_specs_id AS alternative_id",
+            "other_price AS alternative_price", "item_id = other_item_id AS same_item",
         )
         .distinct()
     )

@@ -37,7 +37,7 @@ def chained_index(store: StoreTables) -> DataFrame:
             F.expr("coalesce(avg(log_step), 0) AS log_link"),
         )
         .selectExpr(
-            *("platform", "week_start", "skus", "matched_skus", "exp(log_link) AS link"),
+            "platform", "week_start", "skus", "matched_skus", "exp(log_link) AS link",
             """100 * exp(sum(log_link) OVER (PARTITION BY platform ORDER BY week_start))
                AS price_index""",
         )

@@ -1,4 +1,4 @@
-"""What can be bought now, judged by each SKU's latest snapshot."""
+"""What can be bought now, according to each SKU's latest snapshot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

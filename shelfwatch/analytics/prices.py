@@ -12,7 +12,7 @@ from shelfwatch.operators.skew import lookup
 from shelfwatch.operators.timeline import greatest_before, least_before
 from shelfwatch.schemas import STATE_FIELDS
 from shelfwatch.sources.files import materialize
-from shelfwatch.store.views import by_fetch_time, last_fetched
+from shelfwatch.store.views import by_fetch_time, first_fetched, last_fetched
 
 
 def record_lows(status: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def record_lows(status: DataFrame) -> DataFrame:
         previous_high=greatest_before("current_price"),
     )
     return scanned.where("in_stock AND current_price < previous_low").selectExpr(
-        *("status_id", "specs_id", "as_of", "current_price", "previous_low", "previous_high"),
+        "status_id", "specs_id", "as_of", "current_price", "previous_low", "previous_high",
         "1 - current_price / previous_low AS saving",
     )
 
@@ -48,15 +48,15 @@ def price_glitches(status: DataFrame, factor: int = 5, min_snapshots: int = 5) -
 def weekly_price_bars(status: DataFrame) -> DataFrame:
     """Opening, highest, lowest and closing price per SKU and week."""
     bars = status.groupBy("specs_id", week_start("as_of").alias("week_start")).agg(
-        F.expr("min_by(current_price, struct(as_of, status_id)) AS open_price"),
+        first_fetched("current_price").alias("open_price"),
         *exprs("max(current_price) AS high_price", "min(current_price) AS low_price"),
         last_fetched("current_price").alias("close_price"),
         *exprs("count(*) AS snapshots", "count_if(in_stock) AS in_stock_snapshots"),
     )
     return bars.selectExpr(
-        *("specs_id", "week_start", "open_price", "high_price", "low_price", "close_price"),
+        "specs_id", "week_start", "open_price", "high_price", "low_price", "close_price",
         "lag(close_price) OVER (PARTITION BY specs_id ORDER BY week_start) AS previous_close",
-        *("snapshots", "in_stock_snapshots"),
+        "snapshots", "in_stock_snapshots",
     )
 
 
@@ -77,7 +77,7 @@ def catalog_at_month_starts(status: DataFrame, stale_hours: int = 72) -> DataFra
         .where("first_month <= last_month")
         .selectExpr(
             "explode(sequence(first_month, last_month, INTERVAL 1 MONTH)) AS month",
-            *("specs_id", "snapshot.*"),
+            "specs_id", "snapshot.*",
         )
         .selectExpr("cast(month AS timestamp_ntz) AS valid_at", "specs_id", *fields)
         .withColumn("is_stale", F.expr(f"as_of < valid_at - INTERVAL {stale_hours:d} HOURS"))

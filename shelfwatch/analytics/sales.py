@@ -14,32 +14,39 @@ from shelfwatch.operators.timeline import (
     least_after,
     least_before,
     previous,
+    total_before,
 )
 from shelfwatch.schemas import ITEM_KEY
 from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import StoreTables
-from shelfwatch.store.views import by_fetch_time, last_fetched, sku_items
+from shelfwatch.store.views import by_fetch_time, first_fetched, last_fetched, sku_items
 
 
 def sale_episodes(status: DataFrame) -> DataFrame:
     """One row per stretch of a SKU's consecutive snapshots on sale."""
-    timeline = by_fetch_time(status)
-    linked = timeline.scan(
-        status,
-        was_on_sale=previous(on_sale()),
-        price_before=previous("current_price"),
+    # The snapshots of one sale all have the same number of full-price snapshots before them.
+    linked = by_fetch_time(status).scan(
+        status.withColumns({"on_sale": on_sale(), "discount": discount()}),
+        episode=total_before("int(NOT on_sale)"),
+        sale_price_before=previous("if(on_sale, current_price, NULL)"),
         next_time=following("as_of"),
     )
-    return timeline.stretches(
-        linked.where(on_sale()),
-        "was_on_sale IS NOT TRUE",
-        F.expr("min_by(status_id, struct(as_of, status_id)) AS first_status_id"),
-        F.expr("min(as_of) AS started_at"),
-        last_fetched("next_time").alias("ended_at"),
-        *exprs("count(*) AS snapshots", "min(current_price) AS lowest_price"),
-        F.max(discount()).alias("max_discount"),
-        F.expr("count_if(was_on_sale AND current_price < price_before) AS further_cuts"),
-        F.expr("bool_or(NOT in_stock) AS sold_out"),
+    return (
+        linked.where("on_sale")
+        .groupBy("specs_id", "episode")
+        .agg(
+            first_fetched("status_id").alias("first_status_id"),
+            F.expr("min(as_of) AS started_at"),
+            last_fetched("next_time").alias("ended_at"),
+            *exprs(
+                "count(*) AS snapshots",
+                "min(current_price) AS lowest_price",
+                "max(discount) AS max_discount",
+                "count_if(current_price < sale_price_before) AS further_cuts",
+                "bool_or(NOT in_stock) AS sold_out",
+            ),
+        )
+        .drop("episode")
     )
 
 
@@ -72,7 +79,7 @@ def _prior_prices(priced: DataFrame, starts: DataFrame, days: int) -> DataFrame:
     the periods answer them. A probe has no status_id and so precedes its instant's snapshots.
     """
     period = F.expr(f"floor(unix_date(to_date(as_of)) / {days:d})")
-    prices = priced.select("specs_id", "as_of", "status_id", "current_price", period.alias("period"))
+    prices = priced.withColumn("period", period)
     probes = starts.selectExpr(
         "specs_id",
         "status_id AS start_id",
@@ -137,7 +144,7 @@ def markdown_outcomes(status: DataFrame, horizon_hours: int = 336) -> DataFrame:
             F.avg(seconds_between("as_of", "next.as_of") / HOUR_SECONDS).alias("mean_hours"),
         )
         .selectExpr(
-            *("depth", "outcome", "markdowns"),
+            "depth", "outcome", "markdowns",
             "markdowns / sum(markdowns) OVER (PARTITION BY depth) AS depth_share",
             "mean_hours",
         )

@@ -55,7 +55,7 @@ def price_bands(store: StoreTables) -> DataFrame:
     )
     bands = distribution(branded, ["brand", "currency"], "current_price", "count", PRICE_BANDS)
     return bands.selectExpr(
-        *("brand", "currency", "total AS snapshots", "low AS min_price", "high AS max_price"),
+        "brand", "currency", "total AS snapshots", "low AS min_price", "high AS max_price",
         *PRICE_BANDS,
     )
 

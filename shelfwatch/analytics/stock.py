@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.snapshots import discount, on_sale, units_left
 from shelfwatch.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
 from shelfwatch.operators.frames import exprs, overall_max
-from shelfwatch.operators.timeline import following, previous
+from shelfwatch.operators.timeline import following, previous, total_before
 from shelfwatch.schemas import ITEM_KEY, SPEC_KEY
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.views import (
     by_fetch_time,
+    first_fetched,
     last_fetched,
     latest_snapshots,
     newest,
@@ -21,30 +22,33 @@ from shelfwatch.store.views import (
 
 def _sold_out_stretches(status: DataFrame) -> DataFrame:
     """Stock-outs, each `ended_at` its restock or, while still open, its last snapshot."""
-    timeline = by_fetch_time(status)
-    linked = timeline.scan(
+    # The snapshots of one stock-out all have the same number of in-stock snapshots before them.
+    linked = by_fetch_time(status).scan(
         status,
-        was_in_stock=previous("in_stock"),
+        episode=total_before("int(in_stock)"),
         price_before=previous("current_price"),
         next=following("struct(as_of AS restocked_at, current_price AS price_after)"),
     )
-    opening = "struct(as_of AS started_at, status_id AS first_status_id, price_before)"
-    return timeline.stretches(
-        linked.where("NOT in_stock"),
-        "was_in_stock IS NOT FALSE",
-        *exprs(f"min({opening}) AS opening", "count(*) AS snapshots", "max(as_of) AS last_seen"),
-        last_fetched("next").alias("closing"),
-    ).selectExpr(
-        *("specs_id", "opening.*", "closing.*", "snapshots"),
-        "coalesce(closing.restocked_at, last_seen) AS ended_at",
+    return (
+        linked.where("NOT in_stock")
+        .groupBy("specs_id", "episode")
+        .agg(
+            first_fetched("struct(status_id AS first_status_id, price_before)").alias("opening"),
+            last_fetched("next").alias("closing"),
+            *exprs("count(*) AS snapshots", "min(as_of) AS started_at", "max(as_of) AS last_seen"),
+        )
+        .selectExpr(
+            "specs_id", "started_at", "snapshots", "opening.*", "closing.*",
+            "coalesce(closing.restocked_at, last_seen) AS ended_at",
+        )
     )
 
 
 def stockout_episodes(status: DataFrame) -> DataFrame:
     """One row per period in which a SKU was sold out, with the prices before and after."""
     return _sold_out_stretches(status).select(
-        *("specs_id", "first_status_id", "started_at", "restocked_at", "snapshots"),
-        *("price_before", "price_after"),
+        "specs_id", "first_status_id", "started_at", "restocked_at", "snapshots",
+        "price_before", "price_after",
         (seconds_between("started_at", "ended_at") / HOUR_SECONDS).alias("hours_out"),
     )
 
@@ -66,8 +70,8 @@ def restock_survival(store: StoreTables) -> DataFrame:
         .groupBy("brand", "wait_days")
         .agg(*exprs("sum(waits) AS waits", "sum(restocked) AS restocked"))
         .selectExpr(
-            *("brand", "wait_days", f"sum(waits) {longest_first} AS at_risk"),
-            *("restocked", "waits - restocked AS censored"),
+            "brand", "wait_days", f"sum(waits) {longest_first} AS at_risk",
+            "restocked", "waits - restocked AS censored",
         )
         .withColumn("still_out", F.product(F.expr("1 - restocked / at_risk")).over(by_length))
     )
@@ -85,7 +89,7 @@ def selling_steps(status: DataFrame) -> DataFrame:
     )
     is_step = F.expr("before.units > 0 AND units <= before.units")
     return linked.select(
-        *("specs_id", "status_id", "as_of", "units"),
+        "specs_id", "status_id", "as_of", "units",
         F.when(is_step, F.expr("bigint(before.units) - units")).alias("sold"),
         F.when(is_step, seconds_between("before.as_of", "as_of")).alias("seconds"),
         F.expr("coalesce(before.discount, 0) AS discount_before"),

@@ -5,10 +5,12 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import WHITE_SPACE, strip
+from shelfwatch.functions.text import strip
 
 _ORIGIN = r"\A(?i:https?)://[A-Za-z0-9.-]++(?::[0-9]++)?+"
-_URL = rf"{_ORIGIN}(?:[/?#][^{WHITE_SPACE}]*+)?\z"
+# All but `text.WHITE_SPACE`. Java matches a property far faster than a list of characters.
+_NOT_WHITE_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
+_URL = rf"{_ORIGIN}(?:[/?#]{_NOT_WHITE_SPACE}*+)?\z"
 _DEFAULT_PORT = r"\A(?:(http://[^:]++):80|(https://[^:]++):443)\z"
 
 

@@ -44,7 +44,7 @@ def similar_item_names(items: DataFrame, threshold: Fraction = Fraction(7, 10))
         .where("name_key != other_name_key OR item < other_item")
         .selectExpr("least(item, other_item) low", "greatest(item, other_item) high", "similarity")
         .selectExpr(
-            *("low.*", "high.platform_id AS other_platform_id", "high.item_id AS other_item_id"),
+            "low.*", "high.platform_id AS other_platform_id", "high.item_id AS other_item_id",
             "similarity",
         )
     )
@@ -64,7 +64,7 @@ def _similar_sets(names: DataFrame, threshold: Fraction) -> DataFrame:
         .select(*key, "name_key", "size", "rest")
     )
     as_smaller = prefixes.where(f"rest * {p + q} >= size * {2 * p}L")
-    candidates = (
+    candidates = materialize(
         block_join(prefixes, prefixed(as_smaller, "other_", key), key)
         .where("other_size < size OR other_size = size AND other_name_key < name_key")
         .where(f"least(rest, other_rest) * {p + q} >= (size + other_size) * {p}L")
@@ -72,9 +72,10 @@ def _similar_sets(names: DataFrame, threshold: Fraction) -> DataFrame:
         .distinct()
     )
     grams = names.select("name_key", "grams")
+    one_side = lookup(candidates, grams, ["name_key"], spread_by=["other_name_key"])
+    others = prefixed(grams, "other_")
     return (
-        candidates.join(grams, "name_key")
-        .join(prefixed(grams, "other_"), "other_name_key")
+        lookup(one_side, others, ["other_name_key"], spread_by=["name_key"], sample_from=candidates)
         .select("name_key", "other_name_key", jaccard("grams", "other_grams").alias("similarity"))
         .where(F.col("similarity") >= float(threshold))
     )

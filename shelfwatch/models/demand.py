@@ -33,8 +33,8 @@ def discount_demand_response(
         .where(f"n >= {min_steps:d}")
         .withColumn("slope", F.expr(slope))
         .selectExpr(
-            *("brand", "n AS step_count", "sx / n AS mean_discount", "sy / n AS mean_rate"),
-            *("slope", "(sy - slope * sx) / n AS intercept"),
+            "brand", "n AS step_count", "sx / n AS mean_discount", "sy / n AS mean_rate",
+            "slope", "(sy - slope * sx) / n AS intercept",
         )
     )
 

@@ -1,12 +1,12 @@
-"""Regularised linear models over hashed tokens such as `brand=acme`.
+"""Regularised linear models over tokens such as `brand=acme`.
 
-Hashing needs no vocabulary, so a model has a fixed size and copes with tokens that it never
-saw. Training frames have the columns `tokens` and `label`.
+Training frames have the columns `tokens` and `label`. A model has one weight for each of the
+most common tokens, so its size is bounded, and it ignores tokens that it does not know.
 """
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.frames import local_frame
 from shelfwatch.sources.files import materialize
 
-HASHED_FEATURES = 1 << 16
+VOCABULARY_SIZE = 1 << 18
 _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-4}
 
 
@@ -51,7 +51,7 @@ def _weighted(examples: DataFrame) -> tuple[DataFrame, float]:
     """
     anchors = local_frame(
         examples.sparkSession,
-        [([], 0.0, 0.01), ([], 1.0, 0.01)],
+        [([""], 0.0, 0.01), ([""], 1.0, 0.01)],
         "tokens array<string>, label double, weight double",
     )
     counted = examples.groupBy("tokens", F.expr("double(label) AS label")).agg(
@@ -62,7 +62,7 @@ def _weighted(examples: DataFrame) -> tuple[DataFrame, float]:
 
 
 def _fit(estimator: Estimator, training: DataFrame) -> PipelineModel:
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    vectorizer = CountVectorizer(
+        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
     )
-    return Pipeline(stages=[hashing, estimator]).fit(training)
+    return Pipeline(stages=[vectorizer, estimator]).fit(training)

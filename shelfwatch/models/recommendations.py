@@ -28,7 +28,7 @@ def recommend(watching: DataFrame, count: int = 10, neighbours: int = 20) -> Dat
     """
     similar = nearest_targets(watching, neighbours, min_shared=2)
     votes = lookup(watching, similar, TARGET_KEY, spread_by=["watcher_id"]).selectExpr(
-        *("watcher_id", "other_platform AS platform", "other_target AS target"),
+        "watcher_id", "other_platform AS platform", "other_target AS target",
         f"both_watchers / (watchers + {_SHRINKAGE}) AS vote",
     )
     # Summed as decimals, so that ties do not depend on the order of the additions.
@@ -48,13 +48,11 @@ def _popularity_votes(watching: DataFrame, count: int) -> DataFrame:
     popular = watching.groupBy(*TARGET_KEY).agg(*exprs("count(*) watchers", "-count(*) rarity"))
     ranked, _ = number_rows(popular, ["rarity", *TARGET_KEY], "rank")
     lengths = watching.groupBy("watcher_id").agg(F.expr("count(*) AS watched"))
-    needed = f"watched + {count:d}"
-    wanted = lengths.withColumn(
-        "first_rank", F.expr(f"explode(sequence(1L, {needed}, {_RANKS_PER_ROW}))")
-    ).withColumn(
-        "rank",
-        F.expr(f"explode(sequence(first_rank, least(first_rank + {_RANKS_PER_ROW - 1}, {needed})))"),
-    )
+    # Counted out in two steps, so that the longest list does not become one huge array.
+    last_rank = f"least(first_rank + {_RANKS_PER_ROW - 1}, watched + {count:d})"
+    wanted = lengths.selectExpr(
+        "*", f"explode(sequence(1L, watched + {count:d}, {_RANKS_PER_ROW})) AS first_rank"
+    ).selectExpr("*", f"explode(sequence(first_rank, {last_rank})) AS rank")
     vote = F.expr(f"{_POPULARITY_VOTE}D * watched * watchers") / lengths.agg(F.count("*")).scalar()
     found = lookup(wanted, ranked, ["rank"], spread_by=["watcher_id"])
     return found.select(*_WATCHING, vote.alias("vote"))

@@ -50,7 +50,7 @@ def situations(store: StoreTables, hold_out_hours: int = 168) -> DataFrame:
         f"current_price - lag(current_price) OVER ({in_time}) AS price_step",
         f"greatest(bigint(lag(inventory) OVER ({in_time})) - inventory, 0) AS sold",
     ).selectExpr(
-        *("specs_id", "days_back", "ran_out", "low"),
+        "specs_id", "days_back", "ran_out", "low",
         f"""struct(
             days_back % 7 AS age, current_price, discount, inventory, in_stock,
             min(if(price_step != 0, days_back, NULL)) OVER ({in_time}) - days_back AS steady_days,
@@ -66,7 +66,7 @@ def situations(store: StoreTables, hold_out_hours: int = 168) -> DataFrame:
         described.groupBy("specs_id", F.expr("floor(days_back / 7) AS weeks_back"))
         .agg(*exprs("min_by(known, days_back) known", "bool_or(ran_out) ran_out", "min(low) low"))
         .selectExpr(
-            *("specs_id", "weeks_back", "known.*"),
+            "specs_id", "weeks_back", "known.*",
             f"count(*) {next_week} > 0 AS followed",
             f"bool_or(ran_out) {next_week} AS sold_out",
             f"(min(low) {next_week} < known.current_price) IS TRUE AS dropped",

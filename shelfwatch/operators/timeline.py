@@ -97,13 +97,14 @@ class Timeline:
         rows = self._sliced(rows)
         kept = rows.columns
         rows = rows.withColumns({f"_{name}": scan.value for name, scan in scans.items()})
-        in_slice = _orderings([*self._key, "_slice"], self._order)
+        # With `_is_split` in the partitioning, the summaries of a further scan read hot keys only.
+        in_slice = _orderings([*self._key, "_slice", "_is_split"], self._order)
         across_slices = _orderings(self._key, ["_slice"])
         near, summaries, far, merged = [], [], [], []
         for name, scan in scans.items():
             names = {"value": f"_{name}", "near": f"_near_{name}", "far": f"_far_{name}"}
             near.append(f"{scan.window} AS {{near}}".format(**names, **in_slice))
-            summaries.append(f"{scan.summary} AS {{value}}".format(**names, position=self._position))
+            summaries.append(f"{scan.summary} AS _{name}".format(**names, position=self._position))
             far.append(f"{scan.window} AS {{far}}".format(**names, **across_slices))
             merged.append(f"{scan.merge} AS {name}".format(**names))
         # One row per slice of a hot key, so at most two per cut.
@@ -124,16 +125,6 @@ class Timeline:
         counted = self.scan(rows, **{name: total_before("1")})
         return counted.withColumn(name, F.expr(f"{name} + 1"))
 
-    def stretches(self, rows: DataFrame, starts: str, *aggregates: Column) -> DataFrame:
-        """Aggregate consecutive rows; each row where the SQL condition `starts` holds opens a row.
-
-        The condition must hold for the first row of every key.
-        """
-        opened = f"CASE WHEN {starts} THEN {self._position} END"
-        stretch = F.expr(f"coalesce({opened}, last_opened) AS _stretch")
-        scanned = self.scan(rows, last_opened=greatest_before(opened))
-        return scanned.groupBy(*self._key, stretch).agg(*aggregates).drop("_stretch")
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of the key's cuts at or before the row, by binary search."""
         if "_slice" in rows.columns:

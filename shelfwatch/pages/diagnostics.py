@@ -85,8 +85,8 @@ def layout_drift(captures: DataFrame, min_shift: Fraction = Fraction(1, 10)) ->
             )
         )
         .select(
-            *("platform", "step.run_id", "class_token", "step.previous_run_id"),
-            *("step.pages", "hits", "step.previous_pages", "previous_hits"),
+            "platform", "step.run_id", "class_token", "step.previous_run_id",
+            "step.pages", "hits", "step.previous_pages", "previous_hits",
         )
     )
     now, before = "cast(pages AS decimal(19))", "cast(previous_pages AS decimal(19))"

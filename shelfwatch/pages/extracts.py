@@ -22,8 +22,8 @@ def explode_variants(extracts: DataFrame) -> DataFrame:
         .withColumn("entry", BUILT_IN.by_platform(lambda s: s.size_entry(entry)).otherwise(entry))
     )
     return entries.selectExpr(
-        *("extract_id", "color_pos", "size_pos", "platform", "target", "name", "brand", "as_of"),
-        *("color", "entry.size", "entry.stock_text"),
+        "extract_id", "color_pos", "size_pos", "platform", "target", "name", "brand", "as_of",
+        "color", "entry.size", "entry.stock_text",
         "isnotnull(color) AND isnotnull(entry.size) AND isnotnull(entry.stock_text) AS complete",
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
+from shelfwatch.operators.frames import exprs
 from shelfwatch.operators.skew import lookup
 from shelfwatch.pages.reading import ReadPages, read_pages
 from shelfwatch.pages.shops import BUILT_IN, Shops
@@ -62,3 +63,20 @@ class PageIntake:
             )
             before = old.selectExpr("capture_id", "run_id", "platform", "stage AS old_stage")
             return materialize(before.join(outcome, "capture_id"))
+
+
+def failing_targets(pages: DataFrame, min_runs: int = 2) -> DataFrame:
+    """Targets that gave no usable page in their last `min_runs` or more captured runs.
+
+    `pages` has one row per capture with its `stage`. The stage reported is the last capture's.
+    """
+    last_good = "max(if(passed, run_id, NULL)) OVER (PARTITION BY platform, target)"
+    return (
+        pages.groupBy(*schemas.TARGET_KEY, "run_id")
+        .agg(*exprs("bool_or(stage IS NULL) AS passed", "max_by(stage, capture_id) AS stage"))
+        .withColumn("last_good_run_id", F.expr(last_good))
+        .where("last_good_run_id IS NULL OR run_id > last_good_run_id")
+        .groupBy(*schemas.TARGET_KEY, "last_good_run_id")
+        .agg(*exprs("count(*) AS failed_runs", "max_by(stage, run_id) AS stage"))
+        .where(f"failed_runs >= {min_runs:d}")
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.pages import diagnostics, extracts, reading, relearning, validation
+from shelfwatch.pages import diagnostics, extracts, quarantine, reading, relearning, validation
 from shelfwatch.pages.markup import Tag
 from shelfwatch.pages.minishop import Minishop
 from shelfwatch.pages.quarantine import PageIntake
@@ -37,6 +37,12 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return _take_pages(spark, data_dir).replay(*_captures_and_runs(spark, data_dir), fixed)
 
 
+def failing_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets whose pages fail run after run, which calls for a fix rather than a retry."""
+    read = reading.read_pages(*_captures_and_runs(spark, data_dir))
+    return quarantine.failing_targets(read.pages)
+
+
 def extract_runway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unchecked variant texts from runway's nested-list pages."""
     captures = read_table(spark, data_dir, "page_captures")
@@ -77,7 +83,7 @@ def normalize_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record, typed and judged; accepted and refused pages are written apart."""
+    """Every raw record, typed and checked; accepted and refused pages are written apart."""
     checked = validation.validate_records(read_table(spark, data_dir, "raw_records"))
     folder = work_folder(spark, "records")
     publish(checked.observations, f"{folder}/observations")

@@ -128,7 +128,7 @@ def read_pages(captures: DataFrame, runs: DataFrame, shops: Shops = BUILT_IN) ->
     )
     return ReadPages(
         records.selectExpr(
-            *("capture_id", "run_id", "target", "variant_no", "color_pos", "size_pos"),
+            "capture_id", "run_id", "target", "variant_no", "color_pos", "size_pos",
             *RECORD_FIELDS,
             "coalesce(failure.stage, nvl2(first_bad, 'validate', NULL)) AS stage",
             "coalesce(failure.error, 'bad fields: ' || first_bad) AS error",

@@ -17,10 +17,10 @@ from shelfwatch.pages.shops import BUILT_IN, Shop, Shops
 from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.views import with_platform
-from shelfwatch.watching.lists import item_reference, target_reference
+from shelfwatch.watching.lists import stored_product, watched_product
 
 _FIELD = ["platform", "field"]
-_VALUE = [*_FIELD, "reference", "text"]
+_VALUE = [*_FIELD, "product", "text"]
 
 
 def propose_selectors(
@@ -36,10 +36,10 @@ def propose_selectors(
     show a known value in it, for `products` different products.
     """
     pages = materialize(union_all(_read_fields(captures, shop, shops) for shop in shops))
-    read = pages.selectExpr("platform", "reference", "run_id", "inline(fields)")
+    read = pages.selectExpr("platform", "product", "run_id", "inline(fields)")
     stored = with_platform(store.items, store).select(
         "platform",
-        item_reference(shops).alias("reference"),
+        stored_product(shops).alias("product"),
         F.expr("stack(3, 'name', name, 'brand', brand, 'item_id', item_id) AS (field, text)"),
     )
     known = (
@@ -51,7 +51,7 @@ def propose_selectors(
     )
     candidates = (
         pages.selectExpr("*", "inline(filter(fields, field -> field.is_missing))")
-        .selectExpr(*_FIELD, "old_selector", "reference", "capture_id", "run_id", "inline(elements)")
+        .selectExpr(*_FIELD, "old_selector", "product", "capture_id", "run_id", "inline(elements)")
         .withColumn("text", strip("text"))
     )
     agreeing = "FILTER (WHERE is_stored OR known_since < run_id)"
@@ -60,7 +60,7 @@ def propose_selectors(
         .groupBy(*_FIELD, "old_selector", "tag", "css_class")
         .agg(
             *exprs("count(*) AS pages", f"count(*) {agreeing} AS agreeing_pages"),
-            F.expr(f"count(DISTINCT reference) {agreeing} AS products"),
+            F.expr(f"count(DISTINCT product) {agreeing} AS products"),
             F.expr(f"min(run_id) {agreeing} AS first_run_id"),
         )
         .withColumn("agreement", F.expr("agreeing_pages / pages"))
@@ -94,8 +94,8 @@ def _read_fields(captures: DataFrame, shop: Shop, shops: Shops) -> DataFrame:
         spread(captures.where((F.col("platform") == shop.name) & F.expr("html != ''")))
         .withColumn("page", read_layout("html", rules))
         .select(
-            *("capture_id", "run_id", "platform"),
-            target_reference(shops).alias("reference"),
+            "capture_id", "run_id", "platform",
+            watched_product(shops).alias("product"),
             F.array(*fields).alias("fields"),
             class_texts(F.expr("if(size(page.missing) > 0, html, NULL)")).alias("elements"),
         )

@@ -8,7 +8,8 @@ found AS (
     FROM page_extracts WHERE platform = 'runway'
     UNION ALL
     SELECT extract_id, platform,
-           string_split([cell FOR cell IN id_cells IF contains(cell, '（ZOZO）')][1], '（ZOZO）')[1],
+           string_split([cell FOR cell IN id_cells IF contains(cell, '（ZOZO）')][1],
+                        '（ZOZO）')[1],
            target
     FROM page_extracts WHERE platform = 'zozotown'
 ),

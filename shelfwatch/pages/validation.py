@@ -66,14 +66,14 @@ def validate_records(records: DataFrame) -> CheckedRecords:
     """Check raw records from any extractor. One bad record refuses its whole `page_no`."""
     typed = materialize(type_records(records.withColumn("raw", F.struct("*"))))
     refused = typed.where("bad_fields != ''").selectExpr("page_no", "true AS refused").distinct()
-    judged = lookup(typed, refused, ["page_no"], "left", spread_by=["record_id"]).withColumn(
+    marked = lookup(typed, refused, ["page_no"], "left", spread_by=["record_id"]).withColumn(
         "accepted", F.isnull("refused")
     )
     columns = ["record_id", "page_no", *RECORD_FIELDS]
     return CheckedRecords(
-        judged.select(*columns, "bad_fields", "accepted"),
-        judged.where("accepted").select(*columns),
-        judged.where("NOT accepted").select("raw.*", "bad_fields"),
+        marked.select(*columns, "bad_fields", "accepted"),
+        marked.where("accepted").select(*columns),
+        marked.where("NOT accepted").select("raw.*", "bad_fields"),
     )
 
 

@@ -6,7 +6,7 @@ They run over the input tables as views and ignore scale. The tests compare the
 from importlib.resources import files
 
 
-def reference_sql() -> dict[str, str]:
+def plain_sql() -> dict[str, str]:
     """The SQL by query name, for the queries that SQL can state."""
     folders = (package / "sql" for package in files("shelfwatch").iterdir())
     return {

@@ -5,7 +5,7 @@ store is read only once. Every step of a pass can be repeated, and a run counts
 only when all are done, so after a stop it is enough to start again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import batched
 from operator import or_
@@ -24,7 +24,7 @@ from shelfwatch.pages.reading import ReadPages, read_pages
 from shelfwatch.pages.shops import ALL_PLATFORMS, BUILT_IN, Shops
 from shelfwatch.schemas import TARGET_KEY
 from shelfwatch.sources.files import Keep, scratch
-from shelfwatch.sources.sinks import BatchLog, KeyedTable, RunTable, distinct_runs
+from shelfwatch.sources.sinks import BatchLog, KeyedTable, RunTable, distinct_runs, not_seen_before
 from shelfwatch.store.base import Store
 from shelfwatch.store.loading import plan_load
 from shelfwatch.store.views import latest_snapshots
@@ -49,6 +49,7 @@ class Monitor:
             spark, f"{folder}/alerts", f"run_id bigint, specs_id bigint, {ALERT}"
         )
         self.outbox = RunTable(spark, f"{folder}/outbox", OUTBOX)
+        self.stragglers = BatchLog(spark, f"{folder}/stragglers", schemas.CAPTURES)
         self._started = BatchLog(spark, f"{folder}/started_runs", _count_schema(_LOAD_COUNTS))
         self._finished = BatchLog(spark, f"{folder}/finished_runs", _count_schema(_ALERT_COUNTS))
         self._latest = KeyedTable(spark, f"{folder}/latest_snapshots", schemas.STATUS, ["specs_id"])
@@ -77,15 +78,25 @@ class Monitor:
             self._perform(platforms, captures, runs, watched_targets(watch_lists))
         return self.report()
 
-    def follow(self, captures: DataFrame, runs: DataFrame) -> DataStreamWriter:
+    def follow(self, captures: DataFrame, read_runs: Callable[[], DataFrame]) -> DataStreamWriter:
         """A writer that performs the runs in a stream of captures, watched or not.
 
-        Runs must arrive whole and in order. Captures of a finished run count as repeats.
+        Runs must arrive whole and in order. Repeated deliveries are ignored. A new capture that
+        comes after its run has finished is kept in `stragglers`, to be handed in with a later run.
+        The table of runs grows meanwhile, so `read_runs` is called anew for each batch.
         """
-
-        def perform_batch(batch: DataFrame, _: int) -> None:
-            if pending := self._unfinished(distinct_runs(batch)):
-                self._perform(dict.fromkeys(pending, self._shops.names), batch, runs, None)
+        taken = BatchLog(self._spark, f"{self._folder}/taken_captures", "capture_id bigint")
+
+        def perform_batch(batch: DataFrame, batch_id: int) -> None:
+            run_ids = distinct_runs(batch)
+            pending = self._unfinished(run_ids)
+            is_pending = F.col("run_id").isin(pending)
+            if pending != run_ids:
+                unseen = not_seen_before(batch.where(~is_pending), taken.read(), "capture_id")
+                self.stragglers.append(unseen.dropDuplicates(["capture_id"]), batch_id)
+            taken.append(batch.select("capture_id").distinct(), batch_id)
+            if pending:
+                self._perform(dict.fromkeys(pending, self._shops.names), batch, read_runs(), None)
 
         writer = captures.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
         return writer.foreachBatch(perform_batch)
@@ -171,7 +182,8 @@ class Monitor:
         in_runs = F.col("run_id").isin(run_ids)
         tables = self._store.tables()
         baseline = self._latest_before(run_ids[0], tables.status)
-        self.alerts.replace(alerts_by_run(tables.status.where(in_runs), baseline, tables), run_ids)
+        recent = tables._replace(status=tables.status.where(in_runs))
+        self.alerts.replace(alerts_by_run(recent, baseline), run_ids)
         alerts = self.alerts.read().where(in_runs)
         self.outbox.replace(run_messages(alerts, self._mail), run_ids)
         counted = {"alerts": alerts, "messages": self.outbox.read().where(in_runs)}

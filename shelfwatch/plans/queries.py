@@ -36,6 +36,6 @@ def incremental_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follows the capture files as a stream until none is left, and returns the alerts by run."""
     monitor = _new_monitor(spark, data_dir)
     captures = stream_table(spark, data_dir, "page_captures")
-    writer = monitor.follow(captures, read_table(spark, data_dir, "monitor_runs"))
+    writer = monitor.follow(captures, lambda: read_table(spark, data_dir, "monitor_runs"))
     writer.trigger(availableNow=True).start().awaitTermination()
     return monitor.alerts.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators.frames import empty_frame, union_all
+from shelfwatch.operators.skew import partition_count
 from shelfwatch.sources.files import glob
 from shelfwatch.sources.sinks import RunTable, distinct_runs
 
@@ -27,7 +28,9 @@ def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(
         pathGlobFilter="*.html", recursiveFileLookup=True
     )
-    return reader.load(f"{folder}/pages").select(
+    # Spark would start a task, and later write a file, for every few dozen pages.
+    files = reader.load(f"{folder}/pages").coalesce(partition_count(spark))
+    return files.select(
         F.regexp_extract("path", r"/(-?[0-9]+)\.html\z", 1).try_cast("bigint").alias("capture_id"),
         F.expr("string(content) AS html"),
     )
@@ -48,7 +51,7 @@ def import_page_folder(spark: SparkSession, folder: str, table_path: str) -> Dat
 def page_checksums(captures: DataFrame) -> DataFrame:
     """Size and SHA-256 of each page, for checking an import against its source."""
     return captures.selectExpr(
-        *("capture_id", "run_id", "platform", "target", "as_of"),
+        "capture_id", "run_id", "platform", "target", "as_of",
         "html IS NOT NULL AS has_page",
         "bigint(octet_length(html)) AS html_bytes",
         "sha2(html, 256) AS html_sha256",

@@ -15,18 +15,34 @@ from shelfwatch.operators.ranking import top_rows
 from shelfwatch.sources.files import glob
 
 
+def distinct_runs(rows: DataFrame) -> list[int]:
+    """The runs that occur in `rows`, ascending. Their number follows the calendar, not the data."""
+    return sorted(row.run_id for row in rows.select("run_id").distinct().collect())
+
+
+def not_seen_before(batch: DataFrame, earlier: DataFrame, id_column: str) -> DataFrame:
+    """The rows of `batch` whose id is not in `earlier`.
+
+    Ids rise with arrival, so filtering on the batch's least id lets Parquet statistics skip
+    nearly all of the earlier rows.
+    """
+    least_id = batch.agg(F.min(id_column)).scalar()
+    return batch.join(earlier.where(F.col(id_column) >= least_id), id_column, "anti")
+
+
 class RunTable:
     """A table with one folder per `run_id`. Writing a run again replaces that run's rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
+        self._empty = empty_frame(spark, schema)
 
     def read(self) -> DataFrame:
         """All rows; a table that was never written is empty."""
-        empty = empty_frame(self._spark, self._schema)
         if not glob(self._spark, self._path):
-            return empty
-        return self._spark.read.schema(self._schema).parquet(self._path).select(*empty.columns)
+            return self._empty
+        rows = self._spark.read.schema(self._schema).parquet(self._path)
+        return rows.select(*self._empty.columns)
 
     def replace(self, rows: DataFrame, run_ids: Collection[int]) -> None:
         """Make `rows` the content of the given runs, including the runs that have no row."""
@@ -40,13 +56,7 @@ class RunTable:
             self._path, mode="overwrite", partitionBy="run_id"
         )
         for run_id in emptied:
-            nothing = empty_frame(self._spark, self._schema).drop("run_id")
-            nothing.write.parquet(f"{self._path}/run_id={run_id}", mode="overwrite")
-
-
-def distinct_runs(rows: DataFrame) -> list[int]:
-    """The runs that occur in `rows`, ascending. Their number follows the calendar, not the data."""
-    return sorted(row.run_id for row in rows.select("run_id").distinct().collect())
+            self._empty.drop("run_id").write.parquet(f"{self._path}/run_id={run_id}", "overwrite")
 
 
 class BatchLog:
@@ -59,8 +69,9 @@ class BatchLog:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ):
-        self._spark, self._path, self._schema = spark, path, schema
-        self._partition_by = partition_by
+        self._spark, self._path, self._partition_by = spark, path, partition_by
+        self._schema = f"{schema}, batch bigint"
+        self._empty = empty_frame(spark, self._schema)
 
     def _folders(self) -> dict[int, str]:
         markers = glob(self._spark, f"{self._path}/batch=*/attempt=*/_SUCCESS")
@@ -93,17 +104,15 @@ class BatchLog:
 
     def read_numbered(self, batches: Collection[int] | None = None) -> DataFrame:
         """Like `read`, with each row's batch number in the column `batch`."""
-        schema = f"{self._schema}, batch bigint"
-        empty = empty_frame(self._spark, schema)
         folders = [
             folder
             for number, folder in self._folders().items()
             if batches is None or number in batches
         ]
         if not folders:
-            return empty
-        reader = self._spark.read.schema(f"{schema}, attempt string").option("basePath", self._path)
-        return reader.parquet(*folders).select(*empty.columns)
+            return self._empty
+        reader = self._spark.read.schema(f"{self._schema}, attempt string")
+        return reader.option("basePath", self._path).parquet(*folders).select(*self._empty.columns)
 
 
 class KeyedTable:

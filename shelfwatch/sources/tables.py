@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "raw_records": schemas.RAW_RECORDS,
     "sku_observations": schemas.OBSERVATIONS,
 }
+STORE_TABLES = ("shop_platforms", "shop_items", "sku_specs", "sku_status")
 
 
 class StoreTables(NamedTuple):
@@ -44,8 +45,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str |
 
 def read_store(spark: SparkSession, data_dir: str) -> StoreTables:
     """The stored platforms, items, SKUs and snapshots of a data folder."""
-    names = ("shop_platforms", "shop_items", "sku_specs", "sku_status")
-    return StoreTables(*(read_table(spark, data_dir, name) for name in names))
+    return StoreTables(*(read_table(spark, data_dir, name) for name in STORE_TABLES))
 
 
 def read_run_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -29,8 +29,9 @@ class FolderStore(Store):
         }
 
     def create(self) -> None:
-        for name, log in self._logs.items():
-            log.append(empty_frame(self.spark, STORE_SCHEMAS[name]), batch=0)
+        if self._copy_of is None:
+            for name, log in self._logs.items():
+                log.append(empty_frame(self.spark, STORE_SCHEMAS[name]), batch=0)
 
     def read(self, table: str) -> DataFrame:
         own = self._logs[table].read()

@@ -8,7 +8,7 @@ from shelfwatch.schemas import ITEM_ATTRIBUTES, SKU_KEY
 from shelfwatch.sources.files import publish, work_folder
 from shelfwatch.sources.sinks import distinct_runs
 from shelfwatch.sources.tables import read_store, read_table
-from shelfwatch.store import audit, loading, repair, retention, views
+from shelfwatch.store import audit, loading, preview, repair, retention, views
 from shelfwatch.store.current_state import CurrentState
 from shelfwatch.store.folder import FolderStore, working_copy
 from shelfwatch.store.item_versions import ItemVersions
@@ -17,9 +17,11 @@ _ID_RANGE = ("min(status_id) AS first_status_id", "max(status_id) AS last_status
 
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the waiting observations and returns the appended snapshots with their SKUs."""
+    """Loads the waiting observations, saves the SKU ids that each run touched, and returns the
+    appended snapshots."""
     store = working_copy(read_store(spark, data_dir))
     appended = loading.load(store, read_table(spark, data_dir, "sku_observations"))
+    publish(loading.touched_skus(appended), work_folder(spark, "touched_skus"), "run_id")
     return views.with_spec(appended, store.read("specs"))
 
 
@@ -61,16 +63,28 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def observation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored platform and SKU that each waiting observation belongs to, if any."""
+    observations = read_table(spark, data_dir, "sku_observations")
+    return preview.observation_ids(observations, read_store(spark, data_dir))
+
+
+def new_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown shops in the waiting observations, so that a misspelt one is caught in time."""
+    observations = read_table(spark, data_dir, "sku_observations")
+    return preview.new_platforms(observations, read_store(spark, data_dir))
+
+
 def new_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in the waiting observations that the store does not know yet."""
     observations = read_table(spark, data_dir, "sku_observations")
-    return loading.preview_new_items(observations, read_store(spark, data_dir))
+    return preview.new_items(observations, read_store(spark, data_dir))
 
 
 def new_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly offered SKUs with the ids they will get, as new products, colours or sizes."""
     observations = read_table(spark, data_dir, "sku_observations")
-    return loading.preview_new_specs(observations, read_store(spark, data_dir))
+    return preview.new_specs(observations, read_store(spark, data_dir))
 
 
 def full_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,40 @@ from pyspark.sql import functions as F
 from shelfwatch import schemas
 from shelfwatch.operators.frames import exprs
 from shelfwatch.operators.ranking import top_rows
-from shelfwatch.operators.timeline import following, previous
+from shelfwatch.operators.timeline import following, previous, total_before
 from shelfwatch.schemas import STATE_FIELDS
 from shelfwatch.sources.files import scratch
 from shelfwatch.sources.sinks import BatchLog
-from shelfwatch.store.views import by_arrival, newest
+from shelfwatch.store.views import by_arrival
 
 
 def compact_history(status: DataFrame) -> DataFrame:
     """One row per stretch of a SKU's consecutive snapshots with equal prices and stock."""
     timeline = by_arrival(status)
     state = f"struct({', '.join(STATE_FIELDS)})"
-    linked = timeline.scan(status, before=previous(state), valid_to=following("as_of"))
-    return timeline.stretches(
-        linked,
-        f"before IS DISTINCT FROM {state}",
-        *exprs("min(status_id) AS first_status_id", "max(status_id) AS last_status_id"),
-        F.expr("count(*) AS snapshots"),
-        *newest(*STATE_FIELDS),
-        F.expr("min_by(as_of, status_id) AS valid_from"),
-        *newest("valid_to"),
+    linked = timeline.scan(
+        status,
+        before=previous(f"struct(status_id, {state} AS state)"),
+        next_id=following("status_id"),
+        row_no=total_before("1"),
+    ).withColumn("opens", F.expr(f"before.state IS DISTINCT FROM {state}"))
+    # A stretch ends just before the next one opens, or else with the SKU's last snapshot.
+    bounded = timeline.scan(
+        linked.where("opens OR next_id IS NULL"),
+        closing=following(
+            """struct(if(opens, before.status_id, status_id) AS last_id,
+                      if(opens, row_no - 1, row_no) AS last_row_no,
+                      if(opens, as_of, NULL) AS valid_to)"""
+        ),
+    )
+    return bounded.where("opens").selectExpr(
+        "specs_id",
+        "status_id AS first_status_id",
+        "coalesce(closing.last_id, status_id) AS last_status_id",
+        "coalesce(closing.last_row_no - row_no, 0) + 1 AS snapshots",
+        *STATE_FIELDS,
+        "as_of AS valid_from",
+        "closing.valid_to",
     )
 
 

@@ -14,8 +14,8 @@ from shelfwatch.schemas import ITEM_ATTRIBUTES, ITEM_KEY, SKU_KEY, SPEC_KEY, STA
 from shelfwatch.sources.tables import StoreTables
 
 FULL_STATUS_COLUMNS = [
-    *("platform_id", "item_id", "specs_id", "status_id", "platform"),
-    *(*ITEM_ATTRIBUTES, "color", "size", *STATE_FIELDS, "as_of"),
+    "platform_id", "item_id", "specs_id", "status_id", "platform",
+    *ITEM_ATTRIBUTES, "color", "size", *STATE_FIELDS, "as_of",
 ]
 
 
@@ -25,6 +25,16 @@ def canonical_items(items: DataFrame) -> DataFrame:
     return items.groupBy(*ITEM_KEY).agg(least).select(*ITEM_KEY, "attributes.*")
 
 
+def canonical_specs(specs: DataFrame) -> DataFrame:
+    """One id per SKU. Of several ids, new snapshots go to the smallest."""
+    return specs.groupBy(*SPEC_KEY).agg(F.expr("min(specs_id) AS specs_id"))
+
+
+def greatest_id(table: DataFrame, column: str) -> int:
+    """The id after which new ones continue; 0 for an empty table."""
+    return table.agg(F.max(column)).first()[0] or 0
+
+
 def with_platform(rows: DataFrame, store: StoreTables) -> DataFrame:
     """Add the shop's name to rows with a `platform_id`, dropping those of unknown shops."""
     return rows.join(broadcast_if_small(store.platforms), "platform_id")
@@ -68,6 +78,11 @@ def newest(*columns: str) -> list[Column]:
     return exprs(*(f"max_by({name}, status_id) AS {name}" for name in columns))
 
 
+def first_fetched(value: str) -> Column:
+    """An aggregate that takes an SQL value from the snapshot of a group that was fetched first."""
+    return F.expr(f"min_by({value}, struct(as_of, status_id))")
+
+
 def last_fetched(value: str) -> Column:
     """An aggregate that takes an SQL value from the snapshot of a group that was fetched last."""
     return F.expr(f"max_by({value}, struct(as_of, status_id))")

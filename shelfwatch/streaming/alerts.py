@@ -1,5 +1,7 @@
 """Alerts that are raised as observations arrive."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from shelfwatch.operators.skew import lookup
 from shelfwatch.operators.timeline import Timeline, previous
 from shelfwatch.schemas import SKU_KEY
 from shelfwatch.sources.files import scratch
-from shelfwatch.sources.sinks import BatchLog, KeyedTable
-from shelfwatch.sources.tables import StoreTables
+from shelfwatch.sources.sinks import BatchLog, KeyedTable, not_seen_before
+from shelfwatch.sources.tables import StoreTables, read_store
 from shelfwatch.store.views import latest_by_sku_key, with_platform
-from shelfwatch.streaming.base import StreamJob, not_seen_before
+from shelfwatch.streaming.base import StreamJob
 
 _SKU = "platform string, item_id string, color string, size string"
 _POSITION = "struct<run_id: bigint, obs_id: bigint>"
@@ -31,12 +33,18 @@ class ChangeAlerts(StreamJob):
     would take all observations of a constantly polled SKU through one task.
     """
 
+    source = "sku_observations"
+
     def __init__(self, spark: SparkSession, folder: str, store: StoreTables):
         super().__init__(spark, folder)
         self._store = store
         self._states = KeyedTable(spark, f"{folder}/states", SKU_STATES, SKU_KEY)
         self._alerts = BatchLog(spark, f"{folder}/alerts", CHANGE_ALERTS)
 
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        return cls(spark, folder, read_store(spark, data_dir))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SKU_KEY, "run_id", "obs_id", compared_state().alias("new"))
 
@@ -77,12 +85,18 @@ class BargainAlerts(StreamJob):
     The lows are taken from the history once and saved, so they stay fixed across restarts.
     """
 
+    source = "sku_observations"
+
     def __init__(self, spark: SparkSession, folder: str, store: StoreTables):
         super().__init__(spark, folder)
         self._store = store
         self._lows = BatchLog(spark, f"{folder}/stored_lows", f"{_SKU}, stored_low double")
         self._bargains = BatchLog(spark, f"{folder}/bargains", BARGAINS)
 
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        return cls(spark, folder, read_store(spark, data_dir))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         offers = stream.where("in_stock AND current_price > 0")
         return offers.select("obs_id", *SKU_KEY, "name", "url", "as_of", "current_price")

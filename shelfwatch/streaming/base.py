@@ -7,9 +7,9 @@ batch number, so a job that is stopped anywhere resumes without losing or doubli
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwatch.sources.sinks import KeyedTable
@@ -18,11 +18,18 @@ from shelfwatch.sources.sinks import KeyedTable
 class StreamJob(ABC):
     """A stream that keeps its progress and its tables under `folder`."""
 
+    # The input table that the job follows.
+    source: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
 
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        """The job, given whatever else it needs from a data folder."""
+        return cls(spark, folder)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job as a writer, to be given a trigger and started."""
         return (
@@ -68,13 +75,3 @@ class AggregatingJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self._table.read()
-
-
-def not_seen_before(batch: DataFrame, earlier: DataFrame, id_column: str) -> DataFrame:
-    """The rows of `batch` whose id is not in `earlier`.
-
-    Ids rise with arrival, so filtering on the batch's least id lets Parquet statistics skip
-    nearly all of the earlier rows.
-    """
-    least_id = batch.agg(F.min(id_column)).scalar()
-    return batch.join(earlier.where(F.col(id_column) >= least_id), id_column, "anti")

@@ -14,8 +14,8 @@ from shelfwatch.operators.frames import overall_max
 from shelfwatch.operators.spans import merge_spans
 from shelfwatch.schemas import TARGET_KEY
 from shelfwatch.sources.files import scratch
-from shelfwatch.sources.sinks import BatchLog, KeyedTable
-from shelfwatch.streaming.base import StreamJob, not_seen_before
+from shelfwatch.sources.sinks import BatchLog, KeyedTable, not_seen_before
+from shelfwatch.streaming.base import StreamJob
 
 SPANS = "platform string, target string, started_at timestamp_ntz, ended_at timestamp_ntz"
 BURSTS = f"{SPANS}, captures bigint, failed bigint"
@@ -37,6 +37,8 @@ def _merge_into(
 class PollingBursts(StreamJob):
     """Finds runs of fetches of one target, each within `gap_minutes` of the one before."""
 
+    source = "page_captures"
+
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self._gap_minutes = gap_minutes
@@ -65,6 +67,8 @@ class SilentTargets(StreamJob):
     Time is the greatest `as_of` seen so far. A notice is open while `resumed_at` is null.
     """
 
+    source = "page_captures"
+
     def __init__(self, spark: SparkSession, folder: str, silent_hours: int = 36):
         super().__init__(spark, folder)
         self._silent_hours = silent_hours

@@ -1,5 +1,7 @@
 """Live tables of aggregates."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from shelfwatch.functions.snapshots import discount
 from shelfwatch.operators.frames import exprs
 from shelfwatch.operators.skew import broadcast_if_small
 from shelfwatch.schemas import SKU_KEY, STATE_FIELDS, column_names
+from shelfwatch.sources.tables import read_table
 from shelfwatch.streaming.base import AggregatingJob
 
 FRESHEST_STATE = """platform string, item_id string, color string, size string, obs_id bigint,
@@ -22,6 +25,8 @@ BRAND_PULSE = """brand string, window_start timestamp_ntz, observations bigint,
 class FreshestState(AggregatingJob):
     """The most recently fetched observation per SKU, which a late one cannot overwrite."""
 
+    source = "sku_observations"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, FRESHEST_STATE, SKU_KEY)
 
@@ -41,12 +46,22 @@ class FreshestState(AggregatingJob):
 
 
 class CaptureHealth(AggregatingJob):
-    """Pages, failures and volume per shop and hour. Unstamped pages count at their run's start."""
+    """Pages, failures and volume per shop and hour.
+
+    An unstamped page counts at its run's start. Spark lists the files of `runs` only once, so
+    while runs are being added, create the job anew for each `drain`.
+    """
+
+    source = "page_captures"
 
     def __init__(self, spark: SparkSession, folder: str, runs: DataFrame):
         super().__init__(spark, folder, CAPTURE_HEALTH, ["platform", "hour_start"])
         self._runs = runs
 
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        return cls(spark, folder, read_table(spark, data_dir, "monitor_runs"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             stream.selectExpr("* EXCEPT (html, target)", "octet_length(html) AS bytes")
@@ -65,6 +80,8 @@ class CaptureHealth(AggregatingJob):
 class BrandPulse(AggregatingJob):
     """Each brand's discounts and sell-outs over a day that slides by six hours."""
 
+    source = "sku_observations"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, BRAND_PULSE, ["brand", "window_start"])
 

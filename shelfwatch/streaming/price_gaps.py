@@ -9,8 +9,8 @@ from shelfwatch.functions.text import fold
 from shelfwatch.operators.frames import exprs, prefixed
 from shelfwatch.operators.skew import block_join, lookup
 from shelfwatch.sources.files import Keep, scratch
-from shelfwatch.sources.sinks import BatchLog
-from shelfwatch.streaming.base import StreamJob, not_seen_before
+from shelfwatch.sources.sinks import BatchLog, not_seen_before
+from shelfwatch.streaming.base import StreamJob
 
 OFFERS = """obs_id bigint, platform string, item_id string, variant array<string>, price double,
     as_of timestamp_ntz"""
@@ -26,6 +26,8 @@ class PriceGaps(StreamJob):
     variant ever had, in one task.
     """
 
+    source = "sku_observations"
+
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = 6):
         super().__init__(spark, folder)
         self._hours = within_hours
@@ -81,9 +83,9 @@ class PriceGaps(StreamJob):
             block_join(runway, partners, cell, keep=keep)
             .where(f"other_as_of BETWEEN as_of - {reach} AND as_of + {reach}")
             .selectExpr(
-                *("obs_id AS runway_obs_id", "other_obs_id AS zozotown_obs_id"),
-                *("item_id AS runway_item_id", "other_item_id AS zozotown_item_id"),
-                *("price AS runway_price", "other_price AS zozotown_price"),
+                "obs_id AS runway_obs_id", "other_obs_id AS zozotown_obs_id",
+                "item_id AS runway_item_id", "other_item_id AS zozotown_item_id",
+                "price AS runway_price", "other_price AS zozotown_price",
                 "if(price < other_price, platform, other_platform) AS cheaper",
             )
         )

@@ -3,57 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.sources.files import work_folder
-from shelfwatch.sources.tables import read_store, read_table, stream_table
+from shelfwatch.sources.tables import stream_table
 from shelfwatch.streaming.alerts import BargainAlerts, ChangeAlerts
+from shelfwatch.streaming.base import StreamJob
 from shelfwatch.streaming.fetch_patterns import PollingBursts, SilentTargets
 from shelfwatch.streaming.figures import BrandPulse, CaptureHealth, FreshestState
 from shelfwatch.streaming.price_gaps import PriceGaps
 
 
+def _drain(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind.over(spark, data_dir, work_folder(spark, kind.__name__))
+    return job.drain(stream_table(spark, data_dir, kind.source))
+
+
 def stream_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every observation that changes its SKU, without waiting for a run to end."""
-    job = ChangeAlerts(spark, work_folder(spark, "change_alerts"), read_store(spark, data_dir))
-    return job.drain(stream_table(spark, data_dir, "sku_observations"))
+    return _drain(ChangeAlerts, spark, data_dir)
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving offers that undercut everything in the stored history."""
-    job = BargainAlerts(spark, work_folder(spark, "bargains"), read_store(spark, data_dir))
-    return job.drain(stream_table(spark, data_dir, "sku_observations"))
+    return _drain(BargainAlerts, spark, data_dir)
 
 
 def stream_cross_platform_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same variant seen at different prices in both shops within six hours."""
-    job = PriceGaps(spark, work_folder(spark, "price_gaps"))
-    return job.drain(stream_table(spark, data_dir, "sku_observations"))
+    return _drain(PriceGaps, spark, data_dir)
 
 
 def stream_freshest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each SKU's most recently fetched price and stock."""
-    job = FreshestState(spark, work_folder(spark, "freshest_state"))
-    return job.drain(stream_table(spark, data_dir, "sku_observations"))
+    return _drain(FreshestState, spark, data_dir)
 
 
 def stream_brand_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's discounting and sell-outs over a sliding day."""
-    job = BrandPulse(spark, work_folder(spark, "brand_pulse"))
-    return job.drain(stream_table(spark, data_dir, "sku_observations"))
+    return _drain(BrandPulse, spark, data_dir)
 
 
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's pages, failures and volume per shop and hour."""
-    runs = read_table(spark, data_dir, "monitor_runs")
-    job = CaptureHealth(spark, work_folder(spark, "capture_health"), runs)
-    return job.drain(stream_table(spark, data_dir, "page_captures"))
+    return _drain(CaptureHealth, spark, data_dir)
 
 
 def stream_polling_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets fetched again and again within minutes, which wastes requests and hides changes."""
-    job = PollingBursts(spark, work_folder(spark, "polling_bursts"))
-    return job.drain(stream_table(spark, data_dir, "page_captures"))
+    return _drain(PollingBursts, spark, data_dir)
 
 
 def stream_silent_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and closed notices for targets without a successful fetch for over 36 hours."""
-    job = SilentTargets(spark, work_folder(spark, "silent_targets"))
-    return job.drain(stream_table(spark, data_dir, "page_captures"))
+    return _drain(SilentTargets, spark, data_dir)

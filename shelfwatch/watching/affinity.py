@@ -71,8 +71,8 @@ def nearest_targets(
         "neighbour_rank",
     )
     return ranked.select(
-        *(*TARGET_KEY, "neighbour_rank", "other_platform", "other_target"),
-        *("both_watchers", "watchers", "other_watchers"),
+        *TARGET_KEY, "neighbour_rank", "other_platform", "other_target",
+        "both_watchers", "watchers", "other_watchers",
     )
 
 

@@ -11,9 +11,9 @@ from shelfwatch.schemas import ITEM_KEY, TARGET_KEY
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.views import with_platform
 from shelfwatch.watching.lists import (
-    item_reference,
+    stored_product,
     list_entries,
-    target_reference,
+    watched_product,
     watched_targets,
 )
 
@@ -58,7 +58,7 @@ def stale_targets(watch_lists: DataFrame, store: StoreTables, after_hours: int =
     addresses = store.items.select(*ITEM_KEY, "url").distinct()
     stored = (
         with_platform(lookup(addresses, seen_items, ITEM_KEY, "left", spread_by=["url"]), store)
-        .groupBy("platform", item_reference().alias("reference"))
+        .groupBy("platform", stored_product().alias("product"))
         .agg(last_seen, F.expr("if(count(last_seen) = 0, 'no_history', 'stale') AS problem"))
     )
     targets = (
@@ -66,11 +66,11 @@ def stale_targets(watch_lists: DataFrame, store: StoreTables, after_hours: int =
         .where("target IS NOT NULL")
         .groupBy(*TARGET_KEY)
         .agg(F.expr("count(DISTINCT watcher_id) AS watchers"))
-        .withColumn("reference", target_reference())
+        .withColumn("product", watched_product())
     )
     fresh_from = overall_max(store.status, "as_of") - hours(after_hours)
     return (
-        lookup(targets, stored, ["platform", "reference"], "left", spread_by=["target"])
+        lookup(targets, stored, ["platform", "product"], "left", spread_by=["target"])
         .where(F.isnull("last_seen") | (F.col("last_seen") < fresh_from))
         .selectExpr(*TARGET_KEY, "nvl(problem, 'not_stored') AS problem", "last_seen", "watchers")
     )

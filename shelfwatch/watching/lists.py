@@ -1,13 +1,23 @@
 """Reading watch lists."""
 
-from pyspark.sql import Column, DataFrame
+import tomllib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import strip
 from shelfwatch.functions.urls import normalize_url
+from shelfwatch.operators.frames import local_frame
 from shelfwatch.operators.skew import lookup
 from shelfwatch.pages.shops import ALL_PLATFORMS, BUILT_IN, Shops
-from shelfwatch.schemas import TARGET_KEY
+from shelfwatch.schemas import TARGET_KEY, WATCH_LISTS
+
+
+def watch_lists_from_toml(spark: SparkSession, text: str, watcher_id: int = 1) -> DataFrame:
+    """One person's hand-written lists: a TOML section per platform, with `run_args` in it."""
+    sections = enumerate(tomllib.loads(text).items(), 1)
+    rows = [(n, watcher_id, platform, section["run_args"]) for n, (platform, section) in sections]
+    return local_frame(spark, rows, WATCH_LISTS)
 
 
 def list_entries(watch_lists: DataFrame) -> DataFrame:
@@ -27,13 +37,13 @@ def _is_watched_by_id(shops: Shops) -> Column:
     return F.col("platform").isin([shop.name for shop in shops if shop.watched_by_id])
 
 
-def target_reference(shops: Shops = BUILT_IN) -> Column:
+def watched_product(shops: Shops = BUILT_IN) -> Column:
     """What a `target` refers to: an item id or a normalised URL, by its platform's custom."""
     return F.when(_is_watched_by_id(shops), strip("target")).otherwise(normalize_url("target"))
 
 
-def item_reference(shops: Shops = BUILT_IN) -> Column:
-    """The `target_reference` under which a stored item is found."""
+def stored_product(shops: Shops = BUILT_IN) -> Column:
+    """The `watched_product` under which a stored item is found."""
     return F.when(_is_watched_by_id(shops), F.col("item_id")).otherwise(F.col("url"))
 
 

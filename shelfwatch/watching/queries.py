@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.pages.shops import ALL_PLATFORMS
 from shelfwatch.sources.tables import read_run_inputs, read_store, read_table
-from shelfwatch.watching import affinity, coverage, lists
+from shelfwatch.watching import affinity, coverage, fetch_plan, lists
 
 
 def watchlist_expand(spark: SparkSession, data_dir: str, choice: str = ALL_PLATFORMS) -> DataFrame:
@@ -17,6 +17,17 @@ def url_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.url_spellings(read_table(spark, data_dir, "watch_lists"))
 
 
+def fetch_addresses(spark: SparkSession, data_dir: str, choice: str = ALL_PLATFORMS) -> DataFrame:
+    """The distinct addresses behind the watch lists, with the number of watchers as a priority."""
+    return fetch_plan.fetch_addresses(read_table(spark, data_dir, "watch_lists"), choice)
+
+
+def polling_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is worth fetching, judging by how often it has changed."""
+    store = read_store(spark, data_dir)
+    return fetch_plan.polling_intervals(store.specs, store.status)
+
+
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending run's watched targets beside the pages captured for them."""
     return coverage.scan_pages(*read_run_inputs(spark, data_dir))

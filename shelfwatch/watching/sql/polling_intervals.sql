@@ -1,0 +1,25 @@
+WITH pairs AS (
+    SELECT *,
+           abs(previous_price - new_price) > 1e-8 + 1e-5 * abs(new_price) AS price_changed,
+           coalesce(abs(previous_inventory::DOUBLE - new_inventory)
+                        > 1e-8 + 1e-5 * abs(new_inventory::DOUBLE),
+                    (previous_inventory IS NULL) <> (new_inventory IS NULL)) AS inventory_changed,
+           previous_in_stock <> new_in_stock AS stock_changed,
+           previous_price IS NOT NULL AND (price_changed OR inventory_changed OR stock_changed)
+               AS changed
+    FROM (
+        SELECT *,
+               lag(current_price) OVER sku AS previous_price, current_price AS new_price,
+               lag(inventory) OVER sku AS previous_inventory, inventory AS new_inventory,
+               lag(in_stock) OVER sku AS previous_in_stock, in_stock AS new_in_stock,
+               lag(as_of) OVER sku AS previous_asof, as_of AS new_asof
+        FROM sku_status
+        WINDOW sku AS (PARTITION BY specs_id ORDER BY as_of, status_id))
+)
+SELECT platform_id, item_id, count(DISTINCT as_of::DATE) AS days_seen,
+       count(DISTINCT as_of::DATE) FILTER (changed) AS days_changed,
+       ln((days_seen + 0.5) / (days_seen - days_changed + 0.5))
+           * days_seen / (max(as_of)::DATE - min(as_of)::DATE + 1) AS changes_per_day,
+       greatest(least(12 / nullif(changes_per_day, 0), 168), 1) AS interval_hours
+FROM pairs JOIN sku_specs USING (specs_id)
+GROUP BY platform_id, item_id

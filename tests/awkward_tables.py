@@ -17,19 +17,23 @@ from tests.support import at, deliver
 
 PLATFORMS = {1: "runway", 2: "zozotown", 4: "minishop"}
 BRANDS = ["Acme"] * 9 + ["ＡＣＭＥ", "B & <C>", ""]
-NAMES = ["Wool Coat A1", "ｗｏｏｌ　coat a1", "【新】Wool Coat A1", "Wool Coat A12", "😀ab", "ab", ""]
+NAMES = [
+    "Wool Coat A1", "ｗｏｏｌ\u3000coat a1", "【新】Wool Coat A1", "Wool Coat A12", "😀ab", "ab", ""
+]
 ITEM_IDS = ["1", "01", "2", "3", "4", "5", "6", "x", ""]
 COLORS = ["Red", "Red", "red", "ﾌﾞﾗｯｸ", "ブラック"]
 SIZES = ["M", "M", "M", "L", "Ｍ", "", "😀"]
 PRICES = [1000.0, 1000.0, 1000.005, 950.0, 875.0, 750.0, 500.5, 99999.0, 100000.0, 20.0, 0.0, -5.0]
 COUNTS = [None, None, 0, 1, 2, 3, 5, 6, 9, -1, 2**31 - 1, 2**31 - 2]
 STOCK_TEXTS = [
-    *("SOLD OUT", "在庫なし", "sold out", "在庫あり", "残り3点", "残り0点", "残り１2点"),
-    *("残りわずか", "残り5点です", "", "残り2147483647点"),
+    "SOLD OUT", "在庫なし", "sold out", "在庫あり", "残り3点", "残り0点", "残り１2点",
+    "残りわずか", "残り5点です", "", "残り2147483647点",
 ]
 GOOD_NUMBERS = ["1000", "800", "800", ".5", "12.", "-3", "+1e3"]
 BAD_NUMBERS = ["", "NaN", "1000d", "１０", "￥9", "1e999", "0x1p3", "1 0", "1_0", "."]
-BAD_URLS = ["not_a_url", "ftp://a.example/", "https://", "http://a b/", "http://é.example", "http://a:"]
+MARKED_PRICES = ["{}", "¥{}", "¥{}税込", "{}円(税込)", "{}円(,税込)", "{}税,込", "1,{}"]
+ID_CELLS = [None, "x(ZOZO)", " 07 （ZOZO）a（ZOZO）", "（ZOZO）", "y"]
+BAD_URLS = ["not_a_url", "ftp://a.example/", "https://", "http://a b/", "http://é", "http://a:"]
 RUNS = [(201, "all"), (202, "runway"), (204, "all"), (205, "zozotown")]
 
 
@@ -50,13 +54,16 @@ class Tables:
         return self.pick(others) if self.random.random() < chance else usual
 
     def padded(self, text):
-        return self.rarely(text, f" {text}　", f"\x85\x1f{text}\n", f"{text}​", chance=0.1)
+        return self.rarely(text, f" {text}\u3000", f"\x85\x1f{text}\n", f"{text}\u200b", chance=0.1)
 
     def time(self, step, step_hours=6):
         return at(step * step_hours, microseconds=self.rarely(0, 1, -1, chance=0.15))
 
     def sku_key(self):
-        return *map(self.pick, ([1, 1, 1, 2, 2, 2, 3, 4], ITEM_IDS, COLORS, SIZES)),
+        return tuple(map(self.pick, ([1, 1, 1, 2, 2, 2, 3, 4], ITEM_IDS, COLORS, SIZES)))
+
+    def platform(self, *others, chance=0.2):
+        return self.rarely(self.pick(["runway", "zozotown"]), *others, chance=chance)
 
     def target(self, platform):
         item_id = self.pick(ITEM_IDS + ["1"] * 5)
@@ -92,14 +99,17 @@ class Tables:
         return ((2 * number + 1, *key) for number, key in enumerate(self.sku_keys))
 
     def sku_status(self):
-        states, ids = {}, [*range(1, 2 * len(self.sku_keys) - 2, 2), 4]
+        """SKU 141 doubles SKU 1, 4 has no spec, 101 to 119 are seen once, the last never."""
+        states, ids = {}, [*range(1, 101, 2), *range(121, 2 * len(self.sku_keys) - 2, 2), 4]
+        for specs_id in range(101, 121, 2):
+            yield 3 * specs_id, specs_id, None, 1000.0, 2, True, at(specs_id), specs_id % 3 * 90
         for number in range(4000):
             step = number // 14
             alive = ids if step < 200 else ids[:10] + ids[20:]
             specs_id = self.rarely(self.pick(alive), 1, chance=0.33)
             fresh = (
                 self.pick([None, 1000.0, 1000.0, 1200.0, 200000.0, 0.0]),
-                *(self.pick(PRICES), self.pick(COUNTS), self.random.random() < 0.65),
+                self.pick(PRICES), self.pick(COUNTS), self.random.random() < 0.65,
             )
             before = states.get(specs_id, fresh)
             states[specs_id] = [self.rarely(*both, chance=0.35) for both in zip(before, fresh)]
@@ -114,8 +124,9 @@ class Tables:
 
     def watch_lists(self):
         for list_id in range(70):
-            platform = self.rarely(self.pick(["runway", "zozotown"]), "Runway", "minishop", chance=0.2)
-            targets = [self.rarely(self.target(platform), None) for _ in range(self.pick([0, 3, 6]))]
+            platform = self.platform("Runway", "minishop")
+            length = self.pick([0, 3, 6])
+            targets = [self.rarely(self.target(platform), None) for _ in range(length)]
             yield list_id, self.random.randrange(25), platform, self.rarely(targets, None)
 
     def page(self, platform):
@@ -125,10 +136,10 @@ class Tables:
             row = [self.pick(COLORS), "M", self.number(), self.pick(counts), "extra"]
             return minishop_page([row[: self.pick([3, 4, 4, 5])]] * self.pick([0, 1, 2]), **texts)
         colors = self.colors(lambda: (self.padded(self.pick(SIZES)), self.stock_text()))
-        prices = {"price": self.number(), "struck": self.pick([None, None, "1,200", "1,200", "9税込"])}
+        prices = self.number(), self.pick([None, None, "1,200", "1,200", "9税込"])
         if platform == "runway":
-            return runway_page(colors, **prices, **texts)
-        return zozotown_page(colors, **prices, **texts, item_id=self.padded(self.pick(ITEM_IDS)))
+            return runway_page(colors, *prices, **texts)
+        return zozotown_page(colors, *prices, **texts, item_id=self.padded(self.pick(ITEM_IDS)))
 
     def damaged(self, html):
         decoy = '<!-- <p class="proper">1</p> --><script>"<del>1</del>"</script></span>'
@@ -136,8 +147,8 @@ class Tables:
         tag = self.pick(tags)
         return self.rarely(
             decoy + html,
-            *(None, "", html[: tag.end()], html[: tag.start()] + html[tag.end() :]),
-            *(html.replace(SEPARATOR, " / ", 1), html.replace("（ZOZO）", "(ZOZO)")),
+            None, "", html[: tag.end()], html[: tag.start()] + html[tag.end() :],
+            html.replace(SEPARATOR, " / ", 1), html.replace("（ZOZO）", "(ZOZO)"),
             html.replace("p-goods-information__heading", "p-goods-title"),
             re.sub(r'<h1 class="(.*?)">', r"<H1 title='a>b' CLASS=\1><i>", html),
             chance=0.4,
@@ -147,7 +158,7 @@ class Tables:
         ids = self.random.sample(range(1000), 320)
         for number, capture_id in enumerate(ids):
             run_id = 201 + number // 80
-            platform = self.rarely(self.pick(["runway", "zozotown"]), "minishop", "runway ", chance=0.2)
+            platform = self.platform("minishop", "runway ")
             as_of = self.time(72 * run_id + self.pick([0, 1, 2, 4, 5, 9, -40]), step_hours=0.5)
             target = self.rarely(self.target(platform), "unwatched")
             html = self.rarely(self.damaged(self.page(platform)), runway_page([]), chance=0.1)
@@ -161,20 +172,19 @@ class Tables:
             return self.rarely((self.pick([size, None]), joined), None, chance=0.1)
 
         def price():
-            marked = self.pick(["{}", "¥{}", "¥{}税込", "{}円(税込)", "{}円(,税込)", "{}税,込", "1,{}"])
-            return self.rarely(marked.format(self.number()), None, chance=0.35)
+            return self.rarely(self.pick(MARKED_PRICES).format(self.number()), None, chance=0.35)
 
         for extract_id in range(300):
             platform = self.pick(["runway", "zozotown", "zozotown", "minishop"])
-            cells = self.random.sample([None, "x(ZOZO)", " 07 （ZOZO）a（ZOZO）", "（ZOZO）", "y"], 2)
+            cells = self.random.sample(ID_CELLS, 2)
             groups = [
                 self.rarely((color, sizes), None, (None, sizes), (color, None), chance=0.2)
                 for color, sizes in self.colors(entry)
             ]
             yield (
-                *(extract_id, platform, self.target(platform), self.pick([None, *NAMES]), "Acme"),
-                *(price(), price(), price(), self.rarely(cells, None, [])),
-                *(self.rarely(groups, None), at(extract_id)),
+                extract_id, platform, self.target(platform), self.pick([None, *NAMES]), "Acme",
+                price(), price(), price(), self.rarely(cells, None, []),
+                self.rarely(groups, None), at(extract_id),
             )
 
     def texts(self, *choices):
@@ -182,24 +192,24 @@ class Tables:
 
     def raw_variants(self):
         for variant_id in range(400):
-            platform = self.rarely(self.pick(["runway", "zozotown"]), "minishop")
+            platform = self.platform("minishop", chance=0.04)
             yield (
-                *(variant_id, self.rarely(variant_id // 2, 0, chance=0.3), self.padded(platform)),
-                *(self.target(platform), *self.texts(ITEM_IDS, NAMES, BRANDS), " JPY"),
+                variant_id, self.rarely(variant_id // 2, 0, chance=0.3), self.padded(platform),
+                self.target(platform), *self.texts(ITEM_IDS, NAMES, BRANDS), " JPY",
                 *self.texts(COLORS, SIZES),
-                *(self.rarely(self.number(), None), self.rarely(self.number(), None)),
-                *(self.rarely(self.stock_text(), None), at(variant_id)),
+                self.rarely(self.number(), None), self.rarely(self.number(), None),
+                self.rarely(self.stock_text(), None), at(variant_id),
             )
 
     def raw_records(self):
         counts = ["+7", "-2147483648", "0" * 30 + "5", "2147483648", "5.0", "５", ""]
         for record_id in range(400):
             yield (
-                *(record_id, self.rarely(record_id // 2, 0, chance=0.3)),
+                record_id, self.rarely(record_id // 2, 0, chance=0.3),
                 *self.texts(["runway", "any"], ITEM_IDS, NAMES, BRANDS, ["J"], COLORS, SIZES),
-                *(self.rarely(self.number(), None, "1,0"), self.rarely(self.number(), None)),
-                *(self.rarely(self.pick([None, " 3"]), *counts, chance=0.2), self.rarely(True, None)),
-                *(*self.texts([self.target("any")]), self.rarely(at(record_id), None), "surplus"),
+                self.rarely(self.number(), None, "1,0"), self.rarely(self.number(), None),
+                self.rarely(self.pick([None, " 3"]), *counts, chance=0.2), self.rarely(True, None),
+                *self.texts([self.target("any")]), self.rarely(at(record_id), None), "surplus",
             )
 
     def sku_observations(self):
@@ -209,11 +219,11 @@ class Tables:
             platform_id, *sku = self.rarely(key, self.sku_key(), chance=0.15)
             item_id, color, size = sku
             row = (
-                *(obs_id, 190 + number // 200, self.rarely(names[platform_id], "outlet"), item_id),
-                *(self.rarely(NAMES[0], *NAMES, chance=0.3), self.rarely("Acme", *BRANDS)),
-                *(self.rarely("JPY", "USD"), color, size, self.pick([None, float("nan"), 1000.0])),
-                *(self.rarely(1000.0, *PRICES, 5.0, chance=0.5), self.rarely(3, *COUNTS, chance=0.3)),
-                *(self.random.random() < 0.85, url_of(item_id)),
+                obs_id, 190 + number // 200, self.rarely(names[platform_id], "outlet"), item_id,
+                self.rarely(NAMES[0], *NAMES, chance=0.3), self.rarely("Acme", *BRANDS),
+                self.rarely("JPY", "USD"), color, size, self.pick([None, float("nan"), 1000.0]),
+                self.rarely(1000.0, *PRICES, 5.0, chance=0.5), self.rarely(3, *COUNTS, chance=0.3),
+                self.random.random() < 0.85, url_of(item_id),
                 self.time(number // 30 - self.rarely(0, 7, chance=0.1) + 496, step_hours=3),
             )
             yield from [row] * self.rarely(1, 2, 9, chance=0.1)

@@ -5,6 +5,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from html.parser import HTMLParser
+from itertools import chain
 from types import SimpleNamespace
 
 from tests.sample_pages import SEPARATOR
@@ -88,7 +89,8 @@ def number(text):
 
 
 def integer(text):
-    return int(text) if re.fullmatch(r"[-+]?[0-9]+", text) and -(2**31) <= int(text) < 2**31 else None
+    fits = re.fullmatch(r"[-+]?[0-9]+", text) and -(2**31) <= int(text) < 2**31
+    return int(text) if fits else None
 
 
 def url(text):
@@ -141,13 +143,16 @@ def raw_variants(capture, fixed=False):
         raise Refused("acquire")
     page = parse(capture.html)
     if capture.platform == "minishop":
-        head = [page.first(*at).text for at in (("span", "code"), ("h2", "title"), ("span", "maker"))]
-        rows = [[required(r.every("td"), n).text for n in range(4)] for r in page.every("tr", "sku")]
+        places = ("span", "code"), ("h2", "title"), ("span", "maker")
+        head = [page.first(*place).text for place in places]
+        cells = [row.every("td") for row in page.every("tr", "sku")]
+        rows = [[required(row, n).text for n in range(4)] for row in cells]
         return [(n, 0, *head, "JPY", *row[:2], None, *row[2:]) for n, row in enumerate(rows)]
     found = _runway(page) if capture.platform == "runway" else _zozotown(page, fixed)
     (name, brand), prices, ids, groups = found
+    head = name.text, brand.text, "JPY"
     return [
-        (color_pos, size_pos, required(ids), name.text, brand.text, "JPY", color, size, *prices, text)
+        (color_pos, size_pos, required(ids), *head, color, size, *prices, text)
         for color_pos, (color, sizes) in enumerate(groups)
         for size_pos, (size, text) in enumerate(sizes)
     ]
@@ -178,9 +183,9 @@ def observations(capture, run_starts, platforms=BUILT_IN, fixed=False):
             in_stock = stock != {"runway": "SOLD OUT", "zozotown": "在庫なし"}[capture.platform]
         result.append(
             (
-                *(capture.capture_id, color_pos, size_pos, capture.run_id, capture.platform),
-                *(item_id, *described, None if original is None else valid(number(original))),
-                *(valid(number(current)), count, in_stock, valid(url(address))),
+                capture.capture_id, color_pos, size_pos, capture.run_id, capture.platform,
+                item_id, *described, None if original is None else valid(number(original)),
+                valid(number(current)), count, in_stock, valid(url(address)),
                 valid(capture.as_of or run_starts.get(capture.run_id)),
             )
         )
@@ -235,23 +240,23 @@ def monitor(data_dir, watched_only=True, choice=None):
         pages = [p for p in pages if not watched_only or (p.platform, p.target) in watched]
         items_before, specs_before, touched = len(items), len(specs), {}
         seen = [observation[4:] for page in pages for observation in page.observations]
-        for platform, item_id, name, brand, currency, color, size, _, *state, address, as_of in seen:
+        for platform, item_id, name, brand, currency, color, size, _, *state, link, as_of in seen:
             item = platforms.setdefault(platform, max(platforms.values()) + 1), item_id
-            attributes = min(items.setdefault(item, [(name, brand, currency, address)]))
+            attributes = min(items.setdefault(item, [(name, brand, currency, link)]))
             if (*item, color, size) not in specs:
                 specs[*item, color, size] = last_specs_id = last_specs_id + 1
             history[specs[*item, color, size]].append((*state, as_of))
             touched[specs[*item, color, size]] = platform, *attributes, color, size
         alerts = [
-            (specs_id, *described, *(value for both in zip(*history[specs_id][-2:]) for value in both))
+            (specs_id, *described, *chain(*zip(*history[specs_id][-2:])))
             for specs_id, described in touched.items()
             if len(history[specs_id]) > 1 and differ(*history[specs_id][-2:])
         ]
         loaded = sum(page.stage is None for page in pages)
         counts = (
-            *(loaded, len(pages) - loaded, len(watched - {(p.platform, p.target) for p in pages})),
-            *(len(items) - items_before, len(specs) - specs_before, len(seen)),
-            *(len(alerts), math.ceil(len(alerts) / 500)),
+            loaded, len(pages) - loaded, len(watched - {(p.platform, p.target) for p in pages}),
+            len(items) - items_before, len(specs) - specs_before, len(seen),
+            len(alerts), math.ceil(len(alerts) / 500),
         )
         runs.append(SimpleNamespace(run_id=run_id, alerts=alerts, counts=counts))
     return runs

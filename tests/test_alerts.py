@@ -8,7 +8,7 @@ from shelfwatch.alerts.detection import ALERT_COLUMNS, detect_changes, latest_ru
 from shelfwatch.alerts.digest import Mail, run_messages
 from shelfwatch.alerts.fan_out import alerts_per_watcher, watcher_messages
 from shelfwatch.operators.frames import local_frame
-from shelfwatch.reference_sql import reference_sql
+from shelfwatch.plain_sql import plain_sql
 from shelfwatch.schemas import WATCH_LISTS
 from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import read_table
@@ -84,7 +84,7 @@ def test_outbox_holds_the_alerts_of_the_latest_run(spark, data_dir):
     (expected,) = fetch(
         data_dir,
         f"""SELECT count(*), min(specs_id), max(specs_id)
-            FROM ({reference_sql()["detect_changes"]})
+            FROM ({plain_sql()["detect_changes"]})
             SEMI JOIN (FROM sku_status QUALIFY run_id = max(run_id) OVER ()) USING (specs_id)""",
     )
     messages = sorted(queries.alert_outbox(spark, data_dir).collect())
@@ -104,4 +104,4 @@ def test_each_watcher_gets_their_own_parts(spark):
 
 def test_cooldown_is_the_same_when_most_changes_overflow_the_array(spark, data_dir):
     sent = throttle_alerts(read_table(spark, data_dir, "sku_status"), walked=3)
-    assert_matches_sql(sent, reference_sql()["alert_cooldown"], data_dir)
+    assert_matches_sql(sent, plain_sql()["alert_cooldown"], data_dir)

@@ -12,7 +12,7 @@ from shelfwatch.analytics.alternatives import in_stock_alternatives
 from shelfwatch.analytics.indexes import assortment_adjusted_index
 from shelfwatch.analytics.prices import catalog_at
 from shelfwatch.analytics.sketches import PRICE_BANDS, hot_skus
-from shelfwatch.reference_sql import reference_sql
+from shelfwatch.plain_sql import plain_sql
 from shelfwatch.sources.tables import read_table
 from tests import by_hand
 from tests.support import (
@@ -48,7 +48,7 @@ def test_cross_platform_price_gaps(spark, data_dir):
 
 def test_catalog_at_one_instant(spark, data_dir):
     catalog = catalog_at(read_table(spark, data_dir, "sku_status"), dt.datetime(2025, 3, 1))
-    sql = f"FROM ({reference_sql()['catalog_as_of']}) WHERE valid_at = '2025-03-01'"
+    sql = f"FROM ({plain_sql()['catalog_as_of']}) WHERE valid_at = '2025-03-01'"
     assert_matches_sql(catalog, sql, data_dir)
 
 
@@ -57,7 +57,7 @@ def test_alternatives_look_past_any_number_of_the_skus_own_ids(spark):
     others = {1030: "Blue", 1060: "Blue", 1090: "Green", 1095: "Green"}
     store = small_store(
         spark,
-        [{"specs_id": p, "current_price": float(p), "in_stock": p > 1000, "run_id": 1} for p in prices],
+        [{"specs_id": p, "current_price": p, "in_stock": p > 1000, "run_id": 1} for p in prices],
         [{"specs_id": price, "color": others.get(price, "Red")} for price in prices],
     )
     found = rows_of(in_stock_alternatives(store), "choice", "alternative_id")
@@ -92,15 +92,16 @@ def test_skus_seen_are_within_five_percent(spark, data_dir):
     seen = defaultdict(list)
     for platform, day, specs_id in fetch(
         data_dir,
-        """SELECT platform, as_of::DATE, specs_id
-           FROM sku_status JOIN sku_specs USING (specs_id) JOIN shop_platforms USING (platform_id)""",
+        """SELECT platform, as_of::DATE, specs_id FROM sku_status
+           JOIN sku_specs USING (specs_id) JOIN shop_platforms USING (platform_id)""",
     ):
         seen[platform, day].append(specs_id)
     estimates = rows_of(queries.approx_skus_seen(spark, data_dir))
     assert [row[:3] for row in estimates] == sorted((*key, len(ids)) for key, ids in seen.items())
     for platform, day, _, *by_period in estimates:
         for days, estimate in zip((1, 7, 28), by_period, strict=True):
-            exact = len({s for back in range(days) for s in seen[platform, day - dt.timedelta(back)]})
+            period = (day - dt.timedelta(back) for back in range(days))
+            exact = len({specs_id for each in period for specs_id in seen[platform, each]})
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 

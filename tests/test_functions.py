@@ -62,7 +62,7 @@ def test_urls_match_plain_python_and_normalise_to_themselves(spark):
         ["://", "://", "://", ":/"],
         ["a.Example", "-", "B", "", "é"],
         ["", "", ":80", ":443", ":4430", ":", ":8x"],
-        ["", "/", "//A", "?", "#É", "x", "/a b", "/\x85"],
+        ["", "/", "//A", "?", "#É", "x", "/\u200b\u180e"] * 9 + [f"/a{c}b" for c in WHITE_SPACE],
     )
     normalised = apply(spark, normalize_url, texts)
     assert normalised == [by_hand.url(text) for text in texts]
@@ -70,7 +70,7 @@ def test_urls_match_plain_python_and_normalise_to_themselves(spark):
 
 
 def test_fold_ignores_width_case_and_spacing(spark):
-    texts = ["ＡＢ　c", "ab C", "ﾌﾞﾗｯｸ", "e\N{COMBINING ACUTE ACCENT}", "", None, "ab C"]
+    texts = ["ＡＢ\u3000c", "ab C", "ﾌﾞﾗｯｸ", "e\N{COMBINING ACUTE ACCENT}", "", None, "ab C"]
     assert apply(spark, fold, texts) == ["abc", "abc", "ブラック", "é", "", None, "abc"]
 
 

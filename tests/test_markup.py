@@ -56,9 +56,9 @@ def test_what_counts_as_missing():
 
 
 PIECES = [
-    *("<p>", "</p>", "<P class='x y'>", '<div class="x" id="a>b">', "</div>", "<li>", "</li >"),
-    *("<br>", "</br>", "<img class=x>", "<!-- <p> -->", "<script>a<b</p></script>", "<!DOCTYPE a>"),
-    *("text", " ", "\n", "&amp;", "&#x3042;", "残り"),
+    "<p>", "</p>", "<P class='x y'>", '<div class="x" id="a>b">', "</div>", "<li>", "</li >",
+    "<br>", "</br>", "<img class=x>", "<!-- <p> -->", "<script>a<b</p></script>", "<!DOCTYPE a>",
+    "text", " ", "\n", "&amp;", "&#x3042;", "残り",
 ]
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from shelfwatch.matching import queries
 from shelfwatch.matching.similar_names import similar_item_names
-from shelfwatch.reference_sql import reference_sql
+from shelfwatch.plain_sql import plain_sql
 from shelfwatch.sources.tables import read_table
 from shelfwatch.watching.affinity import co_watched_targets
 from tests.by_hand import fold
@@ -54,16 +54,17 @@ def test_similar_names(spark, data_dir):
 def test_no_pair_is_lost_among_names_from_a_tiny_alphabet(spark, threshold):
     chance = random.Random(0)
     names = ["".join(chance.choices("abc", k=chance.randrange(2, 30))) for _ in range(250)]
-    rows = [{"item_id": str(number), "name": name} for number, name in enumerate(names + names[:20])]
+    rows = [{"item_id": str(n), "name": name} for n, name in enumerate(names + names[:20])]
     items = small_store(spark, items=rows).items
-    assert_same_rows(similar_item_names(items, threshold), similar_by_hand(items.collect(), threshold))
+    expected = similar_by_hand(items.collect(), threshold)
+    assert_same_rows(similar_item_names(items, threshold), expected)
 
 
 def test_match_model_recognises_products_that_no_link_connects(spark, sample_data):
     """The truth is the style code in the sample names, of which the model knows nothing."""
     data_dir = str(sample_data / "sf0.1")
     names = fetch(data_dir, "SELECT platform_id, item_id, min(name) FROM shop_items GROUP BY ALL")
-    codes = {(p, i): re.search(r"[a-z][0-9]{4}", fold(name))[0] for p, i, name in names}
+    codes = {(p, i): re.findall(r"[a-z][0-9]{4}", fold(name))[:1] for p, i, name in names}
     pairs = queries.item_match_model(spark, data_dir).toPandas()
     pairs["same"] = [codes[row[:2]] == codes[row[2:4]] for row in pairs.itertuples(index=False)]
     for unseen in (pairs[pairs.held_out], pairs[~pairs.linked]):
@@ -73,4 +74,4 @@ def test_match_model_recognises_products_that_no_link_connects(spark, sample_dat
 @pytest.mark.parametrize("long_list", [1, 6])
 def test_co_watching_is_the_same_when_long_lists_become_bits(spark, data_dir, long_list):
     found = co_watched_targets(read_table(spark, data_dir, "watch_lists"), long_list=long_list)
-    assert_matches_sql(found, reference_sql()["co_watched_targets"], data_dir)
+    assert_matches_sql(found, plain_sql()["co_watched_targets"], data_dir)

@@ -174,10 +174,8 @@ def test_five_styles_explain_most_of_the_spread(spark, sample_data, scale):
 @pytest.mark.parametrize("kinds", [1, 5])
 def test_few_kinds_of_sku_get_a_cluster_each(spark, kinds):
     days_out = [0] * 60 + list(range(kinds))
-    status = status_frame(
-        spark,
-        *({"specs_id": s, "in_stock": day >= out} for s, out in enumerate(days_out) for day in range(10)),
-    )
+    rows = [{"specs_id": s, "in_stock": d >= n} for s, n in enumerate(days_out) for d in range(10)]
+    status = status_frame(spark, *rows)
     sizes = rows_of(pricing_styles(status).centres, "cluster_no", "skus")
     assert [number for number, _ in sizes] == list(range(kinds))
     assert sorted(size for _, size in sizes) == [1] * (kinds - 1) + [61]
@@ -189,18 +187,20 @@ def check_recommendations(spark, data_dir):
     for row in sorted(records(data_dir, "watch_lists"), key=lambda row: row.list_id):
         for target in filter(None, row.run_args or []):
             own[row.watcher_id].setdefault((row.platform, target))
-    hidden = {watcher: targets.popitem()[0] for watcher, targets in own.items() if len(targets) >= 5}
+    hidden = {watcher: listed.popitem()[0] for watcher, listed in own.items() if len(listed) >= 5}
     watchers = Counter(target for targets in own.values() for target in targets)
     popular = sorted(watchers, key=lambda target: (-watchers[target], target))
     advice = defaultdict(list)
-    for watcher, choice, *target, is_hidden in rows_of(queries.watch_recommendations(spark, data_dir)):
+    recommended = queries.watch_recommendations(spark, data_dir)
+    for watcher, choice, *target, is_hidden in rows_of(recommended):
         advice[watcher].append(tuple(target))
         assert (choice, is_hidden) == (len(advice[watcher]), tuple(target) == hidden.get(watcher))
     assert advice.keys() <= own.keys()
     hits = baseline = 0
     for watcher, targets in own.items():
         eligible = [target for target in popular if target not in targets]
-        assert len(advice[watcher]) == len(set(advice[watcher]) & set(eligible)) == len(eligible[:10])
+        allowed = set(advice[watcher]) & set(eligible)
+        assert len(advice[watcher]) == len(allowed) == len(eligible[:10])
         hits += hidden.get(watcher) in advice[watcher]
         baseline += hidden.get(watcher) in eligible[:10]
     return hits, baseline

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -64,7 +65,7 @@ def test_following_through_a_stop_and_repeated_deliveries(spark, awkward_dir, tm
     def follow():
         monitor = reopen(spark, awkward_dir, tmp_path)
         stream = stream_table(spark, str(tmp_path), "page_captures")
-        writer = monitor.follow(stream, read_table(spark, awkward_dir, "monitor_runs"))
+        writer = monitor.follow(stream, lambda: read_table(spark, awkward_dir, "monitor_runs"))
         writer.trigger(availableNow=True).start().awaitTermination()
         return monitor
 
@@ -73,7 +74,10 @@ def test_following_through_a_stop_and_repeated_deliveries(spark, awkward_dir, tm
     with stopping_at(RunTable, "replace", lambda _, rows, run_ids: "new_price" in rows.columns):
         follow()
     deliver(tmp_path, "page_captures", captures.filter(pc.field("run_id") >= 202))
+    straggler = {**captures.slice(0, 1).to_pylist()[0], "capture_id": 5000, "run_id": 201}
+    deliver(tmp_path, "page_captures", pa.Table.from_pylist([straggler] * 2, captures.schema))
     monitor = follow()
+    assert rows_of(monitor.stragglers.read()) == [tuple(straggler.values())]
     runs = by_hand.monitor(awkward_dir, watched_only=False, choice="all")
     assert_same_rows(monitor.alerts.read(), all_alerts(runs))
     assert monitor.rejects.read().count() == sum(run.counts[1] for run in runs)
@@ -97,7 +101,10 @@ def test_from_an_empty_folder(spark, tmp_path):
     assert monitor.outbox.read().isEmpty()
     alerts = rows_of(monitor.run(100, "runway", *inputs), "specs_id", "previous_inventory")
     assert alerts == [(1, 2)]
-    assert rows_of(monitor.report()) == [(99, 0, 1, 2, 0, 0, 0, 0, 0), (100, 3, 0, 1, 2, 2, 3, 1, 1)]
+    assert rows_of(monitor.report()) == [
+        (99, 0, 1, 2, 0, 0, 0, 0, 0),
+        (100, 3, 0, 1, 2, 2, 3, 1, 1),
+    ]
 
     files = set(tmp_path.rglob("*"))
     assert monitor.run(100, "runway", *inputs).count() == 1

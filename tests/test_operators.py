@@ -37,7 +37,8 @@ def events(spark):
 
 def largest_task_share(frame):
     rows = frame.select(F.spark_partition_id().alias("task"), F.hash("*").alias("all_columns"))
-    sizes = [row[1] for row in rows.groupBy("task").agg(F.count("*"), F.max("all_columns")).collect()]
+    tasks = rows.groupBy("task").agg(F.count("*"), F.max("all_columns"))
+    sizes = [row[1] for row in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -91,13 +92,13 @@ def test_block_join_spreads_the_output_of_a_large_key(spark, events):
     with settings(spark, MANY_TASKS):
         joined = block_join(events, right, ["key"], block_rows=20)
         assert largest_task_share(joined) < 0.15
-        assert rows_of(joined, "id", "other_id") == rows_of(events.join(right, "key"), "id", "other_id")
+        assert_same_rows(joined, events.join(right, "key").collect())
 
 
 def test_numbers_continue_without_gaps_across_partitions(spark, events):
     with settings(spark, MANY_TASKS):
         numbered, size = number_rows(events, ["time", "id"], "number", after=2**40)
-    expected = [(number, *row) for number, row in enumerate(rows_of(events, "time", "id"), 2**40 + 1)]
+    expected = [(n, *row) for n, row in enumerate(rows_of(events, "time", "id"), 2**40 + 1)]
     assert (size, rows_of(numbered, "number", "time", "id")) == (6000, expected)
     assert number_rows(events.limit(0), ["id"], "number").size == 0
 

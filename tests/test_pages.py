@@ -69,9 +69,9 @@ def test_raw_variants(spark, data_dir, platform):
 def test_dispatch_with_a_third_shop(spark, data_dir):
     expected = [
         (
-            *(page.capture_id, page.platform),
+            page.capture_id, page.platform,
             {None: "loaded", "dispatch": "unregistered"}.get(page.stage, "rejected"),
-            *(len(page.observations), sum(row[-3] for row in page.observations)),
+            len(page.observations), sum(row[-3] for row in page.observations),
             min((row[-5] for row in page.observations), default=None),
         )
         for page in by_hand.read_pages(data_dir, platforms=[*by_hand.BUILT_IN, "minishop"])
@@ -80,6 +80,19 @@ def test_dispatch_with_a_third_shop(spark, data_dir):
     assert BUILT_IN.names == list(by_hand.BUILT_IN)
 
 
+def test_failing_targets(spark, data_dir):
+    stages = defaultdict(lambda: defaultdict(list))
+    for page in by_hand.read_pages(data_dir):
+        stages[page.platform, page.target][page.run_id].append(page.stage)
+    expected = []
+    for target, runs in stages.items():
+        last_good = max((run_id for run_id in runs if None in runs[run_id]), default=None)
+        failed = [run_id for run_id in runs if last_good is None or run_id > last_good]
+        if len(failed) >= 2:
+            expected.append((*target, last_good, len(failed), runs[max(failed)][-1]))
+    assert_same_rows(queries.failing_targets(spark, data_dir), expected)
+
+
 def test_replay_report(spark, data_dir):
     both = zip(by_hand.read_pages(data_dir), by_hand.read_pages(data_dir, fixed=True))
     expected = [
@@ -100,7 +113,8 @@ def test_a_redesign_is_relearned_and_its_pages_are_recovered_once(spark, tmp_pat
     old_pages = [page(item, 100, False) for item in "12"]
     new_pages = [page(item, 101, True) for item in "123"]
     captures = capture_frame(spark, *old_pages, *new_pages, {"html": None})
-    proposals = propose_selectors(captures, small_store(spark, items=[{"item_id": "3", "name": "Coat 3"}]))
+    stored = small_store(spark, items=[{"item_id": "3", "name": "Coat 3"}])
+    proposals = propose_selectors(captures, stored)
     assert rows_of(proposals, "field", "tag", "css_class", "products", "first_run_id") == [
         ("name", "h1", "title", 3, 101),
         ("regular_text", "p", "cost", 2, 101),

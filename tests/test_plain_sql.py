@@ -2,11 +2,11 @@
 
 import pytest
 
-from shelfwatch.reference_sql import reference_sql
+from shelfwatch.plain_sql import plain_sql
 from shelfwatch.registry import all_queries
 from tests.support import assert_matches_sql, duck
 
-SQL = reference_sql()
+SQL = plain_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

@@ -20,7 +20,8 @@ LONG_NAME = "長い'名前😀\n" * 6000
 
 
 def embedded_database(spark):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     return DatabaseStore(spark, url, text_type="CLOB", connections=2)
 

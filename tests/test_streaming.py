@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfwatch.reference_sql import reference_sql
-from shelfwatch.sources.tables import read_store, read_table, stream_table
+from shelfwatch.plain_sql import plain_sql
+from shelfwatch.sources.tables import stream_table
 from shelfwatch.streaming import queries
 from shelfwatch.streaming.alerts import BargainAlerts, ChangeAlerts
 from shelfwatch.streaming.fetch_patterns import PollingBursts, SilentTargets
@@ -18,25 +18,20 @@ from shelfwatch.streaming.price_gaps import PriceGaps
 from tests import by_hand
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, records
 
-
-def read_runs(spark, data_dir):
-    return read_table(spark, data_dir, "monitor_runs")
-
-
 JOBS = {
-    "stream_change_alerts": ("sku_observations", ChangeAlerts, read_store),
-    "stream_bargain_alerts": ("sku_observations", BargainAlerts, read_store),
-    "stream_freshest_state": ("sku_observations", FreshestState),
-    "stream_brand_pulse": ("sku_observations", BrandPulse),
-    "stream_capture_health": ("page_captures", CaptureHealth, read_runs),
-    "stream_polling_bursts": ("page_captures", PollingBursts),
-    "stream_silent_targets": ("page_captures", SilentTargets),
+    "stream_change_alerts": ChangeAlerts,
+    "stream_bargain_alerts": BargainAlerts,
+    "stream_freshest_state": FreshestState,
+    "stream_brand_pulse": BrandPulse,
+    "stream_capture_health": CaptureHealth,
+    "stream_polling_bursts": PollingBursts,
+    "stream_silent_targets": SilentTargets,
 }
 
 
-def drain_with_mishaps(spark, data_dir, folder, source, kind, *readers):
+def drain_with_mishaps(spark, data_dir, folder, kind):
     """Three files, each repeating earlier rows; the job dies before the second is committed."""
-    table = pq.read_table(f"{data_dir}/{source}.parquet")
+    table = pq.read_table(f"{data_dir}/{kind.source}.parquet")
     if kind is ChangeAlerts:
         table = table.sort_by([("run_id", "ascending"), ("obs_id", "ascending")])
     piece = len(table) * 2 // 5
@@ -48,9 +43,9 @@ def drain_with_mishaps(spark, data_dir, folder, source, kind, *readers):
 
     def drain(job_kind, number):
         rows = table.slice(number * piece, piece), table.slice(0, number * piece // 2)
-        deliver(folder, source, pa.concat_tables(rows))
-        job = job_kind(spark, f"{folder}/job", *(read(spark, data_dir) for read in readers))
-        return job.drain(stream_table(spark, str(folder), source))
+        deliver(folder, kind.source, pa.concat_tables(rows))
+        job = job_kind.over(spark, data_dir, f"{folder}/job")
+        return job.drain(stream_table(spark, str(folder), kind.source))
 
     drain(kind, 0)
     with pytest.raises(Exception, match="stopped for the test"):
@@ -60,8 +55,8 @@ def drain_with_mishaps(spark, data_dir, folder, source, kind, *readers):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_restarted_job_matches_its_sql(spark, awkward_dir, tmp_path, name):
-    result = drain_with_mishaps(spark, awkward_dir, tmp_path, *JOBS[name])
-    assert_matches_sql(result, reference_sql()[name], awkward_dir)
+    result = drain_with_mishaps(spark, awkward_dir, tmp_path, JOBS[name])
+    assert_matches_sql(result, plain_sql()[name], awkward_dir)
 
 
 def price_gaps_by_hand(data_dir):
@@ -72,7 +67,7 @@ def price_gaps_by_hand(data_dir):
             offers[variant][row.platform].append(row)
     return [
         (
-            *(a.obs_id, b.obs_id, a.item_id, b.item_id, a.current_price, b.current_price),
+            a.obs_id, b.obs_id, a.item_id, b.item_id, a.current_price, b.current_price,
             min(a, b, key=lambda offer: offer.current_price).platform,
         )
         for shops in offers.values()
@@ -87,6 +82,6 @@ def test_price_gaps(spark, data_dir):
 
 
 def test_restarted_price_gaps(spark, awkward_dir, tmp_path):
-    gaps = drain_with_mishaps(spark, awkward_dir, tmp_path, "sku_observations", PriceGaps)
+    gaps = drain_with_mishaps(spark, awkward_dir, tmp_path, PriceGaps)
     assert gaps.count() > 0
     assert_same_rows(gaps, price_gaps_by_hand(awkward_dir))
