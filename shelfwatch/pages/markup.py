@@ -28,15 +28,17 @@ _VOID_TAGS = frozenset(
 )
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+# A comment, a tag (with the raw content of a script or style), or a declaration.
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
-            | (script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-            | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
+            | ( (?P<raw>script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+ ) ({_ATTRIBUTES}) (?:>|\Z)
+              (?(raw) .*? (?= </(?P=raw)[\s/>] | \Z ) )
             | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""", re.ASCII)
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
 
 # The scope that encloses all elements.
@@ -61,6 +63,11 @@ def selector(path: tuple[Tag, ...]) -> str:
     return " ".join(".".join([tag.name, *(tag.css_class or "").split()]) for tag in path)
 
 
+def _decode(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, and no page may fail its task.
+    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
+
+
 class Page:
     """An index of a page's elements. An element is the position of its start tag."""
 
@@ -70,7 +77,7 @@ class Page:
         self._by_name = defaultdict(list)
         self._parent, self._end = {}, {}
         open_elements, open_names = [(WHOLE_PAGE, "")], defaultdict(int)
-        for position, tag in enumerate(pieces[2::4]):
+        for position, tag in enumerate(pieces[1::4]):
             if tag is None:
                 continue
             name = tag.lower()
@@ -94,13 +101,13 @@ class Page:
         """The element's class tokens."""
         for name, value in _ATTRIBUTE.findall(self._attributes[element]):
             if name.lower() == "class":
-                return _CLASS_TOKEN.findall(unescape(value[1:-1] if value[:1] in "\"'" else value))
+                return _CLASS_TOKEN.findall(_decode(value[1:-1] if value[:1] in "\"'" else value))
         return []
 
     def text(self, element: int) -> str:
         """All text inside the element, with entities decoded."""
         end = self._end.get(element, len(self._texts))
-        return "".join(map(unescape, self._texts[element + 1 : end + 1]))
+        return "".join(map(_decode, self._texts[element + 1 : end + 1]))
 
     def select(self, tag: Tag, scope: int) -> Iterator[int]:
         """The matching elements inside `scope`, in page order."""
@@ -203,10 +210,11 @@ Layout = Mapping[str, Rule]
 def _per_page(html: Column | str, read: Callable[[Page], object], result: pa.DataType) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def read_markup(pages: pa.Array) -> pa.Array:
-        values = [read(Page(page.as_py())) if page.is_valid else None for page in pages]
-        return pa.array(values, result)
+        texts = (page.as_py().decode(errors="replace") if page.is_valid else None for page in pages)
+        return pa.array([None if text is None else read(Page(text)) for text in texts], result)
 
-    return read_markup(html)
+    # As bytes, because Spark lets a string hold invalid UTF-8 and Arrow does not.
+    return read_markup((F.col(html) if isinstance(html, str) else html).cast("binary"))
 
 
 def read_layout(html: Column | str, layout: Layout) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.numbers import nan_to_null
 from shelfwatch.operators.frames import exprs
 from shelfwatch.schemas import SKU_KEY, STATE_FIELDS
+from shelfwatch.sources.files import Keep
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.derived import DerivedTable
 from shelfwatch.store.views import latest_by_sku_key
@@ -28,10 +29,12 @@ class CurrentState(DerivedTable):
     def _seed_rows(self, store: StoreTables) -> DataFrame:
         return latest_by_sku_key(store).withColumn("outcome", F.lit("kept"))
 
-    def _changed_rows(self, run: DataFrame) -> DataFrame:
+    def _changed_rows(self, run: DataFrame, keep: Keep) -> DataFrame:
         values = [*STATE_FIELDS, "as_of", "run_id"]
         observed = (
-            run.withColumn("original_price", nan_to_null("original_price"))
+            run.select("obs_id", *SKU_KEY, *values)
+            .distinct()
+            .withColumn("original_price", nan_to_null("original_price"))
             .groupBy(*SKU_KEY)
             .agg(*exprs(*(f"max_by({v}, obs_id) AS {v}" for v in values), "count(*) AS observed"))
         )

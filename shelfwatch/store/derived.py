@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.sources.files import Keep, scratch
 from shelfwatch.sources.sinks import KeyedTable, distinct_runs
 from shelfwatch.sources.tables import StoreTables
 
@@ -25,15 +26,15 @@ class DerivedTable(ABC):
         if self._table.version() is None:
             self._table.upsert(self._seed_rows(store), min([0, *run_ids]) - 1)
         merged_through = self._table.version()
-        for run_id in run_ids:
-            if run_id > merged_through:
-                run = observations.where(f"run_id = {run_id}").dropDuplicates(["obs_id"])
-                self._table.upsert(self._changed_rows(run), run_id)
+        for run_id in (run_id for run_id in run_ids if run_id > merged_through):
+            with scratch(observations.sparkSession) as keep:
+                run = observations.where(f"run_id = {run_id}")
+                self._table.upsert(self._changed_rows(run, keep), run_id)
 
     @abstractmethod
     def _seed_rows(self, store: StoreTables) -> DataFrame:
         """The table before any run."""
 
     @abstractmethod
-    def _changed_rows(self, run: DataFrame) -> DataFrame:
-        """The rows that one run's distinct observations insert or overwrite."""
+    def _changed_rows(self, run: DataFrame, keep: Keep) -> DataFrame:
+        """The rows that one run's observations, which may repeat, insert or overwrite."""

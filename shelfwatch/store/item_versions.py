@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.operators.frames import union_all
 from shelfwatch.operators.timeline import Timeline, following, previous, total_before
 from shelfwatch.schemas import ITEM_ATTRIBUTES
+from shelfwatch.sources.files import Keep
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.derived import DerivedTable
 from shelfwatch.store.views import canonical_items, with_platform
@@ -32,17 +33,15 @@ class ItemVersions(DerivedTable):
             "true AS is_current",
         )
 
-    def _changed_rows(self, run: DataFrame) -> DataFrame:
+    def _changed_rows(self, run: DataFrame, keep: Keep) -> DataFrame:
+        opening = ("obs_id AS from_obs_id", "as_of AS valid_from")
+        observed = keep(run.selectExpr(*_ITEM, *ITEM_ATTRIBUTES, "obs_id", *opening).distinct())
         # The open version leads its item's observations: its obs_id is null and sorts first.
-        observed = run.selectExpr(
-            *_ITEM, *ITEM_ATTRIBUTES, "obs_id", "obs_id AS from_obs_id", "as_of AS valid_from"
-        )
         entries = union_all([self.read().where("is_current"), observed])
         timeline = Timeline(observed, _ITEM, ["obs_id"])
         attributes = f"struct({', '.join(ITEM_ATTRIBUTES)})"
-        starts = timeline.scan(entries, before=previous(attributes)).where(
-            f"before IS DISTINCT FROM {attributes}"
-        )
+        linked = timeline.scan(entries, before=previous(attributes))
+        starts = keep(linked.where(f"before IS DISTINCT FROM {attributes}").drop("before"))
         versions = timeline.scan(
             starts,
             versions_before=total_before("coalesce(version_no, 1)"),

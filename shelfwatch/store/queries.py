@@ -17,8 +17,7 @@ _ID_RANGE = ("min(status_id) AS first_status_id", "max(status_id) AS last_status
 
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the waiting observations, saves the SKU ids that each run touched, and returns the
-    appended snapshots."""
+    """Loads the waiting observations, saves the touched SKU ids and returns the new snapshots."""
     store = working_copy(read_store(spark, data_dir))
     appended = loading.load(store, read_table(spark, data_dir, "sku_observations"))
     publish(loading.touched_skus(appended), work_folder(spark, "touched_skus"), "run_id")

@@ -61,8 +61,11 @@ class PriceGaps(StreamJob):
         return self._gaps.read()
 
     def _new_pairs(self, offers: DataFrame, keep: Keep) -> DataFrame:
-        """Runway offers are grouped into cells of one variant, period and price. A zozotown
-        offer first finds the cells that it can pair with, so equal prices cost nothing."""
+        """The pairs with at least one new offer.
+
+        Runway offers are grouped into cells of one variant, period and price. A zozotown offer
+        first finds the cells that it can pair with, so offers at equal prices never meet.
+        """
         reach = f"INTERVAL {self._hours:d} HOURS"
         offers = offers.withColumn("period", F.window("as_of", f"{self._hours:d} hours")["start"])
         runway = offers.where("platform = 'runway'")

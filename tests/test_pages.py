@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators.frames import empty_frame
@@ -44,6 +45,16 @@ def test_both_layouts_give_the_same_kind_of_record(spark):
     ]
 
 
+def test_corrupt_text_does_not_fail_the_job(spark):
+    """The page is corrupted on purpose, with an endless entity and bytes that are not UTF-8."""
+    page = runway_page(ONE_VARIANT, name=f"&#{'9' * 5000};", brand="@")
+    captures = capture_frame(spark, {"html": page}).withColumn(
+        "html", F.expr("replace(html, '@', string(X'80'))")
+    )
+    read = read_pages(captures, empty_frame(spark, schemas.RUNS))
+    assert rows_of(read.observations, "name", "brand") == [("\ufffd", "\ufffd")]
+
+
 def test_observations(spark, data_dir):
     expected = [row for page in by_hand.read_pages(data_dir) for row in page.observations]
     assert_same_rows(queries.pages_to_observations(spark, data_dir), expected)
