@@ -44,7 +44,7 @@ def positive_probability() -> Column:
 
 
 def _weighted(examples: DataFrame) -> tuple[DataFrame, float]:
-    """Equal examples folded into weights, and the total weight.
+    """Equal examples folded into weights and put in a repeatable order, and the total weight.
 
     Two nearly weightless examples let a store without history, or with only one outcome so
     far, still yield a model.
@@ -54,10 +54,13 @@ def _weighted(examples: DataFrame) -> tuple[DataFrame, float]:
         [([""], 0.0, 0.01), ([""], 1.0, 0.01)],
         "tokens array<string>, label double, weight double",
     )
-    counted = examples.groupBy("tokens", F.expr("double(label) AS label")).agg(
-        F.expr("double(count(*)) AS weight")
+    training = materialize(
+        examples.selectExpr("tokens", "double(label) AS label", "1D AS weight")
+        .union(anchors)
+        .groupBy("tokens", "label")
+        .agg(F.expr("sum(weight) AS weight"))
+        .sortWithinPartitions("tokens", "label")
     )
-    training = materialize(counted.union(anchors))
     return training, training.agg(F.sum("weight")).first()[0]
 
 

@@ -15,6 +15,8 @@ MAX_SHARES = 1 << 16
 SAMPLES_PER_SHARE = 16
 
 SMALL_TABLE_BYTES = 8 << 20
+# Below this, a scan may have fewer Parquet row groups than there are cores.
+BYTES_PER_CORE = 64 << 20
 
 
 def partition_count(spark: SparkSession) -> int:
@@ -41,9 +43,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores before costly per-row work, if they come from few files."""
+    """Deal a small input out to all cores before costly per-row work. A large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_CORE else rows
 
 
 def lookup(
@@ -89,7 +91,7 @@ def block_join(
     blocks = F.expr(f"int(ceil(count(*) / {block_rows:d})) AS _blocks")
     large = keep(left.groupBy(*on).agg(blocks).where("_blocks > 1"))
     if large.isEmpty():
-        return left.join(right, list(on))
+        return spread(left).join(right, list(on))
 
     def with_block(rows: DataFrame, block: str) -> DataFrame:
         sized = lookup(rows, large, on, "left", spread_by=rows.columns).fillna(1, "_blocks")

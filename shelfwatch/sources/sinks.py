@@ -3,7 +3,6 @@
 Each table expects one writer at a time.
 """
 
-import re
 import uuid
 from collections.abc import Collection, Sequence
 
@@ -30,6 +29,10 @@ def not_seen_before(batch: DataFrame, earlier: DataFrame, id_column: str) -> Dat
     return batch.join(earlier.where(F.col(id_column) >= least_id), id_column, "anti")
 
 
+def _partition_values(spark: SparkSession, path: str, column: str) -> set[int]:
+    return {int(folder.rpartition("=")[2]) for folder in glob(spark, f"{path}/{column}=*")}
+
+
 class RunTable:
     """A table with one folder per `run_id`. Writing a run again replaces that run's rows."""
 
@@ -46,10 +49,7 @@ class RunTable:
 
     def replace(self, rows: DataFrame, run_ids: Collection[int]) -> None:
         """Make `rows` the content of the given runs, including the runs that have no row."""
-        written = {
-            int(folder.rpartition("=")[2]) for folder in glob(self._spark, f"{self._path}/run_id=*")
-        }
-        emptied = written.intersection(run_ids)
+        emptied = _partition_values(self._spark, self._path, "run_id").intersection(run_ids)
         if emptied:
             emptied.difference_update(distinct_runs(rows))
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(
@@ -72,11 +72,15 @@ class BatchLog:
         self._spark, self._path, self._partition_by = spark, path, partition_by
         self._schema = f"{schema}, batch bigint"
         self._empty = empty_frame(spark, self._schema)
+        self._complete: dict[int, str] = {}
 
     def _folders(self) -> dict[int, str]:
-        markers = glob(self._spark, f"{self._path}/batch=*/attempt=*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/batch=(-?\d+)/attempt=\w+)/_SUCCESS", path) for path in markers)
-        return {int(match[2]): match[1] for match in found}
+        """The folder of each complete batch. These never change, so each is looked for once."""
+        present = _partition_values(self._spark, self._path, "batch")
+        for number in present.difference(self._complete):
+            for marker in glob(self._spark, f"{self._path}/batch={number}/attempt=*/_SUCCESS"):
+                self._complete[number] = marker.removesuffix("/_SUCCESS")
+        return {number: self._complete[number] for number in present.intersection(self._complete)}
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""

@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import empty_frame
-from shelfwatch.schemas import column_names
+from shelfwatch.schemas import ITEM_KEY, column_names
 from shelfwatch.sources.files import work_folder
 from shelfwatch.sources.sinks import BatchLog
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.base import STORE_SCHEMAS, HighWater, Store
 
 _PARTITIONS = {"status": ["run_id"]}
+# Sorted files compress better, and their statistics let a read of a few keys skip most rows.
+_FILE_ORDER = {
+    "platforms": ["platform_id"],
+    "items": ITEM_KEY,
+    "specs": ["specs_id"],
+    "status": ["run_id", "specs_id", "status_id"],
+}
 
 
 class FolderStore(Store):
@@ -38,7 +45,8 @@ class FolderStore(Store):
         return own if self._copy_of is None else own.unionByName(getattr(self._copy_of, table))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._logs[table].append(rows.select(*column_names(STORE_SCHEMAS[table])))
+        rows = rows.select(*column_names(STORE_SCHEMAS[table]))
+        self._logs[table].append(rows.sortWithinPartitions(*_FILE_ORDER[table]))
 
     def high_water(self) -> HighWater:
         """Ids and runs only rise, so the newest batch with any rows has the answer."""

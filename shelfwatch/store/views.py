@@ -4,6 +4,8 @@ Reports reduce the history per SKU first and join the catalogue afterwards, so t
 is polled all the time weighs no more in a join than any other.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,13 @@ def full_status(store: StoreTables) -> DataFrame:
     return history.select(*FULL_STATUS_COLUMNS)
 
 
+def history_of(store: StoreTables, specs_ids: Collection[int]) -> DataFrame:
+    """`full_status` for a short list of SKU ids, which is pushed into the scans."""
+    listed = F.col("specs_id").isin(*specs_ids)
+    specs, status = store.specs.where(listed), store.status.where(listed)
+    return full_status(store._replace(specs=specs, status=status))
+
+
 def touched_history(store: StoreTables, observations: DataFrame) -> DataFrame:
     """`full_status` for just the stored SKUs that the observations name."""
     observed = with_platform_id(observations.select(*SKU_KEY).distinct(), store)

@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from shelfwatch.schemas import STATE_FIELDS
 from shelfwatch.sources.sinks import BatchLog
 from shelfwatch.store.audit import audit
 from shelfwatch.store.current_state import CurrentState
@@ -13,17 +14,20 @@ from shelfwatch.store.item_versions import ItemVersions
 from shelfwatch.store.loading import load, touched_skus
 from shelfwatch.store.repair import merge_duplicate_skus
 from shelfwatch.store.retention import TieredHistory
-from shelfwatch.store.views import FULL_STATUS_COLUMNS, touched_history
+from shelfwatch.store.views import FULL_STATUS_COLUMNS, history_of, touched_history
 from tests.support import at, observation_frame, rows_of, small_store, status_frame, stopping_at
 
 LONG_NAME = "長い'名前😀\n" * 6000
 
 
-def embedded_database(spark):
+def new_database_url(spark):
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    return DatabaseStore(spark, url, text_type="CLOB", connections=2)
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def embedded_database(spark):
+    return DatabaseStore(spark, new_database_url(spark), text_type="CLOB", connections=2)
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -72,6 +76,20 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, monkeypa
     assert rows_of(database.read("items")) == rows_of(items)
 
 
+def test_a_history_kept_by_another_tool_can_be_read(spark):
+    url, status = new_database_url(spark), status_frame(spark, {"run_id": 0})
+    foreign = status.selectExpr("int(status_id)", "int(specs_id)", *STATE_FIELDS, "as_of AS asof")
+    foreign.write.jdbc(url, '"other"."status"')
+    read = DatabaseStore(spark, url, "other").read("status")
+    assert (read.dtypes, rows_of(read)) == (status.dtypes, rows_of(status))
+
+
+def test_history_of_listed_ids_repeats_nothing(spark):
+    stored = small_store(spark, [{}, {"specs_id": 2}, {}], specs=[{}, {"size": "L"}])
+    assert rows_of(history_of(stored, [1, 1, 9]), "status_id", "name") == [(1, "Coat"), (3, "Coat")]
+    assert history_of(stored, []).isEmpty()
+
+
 def test_no_touched_sku_gives_an_empty_history_with_all_columns(spark):
     history = touched_history(small_store(spark, [{}]), observation_frame(spark, {"size": "XL"}))
     assert (history.columns, history.count()) == (FULL_STATUS_COLUMNS, 0)
