@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.alerts.digest import Mail
 from shelfwatch.pages.shops import ALL_PLATFORMS, BUILT_IN, Runway
-from shelfwatch.plans.monitor import Monitor
+from shelfwatch.plans.monitor import RUNS_PER_PASS, Monitor
 from shelfwatch.registry import PACKAGES, all_queries, package_queries
 from shelfwatch.session import build_session
 from shelfwatch.sources.files import publish
@@ -53,7 +53,7 @@ def _run(args: argparse.Namespace) -> None:
 def _catch_up(args: argparse.Namespace) -> None:
     """Perform all unfinished runs and show what the latest ones did."""
     spark = build_session()
-    report = _monitor(spark, args).catch_up(*_run_inputs(spark, args), args.runs_per_pass)
+    report = _monitor(spark, args).catch_up(*_run_inputs(spark, args))
     report.orderBy("run_id", ascending=False).show()
 
 
@@ -119,7 +119,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> Monitor:
     shops = BUILT_IN.register(Runway(args.runway_url_prefix))
     mail = Mail(args.subject, args.address)
-    return Monitor(_store(spark, args), f"{args.home}/monitor", shops, mail)
+    return Monitor(_store(spark, args), f"{args.home}/monitor", shops, mail, args.runs_per_pass)
 
 
 def _run_inputs(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
@@ -142,6 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument(
         "--runway-url-prefix", default=Runway().url_prefix, help="what precedes an item id"
     )
+    monitor.add_argument(
+        "--runs-per-pass", type=int, default=RUNS_PER_PASS, help="waiting runs to take together"
+    )
     watch.add_argument("--watch-file", type=Path, help="TOML file to use as the watch lists")
 
     parser = argparse.ArgumentParser(prog="shelfwatch", description=__doc__)
@@ -155,8 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, data, home, store, monitor, watch)
     run.add_argument("--run-id", type=int, required=True)
     run.add_argument("--platform", choices=[*BUILT_IN.names, ALL_PLATFORMS], required=True)
-    catch_up = add("catch-up", _catch_up, data, home, store, monitor, watch)
-    catch_up.add_argument("--runs-per-pass", type=int, default=8)
+    add("catch-up", _catch_up, data, home, store, monitor, watch)
     follow = add("follow", _follow, data, home, store, monitor)
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     add("stream", _stream, data, home).add_argument("job", choices=STREAM_JOBS)

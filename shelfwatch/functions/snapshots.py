@@ -6,6 +6,7 @@ A *pair* is a row with the `PAIR_COLUMNS`: an earlier and a later snapshot side
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How far a price or count may move without counting as a change.
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 

@@ -117,11 +117,15 @@ class Page:
             element = named[index]
             if tag.direct and self._parent[element] != scope:
                 continue
-            if tag.css_class is not None:
-                classes = self.classes(element)
-                if tag.css_class not in ([" ".join(classes)] if tag.whole_class else classes):
-                    continue
-            yield element
+            if tag.css_class is None or self._has_class(element, tag):
+                yield element
+
+    def _has_class(self, element: int, tag: Tag) -> bool:
+        if tag.whole_class:
+            return tag.css_class == " ".join(self.classes(element))
+        # Most elements can be ruled out without taking their attributes apart.
+        token, written = tag.css_class, self._attributes[element]
+        return (token in written or "&" in written) and token in self.classes(element)
 
     def descend(self, path: tuple[Tag, ...], scope: int) -> int | None:
         """Follow the first match of each step of `path`."""
@@ -210,8 +214,10 @@ Layout = Mapping[str, Rule]
 def _per_page(html: Column | str, read: Callable[[Page], object], result: pa.DataType) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def read_markup(pages: pa.Array) -> pa.Array:
-        texts = (page.as_py().decode(errors="replace") if page.is_valid else None for page in pages)
-        return pa.array([None if text is None else read(Page(text)) for text in texts], result)
+        # A constantly polled target sends the same body many times; a batch reads it once.
+        bodies = pages.dictionary_encode()
+        values = [read(Page(body.as_py().decode(errors="replace"))) for body in bodies.dictionary]
+        return pa.array(values, result).take(bodies.indices)
 
     # As bytes, because Spark lets a string hold invalid UTF-8 and Arrow does not.
     return read_markup((F.col(html) if isinstance(html, str) else html).cast("binary"))

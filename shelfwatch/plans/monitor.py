@@ -30,6 +30,8 @@ from shelfwatch.store.loading import plan_load
 from shelfwatch.store.views import latest_snapshots
 from shelfwatch.watching.lists import watched_targets
 
+RUNS_PER_PASS = 8
+
 _LOAD_COUNTS = "pages_loaded pages_rejected targets_missing new_items new_skus snapshots".split()
 _ALERT_COUNTS = ["alerts", "messages"]
 _COUNTED_TABLES = {"items": "new_items", "specs": "new_skus", "status": "snapshots"}
@@ -38,12 +40,21 @@ _COUNTED_TABLES = {"items": "new_items", "specs": "new_skus", "status": "snapsho
 class Monitor:
     """Performs runs on a store, and keeps its own tables under `folder`.
 
-    `rejects`, `alerts` and `outbox` hold each run's results.
+    `rejects`, `alerts` and `outbox` hold each run's results. Up to `runs_per_pass` waiting runs
+    are performed together; fewer means less to repeat after a stop.
     """
 
-    def __init__(self, store: Store, folder: str, shops: Shops = BUILT_IN, mail: Mail = Mail()):
+    def __init__(
+        self,
+        store: Store,
+        folder: str,
+        shops: Shops = BUILT_IN,
+        mail: Mail = Mail(),
+        runs_per_pass: int = RUNS_PER_PASS,
+    ):
         spark = self._spark = store.spark
         self._store, self._folder, self._shops, self._mail = store, folder, shops, mail
+        self._runs_per_pass = runs_per_pass
         self.rejects = RunTable(spark, f"{folder}/rejects", REJECTS)
         self.alerts = RunTable(
             spark, f"{folder}/alerts", f"run_id bigint, specs_id bigint, {ALERT}"
@@ -63,14 +74,12 @@ class Monitor:
             self._perform({run_id: platforms}, captures, runs, watched_targets(watch_lists))
         return self.alerts.read().where(F.col("run_id") == run_id).drop("run_id")
 
-    def catch_up(
-        self, watch_lists: DataFrame, captures: DataFrame, runs: DataFrame, runs_per_pass: int = 8
-    ) -> DataFrame:
+    def catch_up(self, watch_lists: DataFrame, captures: DataFrame, runs: DataFrame) -> DataFrame:
         """Perform all captured runs that are not finished, in order, and return the `report`."""
         pending = self._unfinished(distinct_runs(captures))
         listed = runs.where(F.col("run_id").isin(pending)).select("run_id", "platform_choice")
         choices = dict(listed.collect())
-        for run_ids in batched(pending, runs_per_pass):
+        for run_ids in batched(pending, self._runs_per_pass):
             platforms = {
                 run_id: self._shops.choose(choices.get(run_id, ALL_PLATFORMS)).names
                 for run_id in run_ids
@@ -95,8 +104,8 @@ class Monitor:
                 unseen = not_seen_before(batch.where(~is_pending), taken.read(), "capture_id")
                 self.stragglers.append(unseen.dropDuplicates(["capture_id"]), batch_id)
             taken.append(batch.select("capture_id").distinct(), batch_id)
-            if pending:
-                self._perform(dict.fromkeys(pending, self._shops.names), batch, read_runs(), None)
+            for in_pass in batched(pending, self._runs_per_pass):
+                self._perform(dict.fromkeys(in_pass, self._shops.names), batch, read_runs(), None)
 
         writer = captures.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
         return writer.foreachBatch(perform_batch)

@@ -22,6 +22,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the session's `spark.checkpoint.dir`."""
     context = spark.sparkContext

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import empty_frame
 from shelfwatch.schemas import ITEM_KEY, column_names
-from shelfwatch.sources.files import work_folder
+from shelfwatch.sources.files import glob, make_folder, work_folder
 from shelfwatch.sources.sinks import BatchLog
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.base import STORE_SCHEMAS, HighWater, Store
@@ -30,6 +30,9 @@ class FolderStore(Store):
     def __init__(self, spark: SparkSession, folder: str, copy_of: StoreTables | None = None):
         self.spark = spark
         self._copy_of = copy_of
+        self._copy_marker = f"{folder}/_extends_other_tables"
+        if copy_of is None and glob(spark, self._copy_marker):
+            raise ValueError(f"{folder} extends other tables and cannot be opened without them")
         self._logs = {
             name: BatchLog(spark, f"{folder}/{name}", schema, _PARTITIONS.get(name, ()))
             for name, schema in STORE_SCHEMAS.items()
@@ -45,6 +48,8 @@ class FolderStore(Store):
         return own if self._copy_of is None else own.unionByName(getattr(self._copy_of, table))
 
     def append(self, table: str, rows: DataFrame) -> None:
+        if self._copy_of is not None:
+            make_folder(self.spark, self._copy_marker)
         rows = rows.select(*column_names(STORE_SCHEMAS[table]))
         self._logs[table].append(rows.sortWithinPartitions(*_FILE_ORDER[table]))
 

@@ -54,7 +54,9 @@ class ChangeAlerts(StreamJob):
         position = "struct(run_id, obs_id)"
         with scratch(self._spark) as keep:
             arrived = keep(batch.distinct())
-            states = self._states.read(before=batch_id)
+            # Spark applies this join at the scan, so a small batch shuffles little of the state.
+            skus = arrived.select(*SKU_KEY).distinct()
+            states = self._states.read(before=batch_id).join(skus, SKU_KEY, "semi")
             fresh = lookup(arrived, states, SKU_KEY, "left", spread_by=["obs_id"]).where(
                 f"seen_through IS NULL OR {position} > seen_through"
             )

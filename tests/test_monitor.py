@@ -24,8 +24,9 @@ def all_alerts(runs):
     return [(run.run_id, *alert) for run in runs for alert in run.alerts]
 
 
-def reopen(spark, data_dir, folder):
-    return Monitor(FolderStore(spark, f"{folder}/store", read_store(spark, data_dir)), str(folder))
+def reopen(spark, data_dir, folder, **options):
+    store = FolderStore(spark, f"{folder}/store", read_store(spark, data_dir))
+    return Monitor(store, str(folder), **options)
 
 
 def test_one_run(spark, data_dir):
@@ -46,11 +47,11 @@ def test_following_runs_that_arrive_together(spark, data_dir):
 def test_catching_up_through_stops(spark, awkward_dir, tmp_path):
     inputs = read_run_inputs(spark, awkward_dir)
     with stopping_at(FolderStore, "append", lambda _, table, rows: table == "status"):
-        reopen(spark, awkward_dir, tmp_path).catch_up(*inputs, runs_per_pass=1)
+        reopen(spark, awkward_dir, tmp_path, runs_per_pass=1).catch_up(*inputs)
     with stopping_at(RunTable, "replace", lambda _, rows, run_ids: "html_body" in rows.columns):
-        reopen(spark, awkward_dir, tmp_path).catch_up(*inputs, runs_per_pass=3)
-    monitor = reopen(spark, awkward_dir, tmp_path)
-    report = monitor.catch_up(*inputs, runs_per_pass=2)
+        reopen(spark, awkward_dir, tmp_path, runs_per_pass=3).catch_up(*inputs)
+    monitor = reopen(spark, awkward_dir, tmp_path, runs_per_pass=2)
+    report = monitor.catch_up(*inputs)
 
     runs = by_hand.monitor(awkward_dir)
     assert_same_rows(report, [(run.run_id, *run.counts) for run in runs])

@@ -66,6 +66,14 @@ def test_a_stopped_load_is_finished_and_a_repeated_one_ignored(spark, store):
         load(store, observation_frame(spark, {"run_id": 99}))
 
 
+def test_a_shallow_copy_cannot_be_opened_without_its_original(spark, tmp_path):
+    original = small_store(spark)
+    FolderStore(spark, str(tmp_path), copy_of=original).append("items", original.items)
+    assert FolderStore(spark, str(tmp_path), copy_of=original).read("items").count() == 2
+    with pytest.raises(ValueError, match="extends other tables"):
+        FolderStore(spark, str(tmp_path))
+
+
 def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, monkeypatch):
     database, items = embedded_database(spark), small_store(spark).items
     database.create()
