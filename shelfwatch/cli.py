@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwatch.alerts.digest import Mail
 from shelfwatch.pages.shops import ALL_PLATFORMS, BUILT_IN, Runway
@@ -62,15 +63,15 @@ def _follow(args: argparse.Namespace) -> None:
     spark = build_session()
     captures = stream_table(spark, args.data, "page_captures")
     read_runs = partial(read_table, spark, args.data, "monitor_runs")
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    _monitor(spark, args).follow(captures, read_runs).trigger(**trigger).start().awaitTermination()
+    _start(_monitor(spark, args).follow(captures, read_runs), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Bring a stream job's table up to date and show some of it."""
     spark, kind = build_session(), STREAM_JOBS[args.job]
     job = kind.over(spark, args.data, f"{args.home}/streams/{args.job}")
-    job.drain(stream_table(spark, args.data, kind.source)).show()
+    _start(job.writer(stream_table(spark, args.data, kind.source)), args)
+    job.result().show()
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -130,6 +131,11 @@ def _run_inputs(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame
     return [lists, *(read_table(spark, args.data, n) for n in ("page_captures", "monitor_runs"))]
 
 
+def _start(writer: DataStreamWriter, args: argparse.Namespace) -> None:
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     data, home, store, monitor, watch = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with the input tables")
@@ -160,8 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--platform", choices=[*BUILT_IN.names, ALL_PLATFORMS], required=True)
     add("catch-up", _catch_up, data, home, store, monitor, watch)
     follow = add("follow", _follow, data, home, store, monitor)
-    follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    add("stream", _stream, data, home).add_argument("job", choices=STREAM_JOBS)
+    stream = add("stream", _stream, data, home)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    for streaming in (follow, stream):
+        streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     add("load", _load, data, home, store)
     add("export", _export, home, store).add_argument("--output", required=True)
     add("import-pages", _import_pages, data).add_argument("folder")

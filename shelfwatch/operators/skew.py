@@ -14,6 +14,9 @@ SHARES_PER_PARTITION = 4
 MAX_SHARES = 1 << 16
 SAMPLES_PER_SHARE = 16
 
+# For `spread_by` where rows may be exact copies, which no column can tell apart.
+INPUT_SPLIT = "spark_partition_id()"
+
 SMALL_TABLE_BYTES = 8 << 20
 # Below this, a scan may have fewer Parquet row groups than there are cores.
 BYTES_PER_CORE = 64 << 20

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators.frames import exprs
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import INPUT_SPLIT, lookup
 from shelfwatch.pages.reading import ReadPages, read_pages
 from shelfwatch.pages.shops import BUILT_IN, Shops
 from shelfwatch.sources.files import materialize, scratch
@@ -50,7 +50,7 @@ class PageIntake:
                 old.select("capture_id"),
                 ["capture_id"],
                 "semi",
-                spread_by=["spark_partition_id()"],
+                spread_by=[INPUT_SPLIT],
             )
             read = ReadPages(keep(read_pages(refused, runs, shops).rows))
             unsaved = read.observations.join(self.recovered.read(), "capture_id", "anti")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import exprs, union_all
-from shelfwatch.operators.skew import broadcast_if_small, lookup
+from shelfwatch.operators.skew import INPUT_SPLIT, broadcast_if_small, lookup
 from shelfwatch.schemas import ITEM_ATTRIBUTES, ITEM_KEY, SPEC_KEY
 from shelfwatch.sources.files import publish
 from shelfwatch.sources.tables import StoreTables
@@ -38,7 +38,7 @@ def failing_rows(store: StoreTables) -> DataFrame:
     )
     spec_keys = store.specs.groupBy(*SPEC_KEY).agg(F.expr("count(*) AS spec_rows"))
     platforms = broadcast_if_small(store.platforms)
-    items = lookup(store.items, item_keys, ITEM_KEY, spread_by=["name", "spark_partition_id()"])
+    items = lookup(store.items, item_keys, ITEM_KEY, spread_by=["name", INPUT_SPLIT])
     specs = lookup(store.specs, item_keys, ITEM_KEY, "left", spread_by=["specs_id"])
     visibility = specs.join(platforms, "platform_id", "left").selectExpr(
         "specs_id", "item_rows IS NOT NULL AND platform IS NOT NULL AS visible"

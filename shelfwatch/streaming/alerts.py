@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.snapshots import PAIR_SCHEMA, compared_state, has_changed, pair_columns
 from shelfwatch.operators.frames import exprs
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import INPUT_SPLIT, lookup
 from shelfwatch.operators.timeline import Timeline, previous
 from shelfwatch.schemas import SKU_KEY
 from shelfwatch.sources.files import scratch
@@ -108,7 +108,7 @@ class BargainAlerts(StreamJob):
             self._lows.append(self._stored_lows())
         with scratch(self._spark) as keep:
             bargains = keep(
-                lookup(batch, self._lows.read(), SKU_KEY, spread_by=["obs_id"])
+                lookup(batch, self._lows.read(), SKU_KEY, spread_by=["obs_id", INPUT_SPLIT])
                 .where("current_price < stored_low")
                 .distinct()
                 .withColumn("saving", F.expr("1 - current_price / stored_low"))

@@ -6,13 +6,13 @@ batch number, so a job that is stopped anywhere resumes without losing or doubli
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwatch.sources.sinks import KeyedTable
+from shelfwatch.sources.files import Keep
+from shelfwatch.sources.sinks import BatchLog, not_seen_before
 
 
 class StreamJob(ABC):
@@ -57,21 +57,21 @@ class StreamJob(ABC):
         """The job's table as it stands."""
 
 
-class AggregatingJob(StreamJob):
-    """A job whose state is a streaming aggregation, of which it upserts the changed groups."""
+class Deliveries:
+    """The ids that a stream has delivered so far.
 
-    output_mode = "update"
+    A streaming `dropDuplicates` without a watermark would hold every id in the state store for
+    good, and send all copies of a row to one task. Here copies collapse before the shuffle,
+    and the ids rest in Parquet files that later batches mostly skip.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/table", schema, key)
+    def __init__(self, spark: SparkSession, path: str, id_column: str):
+        self._id_column = id_column
+        self._ids = BatchLog(spark, path, f"{id_column} bigint")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._table.version() == batch_id:
-            # The rows are saved already, but Spark commits its state only if the batch runs.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._table.upsert(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
+    def first_time(self, batch: DataFrame, batch_id: int, keep: Keep) -> DataFrame:
+        """The distinct rows of a batch that no earlier batch had. Their ids are recorded."""
+        earlier = self._ids.read_before(batch_id)
+        new = keep(not_seen_before(batch.distinct(), earlier, self._id_column))
+        self._ids.append(new.select(self._id_column), batch_id)
+        return new

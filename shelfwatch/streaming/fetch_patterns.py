@@ -14,8 +14,8 @@ from shelfwatch.operators.frames import overall_max
 from shelfwatch.operators.spans import merge_spans
 from shelfwatch.schemas import TARGET_KEY
 from shelfwatch.sources.files import scratch
-from shelfwatch.sources.sinks import BatchLog, KeyedTable, not_seen_before
-from shelfwatch.streaming.base import StreamJob
+from shelfwatch.sources.sinks import BatchLog, KeyedTable
+from shelfwatch.streaming.base import Deliveries, StreamJob
 
 SPANS = "platform string, target string, started_at timestamp_ntz, ended_at timestamp_ntz"
 BURSTS = f"{SPANS}, captures bigint, failed bigint"
@@ -42,7 +42,7 @@ class PollingBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self._gap_minutes = gap_minutes
-        self._fetches = BatchLog(spark, f"{folder}/fetches", f"capture_id bigint, {BURSTS}")
+        self._deliveries = Deliveries(spark, f"{folder}/deliveries", "capture_id")
         self._bursts = KeyedTable(spark, f"{folder}/bursts", BURSTS, _SPAN_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -51,10 +51,9 @@ class PollingBursts(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._fetches.read_before(batch_id)
-        self._fetches.append(not_seen_before(batch.distinct(), earlier, "capture_id"), batch_id)
-        new = self._fetches.read([batch_id]).drop("capture_id")
-        _merge_into(self._bursts, new, batch_id, self._gap_minutes, ["captures", "failed"])
+        with scratch(self._spark) as keep:
+            new = self._deliveries.first_time(batch, batch_id, keep).drop("capture_id")
+            _merge_into(self._bursts, new, batch_id, self._gap_minutes, ["captures", "failed"])
 
     def result(self) -> DataFrame:
         # Single fetches stay in the table, since a late capture may yet join them.

@@ -1,5 +1,7 @@
 """Live tables of aggregates."""
 
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,10 @@ from shelfwatch.functions.snapshots import discount
 from shelfwatch.operators.frames import exprs
 from shelfwatch.operators.skew import broadcast_if_small
 from shelfwatch.schemas import SKU_KEY, STATE_FIELDS, column_names
+from shelfwatch.sources.files import scratch
+from shelfwatch.sources.sinks import KeyedTable
 from shelfwatch.sources.tables import read_table
-from shelfwatch.streaming.base import AggregatingJob
+from shelfwatch.streaming.base import Deliveries, StreamJob
 
 FRESHEST_STATE = """platform string, item_id string, color string, size string, obs_id bigint,
     original_price double, current_price double, inventory int, in_stock boolean,
@@ -19,19 +23,21 @@ FRESHEST_STATE = """platform string, item_id string, color string, size string,
 CAPTURE_HEALTH = """platform string, hour_start timestamp_ntz, captures bigint, failed bigint,
     blank bigint, unstamped bigint, html_bytes bigint"""
 BRAND_PULSE = """brand string, window_start timestamp_ntz, observations bigint, sold_out bigint,
-    on_sale bigint, mean_discount double"""
+    on_sale bigint, discounts double"""
 
 
-class FreshestState(AggregatingJob):
+class FreshestState(StreamJob):
     """The most recently fetched observation per SKU, which a late one cannot overwrite."""
 
     source = "sku_observations"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, FRESHEST_STATE, SKU_KEY)
+        super().__init__(spark, folder)
+        self._table = KeyedTable(spark, f"{folder}/table", FRESHEST_STATE, SKU_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Minima and maxima ignore repeats, so no ids need to be remembered.
+        # Minima and maxima ignore repeats, so the state is one row per SKU and holds no ids.
         return (
             stream.withColumn("original_price", nan_to_null("original_price"))
             .groupBy(*SKU_KEY)
@@ -44,29 +50,65 @@ class FreshestState(AggregatingJob):
             .select(*column_names(FRESHEST_STATE))
         )
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._table.version() == batch_id:
+            # The rows are saved already, but Spark commits its state only if the batch runs.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._table.upsert(batch, batch_id)
 
-class CaptureHealth(AggregatingJob):
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+
+class RunningTotals(StreamJob):
+    """Sums per key, to which each row adds once however often it is delivered."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], id_column: str
+    ):
+        super().__init__(spark, folder)
+        self._key = list(key)
+        self._deliveries = Deliveries(spark, f"{folder}/deliveries", id_column)
+        self._table = KeyedTable(spark, f"{folder}/table", schema, key)
+
+    @abstractmethod
+    def totals(self, rows: DataFrame) -> DataFrame:
+        """What some new rows add to the table."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch(self._spark) as keep:
+            added = self.totals(self._deliveries.first_time(batch, batch_id, keep))
+            stored = self._table.read(before=batch_id).join(added, self._key, "semi")
+            sums = (F.sum(name).alias(name) for name in added.columns if name not in self._key)
+            self._table.upsert(added.unionByName(stored).groupBy(*self._key).agg(*sums), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+
+class CaptureHealth(RunningTotals):
     """Pages, failures and volume per shop and hour.
 
-    An unstamped page counts at its run's start. Spark lists the files of `runs` only once, so
-    while runs are being added, create the job anew for each `drain`.
+    An unstamped page counts at its run's start, for which `read_runs` is called in each batch.
     """
 
     source = "page_captures"
 
-    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame):
-        super().__init__(spark, folder, CAPTURE_HEALTH, ["platform", "hour_start"])
-        self._runs = runs
+    def __init__(self, spark: SparkSession, folder: str, read_runs: Callable[[], DataFrame]):
+        super().__init__(spark, folder, CAPTURE_HEALTH, ["platform", "hour_start"], "capture_id")
+        self._read_runs = read_runs
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
-        return cls(spark, folder, read_table(spark, data_dir, "monitor_runs"))
+        return cls(spark, folder, lambda: read_table(spark, data_dir, "monitor_runs"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.selectExpr("* EXCEPT (html, target)", "octet_length(html) AS bytes")
+
+    def totals(self, rows: DataFrame) -> DataFrame:
         return (
-            stream.selectExpr("* EXCEPT (html, target)", "octet_length(html) AS bytes")
-            .dropDuplicates(["capture_id"])
-            .join(broadcast_if_small(self._runs), "run_id", "left")
+            rows.join(broadcast_if_small(self._read_runs()), "run_id", "left")
             .withColumn("time", F.coalesce("as_of", "started_at"))
             .groupBy("platform", F.window("time", "1 hour")["start"].alias("hour_start"))
             .agg(
@@ -77,23 +119,25 @@ class CaptureHealth(AggregatingJob):
         )
 
 
-class BrandPulse(AggregatingJob):
+class BrandPulse(RunningTotals):
     """Each brand's discounts and sell-outs over a day that slides by six hours."""
 
     source = "sku_observations"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, BRAND_PULSE, ["brand", "window_start"])
+        super().__init__(spark, folder, BRAND_PULSE, ["brand", "window_start"], "obs_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        priced = stream.withColumn("original_price", nan_to_null("original_price"))
+        return priced.select("obs_id", "brand", "as_of", "in_stock", discount().alias("discount"))
+
+    def totals(self, rows: DataFrame) -> DataFrame:
         day = F.window("as_of", "24 hours", "6 hours")
-        return (
-            stream.withColumn("original_price", nan_to_null("original_price"))
-            .select("obs_id", "brand", "as_of", "in_stock", discount().alias("discount"))
-            .dropDuplicates(["obs_id"])
-            .groupBy("brand", day["start"].alias("window_start"))
-            .agg(
-                *exprs("count(*) AS observations", "count_if(NOT in_stock) AS sold_out"),
-                *exprs("count(discount) AS on_sale", "avg(discount) AS mean_discount"),
-            )
+        return rows.groupBy("brand", day["start"].alias("window_start")).agg(
+            *exprs("count(*) AS observations", "count_if(NOT in_stock) AS sold_out"),
+            *exprs("count(discount) AS on_sale", "sum(discount) AS discounts"),
         )
+
+    def result(self) -> DataFrame:
+        mean = F.try_divide("discounts", "on_sale")
+        return super().result().withColumn("mean_discount", mean).drop("discounts")
