@@ -79,33 +79,39 @@ def lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def block_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    block_rows: int = 1000,
-    keep: Keep = materialize,
-) -> DataFrame:
-    """An inner join for keys with many rows on both sides, where the output is what is skewed.
+def split_large_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int, keep: Keep = materialize
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and a finer key, under which `left` has about `block_rows` rows at most.
 
-    The left rows of a large key are dealt into blocks of about `block_rows`, and each block
-    meets the key's right rows in a task of its own.
+    The distinct left rows of a large key are dealt into blocks, and its right rows are copied
+    to each block. The key is unchanged if none is large, and otherwise gains `_block`.
     """
     blocks = F.expr(f"int(ceil(count(*) / {block_rows:d})) AS _blocks")
     large = keep(left.groupBy(*on).agg(blocks).where("_blocks > 1"))
     if large.isEmpty():
-        return spread(left).join(right, list(on))
+        return left, right, list(on)
 
     def with_block(rows: DataFrame, block: str) -> DataFrame:
         sized = lookup(rows, large, on, "left", spread_by=rows.columns).fillna(1, "_blocks")
         return sized.withColumn("_block", F.expr(block)).drop("_blocks")
 
-    key = [*on, "_block"]
     dealt = with_block(left, f"pmod(hash({', '.join(left.columns)}), _blocks)")
-    copied = with_block(right, "explode(sequence(0, _blocks - 1))")
+    return dealt, with_block(right, "explode(sequence(0, _blocks - 1))"), [*on, "_block"]
+
+
+def block_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    block_rows: int = 1000,
+    keep: Keep = materialize,
+) -> DataFrame:
+    """An inner join for keys with many rows on both sides, where the output is what is skewed."""
+    left, right, key = split_large_keys(left, right, on, block_rows, keep)
     # A fixed number of partitions, as Spark would otherwise merge them by their input size.
-    dealt = dealt.repartition(partition_count(left.sparkSession), *key)
-    return dealt.join(copied.hint("merge"), key).drop("_block")
+    tasks = partition_count(left.sparkSession)
+    return left.repartition(tasks, *key).join(right.hint("merge"), key).drop("_block")
 
 
 def _salt_count(rows: DataFrame, key: Sequence[str]) -> str | None:

@@ -22,6 +22,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch import schemas
+from shelfwatch.sources.files import is_file
 
 TABLE_SCHEMAS = {
     "shop_platforms": schemas.PLATFORMS,
@@ -38,9 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
     """The same table as a stream of arriving files. `options` go to Spark's file source."""
-    # A file stream wants a folder or a pattern; the braces let it take a single file as well.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+    path = f"{data_dir}/{name}.parquet"
+    if is_file(spark, path):
+        # A file stream wants a folder or a pattern, and braces make a pattern of one file.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(path)
 
 
 def read_store(spark: SparkSession, data_dir: str) -> StoreTables:

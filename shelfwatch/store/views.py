@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import exprs, overall_max
-from shelfwatch.operators.skew import broadcast_if_small, lookup
+from shelfwatch.operators.skew import broadcast_if_small, lookup, split_large_keys
 from shelfwatch.operators.timeline import Timeline
 from shelfwatch.schemas import ITEM_ATTRIBUTES, ITEM_KEY, SKU_KEY, SPEC_KEY, STATE_FIELDS
+from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import StoreTables
 
 FULL_STATUS_COLUMNS = [
     "platform_id", "item_id", "specs_id", "status_id", "platform",
     *ITEM_ATTRIBUTES, "color", "size", *STATE_FIELDS, "as_of",
 ]
+_COPIES_PER_BUNDLE = 32
 
 
 def canonical_items(items: DataFrame) -> DataFrame:
@@ -107,12 +109,25 @@ def latest_by_sku_key(store: StoreTables) -> DataFrame:
 
 
 def full_status(store: StoreTables) -> DataFrame:
-    """Every snapshot beside its SKU, item and platform. An item stored twice gives two rows."""
-    described = with_platform(
-        lookup(store.specs, store.items, ITEM_KEY, spread_by=["specs_id"]), store
+    """Every snapshot beside its SKU, item and platform. An item stored n times gives n rows.
+
+    Copies of an item row travel as counted bundles and are unfolded last, and an item with
+    many bundles is shared among tasks.
+    """
+    bundles = (
+        store.items.groupBy(*ITEM_KEY, *ITEM_ATTRIBUTES)
+        .count()
+        .withColumn("start", F.expr(f"explode(sequence(0, count - 1, {_COPIES_PER_BUNDLE}))"))
+        .withColumn("copies", F.expr(f"int(least(count - start, {_COPIES_PER_BUNDLE}))"))
+    )
+    skus = lookup(store.specs, bundles, ITEM_KEY, spread_by=["specs_id"])
+    # With its real size known, a small set of SKUs is broadcast and the history never shuffled.
+    described = materialize(with_platform(skus, store))
+    described, status, key = split_large_keys(described, store.status, ["specs_id"], block_rows=8)
+    history = lookup(
+        status, described, key, spread_by=["status_id"], sample_from=store.status
     )
-    history = lookup(store.status, described, ["specs_id"], spread_by=["status_id"])
-    return history.select(*FULL_STATUS_COLUMNS)
+    return history.selectExpr("*", "explode(sequence(1, copies))").select(*FULL_STATUS_COLUMNS)
 
 
 def history_of(store: StoreTables, specs_ids: Collection[int]) -> DataFrame:

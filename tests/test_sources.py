@@ -11,7 +11,8 @@ from shelfwatch.operators.frames import local_frame
 from shelfwatch.sources.files import publish, scratch, shared_folder
 from shelfwatch.sources.page_folder import import_page_folder
 from shelfwatch.sources.sinks import BatchLog, KeyedTable, RunTable
-from tests.support import at, rows_of
+from shelfwatch.sources.tables import stream_table
+from tests.support import at, capture_frame, rows_of
 
 SCHEMA = "run_id bigint, text string"
 
@@ -75,6 +76,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_table_in_folders_by_run_streams_with_its_run_ids(spark, tmp_path):
+    captures = capture_frame(spark, {"html": "", "run_id": 7}, {"html": "", "run_id": 8})
+    publish(captures, f"{tmp_path}/page_captures.parquet", "run_id")
+    writer = stream_table(spark, str(tmp_path), "page_captures").writeStream
+    writer = writer.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True)
+    writer.start(f"{tmp_path}/copy").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/copy"), *captures.columns) == rows_of(captures)
+
+
 def test_page_folder_import_keeps_every_byte(spark, tmp_path):
     html = "\N{BYTE ORDER MARK}<p>残り\r\n3点</p>\r\n\n"
     fetches = [(1, " padded ", "2025-01-06T00:00:00.000001"), (2, "", None)]

@@ -14,7 +14,7 @@ from shelfwatch.store.item_versions import ItemVersions
 from shelfwatch.store.loading import load, touched_skus
 from shelfwatch.store.repair import merge_duplicate_skus
 from shelfwatch.store.retention import TieredHistory
-from shelfwatch.store.views import FULL_STATUS_COLUMNS, history_of, touched_history
+from shelfwatch.store.views import FULL_STATUS_COLUMNS, full_status, history_of, touched_history
 from tests.support import at, observation_frame, rows_of, small_store, status_frame, stopping_at
 
 LONG_NAME = "長い'名前😀\n" * 6000
@@ -92,6 +92,12 @@ def test_a_history_kept_by_another_tool_can_be_read(spark):
     assert (read.dtypes, rows_of(read)) == (status.dtypes, rows_of(status))
 
 
+def test_an_item_stored_very_often_repeats_each_snapshot_as_often(spark, without_broadcast):
+    items = [{}] * 1000 + [{"name": f"Name {number}"} for number in range(30)]
+    counts = full_status(small_store(spark, [{}] * 40, items=items)).groupBy("status_id").count()
+    assert rows_of(counts) == [(status_id, 1030) for status_id in range(1, 41)]
+
+
 def test_history_of_listed_ids_repeats_nothing(spark):
     stored = small_store(spark, [{}, {"specs_id": 2}, {}], specs=[{}, {"size": "L"}])
     assert rows_of(history_of(stored, [1, 1, 9]), "status_id", "name") == [(1, "Coat"), (3, "Coat")]
