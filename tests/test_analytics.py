@@ -118,6 +118,23 @@ def test_price_bands_are_prices_at_the_right_ranks(spark, data_dir):
             assert bisect_left(prices, price) < share * len(prices) <= bisect_right(prices, price)
 
 
+def test_hot_skus_lie_between_half_the_share_and_the_share(spark, data_dir):
+    found = {row[:2]: row[2:] for row in rows_of(queries.approx_hot_skus(spark, data_dir))}
+    for week, specs_id, exact, total in fetch(
+        data_dir,
+        """SELECT week, specs_id, count(*), sum(count(*)) OVER (PARTITION BY week)
+           FROM (SELECT *, date_trunc('week', as_of)::DATE AS week FROM sku_status)
+           GROUP BY week, specs_id""",
+    ):
+        if (week, specs_id) in found:
+            week_snapshots, estimate = found.pop((week, specs_id))
+            assert week_snapshots == total
+            assert abs(estimate - exact) <= 0.005 * total <= exact
+        else:
+            assert exact < 0.01 * total
+    assert not found
+
+
 def test_hot_skus_are_found_among_more_skus_than_the_sketch_tracks(spark):
     status = spark.range(200_000, numPartitions=4).selectExpr(
         """CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2, 4) THEN -2

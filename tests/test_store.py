@@ -137,6 +137,14 @@ def test_a_sound_store_still_gets_all_ten_checks(spark, tmp_path):
     assert rows_of(report, "failed_rows") == [(0,)] * 10
 
 
+def test_the_audit_saves_a_row_once_per_check_that_it_fails(spark, tmp_path):
+    audit(small_store(spark, [{}, {"specs_id": 9, "inventory": 0}]), f"{tmp_path}/failures")
+    failures = spark.read.parquet(f"{tmp_path}/failures")
+    saved = failures.selectExpr("check_name", "get_json_object(stored_row, '$.status_id')")
+    checks = ["status_hidden", "status_without_spec", "stock_contradiction"]
+    assert rows_of(saved) == [(check, "2") for check in checks]
+
+
 def test_archiving_survives_a_stop_between_its_writes_and_a_repeat(spark, tmp_path):
     status = status_frame(spark, {}, {}, {}, {}, {"specs_id": 2, "as_of": at(days=40)})
     tiers = TieredHistory(spark, str(tmp_path))
