@@ -18,8 +18,6 @@ SAMPLES_PER_SHARE = 16
 INPUT_SPLIT = "spark_partition_id()"
 
 SMALL_TABLE_BYTES = 8 << 20
-# Below this, a scan may have fewer Parquet row groups than there are cores.
-BYTES_PER_CORE = 64 << 20
 
 
 def partition_count(spark: SparkSession) -> int:
@@ -46,9 +44,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work. A large one stays put."""
+    """Before costly per-row work, deal out an input too small for a split on every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_CORE else rows
+    smallest_split = rows.sparkSession._jconf.filesOpenCostInBytes()
+    return rows.repartition(cores) if _scanned_bytes(rows) < cores * smallest_split else rows
 
 
 def lookup(
@@ -114,6 +113,12 @@ def block_join(
     return left.repartition(tasks, *key).join(right.hint("merge"), key).drop("_block")
 
 
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a frame reads, whichever columns and joins follow."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
 def _salt_count(rows: DataFrame, key: Sequence[str]) -> str | None:
     """SQL for the number of salts that a row's key needs, or None if no key is hot."""
     key_hash = f"xxhash64({', '.join(key)})"
