@@ -16,6 +16,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash of each word between ASCII white space, with A to Z lower-cased."""
     words = text.lower().split()

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from shelfwatch.llm.arrays import sigmoid
+
 ENCODING_WIDTH = 24
 GATE_WIDTH = 12
 STEPS = 200
@@ -42,12 +44,12 @@ def forward(network: Network, instances: np.ndarray, sizes: np.ndarray) -> Activ
     """Score bags whose instances are consecutive rows. No bag may be empty."""
     starts = np.cumsum(sizes) - sizes
     encoded = np.tanh(instances @ network.encoder + network.encoder_bias)
-    content, gate = np.tanh(encoded @ network.content), _sigmoid(encoded @ network.gate)
+    content, gate = np.tanh(encoded @ network.content), sigmoid(encoded @ network.gate)
     logits = (content * gate) @ network.attention
     attention = np.exp(logits - np.repeat(np.maximum.reduceat(logits, starts), sizes))
     attention /= np.repeat(np.add.reduceat(attention, starts), sizes)
     pooled = np.add.reduceat(attention[:, None] * encoded, starts)
-    probability = _sigmoid(pooled @ network.output + network.output_bias)
+    probability = sigmoid(pooled @ network.output + network.output_bias)
     return Activations(encoded, content, gate, attention, pooled, probability)
 
 
@@ -115,7 +117,3 @@ def train(
             square += 0.001 * (slope**2 - square)
             part -= rate * mean / (np.sqrt(square) + 1e-4)
     return network
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)

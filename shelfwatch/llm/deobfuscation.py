@@ -38,6 +38,7 @@ LEETSPEAK = {
 DISGUISED_LETTER = 2.0
 NEEDLESS_DOUBLE = 5.0
 INSERTED_GAP = 2.5
+BREAK_IN_SPACED_WORDS = 5.0
 SIGN_BESIDE_LETTERS = 9.0
 # So many single characters in a row may be one spaced-out word.
 SPACED_RUN = 3
@@ -53,7 +54,7 @@ _LATTICE_SLOTS = 128
 _SLICE_BYTES = 4 << 20
 _PUNCTUATION = ".,;:?\"'()"
 _END, _ITSELF = ord("\n"), -1
-_END_KIND, _LETTER_KIND, _GAP_KIND, _FIRST_LEET_KIND = range(4)
+_END_KIND, _LETTER_KIND, _GAP_KIND, _SPACING_KIND, _FIRST_LEET_KIND = range(5)
 _RUN_CLASSES = 3
 
 
@@ -66,6 +67,7 @@ def _channel() -> list[list[tuple[int, int, float]]]:
         [(_ITSELF, 2, 0.0), (_ITSELF, 1, 0.0)],
     ]
     slots += [[(SPACE, 1, 0.0), (SPACE, 0, INSERTED_GAP)]] * _RUN_CLASSES
+    slots += [[(SPACE, 1, BREAK_IN_SPACED_WORDS), (SPACE, 0, 0.0)]] * _RUN_CLASSES
     for sign, letters in LEETSPEAK.items():
         as_written = (SPACE, 1, DISGUISED_LETTER if sign == "!" else SIGN_BESIDE_LETTERS)
         no_letter = [as_written] if sign.isdigit() else [as_written, (SPACE, 0, as_written[2])]
@@ -149,10 +151,17 @@ def _decode(spans: list[str], model: np.ndarray) -> list[str]:
     points, runs = points[starts], np.minimum(np.diff(starts, append=len(points)), _RUN_CLASSES)
     letters, ends = is_letter(points), np.flatnonzero(points == _END)
     lengths = np.diff(ends, prepend=-1)
+
+    def count_in_span(marked: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(marked, ends - lengths + 1, dtype=np.int32)
+
     # Signs can stand for letters only in a span that has a real letter, so numbers stay numbers.
-    may_be_leet = np.repeat(np.logical_or.reduceat(letters, ends - lengths + 1), lengths)
+    may_be_leet = np.repeat(count_in_span(letters) > 0, lengths)
     kinds = np.where(may_be_leet, _ASCII_KIND[np.minimum(points, 127)], _GAP_KIND)
     kinds[letters], kinds[ends] = _LETTER_KIND, _END_KIND
+    gaps = count_in_span(kinds == _GAP_KIND)
+    spaced_out = (gaps >= SPACED_RUN - 1) & (3 * gaps >= lengths)
+    kinds[np.repeat(spaced_out, lengths) & (kinds == _GAP_KIND)] = _SPACING_KIND
     last = (ranges(np.ones_like(lengths), lengths) % _LATTICE_SLOTS == 0) | (points == _END)
     chosen = _viterbi(kinds * _RUN_CLASSES + runs - 1, _symbols(points), last, model)
     read = np.repeat(np.where(letters, points, _LETTER[chosen]), _TIMES[chosen])

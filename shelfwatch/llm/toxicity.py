@@ -1,134 +1,159 @@
 """Toxicity of a text after its disguises are undone.
 
-The restored text is scored by a noisy-OR over its words and word pieces: each cue has its own
-chance of making a text toxic. One insult is therefore not diluted by a long text, and a long
-clean text does not add up to a toxic one, because harmless words have no weight at all.
+Labelled documents give a lexicon of cues: words and word pieces that are far commoner in toxic
+texts than in clean ones. A restored text is scored by how many of its distinct words hold a cue,
+set against its length, since long texts meet some cues by chance.
 """
 
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import SPACE, code_points, sorted_set, window_hashes, word_hashes
+from shelfwatch.llm.arrays import SPACE, code_points, sigmoid, window_hashes, word_hashes
 from shelfwatch.llm.columns import attach, packed, per_text, unpacked
-from shelfwatch.llm.deobfuscation import restore_texts, restored
+from shelfwatch.llm.deobfuscation import restored
 from shelfwatch.llm.training import labelled_sample
 from shelfwatch.operators.frames import exprs
 from shelfwatch.operators.skew import spread
 from shelfwatch.sources.files import scratch
 
-PIECE_LENGTH = 5
-# A cue occurs in at least so many toxic examples, and this many times as often as in clean ones.
-LEAST_TOXIC_TEXTS = 2
-LEAST_LIFT = 4
-FITTING_PASSES = 40
-# The share of one text that is taken off each cue's credit, which zeroes chance companions.
-DISCOUNT = 0.1
+PIECE_LENGTHS = (4, 5)
+# Before seeing the labels: the share of features that are cues, and how many times commoner a cue
+# is in toxic texts. Any other feature is equally common in both classes.
+CUE_PRIOR = 1e-3
+CUE_LIFT = 250
+# A feature whose log-odds of being a cue are lower than this is forgotten.
+LEAST_LOG_ODDS = -4
+_RIDGE = 0.1
+_NEWTON_STEPS = 25
+
+_FEATURES = "struct<n_words int, word array<int>, cue array<bigint>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted cue hashes with their chances, and the chance `leak` of toxicity without any cue."""
+    """Sorted cue hashes, the chance that each is a true cue, and the weights of the final score.
+
+    A model that had nothing to learn from has only a `constant`.
+    """
 
     character_model: np.ndarray
-    cues: np.ndarray
-    chances: np.ndarray
-    leak: float
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The chance that each text is toxic."""
-        plain = restore_texts(texts, self.character_model).cast(pa.binary())
-        return pa.array([self._score(text.as_py()) for text in plain], pa.float64())
-
-    def _score(self, plain: bytes) -> float:
-        features = _features(plain)
-        if not len(features):
+    cues: np.ndarray | None = None
+    strengths: np.ndarray | None = None
+    weights: np.ndarray | None = None
+    constant: float = 0.0
+
+    def score(self, plain: bytes) -> float:
+        """The chance that a restored text is toxic."""
+        if not plain:
             return 0.0
-        if not len(self.cues):
-            return self.leak
+        if self.cues is None:
+            return self.constant
+        n_words, words, features = _features(plain)
         places = np.minimum(np.searchsorted(self.cues, features), len(self.cues) - 1)
-        found = places[self.cues[places] == features]
-        return float(1 - (1 - self.leak) * np.prod(1 - self.chances[found]))
+        found = self.cues[places] == features
+        by_word = np.zeros(n_words)
+        np.maximum.at(by_word, words[found], self.strengths[places[found]])
+        return float(sigmoid(_predictors(by_word.sum(), n_words) @ self.weights))
 
 
 def fit_toxicity_model(
     examples: DataFrame,
     character_model: np.ndarray,
-    rows_per_label: int = 2000,
+    rows_per_label: int = 3000,
     bytes_per_label: int = 16 << 20,
 ) -> ToxicityModel:
-    """Learn cues from `text` and `label` (1 toxic, 0 clean). Other labels are ignored.
+    """Learn from `text` and `label` (1 toxic, 0 clean). Other labels are ignored.
 
     Executors restore and count a sample of whole, distinct texts bounded by `rows_per_label` and
-    `bytes_per_label`; weights restore the true class shares. Without toxic examples every text
-    scores 0.
+    `bytes_per_label`; weights restore the true class shares. If there is only one class or no
+    cue, every text with letters scores the share of toxic examples, or 0 without examples.
     """
     with scratch(examples.sparkSession) as keep:
         binary = examples.where("label IN (0, 1)")
         sample = keep(labelled_sample(binary, rows_per_label, bytes_per_label, keep))
-        classes = sample.groupBy("label").agg(*exprs("count(*) AS n", "max(label_rows) AS total"))
-        sizes = {row.label: (row.n, row.total) for row in classes.collect()}
-        if 1 not in sizes:
-            return ToxicityModel(character_model, np.empty(0, np.int64), np.empty(0), 0.0)
-        (n_toxic, all_toxic), (n_clean, all_clean) = sizes[1], sizes.get(0, (1, 0))
-        features = per_text(_features, "array<bigint>", restored(sample.text, character_model))
-        bags = keep(spread(sample).select("label", "draw", features.alias("features")))
-        found = bags.select("label", "draw", F.explode("features").alias("cue"))
+        toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
+        if toxic_share in (0, 1):
+            return ToxicityModel(character_model, constant=toxic_share)
+        features = per_text(_features, _FEATURES, restored(F.col("text"), character_model))
+        described = spread(sample).withColumn("features", features)
+        bags = keep(described.select("label", "draw", "label_rows", "features.*"))
+        # Each text that holds a feature adds its vote to the log-odds that the feature is a cue.
+        clean_vote = -log(1 + toxic_share * (CUE_LIFT - 1))
+        vote = clean_vote + log(CUE_LIFT) * F.col("label")
+        log_odds = log(CUE_PRIOR) + clean_vote * F.count("*") + log(CUE_LIFT) * F.sum("label")
         cues = keep(
-            found.groupBy("cue")
-            .agg(*exprs("count_if(label = 1) AS toxic", "count_if(label = 0) AS clean"))
-            .where(F.col("toxic") >= LEAST_TOXIC_TEXTS)
-            .where(F.col("toxic") / n_toxic >= LEAST_LIFT * F.col("clean") / n_clean)
+            bags.select("label", F.explode(F.array_distinct("cue")).alias("cue"))
+            .groupBy("cue")
+            .agg(log_odds.alias("log_odds"))
+            .where(F.col("log_odds") - clean_vote >= LEAST_LOG_ODDS)
         )
-        hits = attach(found.where("label = 1"), cues, ["cue"]).select("cue", "draw", "clean")
-        hits = hits.toArrow().sort_by([("cue", "ascending"), ("draw", "ascending")])
-    clean_weight = (all_clean / n_clean) / (all_toxic / n_toxic)
-    return ToxicityModel(character_model, *_fit_noisy_or(hits, n_toxic, n_clean, clean_weight))
+        # Without its own vote, an example meets the lexicon as an unseen text would.
+        evidence = (
+            attach(bags.selectExpr("label", "draw", "inline(arrays_zip(word, cue))"), cues, ["cue"])
+            .groupBy("label", "draw", "word")
+            .agg(F.max(_strength(F.col("log_odds") - vote)).alias("strength"))
+            .groupBy("label", "draw")
+            .agg(*exprs("double(sum(cast(strength AS decimal(8, 6)))) AS evidence"))
+        )
+        texts = bags.drop("word", "cue").join(evidence, ["label", "draw"], "left").fillna(0)
+        texts = texts.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+        lexicon = cues.select("cue", _strength(F.col("log_odds")).alias("strength"))
+        lexicon = lexicon.where("strength > 0").toArrow().sort_by("cue")
+    return _calibrated(character_model, lexicon, texts)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance from 0 to 1 that the whole `text` is toxic, to every row.
 
-    A null text or one without letters scores 0. A cue counts once, wherever in however long a
+    A null text or one without letters scores 0. A word counts once, wherever in however long a
     text it stands. Repeated rows get equal scores, an empty table stays empty, and an input
     column named `score` is replaced.
     """
-
-    def score(texts: pa.Array) -> pa.Array:
-        return model.score(texts)
-
-    chance = F.arrow_udf(score, "double")(F.make_valid_utf8("row.text"))
-    return unpacked(spread(packed(docs)).withColumn("score", chance), "score")
-
-
-def _features(plain: bytes) -> np.ndarray:
-    """Sorted hashes of a restored text's words and of the pieces that lie within one word."""
-    points = code_points(f" {plain.decode()} ").astype(np.uint64)
-    pieces = window_hashes(points, PIECE_LENGTH)
-    inside = np.ones(len(pieces), bool)
-    for offset in range(1, PIECE_LENGTH - 1):
-        inside &= points[offset : offset + len(pieces)] != SPACE
-    return sorted_set(np.concatenate([word_hashes(plain), pieces[inside]]).view(np.int64))
-
-
-def _fit_noisy_or(
-    hits: pa.Table, n_toxic: int, n_clean: int, clean_weight: float
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Expectation-maximisation: each toxic text shares its blame among the cues that it holds."""
-    cues, firsts, cue = np.unique(hits["cue"].to_numpy(), return_index=True, return_inverse=True)
-    _, text = np.unique(hits["draw"].to_numpy(), return_inverse=True)
-    toxic = np.bincount(cue, minlength=len(cues))
-    seen = toxic + clean_weight * (hits["clean"].to_numpy()[firsts] + 1) + 1
-    all_texts = n_toxic + clean_weight * n_clean + 1
-    chances, leak = 0.5 * toxic / seen, 0.5 * n_toxic / all_texts
-    for step in range(FITTING_PASSES):
-        harmless = np.bincount(text, np.log1p(-chances[cue]), n_toxic) + np.log1p(-leak)
-        explained = -np.expm1(harmless)
-        blame = np.bincount(cue, chances[cue] / explained[text], len(cues))
-        # The discount grows slowly, as at first every cue has only a sliver of the blame.
-        chances = np.maximum(blame - DISCOUNT * step / FITTING_PASSES, 0) / seen
-        leak = max((leak / explained).sum(), DISCOUNT) / all_texts
-    return cues[chances > 0], chances[chances > 0], float(leak)
+    score = per_text(model.score, "double", restored(F.col("row.text"), model.character_model))
+    return unpacked(spread(packed(docs)).withColumn("score", score), "score")
+
+
+def _features(plain: bytes) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of distinct words and, for each word and piece, the word's number and a hash."""
+    distinct = b" ".join(dict.fromkeys(plain.split()))
+    points = code_points(f" {distinct.decode()} ").astype(np.uint64)
+    word_at = np.cumsum(points == SPACE, dtype=np.int32) - 1
+    hashes = [word_hashes(distinct)]
+    words = [np.arange(len(hashes[0]), dtype=np.int32)]
+    for length in PIECE_LENGTHS:
+        pieces = window_hashes(points, length)
+        first, last = word_at[: len(pieces)], word_at[length - 2 :][: len(pieces)]
+        hashes.append(pieces[first == last])
+        words.append(first[first == last])
+    return len(words[0]), np.concatenate(words), np.concatenate(hashes).view(np.int64)
+
+
+def _strength(log_odds: Column) -> Column:
+    return F.when(log_odds >= LEAST_LOG_ODDS, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+
+
+def _predictors(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return np.stack([np.ones_like(evidence), np.log1p(evidence), np.log((n_words + 1) / 100)], -1)
+
+
+def _calibrated(character_model: np.ndarray, lexicon: pa.Table, texts: pa.Table) -> ToxicityModel:
+    """The model whose weights are a logistic regression of the labels on evidence and length."""
+    labels = texts["label"].to_numpy().astype(np.int64)
+    shares = texts["label_rows"].to_numpy() / np.bincount(labels)[labels]
+    shares /= shares.mean()
+    if not len(lexicon):
+        return ToxicityModel(character_model, constant=float(np.average(labels, weights=shares)))
+    predictors = _predictors(texts["evidence"].to_numpy(), texts["n_words"].to_numpy())
+    weights = np.zeros(predictors.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        fitted = sigmoid(predictors @ weights)
+        slope = predictors.T @ (shares * (labels - fitted)) - _RIDGE * weights
+        curvature = (predictors.T * shares * fitted * (1 - fitted)) @ predictors
+        weights += np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+    cues, strengths = lexicon["cue"].to_numpy(), lexicon["strength"].to_numpy()
+    return ToxicityModel(character_model, cues, strengths, weights)
