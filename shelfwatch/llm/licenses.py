@@ -28,7 +28,10 @@ NOTICES = """array<struct<license string, start int, end int, reduction double,
     differences array<string>>>"""
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_COMPRESSION_LEVEL = 6
+# Negative levels skip entropy coding, whose ups and downs would drown a short notice's saving.
+_COMPRESSION_LEVEL = -1
+# Makes every block worth compressing. One that saves little would be stored as it is.
+_PADDING = bytes(32)
 # A block reaches at least so many words beyond a template that holds its cue.
 _SLACK_WORDS = 4
 # A negation so many words before a notice, in the same sentence, cancels it.
@@ -87,7 +90,9 @@ class _Template:
     def __init__(self, license_id: str, text: str, plain: zstandard.ZstdCompressor):
         self.license_id, self.words = license_id, _WORD.findall(text.lower())
         data = _as_bytes(self.words)
-        dictionary = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary = zstandard.ZstdCompressionDict(
+            data.removesuffix(_PADDING), dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        )
         dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
         self.compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dict_data=dictionary)
         self.own_saving = max(len(plain.compress(data)) - len(self.compressor.compress(data)), 1)
@@ -155,8 +160,7 @@ class _Scanner:
 
 
 def _as_bytes(words: list[str]) -> bytes:
-    """Words with a margin, as zstandard finds no match in the last bytes of a short input."""
-    return f" {' '.join(words)} ".encode() + bytes(range(1, 9))
+    return f" {' '.join(words)} ".encode() + _PADDING
 
 
 def _align(wording: list[str], block: list[str]) -> tuple[slice, list[str], list[str]]:
