@@ -4,7 +4,8 @@ Windows about as long as the items slide over every document. Their SimHash fing
 up among those of the items, and each hit is verified by the exact weighted share of the item's
 shingles that the passage holds. Documents are read once and are not shuffled.
 
-Words are runs of letters and digits, so case, punctuation and line breaks hide nothing.
+Words are runs of letters and digits, so case, punctuation and line breaks hide nothing. A window
+votes with its pairs of neighbouring words, as single common words would make all windows alike.
 """
 
 from dataclasses import dataclass
@@ -18,9 +19,10 @@ from shelfwatch.operators.frames import exprs, union_all
 from shelfwatch.operators.skew import spread
 from shelfwatch.sources.files import Keep, materialize, scratch
 
-# Window (width, stride) in words. An item takes the last shape with width + stride - 1 words or
-# fewer and is indexed at every offset, so any copy of it holds a whole document window that equals
-# an indexed one. A copy of an item far above the widest window holds several.
+# Window (width, stride) in word pairs. An item takes the last shape for which it has at least
+# width + stride - 1 pairs and is indexed at every offset, so any copy of it holds a whole document
+# window that equals an indexed one. A copy of an item far above the widest window holds several.
+# The first shape is for the shortest items and takes single words.
 WINDOW_SHAPES = ((1, 1), (3, 1), (5, 1), (7, 2), (9, 4), (13, 4), (19, 6), (25, 8), (37, 12))
 # A passage is verified with this share of the item's length on either side, for inserted words.
 MARGIN = 0.25
@@ -107,6 +109,16 @@ def _words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
 
+def _pairs() -> Column:
+    hashed = "zip_with(words, slice(words, 2, size(words)), (word, next) -> xxhash64(word, next))"
+    return F.expr(f"slice({hashed}, 1, greatest(size(words) - 1, 0)) AS pairs")
+
+
+def _windows(texts: DataFrame, widest: int) -> DataFrame:
+    features = F.expr("if(width = 1, words, pairs)")
+    return window_fingerprints(texts.withColumn("features", features), widest)
+
+
 def _shingles(words: str, shingle_words: int) -> Column:
     """One row for each distinct shingle of an array, at the width that suits `item_words`."""
     width = f"least({shingle_words:d}, item_words)"
@@ -122,7 +134,7 @@ def _shapes(shapes) -> str:
 
 def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items with words, each with a number and the width of its windows."""
-    fitting = f"filter({_shapes(WINDOW_SHAPES)}, s -> s.width + s.stride - 1 <= size(words))"
+    fitting = f"filter({_shapes(WINDOW_SHAPES)}, s -> s.width + s.stride <= size(words))"
     return (
         benchmark.select("item_id", _words())
         .distinct()
@@ -130,7 +142,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
             "*",
             "xxhash64(item_id, words) AS item",
             "size(words) AS item_words",
-            f"array_max({fitting}).width AS width",
+            f"coalesce(array_max({fitting}).width, 1) AS width",
         )
         .where("item_words > 0")
     )
@@ -148,16 +160,17 @@ def _candidate_passages(
     docs: DataFrame, items: DataFrame, search: LeakSearch, keep: Keep
 ) -> DataFrame:
     """The item-sized `passage` around each window that is close to a window of an `item`."""
-    window_counts = dict(items.groupBy("width").agg(F.expr("sum(item_words - width + 1)")).collect())
+    by_width = items.groupBy("width").agg(F.expr("sum(item_words - width + 1)"))
+    window_counts = dict(by_width.collect())
     shapes = [shape for shape in WINDOW_SHAPES if shape[0] in window_counts] or WINDOW_SHAPES[:1]
     widest = shapes[-1][0]
     item_windows = keep(
-        window_fingerprints(items.withColumn("stride", F.lit(1)), widest).selectExpr(
+        _windows(items.select("*", _pairs(), F.lit(1).alias("stride")), widest).selectExpr(
             "width", "fingerprint", "item", "item_words", "start AS offset"
         )
     )
-    texts = spread(docs.select("doc_id", "text")).select(doc_key(), _words())
-    windows = window_fingerprints(texts.selectExpr("*", f"inline({_shapes(shapes)})"), widest)
+    texts = spread(docs.select("doc_id", "text")).select(doc_key(), _words()).select("*", _pairs())
+    windows = _windows(texts.selectExpr("*", f"inline({_shapes(shapes)})"), widest)
     index_rows = sum(window_counts.values()) * search.index.rows_per_fingerprint
     passes = index_rows // search.max_index_rows + 1
 

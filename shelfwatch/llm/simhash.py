@@ -4,6 +4,7 @@ Everything here is plain 64-bit arithmetic inside one generated stage. There is
 per bit, and nothing is shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, count
 
@@ -14,24 +15,24 @@ BITS = 64
 
 
 def window_fingerprints(rows: DataFrame, widest: int) -> DataFrame:
-    """A row with `start` and `fingerprint` for every `stride`-th window of `width` `words`.
+    """A row with `start` and `fingerprint` for every `stride`-th window of `width` `features`.
 
-    `words` holds word hashes and `start` counts from 0. A bit of the fingerprint is set if more
+    `features` holds hashes and `start` counts from 0. A bit of the fingerprint is set if more
     than half of the window's hashes have it. No `width` may exceed `widest`.
 
     The 64 votes are counted side by side: column `n` of the sum holds bit `n` of all 64 counts,
     and full adders reduce the hashes to such columns. The count starts so high that a majority
     carries it into the top column, which is then the fingerprint.
     """
-    windows = rows.where("size(words) >= width").selectExpr(
-        "*", "explode(sequence(0, size(words) - width, stride)) AS start"
+    windows = rows.where("size(features) >= width").selectExpr(
+        "*", "explode(sequence(0, size(features) - width, stride)) AS start"
     )
     carried, top = windows.columns, (widest // 2).bit_length()
     head_start = f"{1 << top} - 1 - shiftright(width, 1)"
     votes = {f"vote_{n}": f"coalesce(get(window, {n}), 0L)" for n in range(widest)}
     digits = {f"digit_{n}": f"shiftright(shiftleft(head, {63 - n}), 63)" for n in range(top)}
     summed = windows.selectExpr(
-        "*", "slice(words, start + 1, width) AS window", f"coalesce({head_start}, 0L) AS head"
+        "*", "slice(features, start + 1, width) AS window", f"coalesce({head_start}, 0L) AS head"
     ).withColumns({name: F.expr(sql) for name, sql in (votes | digits).items()})
     columns = [[name] for name in digits] + [[]]
     columns[0] += votes
@@ -42,7 +43,9 @@ def window_fingerprints(rows: DataFrame, widest: int) -> DataFrame:
     return summed.selectExpr(*carried, f"{' | '.join(columns[top])} AS fingerprint")
 
 
-def _adder_layer(columns: list[list[str]], names) -> tuple[dict[str, str], list[list[str]]]:
+def _adder_layer(
+    columns: list[list[str]], names: Iterator[str]
+) -> tuple[dict[str, str], list[list[str]]]:
     """Add up the terms of each column but the top one in threes: new terms, and new columns."""
     adders, reduced = {}, [[] for _ in columns[1:]] + [list(columns[-1])]
     for weight, terms in enumerate(columns[:-1]):
@@ -71,8 +74,8 @@ class HammingIndex:
     index.
     """
 
-    radius: int = 9
-    blocks: int = 5
+    radius: int = 11
+    blocks: int = 6
 
     def __post_init__(self):
         if not (2 <= self.blocks <= BITS and self.radius >= 0):
@@ -93,15 +96,20 @@ class HammingIndex:
             F.transform(F.lit(self._flips(block)), lambda flip: flip.bitwiseXOR(self._key(block)))
             for block in range(self.blocks)
         )
+        distinct = indexed.select("width", "fingerprint").distinct()
+        # One array per key, which is scanned far faster than as many rows of a join.
         index = (
-            indexed.select("width", "fingerprint")
-            .distinct()
-            .select(F.col("fingerprint").alias("neighbour"), F.explode(F.concat(*variants)))
-            .withColumnRenamed("col", "key")
+            distinct.withColumn("key", F.explode(F.concat(*variants)))
+            .groupBy("key")
+            .agg(F.collect_list("fingerprint").alias("filed"))
         )
         keys = F.explode(F.array(*map(self._key, range(self.blocks))))
-        found = probes.withColumn("key", keys).join(F.broadcast(index), "key")
-        return found.where(f"bit_count(fingerprint ^ neighbour) <= {self.radius:d}").drop("key")
+        return (
+            probes.withColumn("key", keys)
+            .join(F.broadcast(index), "key")
+            .select(*probes.columns, F.explode("filed").alias("neighbour"))
+            .where(f"bit_count(fingerprint ^ neighbour) <= {self.radius:d}")
+        )
 
     def _bits(self, block: int) -> range:
         return range(BITS * block // self.blocks, BITS * (block + 1) // self.blocks)
@@ -115,5 +123,5 @@ class HammingIndex:
         """Window width, block number and block value, packed densely into one number."""
         bits, value_bits = self._bits(block), -(-BITS // self.blocks)
         width_shift = value_bits + (self.blocks - 1).bit_length()
-        value = f"shiftrightunsigned(fingerprint, {bits.start}) & {(1 << len(bits)) - 1}L"
-        return F.expr(f"shiftleft(bigint(width), {width_shift}) | {block << value_bits}L | ({value})")
+        value = f"(shiftrightunsigned(fingerprint, {bits.start}) & {(1 << len(bits)) - 1}L)"
+        return F.expr(f"shiftleft(bigint(width), {width_shift}) | {block << value_bits}L | {value}")
