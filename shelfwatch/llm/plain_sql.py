@@ -30,27 +30,31 @@ FROM marked GROUP BY row_no, doc_id
 """
 
 NEAR_DUPLICATES_SQL = rf"""
-WITH RECURSIVE sets AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, list_distinct([
-        array_to_string(words[n:n + 4], ' ')
-        FOR n IN generate_series(1, least(len(words), greatest(len(words) - 4, 1)))
-    ]) AS shingles
-    FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^ \x09-\x0D]+') AS words FROM documents)
-), postings AS (
-    SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all({_LOWER_TEXT}, '[^ \x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT row_no, string_agg(word, ' ') OVER five AS shingle
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM texts)
+    WINDOW five AS (PARTITION BY row_no ORDER BY n ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY n = 1 OR count(*) OVER five = 5
+), postings AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY row_no) AS size FROM shingles
 ), links AS MATERIALIZED (
     SELECT a.row_no, b.row_no AS other FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.row_no, b.row_no, a.size, b.size
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ), reached AS (
-    SELECT row_no, doc_id AS reached_id FROM sets
+    SELECT row_no, doc_id AS reached_id FROM texts
     UNION
     SELECT other, reached_id FROM reached JOIN links USING (row_no)
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id,
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
        doc_id IS NOT DISTINCT FROM component_id AS kept
-FROM sets JOIN (SELECT row_no, min(reached_id) AS component_id FROM reached GROUP BY row_no)
-USING (row_no)
+FROM texts
+JOIN (SELECT row_no, min(reached_id) AS component_id FROM reached GROUP BY row_no) USING (row_no)
+LEFT JOIN (SELECT DISTINCT row_no, size FROM postings) USING (row_no)
 """
 
 URL_VERDICTS_SQL = f"""
