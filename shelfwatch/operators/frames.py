@@ -1,6 +1,7 @@
 """Small conveniences for building DataFrames."""
 
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -37,6 +38,26 @@ def overall_max(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.max(column)).scalar()
 
 
+def step_function(
+    column: str, steps: Sequence[tuple[int | dt.datetime, int]], before: int
+) -> Column:
+    """The value of the last of the ascending (start, value) `steps` that the column has reached.
+
+    It is a binary search, so a row takes few comparisons however many steps there are.
+    """
+
+    def search(rest: Sequence[tuple], lowest: int) -> str:
+        if not rest:
+            return f"{lowest:d}L"
+        middle = len(rest) // 2
+        start, value = rest[middle]
+        bound = f"TIMESTAMP_NTZ '{start}'" if isinstance(start, dt.datetime) else f"{start:d}L"
+        below, above = search(rest[:middle], lowest), search(rest[middle + 1 :], value)
+        return f"if({column} < {bound}, {below}, {above})"
+
+    return F.expr(search(steps, before))
+
+
 def prefixed(rows: DataFrame, prefix: str, unchanged: Iterable[str] = ()) -> DataFrame:
     """Rename the columns for the second side of a self-join."""
     kept = set(unchanged)

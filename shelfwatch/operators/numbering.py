@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import exprs, local_frame
+from shelfwatch.operators.skew import fits_one_task
 from shelfwatch.sources.files import Keep, materialize
 
 
@@ -26,6 +27,11 @@ def number_rows(
     The rows are sorted across the cluster and written once, each with a number that is
     consecutive within its partition. One shift per partition then closes the gaps.
     """
+    if fits_one_task(rows):
+        number = f"monotonically_increasing_id() + {after + 1}L AS {name}"
+        ordered = rows.coalesce(1).sortWithinPartitions(*order)
+        numbered = keep(ordered.selectExpr(number, *rows.columns))
+        return Numbered(numbered, numbered.coalesce(1).count())
     placed = keep(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -18,6 +18,7 @@ SAMPLES_PER_SHARE = 16
 INPUT_SPLIT = "spark_partition_id()"
 
 SMALL_TABLE_BYTES = 8 << 20
+ONE_TASK_BYTES = 1 << 20
 
 
 def partition_count(spark: SparkSession) -> int:
@@ -43,6 +44,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= SMALL_TABLE_BYTES else table
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark broadcasts this table by itself, going by the session's threshold."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether a frame reads so little that sampling and shuffling it cost more than they save."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return threshold >= 0 and _scanned_bytes(rows) <= min(threshold, ONE_TASK_BYTES)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """A frame that `fits_one_task` as one partition, which aggregates without a shuffle."""
+    return rows.coalesce(1) if fits_one_task(rows) else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, deal out an input too small for a split on every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -66,11 +83,10 @@ def lookup(
     keys are copied. Hot keys are found in `sample_from`, by default the facts; if those are
     costly, pass a cheaper frame that has some or all of the key columns.
     """
-    threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(dimension) <= threshold:
+    if is_broadcastable(dimension):
         return facts.join(dimension, list(on), how)
     sampled = facts if sample_from is None else sample_from
-    salts = _salt_count(sampled, [name for name in on if name in sampled.columns])
+    salts = salt_count(sampled, [name for name in on if name in sampled.columns])
     if salts is None:
         return facts.join(dimension, list(on), how)
     salted = facts.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
@@ -113,13 +129,7 @@ def block_join(
     return left.repartition(tasks, *key).join(right.hint("merge"), key).drop("_block")
 
 
-def _scanned_bytes(rows: DataFrame) -> int:
-    """The size of the tables that a frame reads, whichever columns and joins follow."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
-
-
-def _salt_count(rows: DataFrame, key: Sequence[str]) -> str | None:
+def salt_count(rows: DataFrame, key: Sequence[str]) -> str | None:
     """SQL for the number of salts that a row's key needs, or None if no key is hot."""
     key_hash = f"xxhash64({', '.join(key)})"
     sampled = share_sample(rows.selectExpr(f"{key_hash} AS key_hash")).groupBy("key_hash").count()
@@ -131,3 +141,9 @@ def _salt_count(rows: DataFrame, key: Sequence[str]) -> str | None:
         for salts, hashes in hashes_by_salts.items()
     ]
     return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a frame reads, whichever columns and joins follow."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))

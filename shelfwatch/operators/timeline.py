@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import exprs
-from shelfwatch.operators.skew import SAMPLES_PER_SHARE, share_sample
+from shelfwatch.operators.skew import SAMPLES_PER_SHARE, fits_one_task, share_sample
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -75,6 +75,9 @@ class Timeline:
     def __init__(self, sample_from: DataFrame, key: Sequence[str], order: Sequence[str]):
         self._key, self._order = list(key), list(order)
         self._position = f"struct({', '.join(order)})"
+        self._most_cuts = 0
+        if fits_one_task(sample_from):
+            return
         sample = share_sample(sample_from.select(*key, *order))
         nth = f"row_number() OVER ({_orderings(key, order)['forward']})"
         cuts = (
@@ -114,6 +117,8 @@ class Timeline:
             .agg(*exprs(*summaries))
             .selectExpr(*self._key, "_slice", *far)
         )
+        if not self._most_cuts:
+            carried = carried.limit(0)
         return (
             rows.selectExpr(*kept, *near)
             .join(F.broadcast(carried), [*self._key, "_slice"], "left")
@@ -129,6 +134,8 @@ class Timeline:
         """Add `_slice`, the number of the key's cuts at or before the row, by binary search."""
         if "_slice" in rows.columns:
             return rows
+        if not self._most_cuts:
+            return rows.selectExpr("*", "false AS _is_split", "0 AS _slice")
         rows = rows.join(F.broadcast(self._cuts), self._key, "left").selectExpr(
             "*", "_cuts IS NOT NULL AS _is_split", "0 AS _slice"
         )

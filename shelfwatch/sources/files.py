@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,6 +25,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
     file_system, location = _locate(spark, path)
@@ -62,8 +71,9 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimiser the
-    real size of the result.
+    real size of the result. The table lasts until the enclosing `staging` block ends, if any.
     """
+    folder = folder or _staging_folder.get()
     if folder is None:
         return publish(rows, work_folder(rows.sparkSession, "stage"))
     return publish(rows, f"{folder}/{uuid.uuid4().hex}")
@@ -72,9 +82,26 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Yield a `materialize` whose tables go into a new folder that is removed afterwards."""
+    with _passing_folder(spark) as folder:
+        yield partial(materialize, folder=folder)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Free all that the jobs called in this block materialise. Use up their results inside it."""
+    with _passing_folder(spark) as folder:
+        outer = _staging_folder.set(folder)
+        try:
+            yield
+        finally:
+            _staging_folder.reset(outer)
+
+
+@contextmanager
+def _passing_folder(spark: SparkSession) -> Iterator[str]:
     folder = work_folder(spark, "scratch")
     try:
-        yield partial(materialize, folder=folder)
+        yield folder
     finally:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)

@@ -1,4 +1,4 @@
-"""Three ways to write plain Parquet so that a job can be stopped anywhere and run again.
+"""Four ways to write plain Parquet so that a job can be stopped anywhere and run again.
 
 Each table expects one writer at a time.
 """
@@ -9,14 +9,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.frames import empty_frame
+from shelfwatch.operators.frames import empty_frame, union_all
 from shelfwatch.operators.ranking import top_rows
+from shelfwatch.operators.skew import gathered
 from shelfwatch.sources.files import glob
 
 
 def distinct_runs(rows: DataFrame) -> list[int]:
     """The runs that occur in `rows`, ascending. Their number follows the calendar, not the data."""
-    return sorted(row.run_id for row in rows.select("run_id").distinct().collect())
+    return sorted(row.run_id for row in gathered(rows).select("run_id").distinct().collect())
 
 
 def not_seen_before(batch: DataFrame, earlier: DataFrame, id_column: str) -> DataFrame:
@@ -74,26 +75,32 @@ class BatchLog:
         self._empty = empty_frame(spark, self._schema)
         self._complete: dict[int, str] = {}
 
-    def _folders(self) -> dict[int, str]:
-        """The folder of each complete batch. These never change, so each is looked for once."""
-        present = _partition_values(self._spark, self._path, "batch")
-        for number in present.difference(self._complete):
+    def folders(self, batches: Collection[int] | None = None) -> dict[int, str]:
+        """The folder of each complete batch among the given ones, by default among all.
+
+        These never change, so each is looked for once.
+        """
+        if batches is None:
+            batches = _partition_values(self._spark, self._path, "batch")
+        for number in set(batches).difference(self._complete):
             for marker in glob(self._spark, f"{self._path}/batch={number}/attempt=*/_SUCCESS"):
                 self._complete[number] = marker.removesuffix("/_SUCCESS")
-        return {number: self._complete[number] for number in present.intersection(self._complete)}
+        return {number: self._complete[number] for number in batches if number in self._complete}
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return sorted(self._folders())
+        return sorted(self.folders())
+
+    def append(self, rows: DataFrame, batch: int | None = None, finish: bool = True) -> None:
+        """Write `rows` as the given batch, by default the next one, unless it exists already.
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Write `rows` as the given batch, by default the next one, unless it exists already."""
-        complete = self.batches()
+        Without `finish` the files are left as by a job that was stopped just before its end.
+        """
         if batch is None:
-            batch = max(complete, default=-1) + 1
-        if batch in complete:
+            batch = max(self.batches(), default=-1) + 1
+        if self.folders([batch]):
             return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish)
         writer.partitionBy(*self._partition_by).parquet(
             f"{self._path}/batch={batch}/attempt={uuid.uuid4().hex}"
         )
@@ -102,23 +109,67 @@ class BatchLog:
         """The rows of the given batches, by default of all."""
         return self.read_numbered(batches).drop("batch")
 
-    def read_before(self, batch: int) -> DataFrame:
-        """The table as it was before `batch`, which is what a replay of that batch must see."""
-        return self.read({number for number in self.batches() if number < batch})
-
     def read_numbered(self, batches: Collection[int] | None = None) -> DataFrame:
         """Like `read`, with each row's batch number in the column `batch`."""
-        folders = [
-            folder
-            for number, folder in self._folders().items()
-            if batches is None or number in batches
-        ]
+        folders = self.folders(batches).values()
         if not folders:
             return self._empty
         reader = self._spark.read.schema(f"{self._schema}, attempt string")
         return reader.option("basePath", self._path).parquet(*folders).select(*self._empty.columns)
 
 
+class StreamLog:
+    """What a stream appends with its batches 0, 1, 2, ..., merged so that reads stay short.
+
+    Every `fan_in` batches are also written as one, every `fan_in` of those again, and so on. A
+    read opens fewer than `fan_in` folders per level. Merged rows are sorted by `order_by`, so
+    that a filter on that column skips most of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, order_by: str, fan_in: int = 8):
+        self._spark, self._path, self._schema = spark, path, schema
+        self._order_by, self._fan_in = order_by, fan_in
+        self._levels = {0: BatchLog(spark, path, schema)}
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Write the batch and whatever merges it completes, unless they exist already."""
+        self._level(0).append(rows, batch)
+        level, written = 0, batch + 1
+        while written % self._fan_in == 0:
+            merged = self._read(level, range(written - self._fan_in, written))
+            level, written = level + 1, written // self._fan_in
+            self._level(level).append(merged.orderBy(self._order_by), written - 1)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._level(0).read([batch])
+
+    def read_before(self, batch: int) -> DataFrame:
+        """The table as it was before `batch`, which is what a replay of that batch must see."""
+        parts, written = [], batch
+        while written or not parts:
+            parts.append(self._read(len(parts), range(written - written % self._fan_in, written)))
+            written //= self._fan_in
+        return union_all(parts)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.read_before(max(self._level(0).batches(), default=-1) + 1)
+
+    def _level(self, level: int) -> BatchLog:
+        if level not in self._levels:
+            path = f"{self._path}_merged/level={level}"
+            self._levels[level] = BatchLog(self._spark, path, self._schema)
+        return self._levels[level]
+
+    def _read(self, level: int, numbers: Collection[int]) -> DataFrame:
+        """The given parts of a level. One whose merge was stopped is read from the level below."""
+        log = self._level(level)
+        unmerged = set(numbers).difference(log.folders(numbers)) if level else ()
+        below = [number * self._fan_in + n for number in unmerged for n in range(self._fan_in)]
+        return log.read(numbers).union(self._read(level - 1, below)) if below else log.read(numbers)
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts that carry rising version numbers.
 
@@ -145,6 +196,14 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before the version `before`."""
+        versions = self.versions(before)
+        if "batch" not in versions.columns:
+            return versions
+        newest = top_rows(versions, self._key, [F.desc("batch")], 1)
+        return newest.where("removed IS NOT TRUE").drop("batch", "removed")
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The rows of `read` and some outdated ones, as a plain scan that takes any filter."""
         full, changes = (
             [number for number in log.batches() if before is None or number < before]
             for log in (self._full, self._changes)
@@ -152,11 +211,8 @@ class KeyedTable:
         changes = [number for number in changes if not full or number > full[-1]]
         if not changes:
             return self._full.read(full[-1:])
-        versions = self._full.read_numbered(full[-1:]).unionByName(
-            self._changes.read_numbered(changes), allowMissingColumns=True
-        )
-        newest = top_rows(versions, self._key, [F.desc("batch")], 1)
-        return newest.where("removed IS NOT TRUE").drop("batch", "removed")
+        newest_full = self._full.read_numbered(full[-1:])
+        return union_all([newest_full, self._changes.read_numbered(changes)])
 
     def upsert(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> None:
         """Insert or overwrite `rows` and delete the other keys in `removed`, as one version."""

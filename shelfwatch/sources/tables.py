@@ -21,6 +21,8 @@ TABLE_SCHEMAS = {
     "sku_observations": schemas.OBSERVATIONS,
 }
 STORE_TABLES = ("shop_platforms", "shop_items", "sku_specs", "sku_status")
+# By default a file stream ignores files that are a week older than its newest.
+_ANY_AGE = "365000d"
 
 
 class StoreTables(NamedTuple):
@@ -43,7 +45,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str |
     if is_file(spark, path):
         # A file stream wants a folder or a pattern, and braces make a pattern of one file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(path)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
+    return reader.options(**options).parquet(path)
 
 
 def read_store(spark: SparkSession, data_dir: str) -> StoreTables:

@@ -11,7 +11,7 @@ from shelfwatch.operators.skew import INPUT_SPLIT, lookup
 from shelfwatch.operators.timeline import Timeline, previous
 from shelfwatch.schemas import SKU_KEY
 from shelfwatch.sources.files import scratch
-from shelfwatch.sources.sinks import BatchLog, KeyedTable, not_seen_before
+from shelfwatch.sources.sinks import BatchLog, KeyedTable, StreamLog, not_seen_before
 from shelfwatch.sources.tables import StoreTables, read_store
 from shelfwatch.store.views import latest_by_sku_key, with_platform
 from shelfwatch.streaming.base import StreamJob
@@ -39,7 +39,7 @@ class ChangeAlerts(StreamJob):
         super().__init__(spark, folder)
         self._store = store
         self._states = KeyedTable(spark, f"{folder}/states", SKU_STATES, SKU_KEY)
-        self._alerts = BatchLog(spark, f"{folder}/alerts", CHANGE_ALERTS)
+        self._alerts = StreamLog(spark, f"{folder}/alerts", CHANGE_ALERTS, "obs_id")
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
@@ -93,7 +93,7 @@ class BargainAlerts(StreamJob):
         super().__init__(spark, folder)
         self._store = store
         self._lows = BatchLog(spark, f"{folder}/stored_lows", f"{_SKU}, stored_low double")
-        self._bargains = BatchLog(spark, f"{folder}/bargains", BARGAINS)
+        self._bargains = StreamLog(spark, f"{folder}/bargains", BARGAINS, "obs_id")
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:

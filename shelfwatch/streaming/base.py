@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwatch.sources.files import Keep
-from shelfwatch.sources.sinks import BatchLog, not_seen_before
+from shelfwatch.sources.sinks import StreamLog, not_seen_before
 
 
 class StreamJob(ABC):
@@ -67,7 +67,7 @@ class Deliveries:
 
     def __init__(self, spark: SparkSession, path: str, id_column: str):
         self._id_column = id_column
-        self._ids = BatchLog(spark, path, f"{id_column} bigint")
+        self._ids = StreamLog(spark, path, f"{id_column} bigint", id_column)
 
     def first_time(self, batch: DataFrame, batch_id: int, keep: Keep) -> DataFrame:
         """The distinct rows of a batch that no earlier batch had. Their ids are recorded."""

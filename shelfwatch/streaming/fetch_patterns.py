@@ -6,14 +6,14 @@ a table and merged with each batch, so a late capture can extend one or unite tw
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import hours
-from shelfwatch.operators.frames import overall_max
+from shelfwatch.operators.frames import union_all
 from shelfwatch.operators.spans import merge_spans
 from shelfwatch.schemas import TARGET_KEY
-from shelfwatch.sources.files import scratch
+from shelfwatch.sources.files import Keep, scratch
 from shelfwatch.sources.sinks import BatchLog, KeyedTable
 from shelfwatch.streaming.base import Deliveries, StreamJob
 
@@ -87,14 +87,31 @@ class SilentTargets(StreamJob):
             self._clock.append(times.agg(F.expr("max(time) AS time")), batch_id)
             successes = fetches.where("succeeded").drop("succeeded")
             _merge_into(self._healthy, successes, batch_id, 60 * self._silent_hours)
-        overdue = overall_max(self._clock.read([batch_id]), "time") - hours(self._silent_hours)
+            self._revise_notices(successes, batch_id, keep)
+
+    def _revise_notices(self, successes: DataFrame, batch_id: int, keep: Keep) -> None:
+        """Only targets with a new success, or overdue since the batch before, can have changed."""
+        was_overdue, is_overdue = self._overdue(batch_id - 1), self._overdue(batch_id)
+        fell_due = self._healthy.versions().where(is_overdue & ~was_overdue)
+        targets = keep(union_all([successes, fell_due]).select(*TARGET_KEY).distinct())
         next_start = "lead(started_at) OVER (PARTITION BY platform, target ORDER BY started_at)"
         notices = (
             self._healthy.read()
-            .selectExpr(*TARGET_KEY, "ended_at AS last_success", f"{next_start} AS resumed_at")
-            .where(F.isnotnull("resumed_at") | (F.col("last_success") < overdue))
+            .join(targets, TARGET_KEY, "semi")
+            .withColumn("resumed_at", F.expr(next_start))
+            .where(F.isnotnull("resumed_at") | is_overdue)
+            .selectExpr(*TARGET_KEY, "ended_at AS last_success", "resumed_at")
         )
-        self._notices.revise(self._notices.read(before=batch_id), notices, batch_id)
+        stored = self._notices.read(before=batch_id).join(targets, TARGET_KEY, "semi")
+        self._notices.revise(stored, notices, batch_id)
+
+    def _overdue(self, batch_id: int) -> Column:
+        """Whether a span ended too long before the clock of a batch."""
+        clock = self._clock.read([batch_id]).dropna().first()
+        if clock is None:
+            return F.lit(False)
+        now = F.expr(f"TIMESTAMP_NTZ '{clock.time}'")
+        return F.col("ended_at") < now - hours(self._silent_hours)
 
     def result(self) -> DataFrame:
         return self._notices.read()

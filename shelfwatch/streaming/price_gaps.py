@@ -2,14 +2,14 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import fold
 from shelfwatch.operators.frames import exprs, prefixed
 from shelfwatch.operators.skew import block_join, lookup
 from shelfwatch.sources.files import Keep, scratch
-from shelfwatch.sources.sinks import BatchLog, not_seen_before
+from shelfwatch.sources.sinks import StreamLog, not_seen_before
 from shelfwatch.streaming.base import StreamJob
 
 OFFERS = """obs_id bigint, platform string, item_id string, variant array<string>, price double,
@@ -21,9 +21,9 @@ PRICE_GAPS = """runway_obs_id bigint, zozotown_obs_id bigint, runway_item_id str
 class PriceGaps(StreamJob):
     """Pairs runway and zozotown offers of one variant that are close in time but not in price.
 
-    Earlier offers wait in a table, of which a batch reads only the hours around its own. A
-    stream-to-stream join without a watermark would compare each offer with all that its
-    variant ever had, in one task.
+    Earlier offers wait in a table sorted by time, of which a batch reads only the periods next to
+    its own, however late one of its rows is. A stream-to-stream join without a watermark would
+    compare each offer with all that its variant ever had, in one task.
     """
 
     source = "sku_observations"
@@ -31,8 +31,8 @@ class PriceGaps(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = 6):
         super().__init__(spark, folder)
         self._hours = within_hours
-        self._offers = BatchLog(spark, f"{folder}/offers", OFFERS)
-        self._gaps = BatchLog(spark, f"{folder}/gaps", PRICE_GAPS)
+        self._offers = StreamLog(spark, f"{folder}/offers", OFFERS, "as_of")
+        self._gaps = StreamLog(spark, f"{folder}/gaps", PRICE_GAPS, "runway_obs_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         variant = F.array("currency", *map(fold, ("brand", "name", "color", "size")))
@@ -43,23 +43,31 @@ class PriceGaps(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._offers.read_before(batch_id)
-        self._offers.append(not_seen_before(batch.distinct(), earlier, "obs_id"), batch_id)
-        new = self._offers.read([batch_id])
-        first, last = new.agg(F.min("as_of"), F.max("as_of")).first()
-        if first is None:
-            return
-        reach = dt.timedelta(hours=self._hours)
-        nearby = earlier.where(
-            f"as_of BETWEEN TIMESTAMP_NTZ '{first - reach}' AND TIMESTAMP_NTZ '{last + reach}'"
-        )
-        offers = new.selectExpr("*", "true AS is_new").union(nearby.selectExpr("*", "false"))
         with scratch(self._spark) as keep:
+            arrived = keep(batch.distinct())
+            nearby = self._offers.read_before(batch_id).where(self._within_reach_of(arrived))
+            # A repeated delivery has the time of the first one, so that is among the nearby rows.
+            self._offers.append(not_seen_before(arrived, nearby, "obs_id"), batch_id)
+            new = self._offers.read_batch(batch_id)
+            offers = new.selectExpr("*", "true AS is_new").union(nearby.selectExpr("*", "false"))
             self._gaps.append(self._new_pairs(offers, keep), batch_id)
 
     def result(self) -> DataFrame:
         return self._gaps.read()
 
+    def _period(self) -> Column:
+        return F.window("as_of", f"{self._hours:d} hours")["start"].alias("period")
+
+    def _within_reach_of(self, offers: DataFrame) -> str:
+        """A filter for the offers' periods and their neighbours. The calendar bounds its length."""
+        reach, stretches = dt.timedelta(hours=self._hours), []
+        for (start,) in sorted(offers.select(self._period()).distinct().collect()):
+            if not stretches or stretches[-1][1] < start - reach:
+                stretches.append([start - reach, None])
+            stretches[-1][1] = start + 2 * reach
+        tests = (f"as_of BETWEEN TIMESTAMP_NTZ '{a}' AND TIMESTAMP_NTZ '{b}'" for a, b in stretches)
+        return " OR ".join(tests) or "false"
+
     def _new_pairs(self, offers: DataFrame, keep: Keep) -> DataFrame:
         """The pairs with at least one new offer.
 
@@ -67,7 +75,7 @@ class PriceGaps(StreamJob):
         first finds the cells that it can pair with, so offers at equal prices never meet.
         """
         reach = f"INTERVAL {self._hours:d} HOURS"
-        offers = offers.withColumn("period", F.window("as_of", f"{self._hours:d} hours")["start"])
+        offers = offers.withColumn("period", self._period())
         runway = offers.where("platform = 'runway'")
         cell = ["variant", "period", "price", "is_new"]
         cells = runway.groupBy(*cell).agg(*exprs("min(as_of) AS opens", "max(as_of) AS closes"))

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import datetime as dt
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,6 +17,7 @@ from shelfwatch.sources.tables import TABLE_SCHEMAS, StoreTables
 
 START = dt.datetime(2025, 1, 6)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+DERBY_TYPES = {"text_type": "CLOB", "key_type": "VARCHAR(8000)"}
 DESCRIBED_HISTORY = """
     FROM sku_status JOIN sku_specs USING (specs_id)
     JOIN (SELECT DISTINCT ON (platform_id, item_id) * FROM shop_items ORDER BY ALL)
@@ -95,10 +97,19 @@ def records(data_dir, name):
 
 
 def deliver(folder, name, table: pa.Table):
-    """Let one more file of a table arrive."""
+    """Let one more file of a table arrive, and return its path."""
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path / f"part-{len(list(path.iterdir())):04}.parquet")
+    file = path / f"part-{len(list(path.iterdir())):04}.parquet"
+    pq.write_table(table, file)
+    return file
+
+
+def new_database_url(spark):
+    """An empty database inside the session's own process."""
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
 def _frame(spark, schema, defaults, rows):

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shelfwatch.operators.frames import local_frame
-from shelfwatch.sources.files import publish, scratch, shared_folder
+from shelfwatch.sources.files import materialize, publish, scratch, shared_folder, staging
 from shelfwatch.sources.page_folder import import_page_folder
-from shelfwatch.sources.sinks import BatchLog, KeyedTable, RunTable
+from shelfwatch.sources.sinks import BatchLog, KeyedTable, RunTable, StreamLog
 from shelfwatch.sources.tables import stream_table
 from tests.support import at, capture_frame, rows_of
 
@@ -41,7 +41,18 @@ def test_batch_log_hides_unfinished_batches_and_ignores_repeats(spark, tmp_path,
     log.append(rows())
     assert log.batches() == [0, 1, 2]
     assert rows_of(log.read()) == [(1, "a"), (2, "b")]
-    assert rows_of(log.read_before(1)) == [(1, "a")]
+    assert rows_of(log.read([0, 9])) == [(1, "a")]
+
+
+def test_a_stream_log_is_read_from_few_folders_after_a_hundred_batches(spark, tmp_path, rows):
+    log = StreamLog(spark, f"{tmp_path}/log", SCHEMA, "run_id")
+    for batch in range(100):
+        log.append(rows((batch, "a")), batch)
+        assert len({Path(file).parent for file in log.read_before(batch).inputFiles()}) <= 14
+    assert rows_of(log.read_before(73)) == [(batch, "a") for batch in range(73)]
+    next(tmp_path.glob("log_merged/level=2/*/*/_SUCCESS")).unlink()
+    reopened = StreamLog(spark, f"{tmp_path}/log", SCHEMA, "run_id")
+    assert rows_of(reopened.read()) == [(batch, "a") for batch in range(100)]
 
 
 def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path, rows):
@@ -70,6 +81,13 @@ def test_scratch_tables_live_in_the_shared_folder_until_the_block_ends(spark, ro
     assert not written.exists()
 
 
+def test_a_staging_block_frees_what_was_materialised_in_it(spark, rows):
+    with staging(spark):
+        inside = materialize(rows((1, "a"))).inputFiles()
+    after = materialize(rows((1, "a"))).inputFiles()
+    assert [Path(f[0].removeprefix("file://")).exists() for f in (inside, after)] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,6 +1,8 @@
 """Stream jobs give the batch answer however their input is cut, repeated and interrupted."""
 
 import datetime as dt
+import os
+import time
 from collections import defaultdict
 from itertools import product
 
@@ -16,7 +18,17 @@ from shelfwatch.streaming.fetch_patterns import PollingBursts, SilentTargets
 from shelfwatch.streaming.figures import BrandPulse, CaptureHealth, FreshestState
 from shelfwatch.streaming.price_gaps import PriceGaps
 from tests import by_hand
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, deliver, records
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    capture_frame,
+    deliver,
+    observation_frame,
+    records,
+    rows_of,
+)
 
 JOBS = {
     "stream_change_alerts": ChangeAlerts,
@@ -30,7 +42,10 @@ JOBS = {
 
 
 def drain_with_mishaps(spark, data_dir, folder, kind):
-    """Three files, each repeating earlier rows; the job dies before the second is committed."""
+    """Three files, each repeating earlier rows; the job dies before the second is committed.
+
+    The last file is dated a month before the others.
+    """
     table = pq.read_table(f"{data_dir}/{kind.source}.parquet")
     if kind is ChangeAlerts:
         table = table.sort_by([("run_id", "ascending"), ("obs_id", "ascending")])
@@ -43,7 +58,9 @@ def drain_with_mishaps(spark, data_dir, folder, kind):
 
     def drain(job_kind, number):
         rows = table.slice(number * piece, piece), table.slice(0, number * piece // 2)
-        deliver(folder, kind.source, pa.concat_tables(rows))
+        file = deliver(folder, kind.source, pa.concat_tables(rows))
+        if number == 2:
+            os.utime(file, (time.time() - dt.timedelta(days=30).total_seconds(),) * 2)
         job = job_kind.over(spark, data_dir, f"{folder}/job")
         return job.drain(stream_table(spark, str(folder), kind.source))
 
@@ -85,3 +102,38 @@ def test_restarted_price_gaps(spark, awkward_dir, tmp_path):
     gaps = drain_with_mishaps(spark, awkward_dir, tmp_path, PriceGaps)
     assert gaps.count() > 0
     assert_same_rows(gaps, price_gaps_by_hand(awkward_dir))
+
+
+def test_a_late_offer_meets_only_its_own_periods(spark, tmp_path):
+    compared = []
+
+    class Counting(PriceGaps):
+        def _new_pairs(self, offers, keep):
+            compared.append(offers.count())
+            return super()._new_pairs(offers, keep)
+
+    job = Counting(spark, str(tmp_path))
+    daily = [{"as_of": at(days=day)} for day in range(50)]
+    other = {"platform": "zozotown", "current_price": 900.0}
+    late_and_new = [{"obs_id": 99 + day, "as_of": at(days=day), **other} for day in (0, 49)]
+    for batch_id, rows in enumerate([daily, late_and_new, []]):
+        job.process(job.prepare(observation_frame(spark, *rows)), batch_id)
+    assert compared == [50, 4, 0]
+    assert rows_of(job.result(), "runway_obs_id", "zozotown_obs_id") == [(1, 99), (50, 148)]
+
+
+def test_a_batch_revises_only_its_targets_and_those_that_fell_due(spark, tmp_path, monkeypatch):
+    job, revised = SilentTargets(spark, str(tmp_path)), []
+    revise = job._notices.revise
+
+    def recorded(old, new, version):
+        revised.append("".join(target for (target,) in rows_of(old.union(new), "target")))
+        revise(old, new, version)
+
+    monkeypatch.setattr(job._notices, "revise", recorded)
+    batches = [{"a": 0, "b": 20, "c": 40}, {"c": 41}, {"c": 60}, {"a": 30}]
+    for batch_id, hours in enumerate(batches):
+        rows = ({"target": target, "as_of": at(hours[target]), "html": "x"} for target in hours)
+        job.process(job.prepare(capture_frame(spark, *rows)), batch_id)
+    assert revised == ["a", "", "b", "a"]
+    assert rows_of(job.result()) == [("runway", "b", at(20), None)]
