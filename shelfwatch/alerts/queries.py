@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.alerts import cooldown, detection, digest, fan_out, quality
 from shelfwatch.alerts.digest import Mail
-from shelfwatch.sources.files import materialize, publish, work_folder
-from shelfwatch.sources.sinks import RunTable, distinct_runs
+from shelfwatch.sources.files import materialize, publish, staging, work_folder
+from shelfwatch.sources.sinks import RunTable
 from shelfwatch.sources.tables import read_store, read_table
-from shelfwatch.store.views import latest_run
+from shelfwatch.store.views import greatest_id
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,11 @@ def snapshot_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_outbox(spark: SparkSession, data_dir: str, mail: Mail = Mail()) -> DataFrame:
     """Writes the latest run's alerts to an outbox as HTML digests, and returns the messages."""
     store = read_store(spark, data_dir)
-    alerts = materialize(detection.latest_run_alerts(store))
+    run_id = greatest_id(store.status, "run_id")
     outbox = RunTable(spark, work_folder(spark, "outbox"), digest.OUTBOX)
-    outbox.replace(digest.run_messages(alerts, mail), distinct_runs(latest_run(store.status)))
+    with staging(spark):
+        alerts = materialize(detection.latest_run_alerts(store, run_id))
+        outbox.replace(digest.run_messages(alerts, mail), [run_id])
     return outbox.read()
 
 
@@ -37,19 +39,20 @@ def buyer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def watcher_alerts(spark: SparkSession, data_dir: str, mail: Mail = Mail()) -> DataFrame:
     """The latest run's alerts per interested watcher, whose digests go to an outbox."""
     store = read_store(spark, data_dir)
+    run_id = greatest_id(store.status, "run_id")
     delivered = fan_out.alerts_per_watcher(
-        detection.latest_run_alerts(store), read_table(spark, data_dir, "watch_lists")
+        detection.latest_run_alerts(store, run_id), read_table(spark, data_dir, "watch_lists")
     )
     outbox = RunTable(spark, work_folder(spark, "watcher_outbox"), fan_out.WATCHER_OUTBOX)
-    messages = fan_out.watcher_messages(delivered, mail)
-    outbox.replace(messages, distinct_runs(latest_run(store.status)))
+    outbox.replace(fan_out.watcher_messages(delivered, mail), [run_id])
     return delivered.select("watcher_id", "alert_no", "specs_id", *detection.ALERT_COLUMNS)
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes every change in the history, by the same rule that raises alerts."""
-    changes = detection.change_log(read_table(spark, data_dir, "sku_status"))
-    return publish(changes, work_folder(spark, "change_log"))
+    with staging(spark):
+        changes = detection.change_log(read_table(spark, data_dir, "sku_status"))
+        return publish(changes, work_folder(spark, "change_log"))
 
 
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

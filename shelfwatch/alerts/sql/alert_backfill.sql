@@ -3,10 +3,9 @@ WITH items AS (
     QUALIFY row_number() OVER (
         PARTITION BY platform_id, item_id ORDER BY name, brand, currency, url) = 1
 ),
-run_ends AS (
+ranked AS (
     SELECT *, row_number() OVER (PARTITION BY specs_id, run_id ORDER BY status_id DESC) AS recency
     FROM sku_status
-    QUALIFY recency <= 2
 ),
 pairs AS (
     SELECT *,
@@ -23,7 +22,7 @@ pairs AS (
                lag(inventory) OVER sku AS previous_inventory, inventory AS new_inventory,
                lag(in_stock) OVER sku AS previous_in_stock, in_stock AS new_in_stock,
                lag(as_of) OVER sku AS previous_asof, as_of AS new_asof
-        FROM run_ends
+        FROM ranked
         WINDOW sku AS (PARTITION BY specs_id ORDER BY status_id))
 )
 SELECT run_id, specs_id, platform, name, brand, currency, url, color, size,

@@ -10,21 +10,28 @@ from functools import reduce
 from itertools import batched
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwatch import schemas
-from shelfwatch.alerts.detection import ALERT, alerts_by_run
+from shelfwatch.alerts.detection import ALERT, alerts_of_new_runs
 from shelfwatch.alerts.digest import OUTBOX, Mail, run_messages
 from shelfwatch.operators.frames import exprs, local_frame, union_all
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import gathered, is_broadcastable, lookup
 from shelfwatch.pages.quarantine import REJECTS
 from shelfwatch.pages.reading import ReadPages, read_pages
 from shelfwatch.pages.shops import ALL_PLATFORMS, BUILT_IN, Shops
 from shelfwatch.schemas import TARGET_KEY
 from shelfwatch.sources.files import Keep, scratch
-from shelfwatch.sources.sinks import BatchLog, KeyedTable, RunTable, distinct_runs, not_seen_before
+from shelfwatch.sources.sinks import (
+    BatchLog,
+    KeyedTable,
+    RunTable,
+    StreamLog,
+    distinct_runs,
+    not_seen_before,
+)
 from shelfwatch.store.base import Store
 from shelfwatch.store.loading import plan_load
 from shelfwatch.store.views import latest_snapshots
@@ -60,9 +67,9 @@ class Monitor:
             spark, f"{folder}/alerts", f"run_id bigint, specs_id bigint, {ALERT}"
         )
         self.outbox = RunTable(spark, f"{folder}/outbox", OUTBOX)
-        self.stragglers = BatchLog(spark, f"{folder}/stragglers", schemas.CAPTURES)
-        self._started = BatchLog(spark, f"{folder}/started_runs", _count_schema(_LOAD_COUNTS))
-        self._finished = BatchLog(spark, f"{folder}/finished_runs", _count_schema(_ALERT_COUNTS))
+        self.stragglers = StreamLog(spark, f"{folder}/stragglers", schemas.CAPTURES, "capture_id")
+        self._started = _Ledger(spark, f"{folder}/started_runs", _LOAD_COUNTS)
+        self._finished = _Ledger(spark, f"{folder}/finished_runs", _ALERT_COUNTS)
         self._latest = KeyedTable(spark, f"{folder}/latest_snapshots", schemas.STATUS, ["specs_id"])
 
     def run(
@@ -87,25 +94,38 @@ class Monitor:
             self._perform(platforms, captures, runs, watched_targets(watch_lists))
         return self.report()
 
-    def follow(self, captures: DataFrame, read_runs: Callable[[], DataFrame]) -> DataStreamWriter:
+    def follow(
+        self,
+        captures: DataFrame,
+        read_captures: Callable[[], DataFrame],
+        read_runs: Callable[[], DataFrame],
+    ) -> DataStreamWriter:
         """A writer that performs the runs in a stream of captures, watched or not.
 
-        Runs must arrive whole and in order. Repeated deliveries are ignored. A new capture that
-        comes after its run has finished is kept in `stragglers`, to be handed in with a later run.
-        The table of runs grows meanwhile, so `read_runs` is called anew for each batch.
+        Runs must arrive whole and in order, but the stream may cut them into batches anywhere: a
+        batch only tells how far to go, and its runs are read whole from `read_captures`, the table
+        behind the stream. Both tables grow meanwhile, so they are read anew for each batch.
+
+        Repeated deliveries are ignored. A new capture that comes after its run has finished is
+        kept in `stragglers`, to be handed in with a later run.
         """
-        taken = BatchLog(self._spark, f"{self._folder}/taken_captures", "capture_id bigint")
+        taken = RunTable(self._spark, f"{self._folder}/taken", "run_id bigint, capture_id bigint")
 
         def perform_batch(batch: DataFrame, batch_id: int) -> None:
-            run_ids = distinct_runs(batch)
-            pending = self._unfinished(run_ids)
-            is_pending = F.col("run_id").isin(pending)
-            if pending != run_ids:
-                unseen = not_seen_before(batch.where(~is_pending), taken.read(), "capture_id")
-                self.stragglers.append(unseen.dropDuplicates(["capture_id"]), batch_id)
-            taken.append(batch.select("capture_id").distinct(), batch_id)
-            for in_pass in batched(pending, self._runs_per_pass):
-                self._perform(dict.fromkeys(in_pass, self._shops.names), batch, read_runs(), None)
+            run_id, shown = F.col("run_id"), distinct_runs(batch)
+            done = self._finished.runs()[-1:]
+            old = [number for number in shown if done and number <= done[0]]
+            known = taken.read().where(run_id.isin(old))
+            unseen = not_seen_before(batch.where(run_id.isin(old)), known, "capture_id")
+            self.stragglers.append(unseen.dropDuplicates(["capture_id"]), batch_id)
+            if old == shown:
+                return
+            due = read_captures().where(run_id <= shown[-1])
+            due = due.where(run_id > done[0]) if done else due
+            for run_ids in batched(distinct_runs(due), self._runs_per_pass):
+                ids = due.where(run_id.isin(*run_ids)).select("run_id", "capture_id")
+                taken.replace(ids.distinct(), run_ids)
+                self._perform(dict.fromkeys(run_ids, self._shops.names), due, read_runs(), None)
 
         writer = captures.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
         return writer.foreachBatch(perform_batch)
@@ -115,13 +135,13 @@ class Monitor:
         return self._started.read().join(self._finished.read(), "run_id")
 
     def _unfinished(self, run_ids: list[int]) -> list[int]:
-        return sorted(set(run_ids).difference(distinct_runs(self._finished.read())))
+        return sorted(set(run_ids).difference(self._finished.runs()))
 
     def _require_next_in_line(self, run_ids: list[int]) -> None:
-        finished = distinct_runs(self._finished.read())
+        finished = self._finished.runs()
         if finished and run_ids[0] < finished[-1]:
             raise ValueError(f"run {run_ids[0]} is older than the finished run {finished[-1]}")
-        stopped = set(distinct_runs(self._started.read())).difference(finished, run_ids)
+        stopped = set(self._started.runs()).difference(finished, run_ids)
         if stopped and min(stopped) < run_ids[-1]:
             raise ValueError(f"run {min(stopped)} was stopped and must be finished first")
 
@@ -155,13 +175,17 @@ class Monitor:
         chosen = captures.where(
             reduce(or_, ((run_id == run) & platform.isin(of) for run, of in platforms.items()))
         )
-        rows = read_pages(chosen, runs, self._shops).rows
         if targets is None:
-            read = ReadPages(keep(rows))
+            read = ReadPages(keep(read_pages(chosen, runs, self._shops).rows))
             return read, read.rejects.limit(0)
-        # Matched after parsing, so that a large watch list never makes the html shuffle.
-        watched = lookup(rows, targets, TARGET_KEY, spread_by=["capture_id"], sample_from=chosen)
-        read = ReadPages(keep(watched))
+        targets = keep(targets.select(*TARGET_KEY))
+        if is_broadcastable(targets):
+            rows = read_pages(chosen.join(targets, TARGET_KEY, "semi"), runs, self._shops).rows
+        else:
+            # Matched after parsing, so that a large watch list never makes the html shuffle.
+            rows = read_pages(chosen, runs, self._shops).rows
+            rows = lookup(rows, targets, TARGET_KEY, spread_by=["capture_id"], sample_from=chosen)
+        read = ReadPages(keep(rows))
         due_in = [F.when(platform.isin(of), run).cast("bigint") for run, of in platforms.items()]
         key = ["run_id", *TARGET_KEY]
         missing = (
@@ -182,7 +206,7 @@ class Monitor:
             **{name: additions[t] for t, name in _COUNTED_TABLES.items() if t in additions},
         }
         # Counted before the store changes: to a second attempt, less would look new.
-        if uncounted := sorted(set(run_ids).difference(distinct_runs(self._started.read()))):
+        if uncounted := sorted(set(run_ids).difference(self._started.runs())):
             self._started.append(self._count(uncounted, counted, _LOAD_COUNTS))
         for table, rows in additions.items():
             self._store.append(table, rows)
@@ -192,7 +216,7 @@ class Monitor:
         tables = self._store.tables()
         baseline = self._latest_before(run_ids[0], tables.status)
         recent = tables._replace(status=tables.status.where(in_runs))
-        self.alerts.replace(alerts_by_run(recent, baseline), run_ids)
+        self.alerts.replace(alerts_of_new_runs(recent, baseline), run_ids)
         alerts = self.alerts.read().where(in_runs)
         self.outbox.replace(run_messages(alerts, self._mail), run_ids)
         counted = {"alerts": alerts, "messages": self.outbox.read().where(in_runs)}
@@ -214,12 +238,24 @@ class Monitor:
         runs = local_frame(self._spark, [(run_id,) for run_id in run_ids], "run_id bigint")
         tagged = (rows.selectExpr("run_id", f"'{name}' AS tag") for name, rows in counted.items())
         return (
-            union_all([runs, *tagged])
+            gathered(union_all([runs, *tagged]))
             .where(F.col("run_id").isin(run_ids))
             .groupBy("run_id")
             .agg(*exprs(*(f"count_if(tag = '{name}') AS {name}" for name in names)))
         )
 
 
-def _count_schema(names: list[str]) -> str:
-    return ", ".join(f"{name} bigint" for name in ["run_id", *names])
+class _Ledger(BatchLog):
+    """The named counts of each run. It remembers its runs, so each batch is read for them once."""
+
+    def __init__(self, spark: SparkSession, path: str, counts: list[str]):
+        super().__init__(spark, path, ", ".join(f"{name} bigint" for name in ["run_id", *counts]))
+        self._batches_read: set[int] = set()
+        self._runs: set[int] = set()
+
+    def runs(self) -> list[int]:
+        """The runs that have an entry, ascending."""
+        if unread := set(self.batches()).difference(self._batches_read):
+            self._runs.update(distinct_runs(self.read(unread)))
+            self._batches_read.update(unread)
+        return sorted(self._runs)

@@ -1,5 +1,7 @@
 """Whole cycles over a data folder, each on its own copy of the store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,6 @@ def incremental_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follows the capture files as a stream until none is left, and returns the alerts by run."""
     monitor = _new_monitor(spark, data_dir)
     captures = stream_table(spark, data_dir, "page_captures")
-    writer = monitor.follow(captures, lambda: read_table(spark, data_dir, "monitor_runs"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    tables = (partial(read_table, spark, data_dir, n) for n in ("page_captures", "monitor_runs"))
+    monitor.follow(captures, *tables).trigger(availableNow=True).start().awaitTermination()
     return monitor.alerts.read()

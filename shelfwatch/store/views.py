@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import exprs, overall_max
-from shelfwatch.operators.skew import broadcast_if_small, lookup, split_large_keys
+from shelfwatch.operators.skew import broadcast_if_small, gathered, lookup, split_large_keys
 from shelfwatch.operators.timeline import Timeline
 from shelfwatch.schemas import ITEM_ATTRIBUTES, ITEM_KEY, SKU_KEY, SPEC_KEY, STATE_FIELDS
 from shelfwatch.sources.files import materialize
@@ -26,17 +26,17 @@ _COPIES_PER_BUNDLE = 32
 def canonical_items(items: DataFrame) -> DataFrame:
     """One row per item. Nothing enforces the key, so of several rows the least one counts."""
     least = F.expr(f"min(struct({', '.join(ITEM_ATTRIBUTES)})) AS attributes")
-    return items.groupBy(*ITEM_KEY).agg(least).select(*ITEM_KEY, "attributes.*")
+    return gathered(items).groupBy(*ITEM_KEY).agg(least).select(*ITEM_KEY, "attributes.*")
 
 
 def canonical_specs(specs: DataFrame) -> DataFrame:
     """One id per SKU. Of several ids, new snapshots go to the smallest."""
-    return specs.groupBy(*SPEC_KEY).agg(F.expr("min(specs_id) AS specs_id"))
+    return gathered(specs).groupBy(*SPEC_KEY).agg(F.expr("min(specs_id) AS specs_id"))
 
 
 def greatest_id(table: DataFrame, column: str) -> int:
     """The id after which new ones continue; 0 for an empty table."""
-    return table.agg(F.max(column)).first()[0] or 0
+    return gathered(table).agg(F.max(column)).first()[0] or 0
 
 
 def with_platform(rows: DataFrame, store: StoreTables) -> DataFrame:
@@ -130,8 +130,11 @@ def full_status(store: StoreTables) -> DataFrame:
     return history.selectExpr("*", "explode(sequence(1, copies))").select(*FULL_STATUS_COLUMNS)
 
 
-def history_of(store: StoreTables, specs_ids: Collection[int]) -> DataFrame:
-    """`full_status` for a short list of SKU ids, which is pushed into the scans."""
+def history_of(store: StoreTables, specs_ids: Collection[int] | DataFrame) -> DataFrame:
+    """`full_status` for a table of SKU ids, or for a short list, which is pushed into the scans."""
+    if isinstance(specs_ids, DataFrame):
+        listed = specs_ids.select("specs_id").distinct()
+        return full_status(store._replace(specs=store.specs.join(listed, "specs_id", "semi")))
     listed = F.col("specs_id").isin(*specs_ids)
     specs, status = store.specs.where(listed), store.status.where(listed)
     return full_status(store._replace(specs=specs, status=status))

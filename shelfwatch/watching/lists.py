@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.text import strip
 from shelfwatch.functions.urls import normalize_url
 from shelfwatch.operators.frames import local_frame
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import gathered, lookup
 from shelfwatch.pages.shops import ALL_PLATFORMS, BUILT_IN, Shops
 from shelfwatch.schemas import TARGET_KEY, WATCH_LISTS
 
@@ -29,7 +29,7 @@ def list_entries(watch_lists: DataFrame) -> DataFrame:
 
 def watched_targets(watch_lists: DataFrame) -> DataFrame:
     """The distinct non-null targets per platform, with their number of `listings`."""
-    entries = list_entries(watch_lists).where("target IS NOT NULL")
+    entries = list_entries(gathered(watch_lists)).where("target IS NOT NULL")
     return entries.groupBy(*TARGET_KEY).agg(F.expr("count(*) AS listings"))
 
 

@@ -4,7 +4,12 @@ import pytest
 
 from shelfwatch.alerts import queries
 from shelfwatch.alerts.cooldown import throttle_alerts
-from shelfwatch.alerts.detection import ALERT_COLUMNS, detect_changes, latest_run_alerts
+from shelfwatch.alerts.detection import (
+    ALERT_COLUMNS,
+    alerts_by_run,
+    detect_changes,
+    latest_run_alerts,
+)
 from shelfwatch.alerts.digest import Mail, run_messages
 from shelfwatch.alerts.fan_out import alerts_per_watcher, watcher_messages
 from shelfwatch.operators.frames import local_frame
@@ -105,3 +110,9 @@ def test_each_watcher_gets_their_own_parts(spark):
 def test_cooldown_is_the_same_when_most_changes_overflow_the_array(spark, data_dir):
     sent = throttle_alerts(read_table(spark, data_dir, "sku_status"), walked=3)
     assert_matches_sql(sent, plain_sql()["alert_cooldown"], data_dir)
+
+
+def test_interleaved_runs_are_compared_with_the_true_predecessor(spark):
+    snapshots = [(1, 100.0), (2, 200.0), (1, 200.0), (2, 200.0), (2, 200.0), (3, 150.0)]
+    stored = small_store(spark, [{"run_id": run, "current_price": p} for run, p in snapshots])
+    assert rows_of(alerts_by_run(stored), "run_id", "previous_price") == [(3, 200.0)]

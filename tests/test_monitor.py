@@ -29,6 +29,17 @@ def reopen(spark, data_dir, folder, **options):
     return Monitor(store, str(folder), **options)
 
 
+def follow(spark, data_dir, folder, **options):
+    monitor = reopen(spark, data_dir, folder)
+    writer = monitor.follow(
+        stream_table(spark, str(folder), "page_captures", **options),
+        lambda: read_table(spark, str(folder), "page_captures"),
+        lambda: read_table(spark, data_dir, "monitor_runs"),
+    )
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return monitor
+
+
 def test_one_run(spark, data_dir):
     expected = by_hand.monitor(data_dir, choice="all")[0]
     assert_same_rows(queries.monitor_run(spark, data_dir), expected.alerts)
@@ -63,27 +74,34 @@ def test_catching_up_through_stops(spark, awkward_dir, tmp_path):
 
 
 def test_following_through_a_stop_and_repeated_deliveries(spark, awkward_dir, tmp_path):
-    def follow():
-        monitor = reopen(spark, awkward_dir, tmp_path)
-        stream = stream_table(spark, str(tmp_path), "page_captures")
-        writer = monitor.follow(stream, lambda: read_table(spark, awkward_dir, "monitor_runs"))
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return monitor
-
     captures = pq.read_table(f"{awkward_dir}/page_captures.parquet")
     deliver(tmp_path, "page_captures", captures.filter(pc.field("run_id") <= 202))
     with stopping_at(RunTable, "replace", lambda _, rows, run_ids: "new_price" in rows.columns):
-        follow()
+        follow(spark, awkward_dir, tmp_path)
     deliver(tmp_path, "page_captures", captures.filter(pc.field("run_id") >= 202))
     straggler = {**captures.slice(0, 1).to_pylist()[0], "capture_id": 5000, "run_id": 201}
     deliver(tmp_path, "page_captures", pa.Table.from_pylist([straggler] * 2, captures.schema))
-    monitor = follow()
+    monitor = follow(spark, awkward_dir, tmp_path)
     assert rows_of(monitor.stragglers.read()) == [tuple(straggler.values())]
     runs = by_hand.monitor(awkward_dir, watched_only=False, choice="all")
     assert_same_rows(monitor.alerts.read(), all_alerts(runs))
     assert monitor.rejects.read().count() == sum(run.counts[1] for run in runs)
 
 
+@pytest.mark.parametrize("limit", ["maxFilesPerTrigger", "maxBytesPerTrigger"])
+def test_runs_in_several_files_stay_whole_under_a_batch_limit(spark, awkward_dir, tmp_path, limit):
+    captures = pq.read_table(f"{awkward_dir}/page_captures.parquet")
+    early, odd = pc.field("run_id") == 202, pc.bit_wise_and(pc.field("capture_id"), 1) == 1
+    for part in (early & odd, ~odd, ~early & odd):
+        deliver(tmp_path, "page_captures", captures.filter(part))
+    with stopping_at(Monitor, "_announce", lambda _, run_ids: run_ids[-1] > 202):
+        follow(spark, awkward_dir, tmp_path, **{limit: 1})
+    monitor = follow(spark, awkward_dir, tmp_path, **{limit: 1})
+    runs = by_hand.monitor(awkward_dir, watched_only=False, choice="all")
+    assert_same_rows(monitor.alerts.read(), all_alerts(runs))
+    assert monitor.stragglers.read().isEmpty()
+
+
 def test_from_an_empty_folder(spark, tmp_path):
     def page(stock_text):
         return runway_page([("Red", [("M", stock_text)])])

@@ -35,3 +35,14 @@ def test_history_windows_run_per_slice(plan_of):
 @pytest.mark.parametrize("name", ["catalog_as_of", "daily_availability", "page_scan"])
 def test_calendars_and_runs_are_never_crossed_with_the_data(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
+
+
+@pytest.mark.parametrize(("name", "most_jobs"), [("ingest", 35), ("monitor_run", 50)])
+def test_a_small_cycle_takes_few_jobs(spark, sample_data, name, most_jobs):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        all_queries()[name](spark, str(sample_data / "sf0.1")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(name)) <= most_jobs
