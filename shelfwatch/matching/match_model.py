@@ -3,9 +3,11 @@
 Nobody has labelled pairs, but product families prove some to be one product through shared
 addresses, ids and earlier names. The model learns from those what a true match looks like in
 names, variants and prices, and so finds the ones that no exact link connects.
-"""
 
-from fractions import Fraction
+Every listing is filed in blocks: under its URLs and, within its brand, under its id, its name and
+its rarest name trigrams. Blocks are sorted by name and each listing meets the next few, so a small
+block is compared in full, a large one forms a chain, and pairs grow with the catalogue.
+"""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,25 +16,26 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import fold, trigrams
 from shelfwatch.matching.families import product_families
-from shelfwatch.matching.similar_names import similar_item_names
 from shelfwatch.models.linear import positive_probability
 from shelfwatch.operators.frames import exprs, local_frame, prefixed, union_all
+from shelfwatch.operators.numbering import number_rows
 from shelfwatch.operators.ranking import top_rows
+from shelfwatch.operators.skew import lookup
 from shelfwatch.schemas import ITEM_KEY
-from shelfwatch.sources.files import materialize
+from shelfwatch.sources.files import Keep, materialize, scratch
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.views import canonical_items, latest_snapshots
 
 _OTHER_KEY = [f"other_{name}" for name in ITEM_KEY]
 
 
-def _overlap(bits: str) -> str:
-    shared, either = (f"bit_count({bits} {operator} other_{bits})" for operator in "&|")
-    return f"coalesce({shared} / {either}, 0)"
+def _overlap(values: str) -> str:
+    shared, either = (f"size(array_{f}({values}, other_{values}))" for f in ("intersect", "union"))
+    return f"if({either} > 0, {shared} / {either}, 0)"
 
 
 FEATURES = {
-    "name_similarity": "similarity",
+    "name_similarity": _overlap("grams"),
     "name_containment": """size(array_intersect(grams, other_grams))
         / least(size(grams), size(other_grams))""",
     "color_overlap": _overlap("colors"),
@@ -41,15 +44,18 @@ FEATURES = {
 }
 
 
-def match_listings(store: StoreTables, min_similarity: Fraction = Fraction(2, 5)) -> DataFrame:
-    """Score the pairs of a brand's listings whose names are alike but not equal.
+def match_listings(store: StoreTables, rare_grams: int = 4, neighbours: int = 5) -> DataFrame:
+    """Score each listing against its next `neighbours` in each of its blocks.
 
     `linked` tells whether exact links already connect a pair, and `held_out` marks the fifth of
     the families that the model did not learn from. `match_probability` weighs linked and
-    unlinked pairs equally. Of a shop's listings with one name, the first stands for all.
+    unlinked pairs equally. Equal names are linked by definition, so they teach the model nothing.
     """
-    pairs = _candidate_pairs(store, min_similarity)
-    training = pairs.where("NOT held_out")
+    with scratch(store.items.sparkSession) as keep:
+        listings = keep(_listings(store))
+        blocks = _blocks(listings, store.items, rare_grams, keep)
+        pairs = materialize(_described(_neighbours(blocks, neighbours, keep), listings))
+    training = pairs.where("NOT held_out AND name_similarity < 1")
     sizes = dict(training.groupBy("linked").count().collect())
     weight = F.when(F.col("linked"), 1 / sizes.get(True, 1)).otherwise(1 / sizes.get(False, 1))
     # A perfect and a hopeless pair, so that a catalogue without links still yields a model.
@@ -67,22 +73,53 @@ def match_listings(store: StoreTables, min_similarity: Fraction = Fraction(2, 5)
     return scored.select(*pairs.columns, positive_probability().alias("match_probability"))
 
 
-def _candidate_pairs(store: StoreTables, min_similarity: Fraction) -> DataFrame:
+def _listings(store: StoreTables) -> DataFrame:
+    """Every item with its family, assortment and name `grams`. A very short name is one gram."""
     folded = canonical_items(store.items).withColumns({c: fold(c) for c in ("brand", "name")})
     families = product_families(store.items).selectExpr(
         *ITEM_KEY, "struct(family_platform_id, family_item_id) AS family"
     )
-    listings = materialize(
-        top_rows(folded, ["platform_id", "brand", "name"], ["item_id"], 1)
-        .join(families, ITEM_KEY)
-        .join(_assortments(store), ITEM_KEY, "left")
+    grams = F.when(F.length("name") < 3, F.array("name")).otherwise(trigrams("name"))
+    described = folded.withColumn("grams", grams).join(families, ITEM_KEY)
+    return described.join(_assortments(store), ITEM_KEY, "left")
+
+
+def _blocks(listings: DataFrame, items: DataFrame, rare_grams: int, keep: Keep) -> DataFrame:
+    """One row for each listing and `block`. A gram counts if another name of the brand has it."""
+    postings = listings.select(*ITEM_KEY, "brand", "name", F.explode("grams").alias("gram"))
+    names = postings.groupBy("brand", "gram").agg(F.expr("count(DISTINCT name) AS names"))
+    shared = lookup(postings, keep(names.where("names > 1")), ["brand", "gram"], spread_by=ITEM_KEY)
+    urls = items.where("url != ''").select(*ITEM_KEY, "url").distinct()
+    filed = {
+        "'gram', brand, gram": top_rows(shared, ITEM_KEY, ["names", "gram"], rare_grams),
+        "'url', url": lookup(urls, listings.drop("url"), ITEM_KEY, spread_by=["url"]),
+        "'id', brand, item_id": listings.where("item_id != ''"),
+        "'name', brand, name": listings.where("name != ''"),
+    }
+    return union_all(
+        rows.selectExpr(f"array({key}) AS block", "name", *ITEM_KEY) for key, rows in filed.items()
     )
-    described = listings.withColumn("grams", trigrams("name"))
-    return materialize(
-        similar_item_names(listings, min_similarity)
-        .join(described, ITEM_KEY)
-        .join(prefixed(described, "other_"), _OTHER_KEY)
-        .where("name != other_name")
+
+
+def _neighbours(blocks: DataFrame, count: int, keep: Keep) -> DataFrame:
+    """The distinct pairs of items that are at most `count` places apart in a block."""
+    placed, _ = number_rows(keep(blocks), ["block", "name", *ITEM_KEY], "place", keep=keep)
+    item = f"struct({', '.join(ITEM_KEY)})"
+    ahead = f"explode(sequence(place + 1, place + {count:d})) AS place"
+    return (
+        placed.selectExpr("block", f"{item} AS one", ahead)
+        .join(placed.selectExpr("block", f"{item} AS other", "place"), ["block", "place"])
+        .selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+        .distinct()
+        .select("low.*", "high.*")
+        .toDF(*ITEM_KEY, *_OTHER_KEY)
+    )
+
+
+def _described(pairs: DataFrame, listings: DataFrame) -> DataFrame:
+    return (
+        pairs.join(listings, ITEM_KEY)
+        .join(prefixed(listings, "other_"), _OTHER_KEY)
         .selectExpr(
             *ITEM_KEY,
             *_OTHER_KEY,
@@ -94,7 +131,7 @@ def _candidate_pairs(store: StoreTables, min_similarity: Fraction) -> DataFrame:
 
 
 def _assortments(store: StoreTables) -> DataFrame:
-    """Per item, its mean log list price, and its colours and sizes hashed into 64 bits each."""
+    """Per item, its mean log list price, and the sets of colours and sizes on its page."""
     prices = latest_snapshots(store.status).selectExpr(
         "specs_id", "ln(coalesce(original_price, current_price)) AS log_price"
     )
@@ -104,6 +141,6 @@ def _assortments(store: StoreTables) -> DataFrame:
         .groupBy(*ITEM_KEY)
         .agg(
             F.expr("avg(log_price) AS log_price"),
-            *exprs(*(f"bit_or(shiftleft(1L, hash({c}) & 63)) AS {c}s" for c in ("color", "size"))),
+            *exprs("collect_set(color) AS colors", "collect_set(size) AS sizes"),
         )
     )

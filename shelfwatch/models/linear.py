@@ -1,21 +1,23 @@
 """Regularised linear models over tokens such as `brand=acme`.
 
-Training frames have the columns `tokens` and `label`. A model has one weight for each of the
-most common tokens, so its size is bounded, and it ignores tokens that it does not know.
+Training frames have the columns `tokens` and `label`. Tokens are hashed to weights, so every
+token counts, however rare. The table has `SLOTS_PER_TOKEN` weights for each distinct token up to
+`max_width`; beyond that, more and more tokens share a weight.
 """
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import local_frame
-from shelfwatch.sources.files import materialize
+from shelfwatch.sources.files import Keep, scratch
 
-VOCABULARY_SIZE = 1 << 18
+SLOTS_PER_TOKEN = 16
+MIN_WIDTH, MAX_WIDTH = 1 << 15, 1 << 22
 _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-4}
 
 
@@ -25,17 +27,18 @@ def tokens(**features: str) -> Column:
     return F.expr(f"array({', '.join(named)})")
 
 
-def fit_classifier(examples: DataFrame, prior_strength: float = 3.0) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, prior_strength: float = 3.0, max_width: int = MAX_WIDTH
+) -> PipelineModel:
     """Logistic regression. A token needs about `prior_strength` examples to have much effect."""
-    training, total = _weighted(examples)
-    return _fit(LogisticRegression(regParam=prior_strength / total, **_SOLVER), training)
+    return _fit(LogisticRegression(**_SOLVER), examples, prior_strength, max_width)
 
 
-def fit_regressor(examples: DataFrame, prior_strength: float = 3.0) -> PipelineModel:
+def fit_regressor(
+    examples: DataFrame, prior_strength: float = 3.0, max_width: int = MAX_WIDTH
+) -> PipelineModel:
     """Ridge regression. A token needs about `prior_strength` examples to have much effect."""
-    training, total = _weighted(examples)
-    ridge = LinearRegression(regParam=prior_strength / total, solver="l-bfgs", **_SOLVER)
-    return _fit(ridge, training)
+    return _fit(LinearRegression(solver="l-bfgs", **_SOLVER), examples, prior_strength, max_width)
 
 
 def positive_probability() -> Column:
@@ -43,8 +46,8 @@ def positive_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def _weighted(examples: DataFrame) -> tuple[DataFrame, float]:
-    """Equal examples folded into weights and put in a repeatable order, and the total weight.
+def _weighted(examples: DataFrame, keep: Keep) -> DataFrame:
+    """Equal examples folded into weights and put in a repeatable order.
 
     Two nearly weightless examples let a store without history, or with only one outcome so
     far, still yield a model.
@@ -54,18 +57,23 @@ def _weighted(examples: DataFrame) -> tuple[DataFrame, float]:
         [([""], 0.0, 0.01), ([""], 1.0, 0.01)],
         "tokens array<string>, label double, weight double",
     )
-    training = materialize(
+    return keep(
         examples.selectExpr("tokens", "double(label) AS label", "1D AS weight")
         .union(anchors)
         .groupBy("tokens", "label")
         .agg(F.expr("sum(weight) AS weight"))
         .sortWithinPartitions("tokens", "label")
     )
-    return training, training.agg(F.sum("weight")).first()[0]
 
 
-def _fit(estimator: Estimator, training: DataFrame) -> PipelineModel:
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    )
-    return Pipeline(stages=[vectorizer, estimator]).fit(training)
+def _fit(
+    estimator: Estimator, examples: DataFrame, prior_strength: float, max_width: int
+) -> PipelineModel:
+    with scratch(examples.sparkSession) as keep:
+        training = _weighted(examples, keep)
+        estimator.setRegParam(prior_strength / training.agg(F.sum("weight")).first()[0])
+        every_token = training.select(F.explode("tokens").alias("token"))
+        slots = SLOTS_PER_TOKEN * every_token.agg(F.approx_count_distinct("token")).first()[0]
+        width = min(max(1 << slots.bit_length(), MIN_WIDTH), max_width)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
+        return Pipeline(stages=[hashing, estimator]).fit(training)

@@ -8,12 +8,20 @@ from itertools import combinations
 import pytest
 
 from shelfwatch.matching import queries
+from shelfwatch.matching.match_model import match_listings
 from shelfwatch.matching.similar_names import similar_item_names
 from shelfwatch.plain_sql import plain_sql
 from shelfwatch.sources.tables import read_table
 from shelfwatch.watching.affinity import co_watched_targets
 from tests.by_hand import fold
-from tests.support import area_under_roc, assert_matches_sql, assert_same_rows, fetch, small_store
+from tests.support import (
+    area_under_roc,
+    assert_matches_sql,
+    assert_same_rows,
+    fetch,
+    rows_of,
+    small_store,
+)
 
 
 def test_families(spark, data_dir):
@@ -71,7 +79,25 @@ def test_match_model_recognises_products_that_no_link_connects(spark, sample_dat
         assert area_under_roc(unseen.same, unseen.match_probability) >= 0.9
 
 
+def test_match_model_scores_namesakes_and_rewordings_on_their_real_variants(spark):
+    items = [
+        {"item_id": "1", "url": "https://shop.example/1"},
+        {"item_id": "2", "url": "https://shop.example/2"},
+        {"item_id": "3", "url": "https://shop.example/1", "name": "外套", "brand": "Other"},
+    ]
+    specs = [{"item_id": item_id, "color": f"{item_id}-{n}"} for item_id in "12" for n in range(50)]
+    pairs = match_listings(small_store(spark, specs=specs, items=items))
+    columns = "item_id", "other_item_id", "name_similarity", "color_overlap", "size_overlap"
+    assert rows_of(pairs, *columns) == [("1", "2", 1, 0, 1), ("1", "3", 0, 0, 0)]
+
+
+def test_a_large_block_of_listings_forms_a_chain(spark):
+    pairs = match_listings(small_store(spark, items=[{"item_id": str(n)} for n in range(300)]))
+    scored = rows_of(pairs, "item_id", "other_item_id")
+    assert len(scored) <= 5 * 300 and len({item for pair in scored for item in pair}) == 300
+
+
 @pytest.mark.parametrize("long_list", [1, 6])
-def test_co_watching_is_the_same_when_long_lists_become_bits(spark, data_dir, long_list):
+def test_co_watching_is_the_same_whichever_lists_count_as_long(spark, data_dir, long_list):
     found = co_watched_targets(read_table(spark, data_dir, "watch_lists"), long_list=long_list)
     assert_matches_sql(found, plain_sql()["co_watched_targets"], data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.models import queries, week_ahead
 from shelfwatch.models.demand import STOCK_STATES
+from shelfwatch.models.linear import fit_regressor
 from shelfwatch.models.pricing_styles import FEATURES, pricing_styles
 from shelfwatch.sources.tables import read_store
 from tests.support import (
@@ -213,3 +214,12 @@ def test_every_watcher_gets_all_the_new_targets_that_there_are_up_to_ten(spark,
 def test_recommendations_beat_popularity(spark, sample_data):
     hits, baseline = check_recommendations(spark, str(sample_data / "sf0.01"))
     assert hits >= baseline
+
+
+def test_a_rare_token_counts_among_very_many_commoner_ones(spark):
+    many = "transform(sequence(1, 300), n -> concat(id div 2, '-', n))"
+    examples = spark.range(2001).selectExpr(
+        f"if(id = 2000, array('rare'), {many}) AS tokens", "if(id = 2000, 100, 0) AS label"
+    )
+    model = fit_regressor(examples, max_width=1 << 19)
+    assert model.transform(examples.where("label > 0")).first().prediction > 20
