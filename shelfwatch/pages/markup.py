@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""", re.ASCII)
+_ENTITY_PADDING = re.compile(r"(?<=&#)0+(?=[0-9])")
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
 
@@ -64,8 +65,10 @@ def selector(path: tuple[Tag, ...]) -> str:
 
 
 def _decode(text: str) -> str:
+    if "&" not in text:
+        return text
     # Python refuses to read a number of thousands of digits, and no page may fail its task.
-    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
+    return unescape(_OVERLONG_ENTITY.sub("\ufffd", _ENTITY_PADDING.sub("", text)))
 
 
 class Page:
@@ -135,14 +138,14 @@ class Page:
                 break
         return scope
 
-    def first_by_class(self) -> dict[tuple[str, str], int]:
-        """The first element for every pair of tag name and class token on the page."""
-        first = {}
-        for name, elements in self._by_name.items():
-            for element in elements:
-                for token in self.classes(element):
-                    first.setdefault((name, token), element)
-        return first
+    def class_selectors(self, scope: int = WHOLE_PAGE) -> set[tuple[str, str]]:
+        """Every pair of tag name and class token inside `scope`."""
+        return {
+            (name, token)
+            for name in self._by_name
+            for element in self.select(Tag(name), scope)
+            for token in self.classes(element)
+        }
 
 
 class Text:
@@ -191,27 +194,58 @@ class Fields:
 
 
 class Each:
-    """The rule `giving` for every match of the last step of `path`; earlier steps are required."""
+    """The rule `giving` for every match of the last step of `path`; earlier steps are required.
+
+    The `fallbacks` stand in for those earlier steps or, if there are none, for the only one.
+    """
 
     optional_beside = None
 
-    def __init__(self, *path: Tag, giving: "Rule"):
-        self.container, self.tag, self.giving = path[:-1], path[-1], giving
+    def __init__(self, *path: Tag, giving: "Rule", fallbacks: tuple[Tag, ...] = ()):
+        self.path, self.giving, self.fallbacks = path, giving, fallbacks
         self.arrow_type = pa.list_(giving.arrow_type)
 
+    def or_else(self, tag: Tag) -> "Each":
+        """This rule with one more place to look, as after a redesign."""
+        return Each(*self.path, giving=self.giving, fallbacks=(*self.fallbacks, tag))
+
+    def elements(self, page: Page, scope: int) -> list[int] | None:
+        """The matches, or None if their container is missing."""
+        if len(self.path) == 1:
+            matches = (list(page.select(tag, scope)) for tag in (*self.path, *self.fallbacks))
+            return next(filter(None, matches), [])
+        for path in (self.path[:-1], *((tag,) for tag in self.fallbacks)):
+            container = page.descend(path, scope)
+            if container is not None:
+                return list(page.select(self.path[-1], container))
+        return None
+
     def read(self, page: Page, scope: int, missing: list[str]) -> list | None:
-        container = page.descend(self.container, scope)
-        if container is None:
-            missing.append(selector(self.container))
+        elements = self.elements(page, scope)
+        if elements is None:
+            missing.append(selector(self.path[:-1]))
             return None
-        return [self.giving.read(page, e, missing) for e in page.select(self.tag, container)]
+        return [self.giving.read(page, element, missing) for element in elements]
 
 
 Rule = Text | Fields | Each
 Layout = Mapping[str, Rule]
 
 
-def _per_page(html: Column | str, read: Callable[[Page], object], result: pa.DataType) -> Column:
+def with_fallback(rule: Rule, field: list[str], tag: Tag) -> Rule:
+    """The rule with one more place to look for the nested field that the names lead to."""
+    if not field:
+        return rule.or_else(tag)
+    if isinstance(rule, Each):
+        giving = with_fallback(rule.giving, field, tag)
+        return Each(*rule.path, giving=giving, fallbacks=rule.fallbacks)
+    name, *inner = field
+    return Fields(**{**rule.rules, name: with_fallback(rule.rules[name], inner, tag)})
+
+
+def per_page(html: Column | str, read: Callable[[Page], object], result: pa.DataType) -> Column:
+    """What `read` gives for each page; null for a null one."""
+
     @F.arrow_udf(from_arrow_type(result))
     def read_markup(pages: pa.Array) -> pa.Array:
         # A constantly polled target sends the same body many times; a batch reads it once.
@@ -232,21 +266,11 @@ def read_layout(html: Column | str, layout: Layout) -> Column:
         return {**fields.read(page, WHOLE_PAGE, missing), "missing": list(dict.fromkeys(missing))}
 
     result = pa.struct([*fields.arrow_type, ("missing", pa.list_(pa.string()))])
-    return _per_page(html, read, result)
+    return per_page(html, read, result)
 
 
 def class_tokens(html: Column | str) -> Column:
     """The distinct class tokens of a page."""
-    return _per_page(
-        html, lambda page: sorted({t for _, t in page.first_by_class()}), pa.list_(pa.string())
-    )
-
-
-def class_texts(html: Column | str) -> Column:
-    """For every selector `tag.css_class` that matches on a page, the `text` that it reads."""
-    entry = pa.struct({name: pa.string() for name in ("tag", "css_class", "text")})
-    return _per_page(
-        html,
-        lambda page: [(*key, page.text(e)) for key, e in page.first_by_class().items()],
-        pa.list_(entry),
+    return per_page(
+        html, lambda page: sorted({t for _, t in page.class_selectors()}), pa.list_(pa.string())
     )

@@ -1,10 +1,15 @@
 """Finding where a redesign has moved a field.
 
-A product's name or price is known from its earlier pages and from the store. On a page where
-the usual element is missing, whichever element shows that known text is probably the field's
-new home, and one that does so for many products is proposed as a rule.
+A product's name, price, colours and stock texts are known from its earlier pages and from the
+store. Where the usual element is missing, whichever element in its place shows a known text is
+probably the field's new home, and one that does so for many products is proposed as a rule.
 """
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +17,17 @@ from shelfwatch.functions.text import strip
 from shelfwatch.operators.frames import exprs, union_all
 from shelfwatch.operators.ranking import top_rows
 from shelfwatch.operators.skew import lookup, spread
-from shelfwatch.pages.markup import Tag, Text, class_texts, read_layout, selector
+from shelfwatch.pages.markup import WHOLE_PAGE, Each, Fields, Page, Tag, per_page, selector
 from shelfwatch.pages.shops import BUILT_IN, Shop, Shops
 from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.views import with_platform
 from shelfwatch.watching.lists import stored_product, watched_product
 
+# The module travels with its tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SIGHTING = pa.struct(dict.fromkeys("field old_selector tag css_class text".split(), pa.string()))
 _FIELD = ["platform", "field"]
 _VALUE = [*_FIELD, "product", "text"]
 
@@ -30,13 +39,14 @@ def propose_selectors(
     min_products: int = 2,
     min_agreement: float = 0.5,
 ) -> DataFrame:
-    """The best new selector for each page-level field that has gone missing on a shop's pages.
+    """The best new selector for each text or list that has gone missing on a shop's pages.
 
+    Nested fields have names like `colors.sizes.stock_text`.
     Among the pages that lack the field, `pages` have the proposed element, and `agreeing_pages`
     show a known value in it, for `products` different products.
     """
-    pages = materialize(union_all(_read_fields(captures, shop, shops) for shop in shops))
-    read = pages.selectExpr("platform", "product", "run_id", "inline(fields)")
+    sightings = materialize(union_all(_sightings(captures, shop, shops) for shop in shops))
+    read = sightings.where("tag IS NULL").select(*_VALUE, "run_id")
     stored = with_platform(store.items, store).select(
         "platform",
         stored_product(shops).alias("product"),
@@ -49,24 +59,23 @@ def propose_selectors(
         .groupBy(*_VALUE)
         .agg(*exprs("bool_or(run_id IS NULL) AS is_stored", "min(run_id) AS known_since"))
     )
-    candidates = (
-        pages.selectExpr("*", "inline(filter(fields, field -> field.is_missing))")
-        .selectExpr(*_FIELD, "old_selector", "product", "capture_id", "run_id", "inline(elements)")
-        .withColumn("text", strip("text"))
-    )
-    agreeing = "FILTER (WHERE is_stored OR known_since < run_id)"
+    rule = [*_FIELD, "old_selector", "tag", "css_class"]
+    agreeing = "FILTER (WHERE known_texts > 0)"
     rules = (
-        lookup(candidates, known, _VALUE, "left", spread_by=["capture_id"])
-        .groupBy(*_FIELD, "old_selector", "tag", "css_class")
+        lookup(sightings.where("tag IS NOT NULL"), known, _VALUE, "left", spread_by=["capture_id"])
+        .groupBy(*rule, "product", "capture_id", "run_id")
+        .agg(F.expr("count_if(is_stored OR known_since < run_id) AS known_texts"))
+        .groupBy(*rule)
         .agg(
             *exprs("count(*) AS pages", f"count(*) {agreeing} AS agreeing_pages"),
             F.expr(f"count(DISTINCT product) {agreeing} AS products"),
             F.expr(f"min(run_id) {agreeing} AS first_run_id"),
+            F.expr("sum(known_texts) AS known_texts"),
         )
         .withColumn("agreement", F.expr("agreeing_pages / pages"))
         .where(f"products >= {min_products:d} AND agreement >= {min_agreement}")
     )
-    best_first = [F.desc("products"), F.desc("agreement"), "tag", "css_class"]
+    best_first = [*map(F.desc, ["products", "agreement", "known_texts"]), "tag", "css_class"]
     return top_rows(rules, _FIELD, best_first, 1)
 
 
@@ -78,26 +87,43 @@ def with_proposals(shops: Shops, proposals: DataFrame) -> Shops:
     return shops
 
 
-def _read_fields(captures: DataFrame, shop: Shop, shops: Shops) -> DataFrame:
-    """Per page, the `fields` as read today and, if any is missing, all `elements` with a class."""
-    rules = {name: rule for name, rule in shop.layout.items() if isinstance(rule, Text)}
-    fields = (
-        F.struct(
-            F.lit(name).alias("field"),
-            F.lit(selector(rule.path)).alias("old_selector"),
-            F.col(f"page.{name}").alias("text"),
-            F.array_contains("page.missing", selector(rule.path)).alias("is_missing"),
-        )
-        for name, rule in rules.items()
-    )
+def _sightings(captures: DataFrame, shop: Shop, shops: Shops) -> DataFrame:
+    """Per page and field, the texts read today (with a null `tag`) or else by other selectors."""
+    layout = Fields(**shop.layout)
+    survey = per_page("html", lambda page: list(set(_survey(page, layout))), pa.list_(_SIGHTING))
     return (
         spread(captures.where((F.col("platform") == shop.name) & F.expr("html != ''")))
-        .withColumn("page", read_layout("html", rules))
         .select(
             "capture_id", "run_id", "platform",
             watched_product(shops).alias("product"),
-            F.array(*fields).alias("fields"),
-            class_texts(F.expr("if(size(page.missing) > 0, html, NULL)")).alias("elements"),
+            survey.alias("sightings"),
         )
         .dropDuplicates(["capture_id"])
+        .selectExpr("* EXCEPT (sightings)", "inline(sightings)")
     )
+
+
+def _survey(
+    page: Page, fields: Fields, scope: int = WHOLE_PAGE, prefix: str = ""
+) -> Iterator[tuple]:
+    values = fields.read(page, scope, [])
+    for name, rule in fields.rules.items():
+        field = prefix + name, selector(rule.path)
+        yield from ((*field, None, None, text) for text in _texts(values[name]))
+        if values[name] in (None, []) and values.get(rule.optional_beside) is None:
+            for other in page.class_selectors(scope):
+                missing = []
+                value = rule.or_else(Tag(*other)).read(page, scope, missing)
+                if not missing:
+                    yield from ((*field, *other, text) for text in _texts(value))
+        elif isinstance(rule, Each) and isinstance(rule.giving, Fields):
+            for element in rule.elements(page, scope):
+                yield from _survey(page, rule.giving, element, f"{prefix}{name}.")
+
+
+def _texts(value: str | list | dict | None) -> Iterator[str]:
+    if isinstance(value, str):
+        yield value
+    elif value:
+        for part in value.values() if isinstance(value, dict) else value:
+            yield from _texts(part)

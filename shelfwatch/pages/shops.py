@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import ascii_digits, remove_marks, strip
-from shelfwatch.pages.markup import Each, Fields, Layout, Tag, Text
+from shelfwatch.pages.markup import Each, Fields, Layout, Tag, Text, with_fallback
 
 ALL_PLATFORMS = "all"
 
@@ -46,9 +46,9 @@ class Shop(ABC):
         return target
 
     def with_fallback(self, field: str, tag: Tag) -> Self:
-        """This shop, reading a page-level text from `tag` where its usual element is missing."""
+        """This shop, reading a field such as `colors.color` from `tag` where it is missing."""
         changed = copy(self)
-        changed.layout = {**self.layout, field: self.layout[field].or_else(tag)}
+        changed.layout = with_fallback(Fields(**self.layout), field.split("."), tag).rules
         return changed
 
 

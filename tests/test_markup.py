@@ -22,6 +22,7 @@ def read(html, rule):
         ("<p title='a>b' class=x>1</p>", "1"),
         ('<p title="class=x">0</p><p class="xx">0</p><p class="X">0</p><p class = x>1</p>', "1"),
         ('<p class="x"> a<b>b</b><br>&amp;lt;&#165;&nbsp;</p>', " ab&lt;¥\xa0"),
+        (f'<p class="x">&#{"0" * 120}165;&#{"9" * 120};</p>', "¥\ufffd"),
         ('<p class="x">a<p>b</p>c</p>d', "abc"),
         ('<div><p class="x"><i>a</div>b', "a"),
         ('<p class="x">a</span>b', "ab"),

@@ -145,6 +145,34 @@ def test_a_redesign_is_relearned_and_its_pages_are_recovered_once(spark, tmp_pat
         ]
 
 
+def test_nested_fields_and_lists_are_relearned(spark):
+    moved = {
+        ("runway", "colors"): "shopping_area_ul_01",
+        ("runway", "colors.sizes"): "shopping_area_ul_02",
+        ("zozotown", "colors"): "p-goods-information-action",
+        ("zozotown", "colors.color"): "txt p-goods-add-cart__color",
+        ("zozotown", "colors.sizes.stock_text"): "p-goods-add-cart-stock",
+        ("zozotown", "id_cells"): "p-goods-information-spec-horizontal-list__description",
+    }
+    colors = [*ONE_VARIANT, ("Blue", [("S", "残り1点"), ("M", "残り2点")])]
+    layouts = {"runway": runway_page(colors), "zozotown": zozotown_page(colors)}
+    before, after = [], []
+    for n, ((platform, _), css_class) in enumerate([*moved.items()] * 2):
+        target = str(n) if platform == "runway" else f"https://shop.example/{n}"
+        page, html = {"platform": platform, "target": target}, layouts[platform]
+        before.append({**page, "html": html})
+        after.append({**page, "html": html.replace(css_class, f"new{n % 6}"), "run_id": 101})
+    captures = capture_frame(spark, *before, *after)
+    proposals = propose_selectors(captures, small_store(spark))
+    expected = [(*field, f"new{n}") for n, field in enumerate(moved)]
+    assert rows_of(proposals, "platform", "field", "css_class") == expected
+
+    fixed = with_proposals(BUILT_IN, proposals)
+    read = read_pages(captures, empty_frame(spark, schemas.RUNS), fixed).observations
+    skus = Counter(rows_of(read, "url", "item_id", "color", "size", "inventory"))
+    assert len(skus) == 3 * len(before) and set(skus.values()) == {2}
+
+
 def test_the_moved_heading_is_found_in_the_sample_pages(spark, sample_data):
     proposals = queries.selector_relearning(spark, str(sample_data / "sf0.01"))
     found = rows_of(proposals, "platform", "field", "tag", "css_class")
