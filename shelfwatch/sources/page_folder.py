@@ -2,17 +2,27 @@
 
 The folder holds `manifest` (JSON lines, one per fetch) and `pages/<capture_id>.html` in UTF-8.
 A fetch that failed has a manifest line but no file.
+
+The pages are never listed. Executors open the files that their share of the manifest names, through
+PyArrow, which reaches local and mounted disks, HDFS, S3, Google Cloud Storage and Azure.
 """
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
-from shelfwatch.operators.frames import empty_frame, union_all
 from shelfwatch.operators.skew import partition_count
-from shelfwatch.sources.files import glob
+from shelfwatch.sources.files import full_uri, scratch
 from shelfwatch.sources.sinks import RunTable, distinct_runs
 
+PAGES_PER_TASK = 10_000
+_BATCH_BYTES = 32 << 20
+
 MANIFEST = "capture_id bigint, run_id bigint, platform string, target string, as_of timestamp_ntz"
 
 
@@ -22,29 +32,39 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return lines.distinct()
 
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    if not glob(spark, f"{folder}/pages"):
-        return empty_frame(spark, "capture_id bigint, html string")
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter="*.html", recursiveFileLookup=True
-    )
-    # Spark would start a task, and later write a file, for every few dozen pages.
-    files = reader.load(f"{folder}/pages").coalesce(partition_count(spark))
-    return files.select(
-        F.regexp_extract("path", r"/(-?[0-9]+)\.html\z", 1).try_cast("bigint").alias("capture_id"),
-        F.expr("string(content) AS html"),
-    )
+def _with_pages(manifest: DataFrame, folder: str) -> DataFrame:
+    """Add each fetch's `html`, null if it has no file."""
+    spark = manifest.sparkSession
+    pages_uri = re.sub(r"\As3[an]:", "s3:", full_uri(spark, f"{folder}/pages"))
+
+    def open_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, pages = FileSystem.from_uri(pages_uri)
+        for batch in batches:
+            bodies, size = [], 0
+            for row, capture_id in enumerate(batch["capture_id"].to_pylist(), 1):
+                try:
+                    with file_system.open_input_stream(f"{pages}/{capture_id}.html") as file:
+                        bodies.append(file.read())
+                        size += len(bodies[-1])
+                except FileNotFoundError:
+                    bodies.append(None)
+                if size >= _BATCH_BYTES or row == len(batch):
+                    fetches = batch[row - len(bodies) : row]
+                    yield fetches.append_column("html", pa.array(bodies, pa.binary()))
+                    bodies, size = [], 0
+
+    tasks = max(manifest.count() // PAGES_PER_TASK, partition_count(spark))
+    dealt = manifest.repartitionByRange(tasks, "run_id", "capture_id")
+    opened = dealt.mapInArrow(open_pages, f"{MANIFEST}, html binary")
+    return opened.withColumn("html", F.col("html").cast("string"))
 
 
 def import_page_folder(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
     """Write the folder's fetches into a table of captures, replacing their runs, and read it."""
-    manifest, files = read_manifest(spark, folder), _read_files(spark, folder)
-    # Two joins instead of an outer one, so that a small manifest spares the pages a shuffle.
-    # The second reads file names only.
-    saved = files.join(manifest, "capture_id")
-    failed = manifest.join(files.select("capture_id"), "capture_id", "anti")
     table = RunTable(spark, table_path, schemas.CAPTURES)
-    table.replace(union_all([saved, failed]), distinct_runs(manifest))
+    with scratch(spark) as keep:
+        manifest = keep(read_manifest(spark, folder))
+        table.replace(_with_pages(manifest, folder), distinct_runs(manifest))
     return table.read()
 
 
