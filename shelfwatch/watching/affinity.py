@@ -1,22 +1,23 @@
 """Products that are watched by the same people, counted exactly.
 
-Pairs are counted only within lists of ordinary length. The longest lists, whose pairs would
-outnumber all others, become bits instead: each target carries a mask of those that hold it,
-and what two targets share among them is the bit count of their common mask.
+Pairs of targets are counted only within lists of ordinary length. For the long lists, however
+many, targets that stand on exactly the same ones form a *kind*, and kinds are compared instead.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.frames import local_frame, prefixed
+from shelfwatch.operators.frames import prefixed
 from shelfwatch.operators.numbering import number_rows
 from shelfwatch.operators.ranking import top_rows
 from shelfwatch.operators.skew import block_join, lookup
 from shelfwatch.schemas import TARGET_KEY
-from shelfwatch.sources.files import materialize
+from shelfwatch.sources.files import Keep, materialize, scratch
 from shelfwatch.watching.lists import list_entries
 
-_MASK_BITS = 63
+_KINDS = ["kind", "other_kind"]
+# A 128-bit signature of a set of watchers.
+_KIND = "struct(bit_xor(xxhash64(1, watcher_id)) AS a, bit_xor(xxhash64(2, watcher_id)) AS b)"
 
 
 def co_watched_targets(watch_lists: DataFrame, **options: int) -> DataFrame:
@@ -33,88 +34,84 @@ def nearest_targets(
 ) -> DataFrame:
     """For rows of watcher and target, the `neighbours` that share most watchers with each target.
 
-    `long_list` is the length from which a list may become a bit. It does not affect the result.
+    `long_list` is the length from which a list counts as long. It does not affect the result.
     """
     watching = listed.distinct()
-    popular = watching.groupBy(*TARGET_KEY).agg(F.expr("count(*) AS watchers"))
-    # Numbered in the order that breaks ties, so only numbers need to travel.
-    targets, _ = number_rows(popular.where(f"watchers >= {min_shared:d}"), TARGET_KEY, "no")
-    numbered = lookup(watching, targets, TARGET_KEY, spread_by=["watcher_id"], sample_from=listed)
-    entries = materialize(numbered.select("watcher_id", "no"))
-
-    longest = _longest_lists(entries, long_list)
-    ordinary = entries.where(~F.col("watcher_id").isin(longest))
-    pairs = block_join(ordinary, prefixed(ordinary, "other_", ["watcher_id"]), ["watcher_id"])
-    pairs = pairs.selectExpr("no", "other_no", "1 AS shared")
-    masks = _masks(entries, longest)
-    if len(longest) >= min_shared:
-        pairs = pairs.union(_pairs_of_long_lists(masks, neighbours, min_shared))
-    counted = (
-        pairs.where("no != other_no").groupBy("no", "other_no").agg(F.expr("sum(shared) AS shared"))
-    )
-
-    described = materialize(targets.join(masks, "no", "left").fillna(0, "mask"))
-    for side, partner in (("", "other_no"), ("other_", "no")):
-        counted = lookup(
-            counted,
-            prefixed(described, side),
-            [f"{side}no"],
-            spread_by=[partner],
-            sample_from=prefixed(entries, side),
+    counted = watching.groupBy(*TARGET_KEY).agg(F.expr("count(*) AS watchers"))
+    with scratch(listed.sparkSession) as keep:
+        # Numbered in the order that breaks ties, so only numbers need to travel.
+        popular = counted.where(f"watchers >= {min_shared:d}")
+        targets, _ = number_rows(popular, TARGET_KEY, "no", keep=keep)
+        known = lookup(watching, targets, TARGET_KEY, spread_by=["watcher_id"], sample_from=listed)
+        entries = keep(known.select("watcher_id", "no"))
+        lengths = entries.groupBy("watcher_id").agg(F.expr("count(*) AS length"))
+        long_lists = keep(lengths.where(f"length >= {long_list:d}"))
+        sized = keep(lookup(entries, long_lists, ["watcher_id"], "left", spread_by=["no"]))
+        scored = _contenders(sized, neighbours, min_shared, keep)
+        best_first = [F.desc("both_watchers"), "other_no"]
+        ranked = keep(top_rows(scored, ["no"], best_first, neighbours, "neighbour_rank"))
+        return materialize(
+            _with_both_sides(ranked, targets, "inner").select(
+                *TARGET_KEY, "neighbour_rank", "other_platform", "other_target",
+                "both_watchers", "watchers", "other_watchers",
+            )
         )
-    scored = counted.withColumn("both_watchers", F.expr("shared + bit_count(mask & other_mask)"))
-    ranked = top_rows(
-        scored.where(f"both_watchers >= {min_shared:d}"),
-        ["no"],
-        [F.desc("both_watchers"), "other_no"],
-        neighbours,
-        "neighbour_rank",
-    )
-    return ranked.select(
-        *TARGET_KEY, "neighbour_rank", "other_platform", "other_target",
-        "both_watchers", "watchers", "other_watchers",
-    )
 
 
-def _longest_lists(entries: DataFrame, long_list: int) -> list[int]:
-    lengths = entries.groupBy("watcher_id").count().where(f"count >= {long_list:d}")
-    longest = lengths.orderBy(F.desc("count"), "watcher_id").take(_MASK_BITS)
-    return [row.watcher_id for row in longest]
+def _with_both_sides(pairs: DataFrame, by_target: DataFrame, how: str) -> DataFrame:
+    one_side = lookup(pairs, by_target, ["no"], how, spread_by=["other_no"])
+    others = prefixed(by_target, "other_")
+    return lookup(one_side, others, ["other_no"], how, spread_by=["no"], sample_from=pairs)
 
 
-def _masks(entries: DataFrame, longest: list[int]) -> DataFrame:
-    """Per target, the long lists that hold it. The longest list has the lowest bit."""
-    bits = local_frame(
-        entries.sparkSession,
-        ((watcher_id, 1 << place) for place, watcher_id in enumerate(longest)),
-        "watcher_id bigint, bit bigint",
-    )
-    flagged = entries.join(F.broadcast(bits), "watcher_id")
-    return flagged.groupBy("no").agg(F.expr("bit_or(bit) AS mask"))
+def _meetings(left: DataFrame, right: DataFrame, column: str, keep: Keep) -> DataFrame:
+    """One row for each watcher that a `column` value on the left shares with one on the right."""
+    others = prefixed(right.select("watcher_id", column), "other_", ["watcher_id"])
+    met = block_join(left.select("watcher_id", column), others, ["watcher_id"], keep=keep)
+    return met.select(column, f"other_{column}")
 
 
-def _pairs_of_long_lists(masks: DataFrame, neighbours: int, min_shared: int) -> DataFrame:
-    """The only pairs that can rank without sharing an ordinary list.
+def _contenders(entries: DataFrame, neighbours: int, min_shared: int, keep: Keep) -> DataFrame:
+    """Every pair that can rank, with the exact number of `both_watchers`.
 
-    Targets with equal masks are interchangeable, so masks are compared rather than targets,
-    and the first few targets stand for each. Masks with enough common bits still have one in
-    common after each gives up its lowest ones, so the very longest lists pair up nothing.
+    Those are the pairs that share an ordinary list and, as targets of one kind are otherwise
+    interchangeable, the first few targets of the kinds that overlap most with a target's own.
     """
-    eligible = masks.where(f"bit_count(mask) >= {min_shared:d}")
-    higher_bits = F.expr(
-        f"""explode(filter(sequence(0, {_MASK_BITS - 1}), place -> getbit(mask, place) = 1
-            AND bit_count(mask & (shiftleft(1L, place) - 1)) >= {min_shared - 1:d}))"""
-    )
+    ordinary, on_long_lists = entries.where("length IS NULL"), entries.where("length IS NOT NULL")
+    kinds = keep(on_long_lists.groupBy("no").agg(F.expr(f"{_KIND} AS kind")))
+    met = _meetings(ordinary, ordinary, "no", keep).groupBy("no", "other_no").count()
+    pairs = keep(_with_both_sides(keep(met), kinds, "left"))
     # One more than asked for, since a target may find itself among them.
-    stand_ins = materialize(top_rows(eligible, ["mask"], ["no"], neighbours + 1, "seat"))
-    postings = stand_ins.withColumn("place", higher_bits)
-    met = block_join(
-        postings.where("seat = 1").select("mask", "place"),
-        prefixed(postings, "other_", ["place"]),
-        ["place"],
+    stand_ins = keep(top_rows(kinds, ["kind"], ["no"], neighbours + 1, "seat"))
+    members = lookup(on_long_lists, stand_ins.where("seat = 1"), ["no"], spread_by=["watcher_id"])
+    overlaps = keep(_overlaps(keep(members), pairs.select(*_KINDS).dropna(), min_shared, keep))
+
+    close = overlaps.where(f"overlap >= {min_shared:d}")
+    seated = lookup(close, prefixed(stand_ins, "other_"), ["other_kind"], spread_by=["kind"])
+    best = keep(top_rows(seated, ["kind"], [F.desc("overlap"), "other_no"], neighbours + 1))
+    by_kind = lookup(kinds, best, ["kind"], spread_by=["no"]).select("no", "other_no", "overlap")
+    return (
+        lookup(pairs, overlaps, _KINDS, "left", spread_by=["no", "other_no"])
+        .selectExpr("no", "other_no", "count + coalesce(overlap, 0) AS both_watchers")
+        .union(by_kind)
+        .where(f"no != other_no AND both_watchers >= {min_shared:d}")
+        .groupBy("no", "other_no")
+        .agg(F.expr("max(both_watchers) AS both_watchers"))
     )
-    overlap = F.expr("bit_count(mask & other_mask)")
-    at_highest_common_bit = met.where("shiftright(mask & other_mask, place) = 1")
-    best = top_rows(at_highest_common_bit, ["mask"], [overlap.desc(), "other_no"], neighbours + 1)
-    paired = lookup(eligible, best.select("mask", "other_no"), ["mask"], spread_by=["no"])
-    return paired.selectExpr("no", "other_no", "0 AS shared")
+
+
+def _overlaps(members: DataFrame, wanted: DataFrame, min_shared: int, keep: Keep) -> DataFrame:
+    """The long lists in common, for the `wanted` pairs of kinds and all that reach `min_shared`.
+
+    A kind with enough lists in common with another still meets it after giving up its
+    `min_shared - 1` longest. Those are only looked up afterwards, so they pair up nothing.
+    """
+    longest = keep(top_rows(members, ["kind"], [F.desc("length"), "watcher_id"], min_shared - 1))
+    shorter = keep(members.join(longest, ["kind", "watcher_id"], "anti"))
+    total = F.expr("sum(overlap) AS overlap")
+    met = _meetings(shorter, members, "kind", keep).selectExpr("*", "1L AS overlap")
+    met = keep(met.union(wanted.selectExpr("*", "0L")).groupBy(*_KINDS).agg(total))
+    given_up = lookup(met, longest.select("kind", "watcher_id"), ["kind"], spread_by=["other_kind"])
+    others = members.selectExpr("kind AS other_kind", "watcher_id")
+    also = lookup(given_up, others, others.columns, "semi", spread_by=["kind"], sample_from=met)
+    return met.union(also.selectExpr(*_KINDS, "1L")).groupBy(*_KINDS).agg(total)

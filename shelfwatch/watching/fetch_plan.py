@@ -1,58 +1,140 @@
 """What the fetcher should request, and how often."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.alerts.detection import all_changes
+from shelfwatch.functions.snapshots import compared_state, has_changed, pair_columns
+from shelfwatch.functions.text import strip
+from shelfwatch.functions.times import DAY_SECONDS, seconds_between
 from shelfwatch.functions.urls import normalize_url
-from shelfwatch.operators.frames import exprs
+from shelfwatch.operators.frames import exprs, overall_max
+from shelfwatch.operators.numbering import number_rows
+from shelfwatch.operators.skew import broadcast_if_small, lookup
+from shelfwatch.operators.timeline import Timeline, previous
 from shelfwatch.pages.shops import ALL_PLATFORMS, BUILT_IN, Shops
-from shelfwatch.schemas import ITEM_KEY
+from shelfwatch.schemas import ITEM_KEY, TARGET_KEY
+from shelfwatch.sources.files import materialize, scratch
 from shelfwatch.store.views import by_fetch_time
 from shelfwatch.watching.lists import list_entries
 
+_ADDRESS = ["platform", "url"]
+# Gaps that end in a change are pooled in classes, so many to a doubling of their length.
+_GAP_CLASSES = 4
+# The natural logarithm of a daily rate is searched for within this distance of 0.
+_LOG_RATE_RANGE = 32.0
+_BISECTIONS = 30
+
 
 def fetch_addresses(
     watch_lists: DataFrame, choice: str = ALL_PLATFORMS, shops: Shops = BUILT_IN
 ) -> DataFrame:
-    """Each valid address of the chosen platforms once, however it is spelled on the lists."""
-    url = shops.choose(choice).by_platform(lambda shop: shop.url(F.col("target")))
+    """Each listed target of the chosen platforms that has a valid address, beside that `url`.
+
+    Fetch each `url` once and file its page under every `target` of it, which is how the monitor
+    knows it as watched. `watchers` counts those of the address, and `listings` those of the target.
+    """
+    entries = list_entries(watch_lists).withColumn("url", _address(shops.choose(choice)))
+    entries = entries.where("url IS NOT NULL")
+    targets = entries.groupBy(*TARGET_KEY, "url").agg(F.expr("count(*) AS listings"))
+    addresses = entries.groupBy(*_ADDRESS).agg(F.expr("count(DISTINCT watcher_id) AS watchers"))
+    counted = lookup(targets, addresses, _ADDRESS, spread_by=["target"])
+    return counted.select(*TARGET_KEY, "url", "watchers", "listings")
+
+
+def run_fetch_list(
+    watch_lists: DataFrame, runs: DataFrame, status: DataFrame, shops: Shops = BUILT_IN
+) -> DataFrame:
+    """For each run later than the stored ones, every target that it should fetch.
+
+    `fetch_no` numbers a run's addresses from 1, by platform and then by first listing; spellings
+    of one address share it. A `blank` or `invalid` target has that `problem` and no number.
+    """
+    targets = materialize(
+        list_entries(watch_lists.where(F.col("platform").isin(shops.names)))
+        .where("target IS NOT NULL")
+        .groupBy(*TARGET_KEY)
+        .agg(F.expr("min(struct(list_id, target_pos)) AS listed"))
+        .withColumn("url", _address(shops))
+    )
+    addresses = targets.dropna().groupBy(*_ADDRESS).agg(F.expr("min(listed) AS listed"))
+    shop_no = F.array_position(F.lit(shops.names), F.col("platform"))
+    # Numbered once for all runs. A run of one platform only counts from that platform's first.
+    numbered, _ = number_rows(addresses.withColumn("shop", shop_no), ["shop", "listed"], "no")
+    skipped = numbered.groupBy("platform").agg(F.expr("min(no) - 1 AS skipped"))
+    choice = F.col("platform_choice")
+    takes_all = choice == ALL_PLATFORMS
+    chosen = F.explode(F.when(takes_all, F.lit(shops.names)).otherwise(F.array(choice)))
+    is_pending = F.coalesce(F.col("run_id") > overall_max(status, "run_id"), F.lit(True))
+    due = materialize(
+        runs.where(is_pending).withColumn("platform", chosen).join(skipped, "platform", "left")
+    )
+    problem = F.when(strip("target") == "", "blank").when(F.isnull("url"), "invalid")
     return (
-        list_entries(watch_lists)
-        .where("target != ''")
-        .groupBy("platform", normalize_url(url).alias("url"))
-        .agg(*exprs("count(DISTINCT watcher_id) AS watchers", "count(*) AS listings"))
-        .where("url IS NOT NULL")
+        lookup(targets, numbered.select(*_ADDRESS, "no"), _ADDRESS, "left", spread_by=["target"])
+        .join(broadcast_if_small(due), "platform")
+        .select(
+            "run_id", *TARGET_KEY, "url",
+            (F.col("no") - F.when(takes_all, 0).otherwise(F.col("skipped"))).alias("fetch_no"),
+            problem.alias("problem"),
+        )
     )
 
 
+def _address(shops: Shops) -> Column:
+    """The normalised address of a `target`; null if it is blank, invalid or of another shop."""
+    url = shops.by_platform(lambda shop: shop.url(F.col("target")))
+    return F.when(strip("target") != "", normalize_url(url))
+
+
 def polling_intervals(
     specs: DataFrame, status: DataFrame, min_hours: int = 1, max_hours: int = 168
 ) -> DataFrame:
     """Per item, how often its page changes, and the fetch interval that expects half a change.
 
-    A fetch only tells that something changed, not how often. The rate is therefore estimated
-    from the share of days without a change (Cho and Garcia-Molina, ACM TOIT 2003). Counting
-    days rather than fetches keeps constantly polled items comparable with the others.
+    A fetch only tells that something changed since the one before, not how often. The rate is
+    that of the Poisson process under which the real gaps, changed or not, are likeliest (Cho and
+    Garcia-Molina, ACM TOIT 2003). Every item is credited with one change at its platform's
+    rate, so a new one starts from that rate and leaves it as its own history grows.
     """
-    day = "to_date(as_of) AS day"
-    fetched = status.selectExpr("specs_id", day, "false AS changed")
-    changes = all_changes(status, by_fetch_time(status)).selectExpr("specs_id", day, "true")
-    changed = F.expr("bool_or(changed) AS changed")
-    rate = "ln((days_seen + 0.5D) / (days_seen - days_changed + 0.5D)) * days_seen / span"
-    interval = f"greatest(least(try_divide(12, changes_per_day), {max_hours:d}), {min_hours:d})"
-    return (
-        fetched.union(changes)
-        .groupBy("specs_id", "day")
-        .agg(changed)
-        .join(specs, "specs_id")
-        .groupBy(*ITEM_KEY, "day")
-        .agg(changed)
-        .groupBy(*ITEM_KEY)
-        .agg(
-            *exprs("count(*) AS days_seen", "count_if(changed) AS days_changed"),
-            F.expr("datediff(max(day), min(day)) + 1 AS span"),
+    with scratch(status.sparkSession) as keep:
+        fetches = keep(_item_fetches(specs, status))
+        timed = Timeline(fetches, ITEM_KEY, ["as_of"]).scan(fetches, before=previous("as_of"))
+        gap_class = F.expr(f"if(changed, floor({_GAP_CLASSES} * log2(days)), NULL) AS gap_class")
+        items = materialize(
+            timed.withColumn("days", seconds_between("before", "as_of") / DAY_SECONDS)
+            .groupBy(*ITEM_KEY, gap_class)
+            .agg(*exprs("count(*) AS n", "coalesce(sum(days), 0) AS days"))
+            .groupBy(*ITEM_KEY)
+            .agg(
+                *exprs(
+                    "sum(n) AS fetches",
+                    "sum(nvl2(gap_class, n, 0)) AS changes",
+                    "sum(days) AS days",
+                    "sum(nvl2(gap_class, 0, days)) AS quiet_days",
+                    "collect_list(nvl2(gap_class, struct(n, days), NULL)) AS changed_gaps",
+                )
+            )
         )
-        .selectExpr(*ITEM_KEY, "days_seen", "days_changed", f"{rate} AS changes_per_day")
+    usual = items.groupBy("platform_id").agg(
+        F.expr("(sum(days) + 1) / (sum(changes) + 1) AS usual_days")
+    )
+    # The likelihood rises with the rate for as long as this exceeds the time without a change.
+    gain = """aggregate(changed_gaps, exp(-log_rate),
+        (total, gaps) -> total + gaps.days / expm1(exp(log_rate) * gaps.days / gaps.n))"""
+    rate = f"""exp(aggregate(sequence(1, {_BISECTIONS}), 0D, (log_rate, step) ->
+        log_rate + sign({gain} - quiet_days - usual_days) * {_LOG_RATE_RANGE}D / pow(2, step)))"""
+    interval = f"greatest(least(12 / changes_per_day, {max_hours:d}), {min_hours:d})"
+    return (
+        lookup(items, materialize(usual), ["platform_id"], spread_by=["item_id"])
+        .selectExpr(*ITEM_KEY, "fetches", "changes", f"{rate} AS changes_per_day")
         .withColumn("interval_hours", F.expr(interval))
     )
+
+
+def _item_fetches(specs: DataFrame, status: DataFrame) -> DataFrame:
+    """One row per item and fetch time, which has `changed` if any of the item's SKUs has."""
+    states = status.select("specs_id", "status_id", "as_of", compared_state().alias("new"))
+    paired = by_fetch_time(status).scan(states, previous=previous("new"))
+    flagged = paired.select("*", *pair_columns()).withColumn("changed", has_changed())
+    placed = lookup(flagged, specs, ["specs_id"], spread_by=["status_id"], sample_from=status)
+    return placed.groupBy(*ITEM_KEY, "as_of").agg(F.expr("bool_or(changed) AS changed"))

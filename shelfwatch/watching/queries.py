@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.pages.shops import ALL_PLATFORMS
+from shelfwatch.sources.files import publish, staging, work_folder
 from shelfwatch.sources.tables import read_run_inputs, read_store, read_table
 from shelfwatch.watching import affinity, coverage, fetch_plan, lists
 
@@ -18,10 +19,17 @@ def url_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_addresses(spark: SparkSession, data_dir: str, choice: str = ALL_PLATFORMS) -> DataFrame:
-    """The distinct addresses behind the watch lists, with the number of watchers as a priority."""
+    """Each valid watched target with its address, whose number of watchers is a priority."""
     return fetch_plan.fetch_addresses(read_table(spark, data_dir, "watch_lists"), choice)
 
 
+def run_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes, by run, the targets and addresses that each pending run should fetch."""
+    tables = (read_table(spark, data_dir, n) for n in ("watch_lists", "monitor_runs", "sku_status"))
+    with staging(spark):
+        return publish(fetch_plan.run_fetch_list(*tables), work_folder(spark, "fetches"), "run_id")
+
+
 def polling_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product is worth fetching, judging by how often it has changed."""
     store = read_store(spark, data_dir)

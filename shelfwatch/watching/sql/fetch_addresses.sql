@@ -11,7 +11,7 @@ addressed AS (
     SELECT *, if(platform = 'runway', 'https://shop0.example.com/item/', '')
               || trim(target, (FROM blank)) AS written
     FROM entries
-    WHERE platform IN ('runway', 'zozotown') AND target <> ''
+    WHERE platform IN ('runway', 'zozotown') AND trim(target, (FROM blank)) <> ''
 ),
 urls AS (
     SELECT written,
@@ -26,6 +26,7 @@ urls AS (
         FROM (SELECT written FROM addressed) texts(written))
     WHERE part.host <> '' AND part.rest = translate(part.rest, (FROM blank), '')
 )
-SELECT platform, url, count(DISTINCT watcher_id) AS watchers, count(*) AS listings
+SELECT DISTINCT platform, target, url,
+       count(DISTINCT watcher_id) OVER (PARTITION BY platform, url) AS watchers,
+       count(*) OVER (PARTITION BY platform, target) AS listings
 FROM addressed JOIN urls USING (written)
-GROUP BY ALL
