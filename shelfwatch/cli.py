@@ -11,16 +11,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwatch.alerts.digest import Mail
 from shelfwatch.pages.shops import ALL_PLATFORMS, BUILT_IN, Runway
+from shelfwatch.plans.load_and_alert import load_and_alert
 from shelfwatch.plans.monitor import RUNS_PER_PASS, Monitor
 from shelfwatch.registry import PACKAGES, all_queries, package_queries
 from shelfwatch.session import build_session
-from shelfwatch.sources.files import publish
+from shelfwatch.sources.files import publish, staging
 from shelfwatch.sources.page_folder import import_page_folder
 from shelfwatch.sources.tables import STORE_TABLES, read_store, read_table, stream_table
 from shelfwatch.store.base import Store
 from shelfwatch.store.database import DatabaseStore
 from shelfwatch.store.folder import FolderStore
+from shelfwatch.store.legacy import LegacyStore
 from shelfwatch.store.loading import load
+from shelfwatch.store.migration import migrate
+from shelfwatch.store.named import NamedStore
+from shelfwatch.store.rollback import withdraw_run
+from shelfwatch.store.views import history_of
 from shelfwatch.streaming.alerts import BargainAlerts, ChangeAlerts
 from shelfwatch.streaming.fetch_patterns import PollingBursts, SilentTargets
 from shelfwatch.streaming.figures import BrandPulse, CaptureHealth, FreshestState
@@ -61,16 +67,16 @@ def _catch_up(args: argparse.Namespace) -> None:
 def _follow(args: argparse.Namespace) -> None:
     """Perform runs as their capture files arrive."""
     spark = build_session()
-    captures = stream_table(spark, args.data, "page_captures")
-    read_runs = partial(read_table, spark, args.data, "monitor_runs")
-    _start(_monitor(spark, args).follow(captures, read_runs), args)
+    captures = _stream_of(spark, args, "page_captures")
+    tables = (partial(read_table, spark, args.data, n) for n in ("page_captures", "monitor_runs"))
+    _start(_monitor(spark, args).follow(captures, *tables), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Bring a stream job's table up to date and show some of it."""
     spark, kind = build_session(), STREAM_JOBS[args.job]
     job = kind.over(spark, args.data, f"{args.home}/streams/{args.job}")
-    _start(job.writer(stream_table(spark, args.data, kind.source)), args)
+    _start(job.writer(_stream_of(spark, args, kind.source)), args)
     job.result().show()
 
 
@@ -82,6 +88,40 @@ def _load(args: argparse.Namespace) -> None:
     load(store, read_table(spark, args.data, "sku_observations")).groupBy("run_id").count().show()
 
 
+def _load_and_alert(args: argparse.Namespace) -> None:
+    """Load validated observations run by run, and write each run's digests."""
+    spark = build_session()
+    store, observations = _store(spark, args), read_table(spark, args.data, "sku_observations")
+    store.create()
+    mail = Mail(args.subject, args.address)
+    outcomes = load_and_alert(store, observations, f"{args.home}/loads", mail)
+    outcomes.groupBy("run_id", "alerted").count().show()
+
+
+def _history(args: argparse.Namespace) -> None:
+    """Show the newest snapshots of the given SKUs, or write their whole history."""
+    spark = build_session()
+    with staging(spark):
+        history = history_of(_store(spark, args).tables(), args.specs_ids)
+        _deliver(history.orderBy("status_id", ascending=False), args)
+
+
+def _migrate(args: argparse.Namespace) -> None:
+    """Fill an empty store from a data folder's stored tables, working out their runs."""
+    spark = build_session()
+    runs = read_table(spark, args.data, "monitor_runs")
+    migrate(_store(spark, args), read_store(spark, args.data), runs).orderBy("run_id").show()
+
+
+def _rollback(args: argparse.Namespace) -> None:
+    """Write the store without one run into a new home, with the alerts that this changes."""
+    spark = build_session()
+    with staging(spark):
+        cleaned = FolderStore(spark, f"{args.new_home}/store")
+        changes = withdraw_run(_store(spark, args).tables(), args.run_id, cleaned)
+        publish(changes, f"{args.new_home}/changed_alerts").groupBy("action").count().show()
+
+
 def _export(args: argparse.Namespace) -> None:
     """Write the store's four tables into a new data folder, which the queries can read."""
     for name, rows in zip(STORE_TABLES, _store(build_session(), args).tables()):
@@ -95,11 +135,9 @@ def _import_pages(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run one query, and show its first rows or write all of them."""
-    result = all_queries()[args.name](build_session(), args.data)
-    if args.output:
-        publish(result, args.output)
-    else:
-        result.show()
+    spark = build_session()
+    with staging(spark):
+        _deliver(all_queries()[args.name](spark, args.data), args)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -110,9 +148,26 @@ def _list(_: argparse.Namespace) -> None:
             print(f"  {name:28}{query.__doc__.splitlines()[0]}")
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        publish(result, args.output)
+    else:
+        result.show()
+
+
+def _stream_of(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
+    limit = {"maxFilesPerTrigger": args.files_per_batch} if args.files_per_batch else {}
+    return stream_table(spark, args.data, table, **limit)
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     if args.database:
-        return DatabaseStore(spark, **tomllib.loads(args.database.read_text(encoding="utf-8")))
+        settings = tomllib.loads(args.database.read_text(encoding="utf-8"))
+        if settings.pop("legacy", False):
+            return LegacyStore(spark, folder=f"{args.home}/stored_runs", **settings)
+        return DatabaseStore(spark, **settings)
+    if args.namespace:
+        return NamedStore(spark, f"{args.home}/store", args.namespace)
     copy_of = read_store(spark, args.start_from) if args.start_from else None
     return FolderStore(spark, f"{args.home}/store", copy_of)
 
@@ -137,14 +192,16 @@ def _start(writer: DataStreamWriter, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, home, store, monitor, watch = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data, home, store, mail, watch = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder with the input tables")
     home.add_argument("--home", required=True, help="folder for the store, results and progress")
     backend = store.add_mutually_exclusive_group()
     backend.add_argument("--start-from", help="data folder whose stored tables the store extends")
     backend.add_argument("--database", type=Path, help="TOML file with JDBC settings for the store")
-    monitor.add_argument("--subject", default=Mail().subject, help="subject of the digests")
-    monitor.add_argument("--address", default=Mail().address, help="their sender and recipient")
+    backend.add_argument("--namespace", help="catalog database in which SQL finds the store")
+    mail.add_argument("--subject", default=Mail().subject, help="subject of the digests")
+    mail.add_argument("--address", default=Mail().address, help="their sender and recipient")
+    monitor = argparse.ArgumentParser(add_help=False, parents=[mail])
     monitor.add_argument(
         "--runway-url-prefix", default=Runway().url_prefix, help="what precedes an item id"
     )
@@ -170,7 +227,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     for streaming in (follow, stream):
         streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+        streaming.add_argument("--files-per-batch", type=int, help="most files to take at once")
     add("load", _load, data, home, store)
+    add("load-and-alert", _load_and_alert, data, home, store, mail)
+    history = add("history", _history, home, store)
+    history.add_argument("specs_ids", type=int, nargs="*", metavar="SKU_ID")
+    history.add_argument("--output", help="new folder for the history as Parquet")
+    add("migrate", _migrate, data, home, store)
+    rollback = add("rollback", _rollback, home, store)
+    rollback.add_argument("--run-id", type=int, required=True)
+    rollback.add_argument("--new-home", required=True, help="folder for the store without the run")
     add("export", _export, home, store).add_argument("--output", required=True)
     add("import-pages", _import_pages, data).add_argument("folder")
     query = add("query", _query, data)

@@ -10,7 +10,7 @@ from shelfwatch.sources.sinks import BatchLog
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.base import STORE_SCHEMAS, HighWater, Store
 
-_PARTITIONS = {"status": ["run_id"]}
+PARTITIONS = {"status": ["run_id"]}
 # Sorted files compress better, and their statistics let a read of a few keys skip most rows.
 _FILE_ORDER = {
     "platforms": ["platform_id"],
@@ -34,7 +34,7 @@ class FolderStore(Store):
         if copy_of is None and glob(spark, self._copy_marker):
             raise ValueError(f"{folder} extends other tables and cannot be opened without them")
         self._logs = {
-            name: BatchLog(spark, f"{folder}/{name}", schema, _PARTITIONS.get(name, ()))
+            name: BatchLog(spark, f"{folder}/{name}", schema, PARTITIONS.get(name, ()))
             for name, schema in STORE_SCHEMAS.items()
         }
 
@@ -47,11 +47,12 @@ class FolderStore(Store):
         own = self._logs[table].read()
         return own if self._copy_of is None else own.unionByName(getattr(self._copy_of, table))
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, finish: bool = True) -> None:
+        """Without `finish` the files are written but never count, as for a recovery drill."""
         if self._copy_of is not None:
             make_folder(self.spark, self._copy_marker)
         rows = rows.select(*column_names(STORE_SCHEMAS[table]))
-        self._logs[table].append(rows.sortWithinPartitions(*_FILE_ORDER[table]))
+        self._logs[table].append(rows.sortWithinPartitions(*_FILE_ORDER[table]), finish=finish)
 
     def high_water(self) -> HighWater:
         """Ids and runs only rise, so the newest batch with any rows has the answer."""

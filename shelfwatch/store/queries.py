@@ -1,17 +1,21 @@
 """Store jobs over a data folder. They write to a new folder and leave the given tables alone."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.alerts.detection import detect_changes
 from shelfwatch.operators.frames import exprs
 from shelfwatch.schemas import ITEM_ATTRIBUTES, SKU_KEY
-from shelfwatch.sources.files import publish, work_folder
+from shelfwatch.sources.files import publish, scratch, staging, work_folder
 from shelfwatch.sources.sinks import distinct_runs
 from shelfwatch.sources.tables import read_store, read_table
-from shelfwatch.store import audit, loading, preview, repair, retention, views
+from shelfwatch.store import audit, loading, migration, preview, repair, retention, rollback, views
 from shelfwatch.store.current_state import CurrentState
 from shelfwatch.store.folder import FolderStore, working_copy
 from shelfwatch.store.item_versions import ItemVersions
+from shelfwatch.store.named import NamedStore
 
 _ID_RANGE = ("min(status_id) AS first_status_id", "max(status_id) AS last_status_id")
 
@@ -62,6 +66,45 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes over a history without run numbers into a verified new store, and reports by run."""
+    source, runs = read_store(spark, data_dir), read_table(spark, data_dir, "monitor_runs")
+    store = FolderStore(spark, work_folder(spark, "store"))
+    return migration.migrate(store, source._replace(status=source.status.drop("run_id")), runs)
+
+
+def run_rollback(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Writes a store without one run, by default the last but one, and lists the changed alerts."""
+    tables = read_store(spark, data_dir)
+    if run_id is None:
+        run_id = next(iter(distinct_runs(tables.status)[-2:-1]), None)
+    return rollback.withdraw_run(tables, run_id, FolderStore(spark, work_folder(spark, "store")))
+
+
+def store_sql_history(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
+    """The history of the alerting SKUs, read by SQL name after a load whose last run stopped once.
+
+    The store is a copy under `namespace`, by default a new one.
+    """
+    namespace = namespace or f"shelfwatch_{uuid.uuid4().hex}"
+    store = NamedStore(spark, work_folder(spark, "store"), namespace)
+    stored = read_store(spark, data_dir)
+    migration.copy_into(store, stored)
+    observations = read_table(spark, data_dir, "sku_observations")
+    last_run = distinct_runs(observations)[-1:]
+    is_last = F.col("run_id").isin(last_run)
+    loading.load(store, observations.where(~is_last))
+    with scratch(spark) as keep:
+        additions = loading.plan_load(store, observations, last_run, ["obs_id"], keep)
+        for table, rows in additions.items():
+            store.append(table, rows, finish=table != "status")
+    store.create()
+    loading.load(store, observations.where(is_last))
+    return views.history_of(store.named_tables(), detect_changes(stored))
+
+
 def observation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored platform and SKU that each waiting observation belongs to, if any."""
     observations = read_table(spark, data_dir, "sku_observations")
@@ -88,9 +131,11 @@ def new_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the whole history as one wide table, in a folder per platform."""
-    history = views.full_status(read_store(spark, data_dir))
+    with staging(spark):
+        history = views.full_status(read_store(spark, data_dir))
+        published = publish(history, work_folder(spark, "full_status"), "platform")
     # Spark reads an empty folder name back as null.
-    return publish(history, work_folder(spark, "full_status"), "platform").fillna("", "platform")
+    return published.fillna("", "platform")
 
 
 def touched_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,15 @@ def test_import_monitor_export_and_query(spark, tmp_path):
     main(["catch-up", *data, *home, "--watch-file", f"{tmp_path}/watch.toml", "--subject", "News"])
     main(["export", *home, "--output", f"{tmp_path}/data"])
     main(["query", "detect_changes", *data, "--output", f"{tmp_path}/changes"])
-
+    main(["history", *home, "1", "1", "9", "--output", f"{tmp_path}/history"])
+    main(["rollback", *home, "--run-id", "2", "--new-home", f"{tmp_path}/cleaned"])
+    main(["migrate", *data, "--home", f"{tmp_path}/migrated", "--namespace", "migrated"])
+
+    history = spark.read.parquet(f"{tmp_path}/history")
+    assert rows_of(history, "item_id", "current_price") == [("007", 800.0), ("007", 1000.0)]
+    retracted = spark.read.parquet(f"{tmp_path}/cleaned/changed_alerts")
+    assert rows_of(retracted, "run_id", "action") == [(2, "retracted")]
+    assert rows_of(spark.table("migrated.status"), "status_id", "run_id") == [(1, 1), (2, 2)]
     outbox = spark.read.parquet(f"{tmp_path}/home/monitor/outbox")
     assert rows_of(outbox, "run_id", "subject", "alert_count") == [(2, "News", 1)]
     changes = spark.read.parquet(f"{tmp_path}/changes")

@@ -1,7 +1,5 @@
 """Loading, in a folder and in a database, and the upkeep of the stored tables."""
 
-import uuid
-
 import pytest
 
 from shelfwatch.schemas import STATE_FIELDS
@@ -15,19 +13,22 @@ from shelfwatch.store.loading import load, touched_skus
 from shelfwatch.store.repair import merge_duplicate_skus
 from shelfwatch.store.retention import TieredHistory
 from shelfwatch.store.views import FULL_STATUS_COLUMNS, full_status, history_of, touched_history
-from tests.support import at, observation_frame, rows_of, small_store, status_frame, stopping_at
+from tests.support import (
+    DERBY_TYPES,
+    at,
+    new_database_url,
+    observation_frame,
+    rows_of,
+    small_store,
+    status_frame,
+    stopping_at,
+)
 
 LONG_NAME = "長い'名前😀\n" * 6000
 
 
-def new_database_url(spark):
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 def embedded_database(spark):
-    return DatabaseStore(spark, new_database_url(spark), text_type="CLOB", connections=2)
+    return DatabaseStore(spark, new_database_url(spark), connections=4, **DERBY_TYPES)
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -84,6 +85,25 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, monkeypa
     assert rows_of(database.read("items")) == rows_of(items)
 
 
+def test_items_are_read_evenly_whatever_their_ids_end_in(spark):
+    keys = [{"item_id": f"{n * 7919 % 1000}{'\'' * (n % 9 == 0)}x"} for n in range(400)]
+    database, stored = embedded_database(spark), small_store(spark, specs=keys, items=keys)
+    database.create()
+    database.append("items", stored.items)
+    database.append("specs", stored.specs)
+    items = database.read("items")
+    assert rows_of(items) == rows_of(stored.items)
+    per_task = items.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert all(70 < count < 130 for (count,) in rows_of(per_task, "count"))
+
+
+def test_the_database_refuses_a_second_id_for_a_platform(spark):
+    database = embedded_database(spark)
+    database.create()
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append("platforms", small_store(spark).platforms.replace("zozotown", "runway"))
+
+
 def test_a_history_kept_by_another_tool_can_be_read(spark):
     url, status = new_database_url(spark), status_frame(spark, {"run_id": 0})
     foreign = status.selectExpr("int(status_id)", "int(specs_id)", *STATE_FIELDS, "as_of AS asof")
