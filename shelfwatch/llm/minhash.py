@@ -1,22 +1,31 @@
 """The steps of MinHash deduplication that run inside a task, on one text or one bounded tile."""
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from shelfwatch.llm.arrays import list_parts, scramble, sorted_set, window_hashes, word_hashes
+from shelfwatch.llm.arrays import (
+    list_parts,
+    run_starts,
+    scramble,
+    sorted_set,
+    window_hashes,
+    word_hashes,
+)
 
 COORDINATE_BITS = 7
 COORDINATES = 1 << COORDINATE_BITS
 # A token is a coordinate in the low bits and 41 bits of its minimum above them.
 _TOKEN_MASK = (1 << 48) - 1
+_COORDINATE_MASK = COORDINATES - 1
 _PERMUTATIONS = scramble(np.arange(1, COORDINATES + 1, dtype=np.uint64))[:, None] | 1
 _SHINGLES_PER_STEP = 1024
-_LISTS_PER_STEP = 64
+_PAIRS_PER_STEP = 1 << 14
+_MERGE_STEPS = (0, 2, 16, COORDINATES * 3 // 4, COORDINATES)
 
 
 @dataclass(frozen=True)
@@ -65,53 +74,59 @@ class Nearness:
 def count_collisions(tile: pa.Table, nearness: Nearness, least_collisions: int) -> pa.Table:
     """The pairs between two blocks of one posting list that reach the match threshold.
 
-    A document's other lists are merged in its own order, rarest first. A partner is skipped if
-    it was met in an earlier list, is known to be connected, or has the wrong size, and as soon as
-    the lists that are left cannot bring it to the threshold.
-
-    Pairs come back as adjacency lists, one row for each `node` and pair of parcels in which it
-    has a partner. Only one end of a pair lists the other in `partners`.
+    Pairs that are known to be connected or whose sizes are too far apart are not counted. The
+    rest come back as adjacency lists, one row for each `node` and pair of parcels in which it has
+    a partner. Only one end of a pair lists the other in `partners`.
     """
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-    names = ("node", "label", "parcel", "n_shingles", "place", "block")
-    nodes, labels, parcels, sizes, places, blocks = (tile[name].to_numpy() for name in names)
-    flat, lengths = list_parts(tile["tokens"])
-    tokens = np.split(flat, np.cumsum(lengths)[:-1])
-    signatures = np.full((COORDINATES, len(tile)), -1)
-    signatures[flat % COORDINATES, np.repeat(np.arange(len(tile)), lengths)] = flat
-
-    def collisions(own: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return (signatures[np.ix_(own % COORDINATES, others)] == own[:, None]).sum(axis=0)
-
-    first_partner = np.searchsorted(blocks, tile["high"][0].as_py())
-    found, needed = {}, {}
-    for row in np.flatnonzero(blocks == tile["low"][0].as_py()):
-        others = np.arange(max(row + 1, first_partner), len(tile))
-        fitting = nearness.reached(np.minimum(sizes[row], sizes[others]), sizes[row], sizes[others])
-        others = others[fitting & (labels[others] != labels[row])]
-        earlier, later = tokens[row][: places[row]], tokens[row][places[row] :]
-        others = others[collisions(earlier, others) == 0]
-        counts = np.zeros(len(others), np.int64)
-        while len(later) and len(others):
-            counts += collisions(later[:_LISTS_PER_STEP], others)
-            later = later[_LISTS_PER_STEP:]
-            hopeful = counts + len(later) >= least_collisions
-            others, counts = others[hopeful], counts[hopeful]
-        for parcel in sorted_set(parcels[others]):
-            found[row, parcel] = nodes[others[parcels[others] == parcel]]
-        needed.setdefault(parcels[row], set()).update(others.tolist())
-    found = {(row, parcel): nodes[:0] for parcel, rows in needed.items() for row in rows} | found
-    rows, other_parcels = np.array(list(found), np.int64).reshape(-1, 2).T
+    names = ("node", "label", "parcel", "n_shingles", "block")
+    nodes, labels, parcels, sizes, blocks = (tile[name].to_numpy() for name in names)
+    sides = nodes if tile["low"][0] == tile["high"][0] else blocks
+    wanted = (sides[:, None] < sides) & (labels[:, None] != labels)
+    wanted &= nearness.reached(np.minimum.outer(sizes, sizes), sizes[:, None], sizes)
+    left, right = _merge_lists(tile, np.argwhere(wanted), least_collisions).T
+    ends, far_ends = np.concatenate([left, right]), np.concatenate([right, left])
+    groups = ends * len(tile) + np.sort(parcels).searchsorted(parcels)[far_ends]
+    order = np.argsort(groups)
+    starts, listed = run_starts(groups[order]), np.flatnonzero(order < len(left))
+    offsets = listed.searchsorted(np.append(starts, len(order)))
+    own, other = ends[order[starts]], far_ends[order[starts]]
     return pa.table(
         {
-            "low": np.minimum(parcels[rows], other_parcels),
-            "high": np.maximum(parcels[rows], other_parcels),
-            "node": nodes[rows],
-            "partners": pa.array(list(found.values()), pa.list_(pa.int64())),
+            "low": np.minimum(parcels[own], parcels[other]),
+            "high": np.maximum(parcels[own], parcels[other]),
+            "node": nodes[own],
+            "partners": pa.ListArray.from_arrays(offsets, nodes[far_ends[order[listed]]]),
         }
     )
 
 
+def _merge_lists(tile: pa.Table, pairs: np.ndarray, least_collisions: int) -> np.ndarray:
+    """Those `pairs` of row numbers that collide often enough, and in this list for the first time.
+
+    The first row's lists are merged rarest first, a few at a time. A pair is skipped as soon as it
+    turns up in an earlier list, or the lists that are left cannot bring it to the threshold.
+    """
+    tokens, lengths = list_parts(tile["tokens"])
+    rows, places = np.repeat(np.arange(len(tile)), lengths), tile["place"].to_numpy()
+    by_rarity = np.full((len(tile), COORDINATES), -1)
+    by_coordinate = by_rarity - 1
+    by_rarity[np.arange(COORDINATES) < lengths[:, None]] = tokens
+    by_coordinate[rows, tokens & _COORDINATE_MASK] = tokens
+    passed = [pairs[:0]]
+    for first in range(0, len(pairs), _PAIRS_PER_STEP):
+        left, right = pairs[first : first + _PAIRS_PER_STEP].T
+        counts = np.zeros(len(left), np.int64)
+        for start, end in pairwise(_MERGE_STEPS):
+            own = by_rarity[left, start:end]
+            hits = by_coordinate[right[:, None], own & _COORDINATE_MASK] == own
+            met_before = (hits & (np.arange(start, end) < places[left, None])).any(axis=1)
+            counts += hits.sum(axis=1)
+            hopeful = counts + np.maximum(lengths[left] - end, 0) >= least_collisions
+            left, right, counts = (part[hopeful & ~met_before] for part in (left, right, counts))
+        passed.append(np.column_stack([left, right]))
+    return np.concatenate(passed)
+
+
 def confirm_links(tile: pa.Table, nearness: Nearness) -> pa.Table:
     """Check the `partners` of a tile on full sets, and return just enough links between labels.
 

@@ -22,10 +22,11 @@ from shelfwatch.llm.minhash import Nearness, confirm_links, count_collisions
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.frames import exprs
 from shelfwatch.operators.ranking import top_rows
-from shelfwatch.operators.skew import partition_count, spread
+from shelfwatch.operators.skew import partition_count, salt_count, spread
 from shelfwatch.sources.files import Keep, materialize, scratch
 
 _SKETCH = "struct<n_shingles bigint, set_hash binary, tokens array<bigint>>"
+_UNCOUNTED = 1 << 40
 
 
 def near_duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -98,20 +99,29 @@ def _prefix(nearness: Nearness) -> Column:
     return F.expr(f"posexplode(slice(tokens, 1, {length})) AS (place, token)")
 
 
-def _candidates(nodes: DataFrame, texts: DataFrame, nearness: Nearness, keep: Keep) -> DataFrame:
-    """The nodes that meet another in a prefix list, with `shingles` and their `leader`.
+def _ranked_tokens(nodes: DataFrame, nearness: Nearness) -> DataFrame:
+    """The nodes that share enough `tokens` with any others, with those tokens rarest first.
 
-    Their `tokens` are those that some other node has too, rarest first.
+    The postings are shuffled once. A token that would fill a good part of a task is salted and
+    not counted, as it is enough to know that it sorts after all that are.
     """
     postings = nodes.select("node", F.explode("tokens").alias("token"))
-    frequencies = keep(postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"))
+    counted = "count(*) OVER (PARTITION BY token, if(salts > 1, pmod(hash(node), salts), 0))"
+    n = f"if(salts > 1, salts * {_UNCOUNTED}L, {counted})"
     rarest_first = "sort_array(collect_list(struct(n, token))).token AS tokens"
-    ranked = keep(
-        attach(postings, frequencies, ["token"], spread_by=["node"])
+    return (
+        postings.withColumn("salts", F.expr(salt_count(postings, ["token"]) or "1"))
+        .withColumn("n", F.expr(n))
+        .where("n > 1")
         .groupBy("node")
         .agg(*exprs(rarest_first, "sum(ln(n)) AS centrality"))
         .where(F.size("tokens") >= nearness.least_collisions)
     )
+
+
+def _candidates(nodes: DataFrame, texts: DataFrame, nearness: Nearness, keep: Keep) -> DataFrame:
+    """The nodes that meet another in a prefix list, with `tokens`, `shingles` and a `leader`."""
+    ranked = keep(_ranked_tokens(nodes, nearness))
     prefixes = ranked.select("node", "centrality", _prefix(nearness))
     lists = keep(
         prefixes.groupBy("token")
@@ -184,8 +194,9 @@ def _unsettled_tiles(labelled: DataFrame, nearness: Nearness, keep: Keep) -> Dat
     return (
         attach(postings, lists, ["token"], spread_by=["node"])
         .withColumn("block", F.expr(block))
-        .selectExpr(*postings.columns, "block", f"explode(sequence(0, {partner_blocks} - 1)) AS other")
-        .selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
+        .withColumn("other", F.expr(f"explode(sequence(0, {partner_blocks} - 1))"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*postings.columns, "block", "low", "high")
     )
 
 
