@@ -69,7 +69,7 @@ TEMPLATES = (
 )
 
 # Beginnings of the words around which notices are looked for.
-CUES = ("licen", "copyright", "rights", "permission", "redistribut", "commons", "cc", "unencumbered")
+CUES = tuple("licen copyright rights permission redistribut commons cc unencumbered".split())
 
 NEGATIONS = frozenset({"not", "no", "never", "neither", "nor"})
 # Words that make a different license when they are added or left out, as version numbers do.

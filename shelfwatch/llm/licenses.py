@@ -141,14 +141,15 @@ class _Scanner:
             reach: range(max(cue - reach, 0), min(cue + reach, len(words)))
             for reach in {template.reach for template in self.templates}
         }
-        data = {reach: _as_bytes(words[block.start : block.stop]) for reach, block in blocks.items()}
+        data = {reach: _as_bytes(words[at.start : at.stop]) for reach, at in blocks.items()}
         sizes = {reach: len(self.plain.compress(block)) for reach, block in data.items()}
         reductions = [
             (sizes[t.reach] - len(t.compressor.compress(data[t.reach]))) / t.own_saving
             for t in self.templates
         ]
         for number in nlargest(self.scan.winners, range(len(reductions)), reductions.__getitem__):
-            if reductions[number] < self.scan.least_reduction:
+            reduction = reductions[number]
+            if reduction < self.scan.least_reduction:
                 return
             wording, block = self.templates[number].words, blocks[self.templates[number].reach]
             found, missing, added = _align(wording, words[block.start : block.stop])
@@ -156,7 +157,7 @@ class _Scanner:
             similarity = 2 * common / (len(wording) + common + len(added))
             if similarity >= self.scan.least_similarity and not _refutes(missing, added):
                 differences = [f"-{word}" for word in missing] + [f"+{word}" for word in added]
-                yield _Match(block[found], common, number, reductions[number], similarity, differences)
+                yield _Match(block[found], common, number, reduction, similarity, differences)
 
 
 def _as_bytes(words: list[str]) -> bytes:

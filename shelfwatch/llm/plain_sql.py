@@ -2,6 +2,7 @@
 
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _LOWER_TEXT = _LOWER.format("coalesce(text, '')")
+_STRIPPED_LINE = r"regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g')"
 
 EXACT_COPIES_SQL = f"""
 SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
@@ -10,13 +11,14 @@ FROM (SELECT doc_id, {_LOWER_TEXT} AS lowered FROM documents)
 WINDOW equal AS (PARTITION BY lowered)
 """
 
-COMMON_LINES_SQL = rf"""
+COMMON_LINES_SQL = f"""
 WITH split AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_no, doc_id, split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS (
-    SELECT *, {_LOWER.format(r"regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g')")} AS key
-    FROM (SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n FROM split)
+    SELECT *, {_LOWER.format(_STRIPPED_LINE)} AS key
+    FROM (SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n
+          FROM split)
 ), common AS (
     SELECT key, max(doc_id) AS owner FROM lines
     WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
@@ -25,7 +27,8 @@ WITH split AS MATERIALIZED (
     FROM lines LEFT JOIN common USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-       sha256(coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (NOT dropped), '')) AS kept_sha256
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (NOT dropped), ''))
+           AS kept_sha256
 FROM marked GROUP BY row_no, doc_id
 """
 

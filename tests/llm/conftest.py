@@ -41,7 +41,7 @@ def sample_corpus(sample_data):
 @pytest.fixture
 def clashing_docs(spark):
     """Two different documents with many more columns, each of which holds its own name."""
-    names = [*CLASHING_NAMES, "source", "url"]
+    names = [*CLASHING_NAMES, "lang", "source", "url"]
     docs = texts_frame(spark, [prose(50, 1), prose(50, 2)])
     return docs.select("*", *(F.lit(name).alias(name) for name in names))
 

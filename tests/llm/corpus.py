@@ -49,10 +49,8 @@ def awkward_documents():
     texts += [prose(30_000), prose(30_000) + " more"]
     texts += [f"{prose(40, n)}\n {footer.upper()}\r\n{footer}" for n in range(1, 30)]
     texts += [reworded(prose(90, 99), n % 4, n) for n in range(8)]
-    rows = [
-        (n, text, (None, "aa", "bb")[n % 3], (None, "", "Z", "a", "é")[n % 5], text and len(text) or None)
-        for n, text in enumerate(texts)
-    ]
+    languages, sources = (None, "aa", "bb"), (None, "", "Z", "a", "é")
+    rows = [(n, text, languages[n % 3], sources[n % 5], n or None) for n, text in enumerate(texts)]
     unnamed = [(None, text, None, None, None) for text in (None, texts[4], texts[12], prose(9, 77))]
     return rows + rows[:2] + rows[12:14] * 2 + unnamed + [(13, prose(20, 78), "aa", "a", 0)]
 

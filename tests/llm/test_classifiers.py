@@ -39,7 +39,8 @@ def held_out_with(result, data_dir, table):
 
 
 def test_languages_of_held_out_documents(spark, sample_corpus):
-    found = held_out_with(queries.document_languages(spark, sample_corpus), sample_corpus, "documents")
+    result = queries.document_languages(spark, sample_corpus)
+    found = held_out_with(result, sample_corpus, "documents")
     assert all(zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in found.doc_id)
     assert (found.lang_pred == found.lang).mean() >= 0.98 and found.rejected.mean() <= 0.02
 
@@ -63,11 +64,11 @@ def test_held_out_labels_and_sources_change_no_score(spark, sample_data, tmp_pat
         return zlib.crc32(str(doc_id).encode()) % folds
 
     data_dir, query = str(sample_data / "sf0.001"), getattr(queries, name)
-    documents, labels = (duck(data_dir).sql(f"FROM {t}").fetchall() for t in ("documents", "labels"))
+    docs, labels = (duck(data_dir).sql(f"FROM {t}").fetchall() for t in ("documents", "labels"))
     altered = write_tables(
         spark,
         tmp_path,
-        documents=[(n, t, lang if fold(n, 5) else "xx", "", 0) for n, t, lang, *_ in documents[::-1]],
+        documents=[(n, t, lang if fold(n, 5) else "xx", "", 0) for n, t, lang, *_ in docs[::-1]],
         labels=[(n, *(mark ^ (fold(n, 4) == 2) for mark in marks)) for n, *marks in labels],
     )
     assert rows_of(query(spark, altered)) == rows_of(query(spark, data_dir))
@@ -129,7 +130,8 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
 def test_one_class_gives_its_label_as_the_score(spark, character_model, label):
     examples, docs = labelled_frame(spark, [("some words", label)]), texts_frame(spark, ["more"])
     assert score_quality(docs, fit_quality_model(examples)).first().score == label
-    assert score_toxicity(docs, fit_toxicity_model(examples, character_model)).first().score == label
+    toxicity_model = fit_toxicity_model(examples, character_model)
+    assert score_toxicity(docs, toxicity_model).first().score == label
 
 
 @pytest.fixture(scope="module")

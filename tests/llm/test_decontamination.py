@@ -50,7 +50,10 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(spark, index
         for side in (probes, stored)
     )
     assert set(rows_of(index.neighbours(*frames), "fingerprint", "neighbour")) == {
-        (signed(a), signed(b)) for a in probes for b in stored if (a ^ b).bit_count() <= index.radius
+        (signed(a), signed(b))
+        for a in probes
+        for b in stored
+        if (a ^ b).bit_count() <= index.radius
     }
 
 
@@ -71,7 +74,8 @@ def test_items_of_every_length_are_found_at_every_offset(spark, search):
 
 def test_edited_copies_are_found_but_halves_and_templates_are_not(spark):
     template = prose(40, 500)
-    items = [prose(50, n) for n in range(40)] + [f"{template} {prose(10, n)}" for n in range(60, 99)]
+    items = [prose(50, n) for n in range(40)]
+    items += [f"{template} {prose(10, n)}" for n in range(60, 99)]
     edited = [f"{prose(n, 600)} {reworded(items[n], 1, n)} {prose(20, 601)}" for n in range(40)]
     clean = [items[0][: len(items[0]) // 2], f"{template} {prose(10, 602)}", prose(5000, 603), None]
     flagged = flag_contamination(texts_frame(spark, edited + clean), benchmark_frame(spark, items))

@@ -39,7 +39,7 @@ def url_rules(docs):
 # Each operator that passes columns through, and the columns that it sets.
 OPERATORS = {
     "language": (
-        lambda docs: identify_languages(docs, fit_language_model(docs.withColumn("lang", docs.url))),
+        lambda docs: identify_languages(docs, fit_language_model(docs)),
         ["lang_pred", "score", "rejected"],
     ),
     "quality": (

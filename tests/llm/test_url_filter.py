@@ -39,7 +39,7 @@ def test_the_index_loses_no_rule(spark):
 
 def test_a_rule_is_filed_under_its_rarest_certain_token(spark):
     postings = local_frame(spark, [("com",)] * 3 + [("shop",)] * 2 + [("en",)], "token string")
-    rules = [("block", "shop.com", "/en/rare"), ("block", "shop.com", None), ("block", "*ad*", "/x")]
+    rules = [("block", "shop.com", "/en/odd"), ("block", "shop.com", None), ("block", "*ad*", "/x")]
     index = index_rules(local_frame(spark, rules, RULE_SCHEMA), postings)
-    filed = [("*ad*/x", ""), ("shop.com", "shop"), ("shop.com/en/rare", "en")]
+    filed = [("*ad*/x", ""), ("shop.com", "shop"), ("shop.com/en/odd", "en")]
     assert rows_of(index, "rule", "token") == filed
