@@ -9,7 +9,7 @@ from shelfwatch.functions.numbers import parse_decimal, parse_integer
 from shelfwatch.functions.text import strip
 from shelfwatch.functions.urls import normalize_url
 from shelfwatch.operators.frames import exprs
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import gathered, lookup
 from shelfwatch.pages.shops import BUILT_IN, Shops
 from shelfwatch.schemas import RECORD_FIELDS
 from shelfwatch.sources.files import materialize
@@ -64,16 +64,20 @@ class CheckedRecords(NamedTuple):
 
 def validate_records(records: DataFrame) -> CheckedRecords:
     """Check raw records from any extractor. One bad record refuses its whole `page_no`."""
-    typed = materialize(type_records(records.withColumn("raw", F.struct("*"))))
-    refused = typed.where("bad_fields != ''").selectExpr("page_no", "true AS refused").distinct()
+    columns = ["record_id", "page_no", *RECORD_FIELDS]
+    typed = materialize(type_records(records).select(*columns, "bad_fields"))
+    bad = gathered(typed).where("bad_fields != ''")
+    refused = bad.selectExpr("page_no", "true AS refused").distinct()
     marked = lookup(typed, refused, ["page_no"], "left", spread_by=["record_id"]).withColumn(
         "accepted", F.isnull("refused")
     )
-    columns = ["record_id", "page_no", *RECORD_FIELDS]
+    # The few refused records are typed again, so that the raw input need not be written out.
+    set_aside = lookup(records, refused, ["page_no"], "semi", spread_by=["record_id"])
+    as_they_came = type_records(set_aside.withColumn("raw", F.struct(*records.columns)))
     return CheckedRecords(
         marked.select(*columns, "bad_fields", "accepted"),
         marked.where("accepted").select(*columns),
-        marked.where("NOT accepted").select("raw.*", "bad_fields"),
+        as_they_came.select("raw.*", "bad_fields"),
     )
 
 

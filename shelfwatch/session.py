@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A cycle runs hundreds of small generated classes again and again; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a single session, a class loader of its own only slows down compiling them.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
