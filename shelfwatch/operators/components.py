@@ -8,7 +8,7 @@ so long chains take logarithmically many passes and the edges never multiply.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import gathered, lookup
 from shelfwatch.sources.files import materialize, scratch
 
 
@@ -16,14 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (`a`, `b`), each `node` that is linked to another, with a `component` label."""
     with scratch(edges.sparkSession) as keep:
         passes = []
-        remaining = keep(_simple(edges))
+        remaining = gathered(keep(_simple(edges)))
         while not passes or not remaining.isEmpty():
             leader = f"min_by(other, xxhash64(other, {len(passes)})) AS component"
             neighbours = remaining.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
             leaders = keep(neighbours.groupBy("node").agg(F.expr(leader)))
             passes.append(leaders)
             half_done = _relabel(remaining, "a", leaders, remaining)
-            remaining = keep(_simple(_relabel(half_done, "b", leaders, remaining)))
+            remaining = gathered(keep(_simple(_relabel(half_done, "b", leaders, remaining))))
         labels = passes.pop()
         for leaders in reversed(passes):
             labels = _relabel(leaders, "component", labels, leaders)

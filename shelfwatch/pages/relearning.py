@@ -41,9 +41,9 @@ def propose_selectors(
 ) -> DataFrame:
     """The best new selector for each text or list that has gone missing on a shop's pages.
 
-    Nested fields have names like `colors.sizes.stock_text`.
-    Among the pages that lack the field, `pages` have the proposed element, and `agreeing_pages`
-    show a known value in it, for `products` different products.
+    Nested fields have names like `colors.sizes.stock_text`. Among the pages that lack the field,
+    `pages` have the proposed element, and `agreeing_pages` show a known value in it, for
+    `products` different products.
     """
     sightings = materialize(union_all(_sightings(captures, shop, shops) for shop in shops))
     read = sightings.where("tag IS NULL").select(*_VALUE, "run_id")
