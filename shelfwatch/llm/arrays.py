@@ -1,12 +1,17 @@
 """Texts and hashes as NumPy arrays, for use inside tasks."""
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 SPACE = ord(" ")
 # 2**64 divided by the golden ratio, the usual multiplier for hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_SLICE_BYTES = 2 << 20
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -73,6 +78,14 @@ def letter_words(text: bytes) -> np.ndarray:
     return np.where(letters, points, np.uint32(SPACE))[wanted]
 
 
+def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply a function to a few megabytes of whole texts at a time, which bounds its memory."""
+    texts = texts.fill_null("").cast(pa.string())
+    starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES)
+    cuts = pairwise([0, *starts[1:], len(texts)])
+    return pa.concat_arrays([function(texts[start:end]) for start, end in cuts])
+
+
 def list_parts(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All values of an Arrow list column, and the length of each list."""
     lists = column.combine_chunks()

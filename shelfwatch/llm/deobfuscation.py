@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import SPACE, code_points, is_letter, letter_words, ranges, run_starts
+from shelfwatch.llm.arrays import (
+    SPACE,
+    code_points,
+    in_slices,
+    is_letter,
+    letter_words,
+    ranges,
+    run_starts,
+)
 from shelfwatch.llm.training import corpus_counts
 
 # The letters that digits and signs commonly stand for.
@@ -51,7 +59,6 @@ _UNITS_PER_NAT = 16
 _COST_BITS = 20
 # Longer words are searched in pieces of so many slots, which bounds the number of steps.
 _LATTICE_SLOTS = 128
-_SLICE_BYTES = 4 << 20
 _PUNCTUATION = ".,;:?\"'()"
 _END, _ITSELF = ord("\n"), -1
 _END_KIND, _LETTER_KIND, _GAP_KIND, _SPACING_KIND, _FIRST_LEET_KIND = range(5)
@@ -113,18 +120,14 @@ def restored(text: Column, character_model: np.ndarray) -> Column:
 
 
 def restore_texts(texts: pa.Array, character_model: np.ndarray) -> pa.Array:
-    """`restored` for an Arrow array, taken in slices that bound the working memory."""
-    texts = texts.fill_null("").cast(pa.string())
-    cuts = [*run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES), len(texts)]
-    slices = (texts[start:end] for start, end in zip(cuts, cuts[1:]))
-    return pa.concat_arrays([texts[:0], *(_restore(part, character_model) for part in slices)])
+    """`restored` for an Arrow array."""
+    return in_slices(lambda part: _restore(part, character_model), texts)
 
 
 def _restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     spans, owners = _spans(texts)
     distinct = spans.dictionary_encode()
-    readings = _decode(distinct.dictionary.to_pylist(), model)
-    words = pa.array(readings, pa.string()).take(distinct.indices)
+    words = _decode(distinct.dictionary, model).take(distinct.indices)
     present = pc.binary_length(words).to_numpy() > 0
     offsets = np.searchsorted(owners[present], np.arange(len(texts) + 1))
     return pc.binary_join(pa.ListArray.from_arrays(offsets, words.filter(present)), " ")
@@ -144,9 +147,9 @@ def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, words), " "), owners[begins_span]
 
 
-def _decode(spans: list[str], model: np.ndarray) -> list[str]:
+def _decode(spans: pa.Array, model: np.ndarray) -> pa.Array:
     """The cheapest reading of each span."""
-    points = code_points("".join(f"{span or ' '}\n" for span in spans))
+    points = code_points("\n".join([*pc.utf8_rpad(spans, 1).to_numpy(zero_copy_only=False), ""]))
     starts = run_starts(points)
     points, runs = points[starts], np.minimum(np.diff(starts, append=len(points)), _RUN_CLASSES)
     letters, ends = is_letter(points), np.flatnonzero(points == _END)
@@ -165,8 +168,9 @@ def _decode(spans: list[str], model: np.ndarray) -> list[str]:
     last = (ranges(np.ones_like(lengths), lengths) % _LATTICE_SLOTS == 0) | (points == _END)
     chosen = _viterbi(kinds * _RUN_CLASSES + runs - 1, _symbols(points), last, model)
     read = np.repeat(np.where(letters, points, _LETTER[chosen]), _TIMES[chosen])
+    read = read[(read != SPACE) | (np.roll(read, 1) != SPACE)]
     lines = read.astype(np.uint32).tobytes().decode("utf-32-le").split("\n")[:-1]
-    return [" ".join(line.split()) for line in lines]
+    return pc.ascii_trim(pa.array(lines, pa.string()), " ")
 
 
 def _viterbi(

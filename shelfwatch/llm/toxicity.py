@@ -10,14 +10,23 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import SPACE, code_points, sigmoid, window_hashes, word_hashes
-from shelfwatch.llm.columns import attach, packed, per_text, unpacked
+from shelfwatch.llm.arrays import (
+    SPACE,
+    code_points,
+    in_slices,
+    sigmoid,
+    sorted_set,
+    window_hashes,
+    word_hashes,
+)
+from shelfwatch.llm.columns import packed, per_text, unpacked
 from shelfwatch.llm.deobfuscation import restored
 from shelfwatch.llm.training import labelled_sample
-from shelfwatch.operators.frames import exprs
+from shelfwatch.operators.frames import union_all
 from shelfwatch.operators.skew import spread
 from shelfwatch.sources.files import scratch
 
@@ -28,38 +37,62 @@ CUE_PRIOR = 1e-3
 CUE_LIFT = 250
 # A feature whose log-odds of being a cue are lower than this is forgotten.
 LEAST_LOG_ODDS = -4
+_PREDICTORS = ("1D", "log1p(evidence)", "ln((n_words + 1) / 100)")
+# Strengths are whole numbers of this many units, so that their sum does not depend on its order.
+_STRENGTH_UNITS = 1 << 20
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
+_SIEVE_MASK = (1 << 18) - 1
 
-_FEATURES = "struct<n_words int, word array<int>, cue array<bigint>>"
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Sorted feature hashes, at least one, with the log-odds that each is a cue."""
+
+    cues: np.ndarray
+    log_odds: np.ndarray
+
+    def measure(self, plain: Column) -> Column:
+        """A restored text's `n_words` distinct words, and the `evidence` of their strongest cues."""
+
+        def apply(texts: pa.Array) -> pa.Array:
+            return in_slices(self._measure, texts)
+
+        return F.arrow_udf(apply, "struct<n_words bigint, evidence double>")(plain)
+
+    def _measure(self, plain: pa.Array) -> pa.Array:
+        worded = np.flatnonzero(pc.binary_length(plain).to_numpy())
+        split = pc.ascii_split_whitespace(plain.take(worded))
+        words = split.flatten().dictionary_encode()
+        strengths = self._strengths(words.dictionary.cast(pa.binary()).to_numpy(False))
+        numbered = worded[pc.list_parent_indices(split).to_numpy()] << 32 | words.indices.to_numpy()
+        text, word = np.divmod(sorted_set(numbered), 1 << 32)
+        evidence = np.bincount(text, strengths[word], len(plain)) / _STRENGTH_UNITS
+        n_words = np.bincount(text, minlength=len(plain))
+        return pa.StructArray.from_arrays([n_words, evidence], ["n_words", "evidence"])
+
+    def _strengths(self, words: np.ndarray) -> np.ndarray:
+        """For each word, the greatest chance that one of its features is a cue."""
+        owners, features = _features(b" ".join(words))
+        sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        sieve[self.cues & _SIEVE_MASK] = True
+        possible = np.flatnonzero(sieve[features & _SIEVE_MASK])
+        places = np.minimum(self.cues.searchsorted(features[possible]), len(self.cues) - 1)
+        found = (self.cues[places] == features[possible]) & (self.log_odds[places] >= LEAST_LOG_ODDS)
+        strengths = np.zeros(len(words))
+        np.maximum.at(strengths, owners[possible[found]], sigmoid(self.log_odds[places[found]]))
+        return np.round(strengths * _STRENGTH_UNITS)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted cue hashes, the chance that each is a true cue, and the weights of the final score.
-
-    A model that had nothing to learn from has only a `constant`.
-    """
+    """A lexicon and the weights of `_PREDICTORS`, or a `constant` if there was nothing to learn."""
 
     character_model: np.ndarray
-    cues: np.ndarray | None = None
-    strengths: np.ndarray | None = None
-    weights: np.ndarray | None = None
+    lexicon: Lexicon | None = None
+    weights: tuple[float, ...] = ()
     constant: float = 0.0
 
-    def score(self, plain: bytes) -> float:
-        """The chance that a restored text is toxic."""
-        if not plain:
-            return 0.0
-        if self.cues is None:
-            return self.constant
-        n_words, words, features = _features(plain)
-        places = np.minimum(np.searchsorted(self.cues, features), len(self.cues) - 1)
-        found = self.cues[places] == features
-        by_word = np.zeros(n_words)
-        np.maximum.at(by_word, words[found], self.strengths[places[found]])
-        return float(sigmoid(_predictors(by_word.sum(), n_words) @ self.weights))
-
 
 def fit_toxicity_model(
     examples: DataFrame,
@@ -71,7 +104,7 @@ def fit_toxicity_model(
 
     Executors restore and count a sample of whole, distinct texts bounded by `rows_per_label` and
     `bytes_per_label`; weights restore the true class shares. If there is only one class or no
-    cue, every text with letters scores the share of toxic examples, or 0 without examples.
+    cue, every text with letters scores the toxic share of the sample, or 0 if it is empty.
     """
     with scratch(examples.sparkSession) as keep:
         binary = examples.where("label IN (0, 1)")
@@ -79,32 +112,21 @@ def fit_toxicity_model(
         toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
         if toxic_share in (0, 1):
             return ToxicityModel(character_model, constant=toxic_share)
-        features = per_text(_features, _FEATURES, restored(F.col("text"), character_model))
-        described = spread(sample).withColumn("features", features)
-        bags = keep(described.select("label", "draw", "label_rows", "features.*"))
-        # Each text that holds a feature adds its vote to the log-odds that the feature is a cue.
-        clean_vote = -log(1 + toxic_share * (CUE_LIFT - 1))
-        vote = clean_vote + log(CUE_LIFT) * F.col("label")
-        log_odds = log(CUE_PRIOR) + clean_vote * F.count("*") + log(CUE_LIFT) * F.sum("label")
-        cues = keep(
-            bags.select("label", F.explode(F.array_distinct("cue")).alias("cue"))
-            .groupBy("cue")
-            .agg(log_odds.alias("log_odds"))
-            .where(F.col("log_odds") - clean_vote >= LEAST_LOG_ODDS)
-        )
+        plain = keep(spread(sample).withColumn("text", restored(F.col("text"), character_model)))
+        # Each text that holds a feature adds its label's vote to the log-odds of it being a cue.
+        votes = [log(lift / (1 + toxic_share * (CUE_LIFT - 1))) for lift in (1, CUE_LIFT)]
+        lexicon = _count_votes(plain, votes)
+        if not len(lexicon.cues):
+            return ToxicityModel(character_model, constant=toxic_share)
         # Without its own vote, an example meets the lexicon as an unseen text would.
-        evidence = (
-            attach(bags.selectExpr("label", "draw", "inline(arrays_zip(word, cue))"), cues, ["cue"])
-            .groupBy("label", "draw", "word")
-            .agg(F.max(_strength(F.col("log_odds") - vote)).alias("strength"))
-            .groupBy("label", "draw")
-            .agg(*exprs("double(sum(cast(strength AS decimal(8, 6)))) AS evidence"))
+        measured = union_all(
+            plain.where(F.col("label") == label).withColumn(
+                "measures", Lexicon(lexicon.cues, lexicon.log_odds - vote).measure(F.col("text"))
+            )
+            for label, vote in enumerate(votes)
         )
-        texts = bags.drop("word", "cue").join(evidence, ["label", "draw"], "left").fillna(0)
-        texts = texts.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
-        lexicon = cues.select("cue", _strength(F.col("log_odds")).alias("strength"))
-        lexicon = lexicon.where("strength > 0").toArrow().sort_by("cue")
-    return _calibrated(character_model, lexicon, texts)
+        weights = _regression_weights(measured.select("label", "label_rows", "draw", "measures.*"))
+    return ToxicityModel(character_model, lexicon, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -114,46 +136,57 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text it stands. Repeated rows get equal scores, an empty table stays empty, and an input
     column named `score` is replaced.
     """
-    score = per_text(model.score, "double", restored(F.col("row.text"), model.character_model))
-    return unpacked(spread(packed(docs)).withColumn("score", score), "score")
-
-
-def _features(plain: bytes) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of distinct words and, for each word and piece, the word's number and a hash."""
-    distinct = b" ".join(dict.fromkeys(plain.split()))
-    points = code_points(f" {distinct.decode()} ").astype(np.uint64)
+    if model.lexicon is None:
+        score = F.when(F.col("text").rlike(r"\p{L}"), float(model.constant)).otherwise(0.0)
+        return unpacked(packed(docs, score.alias("score")), "score")
+    measures = model.lexicon.measure(restored(F.col("row.text"), model.character_model))
+    measured = spread(packed(docs)).withColumn("measures", measures).select("row", "measures.*")
+    logit = sum(weight * F.expr(sql) for weight, sql in zip(model.weights, _PREDICTORS))
+    score = F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
+    return unpacked(measured.withColumn("score", score), "score")
+
+
+def _features(plain: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of a restored text and each piece of one, the word's number and a hash."""
+    points = code_points(f" {plain.decode()} ").astype(np.uint64)
     word_at = np.cumsum(points == SPACE, dtype=np.int32) - 1
-    hashes = [word_hashes(distinct)]
+    hashes = [word_hashes(plain)]
     words = [np.arange(len(hashes[0]), dtype=np.int32)]
     for length in PIECE_LENGTHS:
         pieces = window_hashes(points, length)
         first, last = word_at[: len(pieces)], word_at[length - 2 :][: len(pieces)]
         hashes.append(pieces[first == last])
         words.append(first[first == last])
-    return len(words[0]), np.concatenate(words), np.concatenate(hashes).view(np.int64)
-
-
-def _strength(log_odds: Column) -> Column:
-    return F.when(log_odds >= LEAST_LOG_ODDS, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
-
-
-def _predictors(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones_like(evidence), np.log1p(evidence), np.log((n_words + 1) / 100)], -1)
-
-
-def _calibrated(character_model: np.ndarray, lexicon: pa.Table, texts: pa.Table) -> ToxicityModel:
-    """The model whose weights are a logistic regression of the labels on evidence and length."""
+    return np.concatenate(words), np.concatenate(hashes).view(np.int64)
+
+
+def _count_votes(plain: DataFrame, votes: list[float]) -> Lexicon:
+    """The features that count as cues, or would without one clean text."""
+    features = per_text(lambda text: sorted_set(_features(text)[1]), "array<bigint>", F.col("text"))
+    voted = sum(vote * F.count_if(F.col("label") == label) for label, vote in enumerate(votes))
+    cues = (
+        plain.select("label", F.explode(features).alias("cue"))
+        .groupBy("cue")
+        .agg((log(CUE_PRIOR) + voted).alias("log_odds"))
+        .where(F.col("log_odds") - votes[0] >= LEAST_LOG_ODDS)
+        .toArrow()
+        .sort_by("cue")
+    )
+    return Lexicon(cues["cue"].to_numpy(), cues["log_odds"].to_numpy())
+
+
+def _regression_weights(measured: DataFrame) -> tuple[float, ...]:
+    """A ridge logistic regression of the sample's labels on `_PREDICTORS`, by Newton's method."""
+    texts = measured.selectExpr("label", "label_rows", "draw", *_PREDICTORS).toArrow()
+    texts = texts.sort_by([("label", "ascending"), ("draw", "ascending")])
     labels = texts["label"].to_numpy().astype(np.int64)
     shares = texts["label_rows"].to_numpy() / np.bincount(labels)[labels]
     shares /= shares.mean()
-    if not len(lexicon):
-        return ToxicityModel(character_model, constant=float(np.average(labels, weights=shares)))
-    predictors = _predictors(texts["evidence"].to_numpy(), texts["n_words"].to_numpy())
-    weights = np.zeros(predictors.shape[1])
+    predictors = np.column_stack([c.to_numpy() for c in texts.columns[-len(_PREDICTORS) :]])
+    weights = np.zeros(len(_PREDICTORS))
     for _ in range(_NEWTON_STEPS):
         fitted = sigmoid(predictors @ weights)
         slope = predictors.T @ (shares * (labels - fitted)) - _RIDGE * weights
         curvature = (predictors.T * shares * fitted * (1 - fitted)) @ predictors
         weights += np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
-    cues, strengths = lexicon["cue"].to_numpy(), lexicon["strength"].to_numpy()
-    return ToxicityModel(character_model, cues, strengths, weights)
+    return tuple(weights.tolist())
