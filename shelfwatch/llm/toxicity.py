@@ -5,6 +5,7 @@ texts than in clean ones. A restored text is scored by how many of its distinct
 set against its length, since long texts meet some cues by chance.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from math import log
 
@@ -33,10 +34,11 @@ from shelfwatch.sources.files import scratch
 PIECE_LENGTHS = (4, 5)
 # Before seeing the labels: the share of features that are cues, and how many times commoner a cue
 # is in toxic texts. Any other feature is equally common in both classes.
-CUE_PRIOR = 1e-3
+CUE_PRIOR = 3e-4
 CUE_LIFT = 250
 # A feature whose log-odds of being a cue are lower than this is forgotten.
 LEAST_LOG_ODDS = -4
+_MEASURES = "struct<n_words bigint, evidence double>"
 _PREDICTORS = ("1D", "log1p(evidence)", "ln((n_words + 1) / 100)")
 # Strengths are whole numbers of this many units, so that their sum does not depend on its order.
 _STRENGTH_UNITS = 1 << 20
@@ -53,12 +55,21 @@ class Lexicon:
     log_odds: np.ndarray
 
     def measure(self, plain: Column) -> Column:
-        """A restored text's `n_words` distinct words, and the `evidence` of their strongest cues."""
+        """A restored text's `n_words` distinct words, and the `evidence` of the cues in them."""
 
         def apply(texts: pa.Array) -> pa.Array:
             return in_slices(self._measure, texts)
 
-        return F.arrow_udf(apply, "struct<n_words bigint, evidence double>")(plain)
+        return F.arrow_udf(apply, _MEASURES)(plain)
+
+    def measure_example(self, plain: Column, vote: float) -> Column:
+        """The same for a text that voted, as if it had not: that is how unseen texts will fare."""
+
+        def apply(text: bytes) -> tuple[int, float]:
+            words = set(text.split())
+            return len(words), self._strengths(words, vote).sum() / _STRENGTH_UNITS
+
+        return per_text(apply, _MEASURES, plain)
 
     def _measure(self, plain: pa.Array) -> pa.Array:
         worded = np.flatnonzero(pc.binary_length(plain).to_numpy())
@@ -71,16 +82,18 @@ class Lexicon:
         n_words = np.bincount(text, minlength=len(plain))
         return pa.StructArray.from_arrays([n_words, evidence], ["n_words", "evidence"])
 
-    def _strengths(self, words: np.ndarray) -> np.ndarray:
+    def _strengths(self, words: Collection[bytes], own_vote: float = 0.0) -> np.ndarray:
         """For each word, the greatest chance that one of its features is a cue."""
-        owners, features = _features(b" ".join(words))
+        owners, features = _features(words)
         sieve = np.zeros(_SIEVE_MASK + 1, bool)
         sieve[self.cues & _SIEVE_MASK] = True
         possible = np.flatnonzero(sieve[features & _SIEVE_MASK])
         places = np.minimum(self.cues.searchsorted(features[possible]), len(self.cues) - 1)
-        found = (self.cues[places] == features[possible]) & (self.log_odds[places] >= LEAST_LOG_ODDS)
+        found = self.cues[places] == features[possible]
+        owners, places = owners[possible[found]], places[found]
+        log_odds = self.log_odds[places] - own_vote * np.bincount(places)[places]
         strengths = np.zeros(len(words))
-        np.maximum.at(strengths, owners[possible[found]], sigmoid(self.log_odds[places[found]]))
+        np.maximum.at(strengths, owners, sigmoid(log_odds) * (log_odds >= LEAST_LOG_ODDS))
         return np.round(strengths * _STRENGTH_UNITS)
 
 
@@ -113,15 +126,14 @@ def fit_toxicity_model(
         if toxic_share in (0, 1):
             return ToxicityModel(character_model, constant=toxic_share)
         plain = keep(spread(sample).withColumn("text", restored(F.col("text"), character_model)))
-        # Each text that holds a feature adds its label's vote to the log-odds of it being a cue.
+        # Each distinct word of a text adds its label's vote to the log-odds of its features.
         votes = [log(lift / (1 + toxic_share * (CUE_LIFT - 1))) for lift in (1, CUE_LIFT)]
         lexicon = _count_votes(plain, votes)
         if not len(lexicon.cues):
             return ToxicityModel(character_model, constant=toxic_share)
-        # Without its own vote, an example meets the lexicon as an unseen text would.
         measured = union_all(
             plain.where(F.col("label") == label).withColumn(
-                "measures", Lexicon(lexicon.cues, lexicon.log_odds - vote).measure(F.col("text"))
+                "measures", lexicon.measure_example(F.col("text"), vote)
             )
             for label, vote in enumerate(votes)
         )
@@ -146,23 +158,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpacked(measured.withColumn("score", score), "score")
 
 
-def _features(plain: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of a restored text and each piece of one, the word's number and a hash."""
-    points = code_points(f" {plain.decode()} ").astype(np.uint64)
+def _features(words: Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the words and each piece of one, the word's number and a hash."""
+    joined = b" ".join(words)
+    points = code_points(f" {joined.decode()} ").astype(np.uint64)
     word_at = np.cumsum(points == SPACE, dtype=np.int32) - 1
-    hashes = [word_hashes(plain)]
-    words = [np.arange(len(hashes[0]), dtype=np.int32)]
+    owners, hashes = [np.arange(len(words), dtype=np.int32)], [word_hashes(joined)]
     for length in PIECE_LENGTHS:
         pieces = window_hashes(points, length)
         first, last = word_at[: len(pieces)], word_at[length - 2 :][: len(pieces)]
         hashes.append(pieces[first == last])
-        words.append(first[first == last])
-    return np.concatenate(words), np.concatenate(hashes).view(np.int64)
+        owners.append(first[first == last])
+    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
 def _count_votes(plain: DataFrame, votes: list[float]) -> Lexicon:
-    """The features that count as cues, or would without one clean text."""
-    features = per_text(lambda text: sorted_set(_features(text)[1]), "array<bigint>", F.col("text"))
+    """The features that count as cues, or would with one clean vote less."""
+    features = per_text(lambda text: _features(set(text.split()))[1], "array<bigint>", plain.text)
     voted = sum(vote * F.count_if(F.col("label") == label) for label, vote in enumerate(votes))
     cues = (
         plain.select("label", F.explode(features).alias("cue"))
