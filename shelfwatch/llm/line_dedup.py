@@ -1,9 +1,9 @@
 """Removing lines that many documents share, by probing a sharded minimal perfect hash.
 
-One pass counts the documents behind every distinct line hash. The hashes that reach the limit are
-dealt into shards, and each shard becomes a perfect hash function over three arrays: fingerprint,
-document count and owner. Any other line fails the fingerprint. Documents then probe the arrays,
-so the text of a line is never shuffled or joined.
+One pass counts the documents behind every distinct line hash. The hashes are dealt into shards,
+and each shard becomes a perfect hash function over three arrays: fingerprint, document count and
+owner. Lines of a single document take no slot; they are the ones that fail the fingerprint.
+Documents then probe the arrays, so the text of a line is never shuffled or joined.
 """
 
 from dataclasses import dataclass
@@ -39,13 +39,17 @@ _BYTES_PER_LINE = 21
 class LineRule:
     """A line is boilerplate if its key has `min_length` code points and `min_documents` hold it.
 
-    The key is the line without ASCII white space at its ends and with A to Z lower-cased. An
-    index of up to `max_broadcast_bytes` travels to the documents. With a larger one, the line
-    hashes travel to the shards, `shard_lines` to a task; the result is the same.
+    The key is the line without ASCII white space at its ends and with A to Z lower-cased.
+
+    The other settings change no result. Raising `indexed_from`, the count from which a line gets
+    a slot, towards `min_documents` shrinks the index. An index of up to `max_broadcast_bytes`
+    travels to the documents. With a larger one, the line hashes travel to the shards,
+    `shard_lines` to a task.
     """
 
     min_length: int = 40
     min_documents: int = 5
+    indexed_from: int = 2
     shard_lines: int = 1 << 16
     max_broadcast_bytes: int = 64 << 20
 
@@ -65,7 +69,7 @@ def drop_common_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame
             rows.select("row.doc_id", _hashed_lines(rule))
             .groupBy("high", "low")
             .agg(*exprs("count(DISTINCT doc_id) AS documents", "max(doc_id) AS owner"))
-            .where(F.col("documents") >= max(rule.min_documents, 1))
+            .where(F.col("documents") >= max(min(rule.indexed_from, rule.min_documents), 1))
         )
         size = common.count()
         shard_count = size // rule.shard_lines + 1
