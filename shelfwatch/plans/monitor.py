@@ -5,7 +5,7 @@ store is read only once. Every step of a pass can be repeated, and a run counts
 only when all are done, so after a stop it is enough to start again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from itertools import batched
 from operator import or_
@@ -123,9 +123,8 @@ class Monitor:
             due = read_captures().where(run_id <= shown[-1])
             due = due.where(run_id > done[0]) if done else due
             for run_ids in batched(distinct_runs(due), self._runs_per_pass):
-                ids = due.where(run_id.isin(*run_ids)).select("run_id", "capture_id")
-                taken.replace(ids.distinct(), run_ids)
-                self._perform(dict.fromkeys(run_ids, self._shops.names), due, read_runs(), None)
+                pages = self._take(due, run_ids, taken)
+                self._perform(dict.fromkeys(run_ids, self._shops.names), pages, read_runs(), None)
 
         writer = captures.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
         return writer.foreachBatch(perform_batch)
@@ -134,6 +133,15 @@ class Monitor:
         """What each finished run read, refused, added and announced."""
         return self._started.read().join(self._finished.read(), "run_id")
 
+    def _take(self, captures: DataFrame, run_ids: Collection[int], taken: RunTable) -> DataFrame:
+        """The runs' captures, noted in `taken`. A run that has begun to load takes no new ones."""
+        resumed = set(self._started.runs()).intersection(run_ids)
+        fresh = set(run_ids).difference(resumed)
+        new = captures.where(F.col("run_id").isin(fresh))
+        taken.replace(new.select("run_id", "capture_id").distinct(), fresh)
+        again, noted = (t.where(F.col("run_id").isin(resumed)) for t in (captures, taken.read()))
+        return new.unionByName(again.join(noted, "capture_id", "semi"))
+
     def _unfinished(self, run_ids: list[int]) -> list[int]:
         return sorted(set(run_ids).difference(self._finished.runs()))
 
