@@ -10,7 +10,8 @@
    per parcel of partners rather than once per partner.
 5. The confirmed links are closed into components.
 
-Only step 4 compares more than linearly: a list's unsettled nodes with the rest of that list.
+Only step 4 compares more than linearly: a list's unsettled nodes with the rest of that list. Where
+that exceeds one tile, an exact bound first removes the nodes that cannot have a partner there.
 """
 
 import pyarrow as pa
@@ -165,29 +166,65 @@ def _follow_leaders(candidates: DataFrame, nearness: Nearness, keep: Keep) -> Da
     )
 
 
-def _unsettled_tiles(labelled: DataFrame, nearness: Nearness, keep: Keep) -> DataFrame:
+def _unsettled_lists(postings: DataFrame) -> DataFrame:
+    """The lists with several labels: `n_main` nodes have the commonest, and `n_open` another."""
+    members = "bit_xor(xxhash64(node)) AS members"
+    return (
+        postings.groupBy("token", "label")
+        .agg(*exprs("count(*) AS n", members, "sum(place) AS depth", "min(n_shingles) AS smallest"))
+        .groupBy("token")
+        .agg(
+            *exprs("max(struct(n, label)).label AS main_label", "max(n) AS n_main"),
+            *exprs("sum(n) - max(n) AS n_open", "bit_xor(members) AS members"),
+            *exprs("sum(depth) AS depth", "min(smallest) AS smallest"),
+        )
+        .where("n_open > 0")
+    )
+
+
+def _without_hopeless(
+    postings: DataFrame, crowded: DataFrame, candidates: DataFrame, nearness: Nearness, keep: Keep
+) -> DataFrame:
+    """Take from `crowded` lists the nodes that provably are near no other member.
+
+    A node can share at most the shingles that are not its alone, and does best with the list's
+    smallest member. This empties a list of pages that have nothing but a template in common.
+    """
+    sizes = keep(crowded.select("token", "smallest"))
+    marked = attach(postings, sizes, ["token"], "left", spread_by=["node"])
+    members = keep(marked.where("smallest IS NOT NULL").select("node").distinct())
+    private = keep(
+        attach(candidates, members, ["node"], spread_by=["node"])
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(*exprs("count(*) AS holders", "min(node) AS node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+    shareable = F.expr("n_shingles - coalesce(n_private, 0)")
+    hopeful = nearness.reached(shareable, F.col("n_shingles"), F.col("smallest"))
+    bounded = attach(marked, private, ["node"], "left", spread_by=["token"])
+    return bounded.where(F.isnull("smallest") | hopeful).select(*postings.columns)
+
+
+def _unsettled_tiles(
+    labelled: DataFrame, candidates: DataFrame, nearness: Nearness, keep: Keep
+) -> DataFrame:
     """The postings of lists with several labels, copied to the tiles (`token`, `low`, `high`).
 
     A list's commonest label fills its last blocks, and no tile pairs two of those. Of lists with
     the same members only the rarest is kept.
     """
     postings = labelled.select("*", _prefix(nearness))
-    lists = (
-        postings.groupBy("token", "label")
-        .agg(*exprs("count(*) AS n", "bit_xor(xxhash64(node)) AS members", "sum(place) AS depth"))
-        .groupBy("token")
-        .agg(
-            *exprs(
-                "max(struct(n, label)).label AS main_label",
-                f"ceil(max(n) / {nearness.block_rows:d}) AS main_blocks",
-                f"ceil((sum(n) - max(n)) / {nearness.block_rows:d}) AS open_blocks",
-                "bit_xor(members) AS members",
-                "sum(depth) AS depth",
-            )
-        )
-        .where("open_blocks > 0")
-    )
-    lists = keep(top_rows(lists, ["main_label", "members"], ["depth"], 1).drop("members", "depth"))
+    lists = keep(_unsettled_lists(postings))
+    crowded = lists.where(f"n_open > {nearness.block_rows**2}L / (n_open + n_main)")
+    if not crowded.isEmpty():
+        postings = _without_hopeless(postings, crowded, candidates, nearness, keep)
+        lists = _unsettled_lists(postings)
+    blocks = (f"ceil(n_{of} / {nearness.block_rows:d}) AS {of}_blocks" for of in ("main", "open"))
+    distinct = top_rows(lists, ["main_label", "members"], ["depth"], 1)
+    lists = keep(distinct.selectExpr("token", "main_label", *blocks))
     block = """if(label = main_label, open_blocks + pmod(xxhash64(node), main_blocks),
                   pmod(xxhash64(node), open_blocks))"""
     partner_blocks = "open_blocks + if(block < open_blocks, main_blocks, 0)"
@@ -214,7 +251,7 @@ def _remaining_links(
 
     # The partition counts are fixed, because a tile's work is not in proportion to its bytes.
     pairs = (
-        _unsettled_tiles(labelled, nearness, keep)
+        _unsettled_tiles(labelled, candidates, nearness, keep)
         .repartition(tasks, "token", "low", "high")
         .groupBy("token", "low", "high")
         .applyInArrow(count, "low bigint, high bigint, node bigint, partners array<bigint>")

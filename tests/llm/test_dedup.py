@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.llm import near_dedup
 from shelfwatch.llm.exact_dedup import drop_exact_copies, exact_copy_groups, split_by_filter
 from shelfwatch.llm.line_dedup import LineRule, drop_common_lines
 from shelfwatch.llm.minhash import COORDINATES, Nearness
@@ -68,6 +69,20 @@ def test_groups_equal_those_from_all_pairs(spark, near_copies, nearness):
     assert rows_of(found) == groups_by_hand(near_copies)
 
 
+def test_pages_that_share_only_a_template_are_not_compared(spark, monkeypatch):
+    find_tiles, tiled_nodes = near_dedup._unsettled_tiles, []
+
+    def counted(*arguments):
+        tiles = find_tiles(*arguments)
+        tiled_nodes.append(tiles.select("node").distinct().count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_unsettled_tiles", counted)
+    texts = [f"{prose(200)} own{n} {prose(40 + n % 30, n + 1)}" for n in range(600)]
+    found = near_duplicate_groups(texts_frame(spark, texts), Nearness(block_rows=16))
+    assert found.where("kept").count() == 600 and tiled_nodes[0] < 60
+
+
 def test_pairs_exactly_at_the_limit_are_linked_and_those_just_below_are_not(spark):
     def numbered(seed, count):
         return " ".join(f"w{seed}-{n}" for n in range(count))
