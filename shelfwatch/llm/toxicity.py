@@ -1,8 +1,8 @@
 """Toxicity of a text after its disguises are undone.
 
 Labelled documents give a lexicon of cues: words and word pieces that are far commoner in toxic
-texts than in clean ones. A restored text is scored by how many of its distinct words hold a cue,
-set against its length, since long texts meet some cues by chance.
+texts than in clean ones. A restored text is scored by how many of its distinct words are cues and
+how many hold one, set against its length, since long texts meet some cues by chance.
 """
 
 from collections.abc import Collection
@@ -19,6 +19,7 @@ from shelfwatch.llm.arrays import (
     SPACE,
     code_points,
     in_slices,
+    scramble,
     sigmoid,
     sorted_set,
     window_hashes,
@@ -28,6 +29,7 @@ from shelfwatch.llm.columns import packed, per_text, unpacked
 from shelfwatch.llm.deobfuscation import restored
 from shelfwatch.llm.training import labelled_sample
 from shelfwatch.operators.frames import union_all
+from shelfwatch.operators.ranking import top_rows
 from shelfwatch.operators.skew import spread
 from shelfwatch.sources.files import scratch
 
@@ -38,8 +40,8 @@ CUE_PRIOR = 3e-4
 CUE_LIFT = 250
 # A feature whose log-odds of being a cue are lower than this is forgotten.
 LEAST_LOG_ODDS = -4
-_MEASURES = "struct<n_words bigint, evidence double>"
-_PREDICTORS = ("1D", "log1p(evidence)", "ln((n_words + 1) / 100)")
+_MEASURES = "struct<n_words bigint, are_cues double, hold_cues double>"
+_PREDICTORS = ("1D", "log1p(are_cues)", "log1p(hold_cues)", "ln((n_words + 1) / 100)")
 # Strengths are whole numbers of this many units, so that their sum does not depend on its order.
 _STRENGTH_UNITS = 1 << 20
 _RIDGE = 0.1
@@ -55,7 +57,7 @@ class Lexicon:
     log_odds: np.ndarray
 
     def measure(self, plain: Column) -> Column:
-        """A restored text's `n_words` distinct words, and the `evidence` of the cues in them."""
+        """A restored text's `n_words` distinct words, and how many `are_cues` or `hold_cues`."""
 
         def apply(texts: pa.Array) -> pa.Array:
             return in_slices(self._measure, texts)
@@ -65,9 +67,9 @@ class Lexicon:
     def measure_example(self, plain: Column, vote: float) -> Column:
         """The same for a text that voted, as if it had not: that is how unseen texts will fare."""
 
-        def apply(text: bytes) -> tuple[int, float]:
+        def apply(text: bytes) -> tuple[int, float, float]:
             words = set(text.split())
-            return len(words), self._strengths(words, vote).sum() / _STRENGTH_UNITS
+            return len(words), *self._strengths(words, vote).sum(axis=1) / _STRENGTH_UNITS
 
         return per_text(apply, _MEASURES, plain)
 
@@ -78,12 +80,12 @@ class Lexicon:
         strengths = self._strengths(words.dictionary.cast(pa.binary()).to_numpy(False))
         numbered = worded[pc.list_parent_indices(split).to_numpy()] << 32 | words.indices.to_numpy()
         text, word = np.divmod(sorted_set(numbered), 1 << 32)
-        evidence = np.bincount(text, strengths[word], len(plain)) / _STRENGTH_UNITS
+        sums = (np.bincount(text, row[word], len(plain)) / _STRENGTH_UNITS for row in strengths)
         n_words = np.bincount(text, minlength=len(plain))
-        return pa.StructArray.from_arrays([n_words, evidence], ["n_words", "evidence"])
+        return pa.StructArray.from_arrays([n_words, *sums], ["n_words", "are_cues", "hold_cues"])
 
     def _strengths(self, words: Collection[bytes], own_vote: float = 0.0) -> np.ndarray:
-        """For each word, the greatest chance that one of its features is a cue."""
+        """Two rows: the chance that each word is a cue, and the greatest among all its features."""
         owners, features = _features(words)
         sieve = np.zeros(_SIEVE_MASK + 1, bool)
         sieve[self.cues & _SIEVE_MASK] = True
@@ -92,8 +94,10 @@ class Lexicon:
         found = self.cues[places] == features[possible]
         owners, places = owners[possible[found]], places[found]
         log_odds = self.log_odds[places] - own_vote * np.bincount(places)[places]
-        strengths = np.zeros(len(words))
-        np.maximum.at(strengths, owners, sigmoid(log_odds) * (log_odds >= LEAST_LOG_ODDS))
+        chances = sigmoid(log_odds) * (log_odds >= LEAST_LOG_ODDS)
+        strengths, whole = np.zeros((2, len(words))), possible[found] < len(words)
+        strengths[0, owners[whole]] = chances[whole]
+        np.maximum.at(strengths[1], owners, chances)
         return np.round(strengths * _STRENGTH_UNITS)
 
 
@@ -116,16 +120,19 @@ def fit_toxicity_model(
     """Learn from `text` and `label` (1 toxic, 0 clean). Other labels are ignored.
 
     Executors restore and count a sample of whole, distinct texts bounded by `rows_per_label` and
-    `bytes_per_label`; weights restore the true class shares. If there is only one class or no
-    cue, every text with letters scores the toxic share of the sample, or 0 if it is empty.
+    `bytes_per_label`; weights restore the true class shares. Near copies mostly count once, or
+    all their words would look like cues. If there is only one class or no cue, every text with
+    letters scores the toxic share of the sample, or 0 if it is empty.
     """
     with scratch(examples.sparkSession) as keep:
         binary = examples.where("label IN (0, 1)")
         sample = keep(labelled_sample(binary, rows_per_label, bytes_per_label, keep))
-        toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
+        plain = spread(sample).withColumn("text", restored(F.col("text"), character_model))
+        keyed = plain.withColumn("copy_key", per_text(_copy_key, "bigint", F.col("text")))
+        plain = spread(keep(top_rows(keyed, ["label", "copy_key"], ["draw"], 1)))
+        toxic_share = plain.agg(F.avg("label")).first()[0] or 0.0
         if toxic_share in (0, 1):
             return ToxicityModel(character_model, constant=toxic_share)
-        plain = keep(spread(sample).withColumn("text", restored(F.col("text"), character_model)))
         # Each distinct word of a text adds its label's vote to the log-odds of its features.
         votes = [log(lift / (1 + toxic_share * (CUE_LIFT - 1))) for lift in (1, CUE_LIFT)]
         lexicon = _count_votes(plain, votes)
@@ -159,7 +166,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _features(words: Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the words and each piece of one, the word's number and a hash."""
+    """For each of the words and then each piece of one, the word's number and a hash."""
     joined = b" ".join(words)
     points = code_points(f" {joined.decode()} ").astype(np.uint64)
     word_at = np.cumsum(points == SPACE, dtype=np.int32) - 1
@@ -172,6 +179,12 @@ def _features(words: Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
+def _copy_key(plain: bytes) -> int:
+    """The least hash of any five words in a row, on which near copies usually agree."""
+    words = word_hashes(plain)
+    return int(scramble(window_hashes(words, min(len(words), 5))).view(np.int64).min())
+
+
 def _count_votes(plain: DataFrame, votes: list[float]) -> Lexicon:
     """The features that count as cues, or would with one clean vote less."""
     features = per_text(lambda text: _features(set(text.split()))[1], "array<bigint>", plain.text)

@@ -16,7 +16,7 @@ from shelfwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from shelfwatch.llm.training import labelled_sample
 from shelfwatch.operators.frames import local_frame
 from shelfwatch.sources.files import materialize
-from tests.llm.corpus import duck, labelled_frame, prose, texts_frame, write_tables
+from tests.llm.corpus import duck, labelled_frame, prose, reworded, texts_frame, write_tables
 from tests.support import area_under_roc, rows_of
 
 # Mild insults, and disguises of them that are made up for the tests.
@@ -176,3 +176,12 @@ def test_disguised_insults_score_like_plain_ones(spark, insulting_examples, char
     texts = [f"{prose(60, 900)} {word}" for word in ["", *DISGUISES]]
     scores = rows_of(score_toxicity(texts_frame(spark, texts), model), "doc_id", "score")
     assert [score > 0.5 for _, score in scores] == [False] + [True] * len(DISGUISES)
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(
+    spark, insulting_examples, character_model
+):
+    harmless = prose(200, 901)
+    copies = labelled_frame(spark, [(f"idiot {reworded(harmless, 1, n)}", 1) for n in range(20)])
+    model = fit_toxicity_model(insulting_examples.union(copies), character_model)
+    assert score_toxicity(texts_frame(spark, [harmless]), model).first().score < 0.3
