@@ -55,16 +55,20 @@ def near_duplicate_groups(docs: DataFrame, nearness: Nearness = Nearness()) -> D
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, with its columns unchanged.
 
-    The smallest `doc_id` stays. Rows that tie on it are told apart by a hash of all their
-    columns, so of repeated rows one stays. Wordless rows are in no group and all stay.
+    The smallest `doc_id` stays. Rows that tie on it are told apart by hashes of their columns, so
+    of repeated rows one stays. Wordless rows are in no group and all stay.
     """
     with scratch(docs.sparkSession) as keep:
         rows = _grouped_rows(docs, nearness, keep).where("component IS NOT NULL")
-        members = materialize(rows.select("doc_key", "component").distinct())
-    marked = attach(packed(docs, doc_key()), members, ["doc_key"], "left")
-    order = [F.col("row.doc_id").asc_nulls_last(), F.xxhash64(F.col("row").cast("string"))]
-    firsts = top_rows(marked.where("component IS NOT NULL"), ["component"], order, 1)
-    return unpacked(marked.where("component IS NULL").unionByName(firsts))
+        members = keep(rows.groupBy("component", "doc_key").count())
+        order = [F.col("doc_key.doc_id").asc_nulls_last(), "doc_key.text_hash"]
+        firsts = keep(top_rows(members, ["component"], order, 1))
+        others = members.join(firsts.where("count = 1"), "doc_key", "anti")
+        set_aside = materialize(others.select("doc_key"))
+        repeated = materialize(firsts.where("count > 1").select("doc_key"))
+    keyed, row_hash = packed(docs, doc_key()), F.xxhash64(F.col("row").cast("string"))
+    once = top_rows(attach(keyed, repeated, ["doc_key"], "left_semi"), ["doc_key"], [row_hash], 1)
+    return unpacked(attach(keyed, set_aside, ["doc_key"], "left_anti").unionByName(once))
 
 
 def _grouped_rows(docs: DataFrame, nearness: Nearness, keep: Keep) -> DataFrame:
