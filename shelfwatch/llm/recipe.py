@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.columns import attach
 from shelfwatch.llm.tables import read_corpus_table
 from shelfwatch.operators.numbering import number_rows
+from shelfwatch.operators.skew import broadcast_if_small
 from shelfwatch.sources.files import materialize
 
 LEAST_QUALITY = 0.7
@@ -37,7 +37,7 @@ def training_examples(spark: SparkSession, data_dir: str, label: str) -> DataFra
     labels = read_corpus_table(spark, data_dir, "labels").where(~label_held_out())
     marks = materialize(labels.select("doc_id", F.col(label).alias("label")).dropna().distinct())
     texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return attach(texts, marks, ["doc_id"]).select("text", "label")
+    return texts.join(broadcast_if_small(marks), "doc_id").select("text", "label")
 
 
 def cycling_weights(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.columns import attach
@@ -51,10 +51,16 @@ def labelled_sample(
     """
     examples = examples.select("label", "text").where("label IS NOT NULL")
     sizes = keep(examples.groupBy("label").agg(F.count("*").alias("label_rows")))
+    smallest_class = sizes.agg(F.min("label_rows")).first()[0] or 1
+
+    def is_drawn(label_rows: Column | int) -> Column:
+        return F.col("draw") / _DRAWS * label_rows <= _OVERDRAW * rows_per_label
+
+    drawn = examples.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    # The first filter needs no label, so it thins the texts below any join that labels them.
     thinned = (
-        attach(examples, sizes, ["label"])
-        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        .where(F.col("draw") / _DRAWS * F.col("label_rows") <= _OVERDRAW * rows_per_label)
+        attach(drawn.where(is_drawn(smallest_class)), sizes, ["label"])
+        .where(is_drawn(F.col("label_rows")))
         .where(F.col("text").rlike(r"\S") & (F.octet_length("text") <= bytes_per_label))
         .dropDuplicates(["label", "draw"])
     )
