@@ -40,6 +40,11 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *results)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files of a written table are small enough to broadcast it."""
+    return estimated_bytes(table) <= SMALL_TABLE_BYTES
+
+
 def attach(
     rows: DataFrame,
     table: DataFrame,
@@ -48,7 +53,7 @@ def attach(
     spread_by: Sequence[str] = (INPUT_SPLIT,),
 ) -> DataFrame:
     """Join a written table: broadcast if its files are small, else with the hot keys salted."""
-    if estimated_bytes(table) <= SMALL_TABLE_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return lookup(rows, table, on, how, spread_by=spread_by)
 

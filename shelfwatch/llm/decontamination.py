@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.columns import attach, doc_key, packed, text_or_empty, unpacked
+from shelfwatch.llm.sieve import attach_sparse
 from shelfwatch.llm.simhash import HammingIndex, window_fingerprints
 from shelfwatch.operators.frames import exprs, union_all
 from shelfwatch.operators.skew import spread
@@ -89,7 +90,7 @@ def flag_contamination(
         .agg(*exprs("count(*) AS n_items", closest, "max(similarity) AS similarity"))
     )
     flagged = (
-        attach(packed(docs, doc_key()), leaks, ["doc_key"], "left")
+        attach_sparse(packed(docs, doc_key()), leaks, "doc_key", "left")
         .fillna(0, ["n_items", "similarity"])
         .withColumn("contaminated", F.col("n_items") > 0)
     )
@@ -101,7 +102,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `flag_contamination` finds clean, with their columns unchanged."""
     leaks = leaked_passages(docs, benchmark, search).select("doc_key")
-    return unpacked(attach(packed(docs, doc_key()), leaks, ["doc_key"], "left_anti"))
+    return unpacked(attach_sparse(packed(docs, doc_key()), leaks, "doc_key", "left_anti"))
 
 
 def _words() -> Column:

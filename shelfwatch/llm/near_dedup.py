@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.columns import attach, doc_key, packed, per_text, unpacked
 from shelfwatch.llm.minhash import Nearness, confirm_links, count_collisions
+from shelfwatch.llm.sieve import attach_sparse
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.frames import exprs
 from shelfwatch.operators.ranking import top_rows
@@ -67,8 +68,9 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
         set_aside = materialize(others.select("doc_key"))
         repeated = materialize(firsts.where("count > 1").select("doc_key"))
     keyed, row_hash = packed(docs, doc_key()), F.xxhash64(F.col("row").cast("string"))
-    once = top_rows(attach(keyed, repeated, ["doc_key"], "left_semi"), ["doc_key"], [row_hash], 1)
-    return unpacked(attach(keyed, set_aside, ["doc_key"], "left_anti").unionByName(once))
+    tied = attach_sparse(keyed, repeated, "doc_key", "left_semi")
+    single = attach_sparse(keyed, set_aside, "doc_key", "left_anti")
+    return unpacked(single.unionByName(top_rows(tied, ["doc_key"], [row_hash], 1)))
 
 
 def _grouped_rows(docs: DataFrame, nearness: Nearness, keep: Keep) -> DataFrame:
@@ -139,7 +141,8 @@ def _candidates(nodes: DataFrame, texts: DataFrame, nearness: Nearness, keep: Ke
         .agg(F.expr("max(centre).node AS leader"))
     )
     wanted = keep(leaders.join(nodes.select("node", "doc_key", "n_shingles"), "node"))
-    fetched = attach(texts, wanted, ["doc_key"]).dropDuplicates(["node"]).join(ranked, "node")
+    worded = attach_sparse(texts, wanted, "doc_key", keep=keep)
+    fetched = worded.dropDuplicates(["node"]).join(ranked, "node")
     shingles = per_text(nearness.shingles, "array<bigint>", F.col("text")).alias("shingles")
     return keep(fetched.select("node", "leader", "n_shingles", "tokens", shingles))
 
