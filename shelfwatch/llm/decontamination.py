@@ -37,13 +37,24 @@ class LeakSearch:
 
     A shingle weighs more the fewer items have it, so a shared question template proves little.
     Unchanged copies are always found; edited ones if a window stays within the index's radius. A
-    benchmark whose index exceeds `max_index_rows` is searched in several passes of that size.
+    benchmark whose index exceeds `max_index_rows` is searched in several passes of that size, and
+    one that would need over `max_passes` of them gets the compact layout. Neither changes a result.
     """
 
     shingle_words: int = 5
     least_similarity: float = 0.75
     index: HammingIndex = HammingIndex()
     max_index_rows: int = 2_000_000
+    max_passes: int = 5
+
+    def plan(self, fingerprints: int) -> tuple[HammingIndex, int]:
+        """The index for so many fingerprints, and how often it has the documents read."""
+
+        def passes(index: HammingIndex) -> int:
+            return fingerprints * index.rows_per_fingerprint // self.max_index_rows + 1
+
+        index = self.index if passes(self.index) <= self.max_passes else self.index.compact()
+        return index, passes(index)
 
 
 def leaked_passages(
@@ -172,8 +183,7 @@ def _candidate_passages(
     )
     texts = spread(docs.select("doc_id", "text")).select(doc_key(), _words()).select("*", _pairs())
     windows = _windows(texts.selectExpr("*", f"inline({_shapes(shapes)})"), widest)
-    index_rows = sum(window_counts.values()) * search.index.rows_per_fingerprint
-    passes = index_rows // search.max_index_rows + 1
+    index, passes = search.plan(sum(window_counts.values()))
 
     def search_pass(number: int) -> DataFrame:
         share = item_windows.where(f"pmod(xxhash64(item, offset), {passes}) = {number}")
@@ -181,7 +191,7 @@ def _candidate_passages(
         margin = f"int(item_words * {MARGIN}D)"
         first = f"greatest(start - offset - {margin}, 0) + 1"
         return (
-            search.index.neighbours(windows, share)
+            index.neighbours(windows, share)
             .join(places, ["width", "neighbour"])
             .selectExpr(
                 "doc_key",

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
+# A compact index has blocks of this width, or narrower ones if a probe would flip more bits.
+_COMPACT_BLOCK_BITS, _COMPACT_FLIPS = 16, 2
 
 
 def window_fingerprints(rows: DataFrame, widest: int) -> DataFrame:
@@ -71,11 +73,13 @@ class HammingIndex:
     Fingerprints within `radius` bits differ by at most `radius // blocks` bits in one of their
     `blocks`. The indexed side is filed under all such variants of each block, so looking up a
     fingerprint's own blocks finds every neighbour. Fewer blocks make a larger but more selective
-    index.
+    index. With `vary_probes` a fingerprint is filed under its own blocks only, and the probes look
+    up the variants. The neighbours depend on the radius alone.
     """
 
     radius: int = 11
     blocks: int = 6
+    vary_probes: bool = False
 
     def __post_init__(self):
         if not (2 <= self.blocks <= BITS and self.radius >= 0):
@@ -84,7 +88,12 @@ class HammingIndex:
     @property
     def rows_per_fingerprint(self) -> int:
         """How many index rows one fingerprint takes."""
-        return sum(len(self._flips(block)) for block in range(self.blocks))
+        return self.blocks * (1 if self.vary_probes else len(self._flips()))
+
+    def compact(self) -> "HammingIndex":
+        """The layout for very many fingerprints: few rows each, and more lookups per probe."""
+        blocks = max(self.radius // (_COMPACT_FLIPS + 1) + 1, BITS // _COMPACT_BLOCK_BITS)
+        return HammingIndex(self.radius, min(blocks, self.blocks), vary_probes=True)
 
     def neighbours(self, probes: DataFrame, indexed: DataFrame) -> DataFrame:
         """The `probes`, each with every `neighbour` of the same `width` in `indexed`.
@@ -92,36 +101,44 @@ class HammingIndex:
         Both sides have `width` and `fingerprint`. A pair comes once for each block that finds
         it. The index is broadcast, so the caller bounds `indexed` by `rows_per_fingerprint`.
         """
-        variants = (
-            F.transform(F.lit(self._flips(block)), lambda flip: flip.bitwiseXOR(self._key(block)))
-            for block in range(self.blocks)
-        )
         distinct = indexed.select("width", "fingerprint").distinct()
         # One array per key, which is scanned far faster than as many rows of a join.
         index = (
-            distinct.withColumn("key", F.explode(F.concat(*variants)))
+            self._keyed(distinct, varied=not self.vary_probes)
             .groupBy("key")
             .agg(F.collect_list("fingerprint").alias("filed"))
         )
-        keys = F.explode(F.array(*map(self._key, range(self.blocks))))
         return (
-            probes.withColumn("key", keys)
+            self._keyed(probes, varied=self.vary_probes)
             .join(F.broadcast(index), "key")
             .select(*probes.columns, F.explode("filed").alias("neighbour"))
             .where(f"bit_count(fingerprint ^ neighbour) <= {self.radius:d}")
         )
 
+    def _keyed(self, rows: DataFrame, varied: bool) -> DataFrame:
+        """A row with `key` for each block of a fingerprint, or for each variant of each block."""
+        keyed = rows.withColumn("key", F.explode(F.array(*map(self._key, range(self.blocks)))))
+        if not varied:
+            return keyed
+        flip = F.expr(f"explode(array({', '.join(f'{flip}L' for flip in self._flips())}))")
+        return keyed.withColumn("flip", flip).withColumn("key", F.expr("key ^ flip")).drop("flip")
+
+    @property
+    def _widest_block(self) -> int:
+        return -(-BITS // self.blocks)
+
     def _bits(self, block: int) -> range:
         return range(BITS * block // self.blocks, BITS * (block + 1) // self.blocks)
 
-    def _flips(self, block: int) -> list[int]:
-        places = range(len(self._bits(block)))
+    def _flips(self) -> list[int]:
+        """The masks for the widest block, which take a narrower one to unused keys at worst."""
+        places = range(self._widest_block)
         counts = range(self.radius // self.blocks + 1)
         return [sum(1 << bit for bit in bits) for n in counts for bits in combinations(places, n)]
 
     def _key(self, block: int) -> Column:
         """Window width, block number and block value, packed densely into one number."""
-        bits, value_bits = self._bits(block), -(-BITS // self.blocks)
+        bits, value_bits = self._bits(block), self._widest_block
         width_shift = value_bits + (self.blocks - 1).bit_length()
         value = f"(shiftrightunsigned(fingerprint, {bits.start}) & {(1 << len(bits)) - 1}L)"
         return F.expr(f"shiftleft(bigint(width), {width_shift}) | {block << value_bits}L | {value}")

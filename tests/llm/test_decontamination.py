@@ -39,7 +39,13 @@ def test_each_fingerprint_bit_is_the_majority_of_its_window(spark, widest):
     ]
 
 
-@pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(3, 4), HammingIndex(5, 2)])
+@pytest.mark.parametrize(
+    "index",
+    [
+        *(HammingIndex(), HammingIndex(3, 4), HammingIndex(5, 2)),
+        *(HammingIndex().compact(), HammingIndex(14, 8).compact()),
+    ],
+)
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(spark, index):
     chance = random.Random(0)
     stored = [chance.getrandbits(64) for _ in range(40)]
@@ -57,8 +63,14 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(spark, index
     }
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(max_index_rows=50_000)])
-def test_items_of_every_length_are_found_at_every_offset(spark, search):
+def test_a_large_benchmark_has_the_documents_read_only_a_few_times():
+    assert LeakSearch().plan(20_000) == (HammingIndex(), 1)
+    assert LeakSearch().plan(1_200_000) == (HammingIndex().compact(), 3)
+
+
+@pytest.mark.parametrize("max_index_rows", [2_000_000, 50_000, 2_000])
+def test_items_of_every_length_are_found_at_every_offset(spark, max_index_rows):
+    search = LeakSearch(max_index_rows=max_index_rows)
     lengths = [*range(1, 52), 300]
     items = [" ".join(f"q{length}w{n}" for n in range(length)) for length in lengths]
     places = [(item, offset) for item in range(len(items)) for offset in range(13)]
