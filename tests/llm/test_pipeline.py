@@ -1,5 +1,7 @@
 """Each stage removes the cases planted for it and nothing else."""
 
+import pytest
+
 import corpus_pipeline
 from shelfwatch.llm.tables import read_corpus_table
 from shelfwatch.sources.files import materialize
@@ -36,5 +38,14 @@ def test_awkward_rows_come_out_unchanged_and_once_per_epoch(spark, awkward_corpu
     assert {row[:-1] for row in mixed} <= set(awkward_documents())
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination"])
+def test_a_stage_keeps_the_same_rows_with_large_tables(spark, awkward_corpus, request, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = read_corpus_table(spark, awkward_corpus, "documents")
+    kept = rows_of(stage(spark, docs, awkward_corpus))
+    request.getfixturevalue("large_tables")
+    assert rows_of(stage(spark, docs, awkward_corpus)) == kept and len(kept) < docs.count()
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
