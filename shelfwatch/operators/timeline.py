@@ -125,6 +125,20 @@ class Timeline:
             .selectExpr(*kept, *merged)
         )
 
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows for several scans in a row, whose summaries then read that shuffle too.
+
+        Otherwise each summary computes the input again. No column or filter is pushed below
+        this point, so select what the scans need first.
+        """
+        sliced = self._sliced(rows)
+        if not self._most_cuts:
+            return sliced
+        # Spark shares a shuffle only among readers that ask it for the same rows and columns. This
+        # condition always holds, uses every column, and lets no other filter move past it.
+        barrier = "spark_partition_id() >= 0 OR hash(*) = 0"
+        return sliced.repartition(*self._key, "_slice", "_is_split").where(barrier)
+
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's number within its key, counting from 1."""
         counted = self.scan(rows, **{name: total_before("1")})

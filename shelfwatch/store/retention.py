@@ -20,7 +20,7 @@ def compact_history(status: DataFrame) -> DataFrame:
     timeline = by_arrival(status)
     state = f"struct({', '.join(STATE_FIELDS)})"
     linked = timeline.scan(
-        status,
+        timeline.shuffled(status.drop("run_id")),
         before=previous(f"struct(status_id, {state} AS state)"),
         next_id=following("status_id"),
         row_no=total_before("1"),

@@ -68,6 +68,24 @@ def test_timeline_carries_values_over_slices_that_a_filter_emptied(events):
     assert rows_of(numbered, "id", "number") == rows_of(plain)
 
 
+def test_scans_of_shuffled_rows_read_their_input_once(spark, events, without_broadcast):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    timeline = Timeline(events, ["key"], ["id"])
+    rows = timeline.shuffled(events.mapInArrow(counted, events.schema))
+    rises = timeline.scan(rows, before=scans.previous("value")).where("value > before")
+    by_id = "OVER (PARTITION BY key ORDER BY id)"
+    plain = events.selectExpr("*", f"lag(value) {by_id} AS before").where("value > before")
+    expected = rows_of(plain.selectExpr("id", f"row_number() {by_id}"))
+    assert rows_of(timeline.numbered(rises, "number"), "id", "number") == expected
+    assert seen.value == events.count()
+
+
 def test_timeline_spreads_a_hot_key(spark, events):
     with settings(spark, MANY_TASKS):
         timeline = Timeline(events, ["key"], ["time", "id"])
