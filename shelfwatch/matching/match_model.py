@@ -4,11 +4,14 @@ Nobody has labelled pairs, but product families prove some to be one product thr
 addresses, ids and earlier names. The model learns from those what a true match looks like in
 names, variants and prices, and so finds the ones that no exact link connects.
 
-Every listing is filed in blocks: under its URLs and, within its brand, under its id, its name and
-its rarest name trigrams. Blocks are sorted by name and each listing meets the next few, so a small
-block is compared in full, a large one forms a chain, and pairs grow with the catalogue.
+An exact similarity join gives all pairs of a brand's listings with alike names, under every brand
+and name that a listing has had. Those that are worded further apart meet in blocks: under their
+URLs and, within a brand, under their id and their rarest name trigrams. Every block is compared in
+full, a large one in several tasks.
 """
 
+from fractions import Fraction
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,11 +19,11 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import fold, trigrams
 from shelfwatch.matching.families import product_families
+from shelfwatch.matching.similar_names import similar_wordings
 from shelfwatch.models.linear import positive_probability
 from shelfwatch.operators.frames import exprs, local_frame, prefixed, union_all
-from shelfwatch.operators.numbering import number_rows
 from shelfwatch.operators.ranking import top_rows
-from shelfwatch.operators.skew import lookup
+from shelfwatch.operators.skew import block_join, lookup
 from shelfwatch.schemas import ITEM_KEY
 from shelfwatch.sources.files import Keep, materialize, scratch
 from shelfwatch.sources.tables import StoreTables
@@ -44,8 +47,10 @@ FEATURES = {
 }
 
 
-def match_listings(store: StoreTables, rare_grams: int = 4, neighbours: int = 5) -> DataFrame:
-    """Score each listing against its next `neighbours` in each of its blocks.
+def match_listings(
+    store: StoreTables, rare_grams: int = 4, *, min_similarity: Fraction = Fraction(2, 5)
+) -> DataFrame:
+    """Score all pairs of a brand whose names reach `min_similarity`, and all that share a block.
 
     `linked` tells whether exact links already connect a pair, and `held_out` marks the fifth of
     the families that the model did not learn from. `match_probability` weighs linked and
@@ -54,7 +59,10 @@ def match_listings(store: StoreTables, rare_grams: int = 4, neighbours: int = 5)
     with scratch(store.items.sparkSession) as keep:
         listings = keep(_listings(store))
         blocks = _blocks(listings, store.items, rare_grams, keep)
-        pairs = materialize(_described(_neighbours(blocks, neighbours, keep), listings))
+        wordings = store.items.select(*ITEM_KEY, "brand", "name").distinct()
+        alike = similar_wordings(wordings, min_similarity).drop("similarity")
+        candidates = union_all([alike, _block_pairs(keep(blocks), keep)]).distinct()
+        pairs = materialize(_described(candidates, listings))
     training = pairs.where("NOT held_out AND name_similarity < 1")
     sizes = dict(training.groupBy("linked").count().collect())
     weight = F.when(F.col("linked"), 1 / sizes.get(True, 1)).otherwise(1 / sizes.get(False, 1))
@@ -94,24 +102,21 @@ def _blocks(listings: DataFrame, items: DataFrame, rare_grams: int, keep: Keep)
         "'gram', brand, gram": top_rows(shared, ITEM_KEY, ["names", "gram"], rare_grams),
         "'url', url": lookup(urls, listings.drop("url"), ITEM_KEY, spread_by=["url"]),
         "'id', brand, item_id": listings.where("item_id != ''"),
-        "'name', brand, name": listings.where("name != ''"),
+        # The similarity join pairs equal names too, unless they are too short for a trigram.
+        "'name', brand, name": listings.where("length(name) IN (1, 2)"),
     }
     return union_all(
-        rows.selectExpr(f"array({key}) AS block", "name", *ITEM_KEY) for key, rows in filed.items()
+        rows.selectExpr(f"array({key}) AS block", *ITEM_KEY) for key, rows in filed.items()
     )
 
 
-def _neighbours(blocks: DataFrame, count: int, keep: Keep) -> DataFrame:
-    """The distinct pairs of items that are at most `count` places apart in a block."""
-    placed, _ = number_rows(keep(blocks), ["block", "name", *ITEM_KEY], "place", keep=keep)
-    item = f"struct({', '.join(ITEM_KEY)})"
-    ahead = f"explode(sequence(place + 1, place + {count:d})) AS place"
+def _block_pairs(blocks: DataFrame, keep: Keep) -> DataFrame:
+    """Every pair of items, the lesser first, once for each block that they share."""
+    members = blocks.select("block", F.struct(*ITEM_KEY).alias("item"))
     return (
-        placed.selectExpr("block", f"{item} AS one", ahead)
-        .join(placed.selectExpr("block", f"{item} AS other", "place"), ["block", "place"])
-        .selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
-        .distinct()
-        .select("low.*", "high.*")
+        block_join(members, prefixed(members, "other_", ["block"]), ["block"], keep=keep)
+        .where("item < other_item")
+        .select("item.*", "other_item.*")
         .toDF(*ITEM_KEY, *_OTHER_KEY)
     )
 

@@ -19,9 +19,13 @@ from shelfwatch.store.views import canonical_items
 
 def similar_item_names(items: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """All pairs of a brand's items whose names' trigram similarity reaches `threshold`."""
+    return similar_wordings(canonical_items(items), threshold)
+
+
+def similar_wordings(wordings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The same where an item may have several brands and names: a row for each alike pair."""
     members = materialize(
-        canonical_items(items)
-        .select(
+        wordings.select(
             F.expr("struct(platform_id, item_id) AS item"),
             fold("brand").alias("brand"),
             F.sort_array(trigrams(fold("name"))).alias("grams"),
@@ -41,7 +45,7 @@ def similar_item_names(items: DataFrame, threshold: Fraction = Fraction(7, 10))
             prefixed(named, "other_"),
             ["other_name_key"],
         )
-        .where("name_key != other_name_key OR item < other_item")
+        .where("if(name_key = other_name_key, item < other_item, item != other_item)")
         .selectExpr("least(item, other_item) low", "greatest(item, other_item) high", "similarity")
         .selectExpr(
             "low.*", "high.platform_id AS other_platform_id", "high.item_id AS other_item_id",

@@ -91,10 +91,30 @@ def test_match_model_scores_namesakes_and_rewordings_on_their_real_variants(spar
     assert rows_of(pairs, *columns) == [("1", "2", 1, 0, 1), ("1", "3", 0, 0, 0)]
 
 
-def test_a_large_block_of_listings_forms_a_chain(spark):
-    pairs = match_listings(small_store(spark, items=[{"item_id": str(n)} for n in range(300)]))
-    scored = rows_of(pairs, "item_id", "other_item_id")
-    assert len(scored) <= 5 * 300 and len({item for pair in scored for item in pair}) == 300
+def test_match_model_scores_every_pair_with_one_style_code(spark, sample_data):
+    data_dir = str(sample_data / "sf0.1")
+    products = {}
+    for platform_id, item_id, name, brand, *_ in fetch(data_dir, "FROM shop_items"):
+        if style := re.search(r"([a-z]{4,})[^a-z].*?([a-z][0-9]{4})", fold(name)):
+            products.setdefault((fold(brand), *style.groups()), set()).add((platform_id, item_id))
+    expected = {(*a, *b) for items in products.values() for a, b in combinations(sorted(items), 2)}
+    pairs = queries.item_match_model(spark, data_dir)
+    scored = rows_of(pairs, "platform_id", "item_id", "other_platform_id", "other_item_id")
+    assert expected and not expected - set(scored)
+
+
+def test_large_blocks_of_listings_are_compared_in_full(spark):
+    blocks = [
+        [{"item_id": f"a{n}", "name": "Coat"} for n in range(300)],
+        [{"item_id": f"b{n}", "name": "帯"} for n in range(20)],
+        [{"item_id": f"c{n}", "name": str(n), "url": "https://shop.example/c"} for n in range(20)],
+        [{"item_id": "d", "name": str(n), "platform_id": n} for n in range(20, 40)],
+    ]
+    blocks = [[{"platform_id": 1, "url": "", **item} for item in block] for block in blocks]
+    keys = [sorted((item["platform_id"], item["item_id"]) for item in block) for block in blocks]
+    pairs = match_listings(small_store(spark, items=[item for block in blocks for item in block]))
+    scored = rows_of(pairs, "platform_id", "item_id", "other_platform_id", "other_item_id")
+    assert scored == sorted((*a, *b) for block in keys for a, b in combinations(block, 2))
 
 
 @pytest.mark.parametrize("long_list", [1, 6])
