@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents, in built-in Spark functions only.
 
-Windows about as long as the items slide over every document. Their SimHash fingerprints are looked
-up among those of the items, and each hit is verified by the exact weighted share of the item's
+Windows slide over every document, one word at a time. Their SimHash fingerprints are looked up
+among those of the items, and each hit is verified by the exact weighted share of the item's
 shingles that the passage holds. Documents are read once and are not shuffled.
 
 Words are runs of letters and digits, so case, punctuation and line breaks hide nothing. A window
@@ -20,11 +20,11 @@ from shelfwatch.operators.frames import exprs, union_all
 from shelfwatch.operators.skew import spread
 from shelfwatch.sources.files import Keep, materialize, scratch
 
-# Window (width, stride) in word pairs. An item takes the last shape for which it has at least
-# width + stride - 1 pairs and is indexed at every offset, so any copy of it holds a whole document
-# window that equals an indexed one. A copy of an item far above the widest window holds several.
-# The first shape is for the shortest items and takes single words.
-WINDOW_SHAPES = ((1, 1), (3, 1), (5, 1), (7, 2), (9, 4), (13, 4), (19, 6), (25, 8), (37, 12))
+# Window widths in word pairs, each with the fewest words of an item that takes it. The first is for
+# the shortest items and takes single words. An edit inside a quote costs about four of its 5-word
+# shingles or more, so a quote that keeps three quarters of them still has ten words in a row. Wider
+# windows would leave it to chance whether such a quote is found.
+WINDOW_WIDTHS = {1: 1, 3: 4, 5: 6, 7: 9, 9: 13}
 # A passage is verified with this share of the item's length on either side, for inserted words.
 MARGIN = 0.25
 # Shingle weights are whole numbers of this many units per nat, so that their sums are exact.
@@ -36,9 +36,10 @@ class LeakSearch:
     """What counts as a leak, and how it is searched for.
 
     A shingle weighs more the fewer items have it, so a shared question template proves little.
-    Unchanged copies are always found; edited ones if a window stays within the index's radius. A
-    benchmark whose index exceeds `max_index_rows` is searched in several passes of that size, and
-    one that would need over `max_passes` of them gets the compact layout. Neither changes a result.
+    A quote is always verified if it is whole or has one unchanged window, which is ten words at
+    most; any other if a window stays within the index's radius. A benchmark whose index exceeds
+    `max_index_rows` is searched in several passes of that size, and one that would need over
+    `max_passes` of them gets the compact layout. Neither changes a result.
     """
 
     shingle_words: int = 5
@@ -128,7 +129,8 @@ def _pairs() -> Column:
 
 def _windows(texts: DataFrame, widest: int) -> DataFrame:
     features = F.expr("if(width = 1, words, pairs)")
-    return window_fingerprints(texts.withColumn("features", features), widest)
+    at_every_word = texts.withColumns({"features": features, "stride": F.lit(1)})
+    return window_fingerprints(at_every_word, widest)
 
 
 def _shingles(words: str, shingle_words: int) -> Column:
@@ -139,14 +141,9 @@ def _shingles(words: str, shingle_words: int) -> Column:
     return F.expr(f"explode(array_distinct({hashes})) AS shingle")
 
 
-def _shapes(shapes) -> str:
-    structs = (f"named_struct('width', {width}, 'stride', {stride})" for width, stride in shapes)
-    return f"array({', '.join(structs)})"
-
-
 def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items with words, each with a number and the width of its windows."""
-    fitting = f"filter({_shapes(WINDOW_SHAPES)}, s -> s.width + s.stride <= size(words))"
+    fitting = (f"if(size(words) >= {least}, {width}, 1)" for width, least in WINDOW_WIDTHS.items())
     return (
         benchmark.select("item_id", _words())
         .distinct()
@@ -154,7 +151,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
             "*",
             "xxhash64(item_id, words) AS item",
             "size(words) AS item_words",
-            f"coalesce(array_max({fitting}).width, 1) AS width",
+            f"greatest({', '.join(fitting)}) AS width",
         )
         .where("item_words > 0")
     )
@@ -174,15 +171,15 @@ def _candidate_passages(
     """The item-sized `passage` around each window that is close to a window of an `item`."""
     by_width = items.groupBy("width").agg(F.expr("sum(item_words - width + 1)"))
     window_counts = dict(by_width.collect())
-    shapes = [shape for shape in WINDOW_SHAPES if shape[0] in window_counts] or WINDOW_SHAPES[:1]
-    widest = shapes[-1][0]
+    widths = sorted(window_counts) or [1]
+    widest = widths[-1]
     item_windows = keep(
-        _windows(items.select("*", _pairs(), F.lit(1).alias("stride")), widest).selectExpr(
+        _windows(items.select("*", _pairs()), widest).selectExpr(
             "width", "fingerprint", "item", "item_words", "start AS offset"
         )
     )
     texts = spread(docs.select("doc_id", "text")).select(doc_key(), _words()).select("*", _pairs())
-    windows = _windows(texts.selectExpr("*", f"inline({_shapes(shapes)})"), widest)
+    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))), widest)
     index, passes = search.plan(sum(window_counts.values()))
 
     def search_pass(number: int) -> DataFrame:
@@ -202,4 +199,5 @@ def _candidate_passages(
             )
         )
 
-    return union_all(map(search_pass, range(passes)))
+    # All windows of a quote lead to the same passage, which is verified once.
+    return union_all(map(search_pass, range(passes))).distinct()

@@ -96,6 +96,35 @@ def test_edited_copies_are_found_but_halves_and_templates_are_not(spark):
     assert all(doc_id == item_id and 0.85 < share < 1 for doc_id, item_id, share in found)
 
 
+def test_every_quote_just_above_the_least_similarity_is_found(spark):
+    # The items, and the damage done to their quotes, are made up for the test.
+    items = [[f"q{item}w{n}" for n in range(size)] for item, size in enumerate([*range(8, 70)] * 5)]
+
+    def shingles(words):
+        return {tuple(words[n : n + 5]) for n in range(len(words) - 4)}
+
+    def quotes(words):
+        spare = (len(words) - 4) // 4
+        yield from (words[spare:], words[:-spare], words[: -spare - 1])
+        for cost, edit in [(5, "changed"), (5, ""), (4, "added {}")]:
+            parts = spare // cost + 1
+            places = {len(words) * n // parts for n in range(1, parts)}
+            edited = (edit.format(word) if n in places else word for n, word in enumerate(words))
+            yield " ".join(edited).split()
+
+    quoted = [(item, quote) for item, words in enumerate(items) for quote in quotes(words)]
+    texts = [" ".join([prose(n % 13), *quote, prose(20)]) for n, (_, quote) in enumerate(quoted)]
+    expected = [
+        (n, item)
+        for n, (item, quote) in enumerate(quoted)
+        if len(shingles(quote) & shingles(items[item])) >= 0.75 * len(shingles(items[item]))
+    ]
+    benchmark = benchmark_frame(spark, map(" ".join, items))
+    leaks = leaked_passages(texts_frame(spark, texts), benchmark)
+    found = rows_of(leaks, "doc_key.doc_id", "item_id")
+    assert found == expected
+
+
 def test_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_corpus):
     quoting = "SELECT doc_id FROM documents d SEMI JOIN benchmark b ON contains(d.text, b.text)"
     flagged = queries.benchmark_leaks(spark, sample_corpus).where("contaminated")
