@@ -50,18 +50,25 @@ def labelled_sample(
     sampling. Rows with a null label and texts of white space only are left out.
     """
     examples = examples.select("label", "text").where("label IS NOT NULL")
-    sizes = keep(examples.groupBy("label").agg(F.count("*").alias("label_rows")))
-    smallest_class = sizes.agg(F.min("label_rows")).first()[0] or 1
+    drawn = examples.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    usable = F.col("text").rlike(r"\S") & (F.octet_length("text") <= bytes_per_label)
+    # Copies share one draw, so the rate of thinning follows the distinct texts and not the rows.
+    sizes = keep(
+        drawn.groupBy("label").agg(
+            F.count("*").alias("label_rows"),
+            F.count_distinct(F.when(usable, F.col("draw"))).alias("label_texts"),
+        )
+    )
+    fewest_texts = sizes.where("label_texts > 0").agg(F.min("label_texts")).first()[0] or 1
 
-    def is_drawn(label_rows: Column | int) -> Column:
-        return F.col("draw") / _DRAWS * label_rows <= _OVERDRAW * rows_per_label
+    def is_drawn(label_texts: Column | int) -> Column:
+        return F.col("draw") / _DRAWS * label_texts <= _OVERDRAW * rows_per_label
 
-    drawn = examples.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
     # The first filter needs no label, so it thins the texts below any join that labels them.
     thinned = (
-        attach(drawn.where(is_drawn(smallest_class)), sizes, ["label"])
-        .where(is_drawn(F.col("label_rows")))
-        .where(F.col("text").rlike(r"\S") & (F.octet_length("text") <= bytes_per_label))
+        attach(drawn.where(is_drawn(fewest_texts)), sizes, ["label"])
+        .where(is_drawn(F.col("label_texts")) & usable)
+        .drop("label_texts")
         .dropDuplicates(["label", "draw"])
     )
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))

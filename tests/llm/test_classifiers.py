@@ -83,6 +83,18 @@ def test_the_sample_keeps_its_bounds_and_whole_distinct_texts(spark):
     assert 7000 < sum(len(text) for text, label in sample if label == 1) <= 10_000
 
 
+def test_copies_and_unusable_texts_do_not_shrink_the_sample(spark):
+    distinct = [(prose(10, n), n % 2) for n in range(400)]
+    padding = [distinct[0]] * 5000 + [(" " * n, 1) for n in range(1000)]
+    plain, padded = (
+        labelled_sample(labelled_frame(spark, rows), 40, 10_000, materialize)
+        for rows in (distinct, distinct + padding)
+    )
+    sample = rows_of(padded, "label", "text")
+    assert len(sample) == 80 and sample == rows_of(plain, "label", "text")
+    assert set(rows_of(padded, "label", "label_rows")) == {(0, 5200), (1, 1200)}
+
+
 def test_a_language_in_two_scripts_is_known_in_both_and_another_is_rejected(spark):
     scripts = [("aa", "ta ne ri so"), ("aa", "да не ри со"), ("bb", "qu ix wy zo")]
     examples = [(prose(40, n, s.split()), lang) for lang, s in scripts for n in range(20)]
