@@ -138,14 +138,16 @@ class Page:
                 break
         return scope
 
-    def class_selectors(self, scope: int = WHOLE_PAGE) -> set[tuple[str, str]]:
-        """Every pair of tag name and class token inside `scope`."""
-        return {
-            (name, token)
-            for name in self._by_name
-            for element in self.select(Tag(name), scope)
-            for token in self.classes(element)
-        }
+    def elements(self) -> Iterator[tuple[int, int, int, str, list[str]]]:
+        """Each element with its parent, the last position inside it, its name and its classes."""
+        for name, named in self._by_name.items():
+            for element in named:
+                last = self._end.get(element, len(self._texts))
+                yield element, self._parent[element], last, name, self.classes(element)
+
+    def texts(self) -> list[str]:
+        """The decoded text before each position, and the text that ends the page."""
+        return list(map(_decode, self._texts))
 
 
 class Text:
@@ -269,8 +271,18 @@ def read_layout(html: Column | str, layout: Layout) -> Column:
     return per_page(html, read, result)
 
 
+def page_parts(html: Column | str) -> Column:
+    """A struct of a page's `elements` and the `texts` between its tags."""
+    places = dict.fromkeys(["element", "parent", "last"], pa.int32())
+    element = pa.struct({**places, "tag": pa.string(), "classes": pa.list_(pa.string())})
+    result = pa.struct({"elements": pa.list_(element), "texts": pa.list_(pa.string())})
+    return per_page(html, lambda page: (list(page.elements()), page.texts()), result)
+
+
 def class_tokens(html: Column | str) -> Column:
     """The distinct class tokens of a page."""
-    return per_page(
-        html, lambda page: sorted({t for _, t in page.class_selectors()}), pa.list_(pa.string())
-    )
+
+    def read(page: Page) -> list[str]:
+        return sorted({token for *_, classes in page.elements() for token in classes})
+
+    return per_page(html, read, pa.list_(pa.string()))

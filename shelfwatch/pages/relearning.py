@@ -5,29 +5,21 @@ store. Where the usual element is missing, whichever element in its place shows
 probably the field's new home, and one that does so for many products is proposed as a rule.
 """
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import strip
 from shelfwatch.operators.frames import exprs, union_all
 from shelfwatch.operators.ranking import top_rows
-from shelfwatch.operators.skew import lookup, spread
-from shelfwatch.pages.markup import WHOLE_PAGE, Each, Fields, Page, Tag, per_page, selector
-from shelfwatch.pages.shops import BUILT_IN, Shop, Shops
-from shelfwatch.sources.files import materialize
+from shelfwatch.operators.skew import lookup
+from shelfwatch.pages.markup import Tag
+from shelfwatch.pages.shops import BUILT_IN, Shops
+from shelfwatch.pages.sightings import field_sightings
+from shelfwatch.sources.files import materialize, scratch
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.views import with_platform
-from shelfwatch.watching.lists import stored_product, watched_product
-
-# The module travels with its tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfwatch.watching.lists import stored_product
 
-_SIGHTING = pa.struct(dict.fromkeys("field old_selector tag css_class text".split(), pa.string()))
 _FIELD = ["platform", "field"]
 _VALUE = [*_FIELD, "product", "text"]
 
@@ -45,7 +37,8 @@ def propose_selectors(
     `pages` have the proposed element, and `agreeing_pages` show a known value in it, for
     `products` different products.
     """
-    sightings = materialize(union_all(_sightings(captures, shop, shops) for shop in shops))
+    with scratch(captures.sparkSession) as keep:
+        sightings = materialize(field_sightings(captures, shops, keep))
     read = sightings.where("tag IS NULL").select(*_VALUE, "run_id")
     stored = with_platform(store.items, store).select(
         "platform",
@@ -85,45 +78,3 @@ def with_proposals(shops: Shops, proposals: DataFrame) -> Shops:
         tag = Tag(proposal.tag, proposal.css_class)
         shops = shops.register(shops[proposal.platform].with_fallback(proposal.field, tag))
     return shops
-
-
-def _sightings(captures: DataFrame, shop: Shop, shops: Shops) -> DataFrame:
-    """Per page and field, the texts read today (with a null `tag`) or else by other selectors."""
-    layout = Fields(**shop.layout)
-    survey = per_page("html", lambda page: list(set(_survey(page, layout))), pa.list_(_SIGHTING))
-    return (
-        spread(captures.where((F.col("platform") == shop.name) & F.expr("html != ''")))
-        .select(
-            "capture_id", "run_id", "platform",
-            watched_product(shops).alias("product"),
-            survey.alias("sightings"),
-        )
-        .dropDuplicates(["capture_id"])
-        .selectExpr("* EXCEPT (sightings)", "inline(sightings)")
-    )
-
-
-def _survey(
-    page: Page, fields: Fields, scope: int = WHOLE_PAGE, prefix: str = ""
-) -> Iterator[tuple]:
-    values = fields.read(page, scope, [])
-    for name, rule in fields.rules.items():
-        field = prefix + name, selector(rule.path)
-        yield from ((*field, None, None, text) for text in _texts(values[name]))
-        if values[name] in (None, []) and values.get(rule.optional_beside) is None:
-            for other in page.class_selectors(scope):
-                missing = []
-                value = rule.or_else(Tag(*other)).read(page, scope, missing)
-                if not missing:
-                    yield from ((*field, *other, text) for text in _texts(value))
-        elif isinstance(rule, Each) and isinstance(rule.giving, Fields):
-            for element in rule.elements(page, scope):
-                yield from _survey(page, rule.giving, element, f"{prefix}{name}.")
-
-
-def _texts(value: str | list | dict | None) -> Iterator[str]:
-    if isinstance(value, str):
-        yield value
-    elif value:
-        for part in value.values() if isinstance(value, dict) else value:
-            yield from _texts(part)

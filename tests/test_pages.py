@@ -16,6 +16,8 @@ from shelfwatch.pages.quarantine import PageIntake
 from shelfwatch.pages.reading import read_pages
 from shelfwatch.pages.relearning import propose_selectors, with_proposals
 from shelfwatch.pages.shops import BUILT_IN, Runway
+from shelfwatch.pages.sightings import field_sightings
+from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import read_table
 from tests import by_hand
 from tests.sample_pages import runway_page, zozotown_page
@@ -173,6 +175,19 @@ def test_nested_fields_and_lists_are_relearned(spark):
     assert len(skus) == 3 * len(before) and set(skus.values()) == {2}
 
 
+def test_a_missing_field_is_tried_at_the_first_element_of_every_tag_and_class(spark):
+    html = """<p class="item_detail_brandname">Acme</p>
+        <h2 class="a b">Coat <i>&amp; belt</i></h2><h2 class="b c">Hat"""
+    sightings = field_sightings(capture_frame(spark, {"html": html}), BUILT_IN, materialize)
+    assert rows_of(sightings.where("field = 'brand'"), "tag", "text") == [(None, "Acme")]
+    assert rows_of(sightings.where("field = 'name'"), "tag", "css_class", "text") == [
+        ("h2", "a", "Coat & belt"),
+        ("h2", "b", "Coat & belt"),
+        ("h2", "c", "Hat"),
+        ("p", "item_detail_brandname", "Acme"),
+    ]
+
+
 def test_the_moved_heading_is_found_in_the_sample_pages(spark, sample_data):
     proposals = queries.selector_relearning(spark, str(sample_data / "sf0.01"))
     found = rows_of(proposals, "platform", "field", "tag", "css_class")
