@@ -7,7 +7,8 @@ names, variants and prices, and so finds the ones that no exact link connects.
 An exact similarity join gives all pairs of a brand's listings with alike names, under every brand
 and name that a listing has had. Those that are worded further apart meet in blocks: under their
 URLs and, within a brand, under their id and their rarest name trigrams. Every block is compared in
-full, a large one in several tasks.
+full, a large one in several tasks. Trigram blocks give most of the pairs, so these are compared
+where they meet and never shuffled.
 """
 
 from fractions import Fraction
@@ -58,11 +59,19 @@ def match_listings(
     """
     with scratch(store.items.sparkSession) as keep:
         listings = keep(_listings(store))
-        blocks = _blocks(listings, store.items, rare_grams, keep)
+        listings = keep(listings.join(_rarest_grams(listings, rare_grams, keep), ITEM_KEY, "left"))
+        blocks = keep(_blocks(listings, store.items))
         wordings = store.items.select(*ITEM_KEY, "brand", "name").distinct()
         alike = similar_wordings(wordings, min_similarity).drop("similarity")
-        candidates = union_all([alike, _block_pairs(keep(blocks), keep)]).distinct()
-        pairs = materialize(_described(candidates, listings))
+        outside_gram_blocks = (
+            union_all([alike, _block_pairs(blocks, keep)])
+            .distinct()
+            .join(listings, ITEM_KEY)
+            .join(prefixed(listings, "other_"), _OTHER_KEY)
+            .where("(brand = other_brand AND arrays_overlap(rarest, other_rarest)) IS NOT TRUE")
+        )
+        met = [_gram_pairs(listings, keep), outside_gram_blocks]
+        pairs = materialize(union_all(map(_described, met)))
     training = pairs.where("NOT held_out AND name_similarity < 1")
     sizes = dict(training.groupBy("linked").count().collect())
     weight = F.when(F.col("linked"), 1 / sizes.get(True, 1)).otherwise(1 / sizes.get(False, 1))
@@ -92,14 +101,30 @@ def _listings(store: StoreTables) -> DataFrame:
     return described.join(_assortments(store), ITEM_KEY, "left")
 
 
-def _blocks(listings: DataFrame, items: DataFrame, rare_grams: int, keep: Keep) -> DataFrame:
-    """One row for each listing and `block`. A gram counts if another name of the brand has it."""
+def _rarest_grams(listings: DataFrame, count: int, keep: Keep) -> DataFrame:
+    """Each listing's `rarest` grams. A gram counts if another name of the brand has it."""
     postings = listings.select(*ITEM_KEY, "brand", "name", F.explode("grams").alias("gram"))
     names = postings.groupBy("brand", "gram").agg(F.expr("count(DISTINCT name) AS names"))
     shared = lookup(postings, keep(names.where("names > 1")), ["brand", "gram"], spread_by=ITEM_KEY)
+    rarest = top_rows(shared, ITEM_KEY, ["names", "gram"], count)
+    return rarest.groupBy(*ITEM_KEY).agg(F.expr("collect_list(gram) AS rarest"))
+
+
+def _gram_pairs(listings: DataFrame, keep: Keep) -> DataFrame:
+    """A brand's listings side by side, once: under the least of the `rarest` grams they share."""
+    key = ["brand", "gram"]
+    members = listings.drop("name", "currency", "url").withColumn("gram", F.explode("rarest"))
+    return (
+        block_join(members, prefixed(members, "other_", key), key, keep=keep)
+        .where(F.struct(*ITEM_KEY) < F.struct(*_OTHER_KEY))
+        .where("gram = array_min(array_intersect(rarest, other_rarest))")
+    )
+
+
+def _blocks(listings: DataFrame, items: DataFrame) -> DataFrame:
+    """One row for each listing and `block` of one address, id or very short name."""
     urls = items.where("url != ''").select(*ITEM_KEY, "url").distinct()
     filed = {
-        "'gram', brand, gram": top_rows(shared, ITEM_KEY, ["names", "gram"], rare_grams),
         "'url', url": lookup(urls, listings.drop("url"), ITEM_KEY, spread_by=["url"]),
         "'id', brand, item_id": listings.where("item_id != ''"),
         # The similarity join pairs equal names too, unless they are too short for a trigram.
@@ -121,17 +146,13 @@ def _block_pairs(blocks: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
-def _described(pairs: DataFrame, listings: DataFrame) -> DataFrame:
-    return (
-        pairs.join(listings, ITEM_KEY)
-        .join(prefixed(listings, "other_"), _OTHER_KEY)
-        .selectExpr(
-            *ITEM_KEY,
-            *_OTHER_KEY,
-            *(f"{sql} AS {name}" for name, sql in FEATURES.items()),
-            "family = other_family AS linked",
-            "pmod(xxhash64(least(family, other_family)), 5) = 0 AS held_out",
-        )
+def _described(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(
+        *ITEM_KEY,
+        *_OTHER_KEY,
+        *(f"{sql} AS {name}" for name, sql in FEATURES.items()),
+        "family = other_family AS linked",
+        "pmod(xxhash64(least(family, other_family)), 5) = 0 AS held_out",
     )
 
 

@@ -2,7 +2,8 @@
 
 This is an exact similarity join by prefix and position filtering (Xiao, Wang, Lin and Yu,
 WWW 2008). With each name's grams ordered from rare to common, two similar names must share one
-of their first few, so names meet only through rare grams.
+of their first few, so names meet only through rare grams. In a large catalogue even those are
+shared by chance, so a bitmap of each name's grams rules out most pairs right where they meet.
 """
 
 from fractions import Fraction
@@ -16,6 +17,8 @@ from shelfwatch.operators.skew import block_join, lookup
 from shelfwatch.sources.files import materialize
 from shelfwatch.store.views import canonical_items
 
+_BITMAP = [f"bits_{word}" for word in range(4)]
+
 
 def similar_item_names(items: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """All pairs of a brand's items whose names' trigram similarity reaches `threshold`."""
@@ -54,11 +57,25 @@ def similar_wordings(wordings: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _similar_sets(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different gram sets, each once: `name_key`, `other_name_key`, `similarity`."""
+def _bitmaps(names: DataFrame) -> DataFrame:
+    """Each name's grams hashed to bits. `hidden` counts the grams whose bit was already set."""
+    bits = f"transform(grams, gram -> pmod(hash(gram), {64 * len(_BITMAP)}))"
+    words = (
+        f"aggregate(bits, 0L, (word, b) -> word | if(b div 64 = {n}, shiftleft(1L, b % 64), 0L))"
+        f" AS {name}"
+        for n, name in enumerate(_BITMAP)
+    )
+    return names.withColumn("bits", F.array_distinct(F.expr(bits))).selectExpr(
+        "name_key", "size(grams) - size(bits) AS hidden", *words
+    )
+
+
+def _candidates(names: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different gram sets that no bound on their shared grams rules out."""
     p, q = threshold.as_integer_ratio()
     key = ["brand", "gram"]
     postings = names.selectExpr("name_key", "brand", "size(grams) AS size", "explode(grams) gram")
+    bitmaps = _bitmaps(names).hint("merge")
     rarest_first = "row_number() OVER (PARTITION BY name_key ORDER BY count, gram)"
     # `rest` counts a name's grams from this one on, the most that it can still share.
     prefixes = materialize(
@@ -66,15 +83,23 @@ def _similar_sets(names: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("rest", F.expr(f"size + 1L - {rarest_first}"))
         .where(f"count > 1 AND rest * {q} >= size * {p}L")
         .select(*key, "name_key", "size", "rest")
+        .join(bitmaps, "name_key")
     )
     as_smaller = prefixes.where(f"rest * {p + q} >= size * {2 * p}L")
-    candidates = materialize(
+    common_bits = " + ".join(f"bit_count({word} & other_{word})" for word in _BITMAP)
+    most_shared = f"least(rest, other_rest, {common_bits} + least(hidden, other_hidden))"
+    return (
         block_join(prefixes, prefixed(as_smaller, "other_", key), key)
         .where("other_size < size OR other_size = size AND other_name_key < name_key")
-        .where(f"least(rest, other_rest) * {p + q} >= (size + other_size) * {p}L")
+        .where(f"{most_shared} * {p + q} >= (size + other_size) * {p}L")
         .select("name_key", "other_name_key")
         .distinct()
     )
+
+
+def _similar_sets(names: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of different gram sets, each once: `name_key`, `other_name_key`, `similarity`."""
+    candidates = materialize(_candidates(names, threshold))
     grams = names.select("name_key", "grams")
     one_side = lookup(candidates, grams, ["name_key"], spread_by=["other_name_key"])
     others = prefixed(grams, "other_")

@@ -40,6 +40,22 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stages_of(spark):
+    """Yield a list that afterwards holds Spark's figures on each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages.extend(s for s in map(figures.lastStageAttempt, known) if s.numCompleteTasks())
+
+
 def rows_of(frame, *columns):
     """The rows as sorted tuples."""
     return _in_order((frame.select(*columns) if columns else frame).collect())

@@ -7,10 +7,11 @@ from itertools import combinations
 
 import pytest
 
-from shelfwatch.matching import queries
+from shelfwatch.matching import queries, similar_names
 from shelfwatch.matching.match_model import match_listings
 from shelfwatch.matching.similar_names import similar_item_names
 from shelfwatch.plain_sql import plain_sql
+from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import read_table
 from shelfwatch.watching.affinity import co_watched_targets
 from tests.by_hand import fold
@@ -21,6 +22,7 @@ from tests.support import (
     fetch,
     rows_of,
     small_store,
+    stages_of,
 )
 
 
@@ -117,6 +119,46 @@ def test_large_blocks_of_listings_are_compared_in_full(spark):
     assert scored == sorted((*a, *b) for block in keys for a, b in combinations(block, 2))
 
 
+def made_up_names(count, length):
+    chance = random.Random(0)
+    names = ("".join(chance.choices("abcdefg", k=length)) for _ in range(count))
+    return [{"item_id": str(n), "name": name, "url": ""} for n, name in enumerate(names)]
+
+
+def test_names_that_share_a_gram_by_chance_are_not_written_out(spark, monkeypatch):
+    pair_counts = []
+
+    def counted(rows):
+        written = materialize(rows)
+        if "other_name_key" in written.columns:
+            pair_counts.append(written.count())
+        return written
+
+    monkeypatch.setattr(similar_names, "materialize", counted)
+    items, threshold = small_store(spark, items=made_up_names(400, 20)).items, Fraction(2, 5)
+    expected = similar_by_hand(items.collect(), threshold)
+    assert_same_rows(similar_item_names(items, threshold), expected)
+    assert max(pair_counts) < 400
+
+
+def test_no_pair_is_lost_among_names_with_more_grams_than_bits(spark):
+    items, threshold = small_store(spark, items=made_up_names(30, 500)).items, Fraction(3, 5)
+    expected = similar_by_hand(items.collect(), threshold)
+    assert 0 < len(expected) < 30 * 29 / 2
+    assert_same_rows(similar_item_names(items, threshold), expected)
+
+
+def test_pairs_of_a_gram_block_are_scored_once_and_never_shuffled(spark):
+    # Made-up names that have only the two grams of "coat" in common.
+    names = ("coat" + "".join(chr(0x4E00 + 8 * n + k) for k in range(8)) for n in range(300))
+    items = [{"item_id": f"{n:03}", "name": name, "url": ""} for n, name in enumerate(names)]
+    with stages_of(spark) as stages:
+        pairs = match_listings(small_store(spark, items=items))
+    expected = list(combinations((item["item_id"] for item in items), 2))
+    assert rows_of(pairs, "item_id", "other_item_id") == expected
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(expected) / 4
+
+
 @pytest.mark.parametrize("long_list", [1, 6])
 def test_co_watching_is_the_same_whichever_lists_count_as_long(spark, data_dir, long_list):
     found = co_watched_targets(read_table(spark, data_dir, "watch_lists"), long_list=long_list)
