@@ -1,8 +1,9 @@
-"""Where pages show each field, or might show it, found by joining rules to element rows.
+"""Where pages show each field, or might show it, found by joining rules to their elements.
 
 Python only takes the pages apart. A task is one rule in one `scope` element of a page. A list that
 is found leads to tasks for its entries, and a field that is missing to a `trial` of every tag and
-class in its scope. All shops go through one level of their layouts at a time.
+class in its scope. All shops go through one level of their layouts at a time. A task hands the
+`nodes` inside its scope on to the tasks that follow from it, so elements are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import local_frame, union_all
-from shelfwatch.operators.skew import spread
 from shelfwatch.pages.markup import WHOLE_PAGE, Each, Fields, Rule, page_parts, selector
 from shelfwatch.pages.shops import Shops
 from shelfwatch.sources.files import Keep
@@ -21,35 +21,44 @@ _PATH = "array<struct<name string, css_class string, whole_class boolean, direct
 _RULES = f"""platform string, depth int, owner string, rule string, optional_beside string,
     old_selector string, fields array<string>, is_field boolean, is_list boolean,
     paths array<{_PATH}>, entry {_PATH}"""
+_RULE = "struct(rule, optional_beside, old_selector, fields, is_field, is_list, paths, entry)"
 _TRIAL = "struct<field string, old_selector string, tag string, css_class string, scope int>"
 
 
 def field_sightings(captures: DataFrame, shops: Shops, keep: Keep) -> DataFrame:
     """Per page and field, the texts read today (with a null `tag`) or else by other selectors."""
     fetched = captures.where(F.col("platform").isin([shop.name for shop in shops]))
+    # Copies go first, because a page's html is much smaller than its parts.
     pages = keep(
-        spread(fetched.where("html != ''"))
+        fetched.where("html != ''")
+        .dropDuplicates(["platform", "capture_id"])
         .select(
             F.expr("struct(platform, capture_id) AS page"),
             "run_id",
             watched_product(shops).alias("product"),
             page_parts("html").alias("parts"),
         )
-        .dropDuplicates(["page"])
         .select("page", "run_id", "product", "parts.*")
     )
-    text = "array_join(slice(texts, found[0].element + 2, found[0].last - found[0].element), '')"
     return (
         _follow_layouts(pages, shops, keep)
+        .where("missing OR NOT is_list AND found IS NOT NULL")
+        .selectExpr(
+            "page", "trial", "fields", "missing",
+            "get(found, 0).element AS element", "get(found, 0).last AS last",
+        )
+        # One shuffle serves the window, the join and the removal of repeats.
+        .repartition("page")
         .withColumn("incomplete", F.expr("bool_or(missing) OVER (PARTITION BY page, trial)"))
-        .where("NOT is_list AND found IS NOT NULL AND (trial IS NULL OR NOT incomplete)")
+        .where("NOT missing AND (trial IS NULL OR NOT incomplete)")
         .join(pages.hint("merge"), "page")
         .selectExpr(
-            "page.*", "run_id", "product", "trial.old_selector", "trial.tag", "trial.css_class",
-            f"{text} AS text",
+            "page", "run_id", "product", "trial.old_selector", "trial.tag", "trial.css_class",
+            "array_join(slice(texts, element + 2, last - element), '') AS text",
             "explode(if(trial IS NULL, fields, array(trial.field))) AS field",
         )
         .distinct()
+        .selectExpr("page.*", "* EXCEPT (page)")
     )
 
 
@@ -80,23 +89,30 @@ def _rule_rows(
 def _follow_layouts(pages: DataFrame, shops: Shops, keep: Keep) -> DataFrame:
     """The tasks of all levels, each with what `_locate` finds."""
     rows = [(shop.name, *row) for shop in shops for row in _rule_rows(Fields(**shop.layout))]
-    rules = F.broadcast(local_frame(pages.sparkSession, rows, _RULES))
-    elements = pages.selectExpr("page AS node_page", "explode(elements) AS node").hint("merge")
+    rules = (
+        local_frame(pages.sparkSession, rows, _RULES)
+        .groupBy("platform", "owner")
+        .agg(F.expr(f"collect_list({_RULE}) AS rules"))
+    )
 
-    def tasks_in(scopes: DataFrame) -> DataFrame:
-        return scopes.select("*", "page.platform").join(rules, ["platform", "owner"])
+    def with_rules(scopes: DataFrame) -> DataFrame:
+        ruled = scopes.select("*", "page.platform").join(F.broadcast(rules), ["platform", "owner"])
+        return ruled.drop("platform", "owner")
 
     whole_page = f"""struct({WHOLE_PAGE} AS element, int(NULL) AS parent, size(texts) AS last,
         '' AS tag, cast(array() AS array<string>) AS classes) AS scope"""
     no_trial = f"cast(NULL AS {_TRIAL}) AS trial"
-    tasks, levels = tasks_in(pages.selectExpr("page", no_trial, "'' AS owner", whole_page)), []
+    all_nodes = "sort_array(elements) AS nodes"
+    entry = f"struct(e AS scope, filter(nodes, n -> {_inside('n', 'e')}) AS nodes)"
+    scopes = with_rules(pages.selectExpr("page", no_trial, "'' AS owner", whole_page, all_nodes))
+    levels = []
     # Trials run one level behind the field that they stand in for.
     for _ in range(max(depth for _, depth, *_ in rows) + 2):
-        levels.append(located := keep(_locate(tasks, elements)))
+        levels.append(located := keep(_locate(scopes)))
         entries = located.where("is_list").selectExpr(
-            "page", "trial", "rule AS owner", "explode(found) AS scope"
+            "page", "trial", "rule AS owner", f"inline(transform(found, e -> {entry}))"
         )
-        tasks = union_all([tasks_in(entries), _trials(located, elements).select(*tasks.columns)])
+        scopes = union_all([with_rules(entries), _trials(located)])
     return union_all(levels)
 
 
@@ -110,43 +126,51 @@ def _fits(node: str, step: str) -> str:
         array_contains({node}.classes, {step}.css_class)))"""
 
 
-def _locate(tasks: DataFrame, elements: DataFrame) -> DataFrame:
-    """Add the elements `found` by each task's first working path, or null if there is none.
+def _locate(scopes: DataFrame) -> DataFrame:
+    """A task for each of a scope's `rules`, with what its first working path has `found`, if any.
 
-    A rule is `excused` beside the sibling that makes it optional, and else may be `missing`.
+    A rule is `excused` beside the sibling that makes it optional, and else may be `missing`. Only
+    a `lost` field, which calls for trials, and the entries of a list keep their `nodes`.
     """
 
     def matches(step: str) -> str:
         placed = f"{_inside('n', 'here')} AND (NOT {step}.direct OR n.parent = here.element)"
-        return f"filter(nodes, n -> {placed} AND {_fits('n', step)})"
+        return f"filter(nodes, n -> {_fits('n', step)} AND {placed})"
 
-    wanted = f"exists(flatten(paths), step -> {_fits('node', 'step')})"
-    in_scope = F.expr(f"page = node_page AND {_inside('node', 'scope')} AND {wanted}")
-    ends = f"""transform(paths, path -> if(size(path) = 0, array(scope), aggregate(
+    ends = f"""transform(r.paths, path -> if(size(path) = 0, array(scope), aggregate(
         slice(path, 1, size(path) - 1), scope, (here, step) -> get({matches("step")}, 0),
         here -> if(here IS NULL, NULL, {matches("element_at(path, -1)")}))))"""
-    found = f"get(filter({ends}, e -> e IS NOT NULL AND (size(e) > 0 OR size(entry) > 0)), 0)"
-    has_value = "(found IS NOT NULL OR is_list AND size(entry) = 0)"
-    siblings = f"collect_list(if({has_value}, rule, NULL)) OVER (PARTITION BY page, trial, scope)"
+    found = f"get(filter({ends}, e -> e IS NOT NULL AND (size(e) > 0 OR size(r.entry) > 0)), 0)"
+    has_value = "t.found IS NOT NULL OR t.task.is_list AND size(t.task.entry) = 0"
+    in_entries = "n.element > get(found, 0).element AND n.element <= entries_end"
+    handed_on = f"CASE WHEN lost THEN nodes WHEN is_list THEN filter(nodes, n -> {in_entries}) END"
     return (
-        tasks.join(elements, in_scope, "left")
-        .groupBy(*tasks.columns)
-        .agg(F.expr("sort_array(collect_set(node)) AS nodes"))
-        .selectExpr("* EXCEPT (nodes)", f"{found} AS found")
-        .selectExpr("*", f"array_contains({siblings}, optional_beside) IS TRUE AS excused")
-        .selectExpr("*", f"NOT {has_value} AND NOT excused AS missing")
+        scopes.selectExpr("*", f"transform(rules, r -> struct(r AS task, {found} AS found)) tasks")
+        .selectExpr("*", f"filter(tasks, t -> {has_value}).task.rule AS valued")
+        # An outer explode, or Spark would search each scope a second time to filter on the size.
+        .selectExpr("page", "trial", "scope", "nodes", "valued", "inline_outer(tasks)")
+        .selectExpr("*", "task.*", "array_contains(valued, task.optional_beside) IS TRUE excused")
+        .selectExpr(
+            "*",
+            "NOT array_contains(valued, rule) AND NOT excused AS missing",
+            "trial IS NULL AND is_field AND found IS NULL AND NOT excused AS lost",
+            "array_max(found.last) AS entries_end",
+        )
+        .selectExpr(
+            "page", "trial", "scope", "task.*", "found", "missing", "lost", f"{handed_on} AS nodes"
+        )
     )
 
 
-def _trials(located: DataFrame, elements: DataFrame) -> DataFrame:
-    """For each field that was not found, a task for every tag and class token in its scope."""
-    lost = located.where("trial IS NULL AND is_field AND found IS NULL AND NOT excused")
+def _trials(located: DataFrame) -> DataFrame:
+    """For each field that was not found, its scope once for every tag and class token in it."""
+    classed = "transform(nodes, n -> transform(n.classes, c -> struct(n.tag tag, c css_class)))"
     trial = "struct(element_at(fields, -1), old_selector, tag, css_class, scope.element)"
     step = f"cast(array(struct(tag, css_class, false, false)) AS {_PATH})"
     return (
-        lost.join(elements, F.expr(f"page = node_page AND {_inside('node', 'scope')}"))
-        .select(*lost.columns, "node.tag", F.explode("node.classes").alias("css_class"))
-        .distinct()
+        located.where("lost")
+        .selectExpr("*", f"inline(array_distinct(flatten({classed})))")
         .withColumn("trial", F.expr(f"cast({trial} AS {_TRIAL})"))
         .withColumn("paths", F.expr(f"array(concat({step}, entry))"))
+        .selectExpr("page", "trial", "scope", "nodes", f"array({_RULE}) AS rules")
     )

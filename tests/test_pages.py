@@ -21,7 +21,7 @@ from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import read_table
 from tests import by_hand
 from tests.sample_pages import runway_page, zozotown_page
-from tests.support import assert_same_rows, at, capture_frame, rows_of, small_store
+from tests.support import assert_same_rows, at, capture_frame, rows_of, small_store, stages_of
 
 ONE_VARIANT = [("Red", [("M", "残り5点")])]
 
@@ -188,6 +188,16 @@ def test_a_missing_field_is_tried_at_the_first_element_of_every_tag_and_class(sp
     ]
 
 
+def test_the_elements_of_a_page_are_not_shuffled(spark):
+    html = runway_page(ONE_VARIANT).replace("item_detail_productname", "title")
+    padded = {"capture_id": 1, "html": html + '<b class="filler">x</b>' * 2000}
+    with stages_of(spark) as stages:
+        sightings = field_sightings(capture_frame(spark, padded, padded), BUILT_IN, materialize)
+        found = rows_of(sightings, "field", "css_class", "text")
+    assert found.count(("name", "filler", "x")) == 1
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 500
+
+
 def test_the_moved_heading_is_found_in_the_sample_pages(spark, sample_data):
     proposals = queries.selector_relearning(spark, str(sample_data / "sf0.01"))
     found = rows_of(proposals, "platform", "field", "tag", "css_class")
