@@ -106,12 +106,15 @@ def brand_sale_days(store: StoreTables, min_items: int = 3) -> DataFrame:
     """Days on which at least half of a brand's fetched products got cheaper."""
     cut = "if(current_price < price_before, 1 - current_price / price_before, NULL)"
     totals = exprs("sum(markdowns) AS markdowns", "sum(cuts) AS cuts")
-    return (
-        by_fetch_time(store.status)
-        .scan(store.status.where("current_price > 0"), price_before=previous("current_price"))
-        .groupBy("specs_id", F.expr("to_date(as_of) AS sale_day"))
+    timeline, priced = by_fetch_time(store.status), store.status.where("current_price > 0")
+    sku_days = (
+        timeline.scan(priced, price_before=previous("current_price"))
+        .groupBy(*timeline.slice_key, F.expr("to_date(as_of) AS sale_day"))
         .agg(*exprs(f"count({cut}) AS markdowns", f"sum({cut}) AS cuts"))
-        .join(sku_items(store), "specs_id")
+    )
+    described = timeline.dealt(sku_days, "specs_id").join(sku_items(store), "specs_id")
+    return (
+        timeline.dealt(described, "sale_day", *ITEM_KEY)
         .groupBy("brand", "sale_day", *ITEM_KEY)
         .agg(*totals)
         .groupBy("brand", "sale_day")

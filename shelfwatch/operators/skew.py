@@ -19,6 +19,8 @@ INPUT_SPLIT = "spark_partition_id()"
 
 SMALL_TABLE_BYTES = 8 << 20
 ONE_TASK_BYTES = 1 << 20
+# So many narrow rows, such as snapshots, take a task a few hundred MB to sort and aggregate.
+ROWS_PER_TASK = 500_000
 
 
 def partition_count(spark: SparkSession) -> int:
@@ -27,11 +29,21 @@ def partition_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def share_sample(rows: DataFrame) -> DataFrame:
+def task_count(spark: SparkSession, size: int) -> int | None:
+    """How many tasks `size` rows need, or None if they are few enough to leave that to Spark."""
+    needed = -(-size // ROWS_PER_TASK)
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(shuffle_partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, partition_count(spark))
+
+
+def share_sample(rows: DataFrame, size: int | None = None) -> DataFrame:
     """About `SAMPLES_PER_SHARE` rows per share. It steers the partitioning, never a result."""
-    shares = min(SHARES_PER_PARTITION * partition_count(rows.sparkSession), MAX_SHARES)
-    wanted = shares * SAMPLES_PER_SHARE
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    spark, size = rows.sparkSession, rows.count() if size is None else size
+    partitions = task_count(spark, size) or partition_count(spark)
+    wanted = min(SHARES_PER_PARTITION * partitions, MAX_SHARES) * SAMPLES_PER_SHARE
+    return rows.sample(fraction=wanted / max(size, wanted), seed=0)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

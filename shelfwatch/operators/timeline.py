@@ -4,18 +4,18 @@ A window partitioned by key puts all of a key's rows into one task. A `Timeline`
 each hot key into consecutive slices, at points taken from a sample, and runs the window per
 slice. What a slice needs from the others (the row before it, the total so far) comes from a
 one-row summary of each slice. The rows are shuffled once, as for a plain window, and the
-result is the same wherever the cuts fall.
+result is the same wherever the cuts fall. More rows make more tasks and slices, not larger ones.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import exprs
-from shelfwatch.operators.skew import SAMPLES_PER_SHARE, fits_one_task, share_sample
+from shelfwatch.operators.skew import SAMPLES_PER_SHARE, fits_one_task, share_sample, task_count
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -75,10 +75,12 @@ class Timeline:
     def __init__(self, sample_from: DataFrame, key: Sequence[str], order: Sequence[str]):
         self._key, self._order = list(key), list(order)
         self._position = f"struct({', '.join(order)})"
-        self._most_cuts = 0
+        self._most_cuts, self._tasks = 0, None
         if fits_one_task(sample_from):
             return
-        sample = share_sample(sample_from.select(*key, *order))
+        size = sample_from.count()
+        self._tasks = task_count(sample_from.sparkSession, size)
+        sample = share_sample(sample_from.select(*key, *order), size)
         nth = f"row_number() OVER ({_orderings(key, order)['forward']})"
         cuts = (
             sample.withColumn("_nth", F.expr(nth))
@@ -91,12 +93,29 @@ class Timeline:
         self._cuts = sample_from.sparkSession.createDataFrame(fixed, cuts.schema)
         self._most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0
 
+    @property
+    def slice_key(self) -> list[str]:
+        """The columns that name a slice. Grouping scanned rows by them needs no new shuffle."""
+        return [*self._key, "_slice", "_is_split"] if self._most_cuts else list(self._key)
+
+    def dealt(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Ahead of a join, window or grouping by `key`, give a long timeline's rows enough tasks.
+
+        No single value of `key` may hold a large share of the rows.
+        """
+        return rows.repartition(self._tasks, *key) if self._tasks else rows
+
+    def by_slice(self, rows: DataFrame, *more: Column | str) -> GroupedData:
+        """Group rows by slice and `more` columns, so that no task sorts all rows of a hot key."""
+        return self.dealt(self._sliced(rows), *self.slice_key).groupBy(*self.slice_key, *more)
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan.
 
         The result carries helper columns that let a further scan reuse its shuffle. Select the
         columns you need before changing the key or order of its rows.
         """
+        is_shuffled = "_slice" in rows.columns
         rows = self._sliced(rows)
         kept = rows.columns
         rows = rows.withColumns({f"_{name}": scan.value for name, scan in scans.items()})
@@ -119,6 +138,8 @@ class Timeline:
         )
         if not self._most_cuts:
             carried = carried.limit(0)
+        if not is_shuffled:
+            rows = self.dealt(rows, *self.slice_key)
         return (
             rows.selectExpr(*kept, *near)
             .join(F.broadcast(carried), [*self._key, "_slice"], "left")
@@ -133,11 +154,12 @@ class Timeline:
         """
         sliced = self._sliced(rows)
         if not self._most_cuts:
-            return sliced
+            return self.dealt(sliced, *self.slice_key)
         # Spark shares a shuffle only among readers that ask it for the same rows and columns. This
         # condition always holds, uses every column, and lets no other filter move past it.
         barrier = "spark_partition_id() >= 0 OR hash(*) = 0"
-        return sliced.repartition(*self._key, "_slice", "_is_split").where(barrier)
+        tasks = [self._tasks] if self._tasks else []
+        return sliced.repartition(*tasks, *self.slice_key).where(barrier)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's number within its key, counting from 1."""
