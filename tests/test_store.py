@@ -3,6 +3,7 @@
 import pytest
 
 from shelfwatch.schemas import STATE_FIELDS
+from shelfwatch.sources.files import materialize
 from shelfwatch.sources.sinks import BatchLog
 from shelfwatch.store.audit import audit
 from shelfwatch.store.current_state import CurrentState
@@ -20,6 +21,7 @@ from tests.support import (
     observation_frame,
     rows_of,
     small_store,
+    stages_of,
     status_frame,
     stopping_at,
 )
@@ -174,3 +176,17 @@ def test_archiving_survives_a_stop_between_its_writes_and_a_repeat(spark, tmp_pa
     tiers.split(tiers.live())
     assert rows_of(tiers.archive(), *status.columns) == rows_of(status)[:2]
     assert rows_of(tiers.live()) == rows_of(status)[2:]
+
+
+def test_a_load_does_not_send_the_catalogue_to_the_driver(spark, tmp_path):
+    small, ids = small_store(spark), spark.range(1, 60_001)
+    keys = ids.selectExpr("id AS specs_id", "md5(string(id)) AS item_id")
+    specs = materialize(keys.crossJoin(small.specs.drop(*keys.columns)))
+    items = materialize(keys.select("item_id").crossJoin(small.items.drop("item_id")))
+    seen = observation_frame(spark, {}).drop("obs_id", "item_id")
+    observations = materialize(keys.withColumnRenamed("specs_id", "obs_id").crossJoin(seen))
+    store = FolderStore(spark, str(tmp_path), small._replace(items=items, specs=specs))
+    with stages_of(spark) as stages:
+        loaded = load(store, observations)
+    assert loaded.count() == loaded.where("status_id = specs_id").count() == 60_000
+    assert sum(stage.resultSize() for stage in stages) < 1_000_000
