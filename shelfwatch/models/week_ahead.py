@@ -18,7 +18,7 @@ from shelfwatch.models.linear import fit_classifier, positive_probability, token
 from shelfwatch.operators.frames import exprs, overall_max
 from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import StoreTables
-from shelfwatch.store.views import last_fetched, sku_items
+from shelfwatch.store.views import by_fetch_time, last_fetched, sku_items
 
 # A SKU has a situation only if it was fetched within this many days before the look.
 FRESH_DAYS = 3
@@ -33,14 +33,25 @@ def situations(store: StoreTables, hold_out_hours: int = 168) -> DataFrame:
     cutoff = overall_max(store.status, "as_of") - hours(hold_out_hours)
     # All that follows the cutoff falls on day -1, which only the outcomes can see.
     days_back = F.expr("if(as_of > cutoff, -1, extract(DAY FROM cutoff - as_of)) AS days_back")
-    days = (
-        store.status.withColumns({"cutoff": cutoff, "discount": discount()})
-        .groupBy("specs_id", days_back)
+    timeline = by_fetch_time(store.status)
+    dated = store.status.withColumns({"cutoff": cutoff, "discount": discount()})
+    state = "current_price, discount, inventory, in_stock"
+    sliced_days = (
+        timeline.by_slice(dated.select("*", days_back), "days_back")
         .agg(
-            last_fetched("struct(current_price, discount, inventory, in_stock)").alias("close"),
+            last_fetched(f"struct(as_of, status_id, {state})").alias("close"),
             F.expr("bool_or(NOT in_stock) AS ran_out"),
             F.expr("min(current_price) FILTER (WHERE current_price > 0) AS low"),
         )
+        .select("specs_id", "days_back", "ran_out", "low", "close.*")
+    )
+    days = (
+        timeline.dealt(sliced_days, "specs_id")
+        .groupBy("specs_id", "days_back")
+        .agg(
+            last_fetched(f"struct({state})").alias("close"),
+            *exprs("bool_or(ran_out) AS ran_out", "min(low) AS low"),
+        )
         .select("*", "close.*")
     )
     in_time = "PARTITION BY specs_id ORDER BY days_back DESC"

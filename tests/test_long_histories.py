@@ -3,6 +3,7 @@
 import pytest
 
 from shelfwatch.analytics.sales import brand_sale_days
+from shelfwatch.models.week_ahead import situations
 from shelfwatch.operators import skew
 from tests.support import assert_same_rows, rows_of, small_store, stages_of
 
@@ -37,3 +38,7 @@ def assert_small_tasks_give_the_same_rows(job, store, monkeypatch):
 
 def test_sale_days(store, monkeypatch):
     assert_small_tasks_give_the_same_rows(brand_sale_days, store, monkeypatch)
+
+
+def test_week_ahead_situations(store, monkeypatch):
+    assert_small_tasks_give_the_same_rows(situations, store, monkeypatch)
