@@ -16,6 +16,7 @@ from shelfwatch.functions.text import fold
 from shelfwatch.functions.times import hours
 from shelfwatch.models.linear import fit_classifier, positive_probability, tokens
 from shelfwatch.operators.frames import exprs, overall_max
+from shelfwatch.operators.skew import fits_one_task, shuffled_unless_tiny
 from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.views import by_fetch_time, last_fetched, sku_items
@@ -84,10 +85,12 @@ def situations(store: StoreTables, hold_out_hours: int = 168) -> DataFrame:
         )
         .where(f"weeks_back >= 0 AND age < {FRESH_DAYS}")
     )
-    attributes = sku_items(store).select(
+    # After a broadcast, every task would hold the whole catalogue beside its share of the history.
+    is_tiny = fits_one_task(store.specs) and fits_one_task(store.items)
+    attributes = sku_items(store, may_broadcast=is_tiny).select(
         "specs_id", "platform_id", "size", fold("brand").alias("brand")
     )
-    return materialize(looks.join(attributes, "specs_id", "left"))
+    return materialize(looks.join(shuffled_unless_tiny(attributes), "specs_id", "left"))
 
 
 class WeekAheadModel(NamedTuple):

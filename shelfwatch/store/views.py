@@ -49,9 +49,10 @@ def with_platform_id(rows: DataFrame, store: StoreTables) -> DataFrame:
     return rows.join(broadcast_if_small(store.platforms), "platform")
 
 
-def sku_items(store: StoreTables) -> DataFrame:
+def sku_items(store: StoreTables, may_broadcast: bool = True) -> DataFrame:
     """One row per `specs_id` that has an item, with the item's attributes."""
-    return lookup(store.specs, canonical_items(store.items), ITEM_KEY, spread_by=["specs_id"])
+    items = canonical_items(store.items)
+    return lookup(store.specs, items, ITEM_KEY, spread_by=["specs_id"], may_broadcast=may_broadcast)
 
 
 def sku_catalog(store: StoreTables) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from shelfwatch.analytics.sales import brand_sale_days
 from shelfwatch.models.week_ahead import situations
 from shelfwatch.operators import skew
+from shelfwatch.sources.files import materialize
 from tests.support import assert_same_rows, rows_of, small_store, stages_of
 
 ROWS_PER_TASK = 1000
@@ -42,3 +43,14 @@ def test_sale_days(store, monkeypatch):
 
 def test_week_ahead_situations(store, monkeypatch):
     assert_small_tasks_give_the_same_rows(situations, store, monkeypatch)
+
+
+def test_week_ahead_situations_do_not_broadcast_the_catalogue(spark):
+    small = small_store(spark, status=[{"specs_id": 7}, {"specs_id": 70_000}])
+    keys = spark.range(1, 60_001).selectExpr("id AS specs_id", "md5(string(id)) AS item_id")
+    specs = materialize(keys.crossJoin(small.specs.drop(*keys.columns)))
+    items = materialize(keys.select("item_id").crossJoin(small.items.drop("item_id")))
+    with stages_of(spark) as stages:
+        looks = situations(small._replace(items=items, specs=specs), hold_out_hours=0)
+    assert rows_of(looks, "specs_id", "brand") == [(7, "acme"), (70_000, None)]
+    assert sum(stage.resultSize() for stage in stages) < 500_000
