@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch import schemas
 from shelfwatch.operators.frames import exprs
 from shelfwatch.operators.skew import INPUT_SPLIT, lookup
-from shelfwatch.pages.reading import ReadPages, read_pages
+from shelfwatch.pages.reading import read_pages
 from shelfwatch.pages.shops import BUILT_IN, Shops
 from shelfwatch.sources.files import materialize, scratch
 from shelfwatch.sources.sinks import BatchLog, RunTable, distinct_runs
@@ -31,7 +31,7 @@ class PageIntake:
     def take(self, captures: DataFrame, runs: DataFrame, shops: Shops = BUILT_IN) -> None:
         """Read whole runs of captures. A run that was read before has its rows replaced."""
         with scratch(self._spark) as keep:
-            read = ReadPages(keep(read_pages(captures, runs, shops).rows))
+            read = read_pages(captures, runs, shops).materialized(keep)
             run_ids = distinct_runs(read.rows)
             self.observations.replace(read.observations, run_ids)
             self.rejects.replace(read.rejects, run_ids)
@@ -52,7 +52,7 @@ class PageIntake:
                 "semi",
                 spread_by=[INPUT_SPLIT],
             )
-            read = ReadPages(keep(read_pages(refused, runs, shops).rows))
+            read = read_pages(refused, runs, shops).materialized(keep)
             unsaved = read.observations.join(self.recovered.read(), "capture_id", "anti")
             if not unsaved.isEmpty():
                 self.recovered.append(unsaved)

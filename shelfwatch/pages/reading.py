@@ -15,8 +15,11 @@ from shelfwatch.pages.markup import read_layout
 from shelfwatch.pages.shops import BUILT_IN, Shop, Shops
 from shelfwatch.pages.validation import interpret_variants, type_records
 from shelfwatch.schemas import RECORD_FIELDS
+from shelfwatch.sources.files import Keep
 
 PAGE_COLUMNS = ["capture_id", "run_id", "platform", "target"]
+HTML_BYTES_PER_BATCH = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def extract_pages(captures: DataFrame, shops: Shops = BUILT_IN) -> DataFrame:
@@ -65,12 +68,26 @@ def raw_variants(captures: DataFrame, shop: Shop) -> DataFrame:
 class ReadPages(NamedTuple):
     """The outcome of reading pages: one row per variant, and one for a page that has none.
 
-    Every row carries its page's `stage` and `error`. Materialise `rows` before using more
+    Every row carries its page's `stage` and `error`. Call `materialized` before using more
     than one of the views, or the pages are parsed again.
     """
 
     rows: DataFrame
 
+    def materialized(self, keep: Keep) -> "ReadPages":
+        """Parse the pages now, sending each Python worker only a few MB of html at a time.
+
+        Spark takes that limit from the session, so it is lowered for this one write.
+        """
+        spark = self.rows.sparkSession
+        usual = spark.conf.get(_BATCH_LIMIT)
+        limit = min(spark._jconf.arrowMaxBytesPerBatch(), HTML_BYTES_PER_BATCH)
+        spark.conf.set(_BATCH_LIMIT, limit)
+        try:
+            return ReadPages(keep(self.rows))
+        finally:
+            spark.conf.set(_BATCH_LIMIT, usual)
+
     @property
     def observations(self) -> DataFrame:
         """The typed records of the pages that passed."""

@@ -184,7 +184,7 @@ class Monitor:
             reduce(or_, ((run_id == run) & platform.isin(of) for run, of in platforms.items()))
         )
         if targets is None:
-            read = ReadPages(keep(read_pages(chosen, runs, self._shops).rows))
+            read = read_pages(chosen, runs, self._shops).materialized(keep)
             return read, read.rejects.limit(0)
         targets = keep(targets.select(*TARGET_KEY))
         if is_broadcastable(targets):
@@ -193,7 +193,7 @@ class Monitor:
             # Matched after parsing, so that a large watch list never makes the html shuffle.
             rows = read_pages(chosen, runs, self._shops).rows
             rows = lookup(rows, targets, TARGET_KEY, spread_by=["capture_id"], sample_from=chosen)
-        read = ReadPages(keep(rows))
+        read = ReadPages(rows).materialized(keep)
         due_in = [F.when(platform.isin(of), run).cast("bigint") for run, of in platforms.items()]
         key = ["run_id", *TARGET_KEY]
         missing = (

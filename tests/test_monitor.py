@@ -6,11 +6,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch import schemas
 from shelfwatch.operators.frames import empty_frame, local_frame
+from shelfwatch.pages import reading
+from shelfwatch.pages.markup import read_layout
 from shelfwatch.plans import queries
 from shelfwatch.plans.monitor import Monitor
+from shelfwatch.sources.files import materialize
 from shelfwatch.sources.sinks import RunTable
 from shelfwatch.sources.tables import read_run_inputs, read_store, read_table, stream_table
 from shelfwatch.store.folder import FolderStore
@@ -134,3 +138,26 @@ def test_from_an_empty_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown platform choice"):
         expand_watch_lists(watch_lists, "Runway")
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_pages_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    sent, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("binary")
+    def weigh(pages: pa.Array) -> pa.Array:
+        sent.add(pages.nbytes)
+        oversized.add(int(pages.nbytes > 5_000_000))
+        return pages
+
+    monkeypatch.setattr(
+        reading, "read_layout", lambda html, layout: read_layout(weigh(html.cast("binary")), layout)
+    )
+    captures = capture_frame(spark, *[{"html": runway_page([("Red", [("M", "残り2点")])])}] * 400)
+    captures = materialize(captures.withColumn("html", F.expr("html || repeat(' ', 100000)")))
+    watch_lists = local_frame(spark, [(1, 1, "runway", ["1"])], schemas.WATCH_LISTS)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    monitor = Monitor(FolderStore(spark, f"{tmp_path}/store"), str(tmp_path))
+    report = monitor.catch_up(watch_lists, captures, empty_frame(spark, schemas.RUNS))
+    assert rows_of(report) == [(100, 400, 0, 0, 1, 1, 400, 0, 0)]
+    assert sent.value > 40_000_000 and oversized.value == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == usual
