store_sql_history: pick out the listed SKUs and their snapshots once

Symptom: Looking up the history of a table of SKU ids computed that table three times, then shuffled every snapshot to keep a quarter of them.
Evidence: On 6.5 million snapshots the query read 74.6 million rows and shuffled 511 MB. Change detection ran for the hot-key count, the sample and the join, and the last join shuffled 179 MB of history.
Fix: history_of saves the listed SKUs once. If their ids are small enough to broadcast, it thins the history with them before anything samples or shuffles it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 914 s, shuffle 5.63 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 5.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5074 -> 3395 s, shuffle 38.36 -> 21.94 GB, spill 0.00 -> 0.00 GB, read 38.49 -> 31.28 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 1176 -> 1006 s, shuffle 3.59 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 5.40 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.frames import exprs, overall_max
-from shelfwatch.operators.skew import broadcast_if_small, gathered, lookup, split_large_keys
+from shelfwatch.operators.skew import (
+    broadcast_if_small,
+    gathered,
+    is_broadcastable,
+    lookup,
+    split_large_keys,
+)
 from shelfwatch.operators.timeline import Timeline
 from shelfwatch.schemas import ITEM_ATTRIBUTES, ITEM_KEY, SKU_KEY, SPEC_KEY, STATE_FIELDS
 from shelfwatch.sources.files import materialize
@@ -132,12 +138,19 @@ def full_status(store: StoreTables) -> DataFrame:
 
 
 def history_of(store: StoreTables, specs_ids: Collection[int] | DataFrame) -> DataFrame:
-    """`full_status` for a table of SKU ids, or for a short list, which is pushed into the scans."""
+    """`full_status` for a table of SKU ids, or for a short list, which is pushed into the scans.
+
+    The joins also read their input to find hot keys, so the listed SKUs are picked out once. Ids
+    that can be broadcast also thin the history first, and the rest of it is never shuffled.
+    """
     if isinstance(specs_ids, DataFrame):
         listed = specs_ids.select("specs_id").distinct()
-        return full_status(store._replace(specs=store.specs.join(listed, "specs_id", "semi")))
-    listed = F.col("specs_id").isin(*specs_ids)
-    specs, status = store.specs.where(listed), store.status.where(listed)
+        specs, status = materialize(store.specs.join(listed, "specs_id", "semi")), store.status
+        if is_broadcastable(known := specs.select("specs_id")):
+            status = materialize(status.join(known, "specs_id", "semi"))
+    else:
+        listed = F.col("specs_id").isin(*specs_ids)
+        specs, status = store.specs.where(listed), store.status.where(listed)
     return full_status(store._replace(specs=specs, status=status))
 
 

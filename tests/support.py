@@ -13,6 +13,7 @@ import pytest
 
 from shelfwatch import schemas
 from shelfwatch.operators.frames import local_frame
+from shelfwatch.sources.files import materialize
 from shelfwatch.sources.tables import TABLE_SCHEMAS, StoreTables
 
 START = dt.datetime(2025, 1, 6)
@@ -176,6 +177,22 @@ def small_store(spark, status=(), specs=({},), items=({},)):
     )
 
 
+def polled_store(spark, skus, runs):
+    """A store whose history is in files. Each run sees every SKU, at a price that keeps rising."""
+    status = spark.range(skus * runs).selectExpr(
+        "id + 1 AS status_id",
+        f"id % {skus} + 1 AS specs_id",
+        "double(NULL) AS original_price",
+        f"1000D + id div {skus} AS current_price",
+        "int(NULL) AS inventory",
+        "true AS in_stock",
+        f"timestampadd(HOUR, id div {skus}, TIMESTAMP_NTZ '{START}') AS as_of",
+        f"id div {skus} + 1 AS run_id",
+    )
+    specs = [{"size": str(number)} for number in range(skus)]
+    return small_store(spark, specs=specs)._replace(status=materialize(status))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

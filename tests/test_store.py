@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfwatch.operators.frames import local_frame
 from shelfwatch.schemas import STATE_FIELDS
 from shelfwatch.sources.files import materialize
 from shelfwatch.sources.sinks import BatchLog
@@ -16,10 +17,13 @@ from shelfwatch.store.retention import TieredHistory
 from shelfwatch.store.views import FULL_STATUS_COLUMNS, full_status, history_of, touched_history
 from tests.support import (
     DERBY_TYPES,
+    NO_BROADCAST,
     at,
     new_database_url,
     observation_frame,
+    polled_store,
     rows_of,
+    settings,
     small_store,
     stages_of,
     status_frame,
@@ -126,6 +130,38 @@ def test_history_of_listed_ids_repeats_nothing(spark):
     assert history_of(stored, []).isEmpty()
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_history_of_a_table_of_ids_with_nulls_and_repeats(spark, joins):
+    status = [{}, {"status_id": 1}, {"specs_id": 2}, {"specs_id": 3}, {"specs_id": None}]
+    specs = [{}, {"color": None}, {}, {"specs_id": 2}, {"specs_id": None}]
+    stored = small_store(spark, status, specs)
+    ids = local_frame(spark, [(1,), (1,), (2,), (9,), (None,)], "specs_id bigint")
+    with settings(spark, joins):
+        history = history_of(stored, ids).fillna("?", "color")
+        assert rows_of(history, "status_id", "color") == [(1, "Red")] * 2 + [(3, "?"), (3, "Red")]
+        nothing = history_of(stored, ids.limit(0))
+        assert (nothing.columns, nothing.count()) == (FULL_STATUS_COLUMNS, 0)
+
+
+def test_history_works_out_a_table_of_ids_once(spark, without_broadcast):
+    snapshots = polled_store(spark, skus=100, runs=200).status
+    ids = snapshots.groupBy("specs_id").count().where("count > 1")
+    with stages_of(spark) as stages:
+        assert history_of(small_store(spark, [{}, {}]), ids).count() == 2
+    assert sum(stage.inputRecords() for stage in stages) < 1.5 * snapshots.count()
+
+
+def test_history_of_a_few_ids_reads_the_others_once_and_never_shuffles_them(spark):
+    stored = polled_store(spark, skus=100, runs=200)
+    ids = local_frame(spark, [(7,), (8,)], "specs_id bigint")
+    # Enough for the ids, but not for the SKUs with their descriptions.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        with stages_of(spark) as stages:
+            assert len(history_of(stored, ids).collect()) == 400
+    assert sum(stage.inputRecords() for stage in stages) < 1.5 * stored.status.count()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 0.1 * stored.status.count()
+
+
 def test_no_touched_sku_gives_an_empty_history_with_all_columns(spark):
     history = touched_history(small_store(spark, [{}]), observation_frame(spark, {"size": "XL"}))
     assert (history.columns, history.count()) == (FULL_STATUS_COLUMNS, 0)
