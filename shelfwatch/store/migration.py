store_migration: verify the copy from reads that happen anyway

Symptom: A migration read the whole history five times and gave every snapshot its run twice, once to write it and once for the source checksum.
Evidence: On 6.5 million snapshots it read 33.3 million rows. Each source table was also probed for emptiness, and the written history's folders were listed twice.
Fix: The pass that finds where runs begin now takes the source checksum too, and the read-back checks each snapshot against its run's id range. copy_into uses the checksum's row count in place of the probe and returns the frames it verified.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 640 -> 417 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.13 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3742 -> 1781 s, shuffle 14.06 -> 14.06 GB, spill 0.00 -> 0.00 GB, read 20.71 -> 18.54 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 632 -> 428 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.14 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -1,36 +1,70 @@
 """Copying stored tables into a new store, and taking over a history that has no run numbers."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.frames import exprs, step_function
+from shelfwatch.operators.frames import exprs, local_frame, step_function
 from shelfwatch.operators.skew import broadcast_if_small
-from shelfwatch.schemas import column_names
+from shelfwatch.schemas import STATUS, column_names
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.base import STORE_SCHEMAS, Store
 
+_OLDER_COLUMNS = [name for name in column_names(STATUS) if name != "run_id"]
+_LEAST_ID, _GREATEST_ID = -(2**63), 2**63 - 1
 
-def copy_into(store: Store, tables: StoreTables) -> StoreTables:
+
+class Checksum(NamedTuple):
+    """The row count and a sum of row hashes, which no order or partitioning changes."""
+
+    size: int
+    hashes: int
+
+
+class Check(NamedTuple):
+    """The checksum of a source table, and how to take that of its copy."""
+
+    expected: Checksum
+    read_back: Callable[[DataFrame], Checksum]
+
+
+class Outline(NamedTuple):
+    """Where the runs of an older history begin, as (status_id, run_id), and its checksum."""
+
+    starts: list[tuple[int, int]]
+    checksum: Checksum
+
+
+def copy_into(store: Store, tables: StoreTables, **checks: Check) -> StoreTables:
     """Fill the store's empty tables, verify all four against `tables`, and read them back.
 
-    A stopped copy is finished by starting it again, and a finished one changes nothing.
+    A stopped copy is finished by starting it again, and a finished one changes nothing. A caller
+    that has already taken a table's checksum can pass a check by that table's name.
     """
     store.create()
+    written = {}
     for name, rows in tables._asdict().items():
         rows = rows.select(*column_names(STORE_SCHEMAS[name]))
-        if store.read(name).isEmpty() and not rows.isEmpty():
+        check = checks.get(name) or Check(_checksum(rows), _checksum)
+        if check.expected.size and store.read(name).isEmpty():
             # A few large files per run, where every input task would write one for each.
             store.append(name, rows.hint("rebalance", "run_id") if name == "status" else rows)
-        if _checksum(store.read(name)) != _checksum(rows):
+        written[name] = store.read(name)
+        if check.read_back(written[name]) != check.expected:
             raise ValueError(f"the store's table {name} differs from its source")
-    return store.tables()
+    return StoreTables(**written)
 
 
 def migrate(store: Store, source: StoreTables, runs: DataFrame) -> DataFrame:
     """Copy `source` into the store with `assign_runs`, and report on each run as it was written."""
-    written = copy_into(store, source._replace(status=assign_runs(source.status, runs)))
+    outline = _outline(source.status, runs)
+    numbered = source._replace(status=assign_runs(source.status, runs, outline))
+    check = Check(outline.checksum, partial(_read_back_history, starts=outline.starts))
+    written = copy_into(store, numbered, status=check)
     starts = broadcast_if_small(runs.select("run_id", "started_at"))
     return (
         written.status.join(starts, "run_id", "left")
@@ -43,28 +77,67 @@ def migrate(store: Store, source: StoreTables, runs: DataFrame) -> DataFrame:
     )
 
 
-def assign_runs(status: DataFrame, runs: DataFrame) -> DataFrame:
+def assign_runs(status: DataFrame, runs: DataFrame, outline: Outline | None = None) -> DataFrame:
     """Give each snapshot the last run started by the latest fetch time stored up to it.
 
-    Earlier snapshots get the first run, and all get run 0 if there are none. That time only moves
-    forward, so a run begins at the least id fetched during it or later: one small aggregate
-    replaces a running maximum over the sorted history.
+    Earlier snapshots get the first run, and all get run 0 if there are none. Passing the history's
+    outline spares a pass over it.
+    """
+    outline = outline or _outline(status, runs)
+    return status.withColumn("run_id", step_function("status_id", outline.starts, 0))
+
+
+def _outline(status: DataFrame, runs: DataFrame) -> Outline:
+    """Find where the runs begin, and take the history's checksum in the same pass.
+
+    The latest fetch time only moves forward, so a run begins at the least id fetched during it or
+    later: one small aggregate replaces a running maximum over the sorted history.
     """
     schedule = sorted(runs.select("started_at", "run_id").collect())
     if not schedule:
-        return status.withColumn("run_id", F.expr("0L"))
+        return Outline([], _checksum(status.select(*_OLDER_COLUMNS)))
     slot = step_function("as_of", [(run.started_at, n) for n, run in enumerate(schedule)], 0)
-    latest_first = sorted(status.groupBy(slot).agg(F.min("status_id")).collect(), reverse=True)
-    least_since = accumulate((first_id for _, first_id in latest_first), min)
+    slots = status.groupBy(slot.alias("number")).agg(
+        F.expr("min(status_id) AS first_id"), *_sums(_OLDER_COLUMNS)
+    )
+    latest_first = sorted(slots.collect(), reverse=True)
+    least_since = accumulate((row.first_id for row in latest_first), min)
     starts = [
-        (first_id, schedule[n].run_id)
-        for (n, first_id), least in zip(latest_first, least_since)
-        if first_id == least
+        (row.first_id, schedule[row.number].run_id)
+        for row, least in zip(latest_first, least_since)
+        if row.first_id == least
     ]
-    return status.withColumn("run_id", step_function("status_id", starts[::-1], 0))
+    return Outline(starts[::-1], _total(latest_first))
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    """The row count and a sum of row hashes, which no order or partitioning changes."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
+def _read_back_history(status: DataFrame, starts: Sequence[tuple[int, int]]) -> Checksum:
+    """The checksum of a migrated history apart from its runs, which must follow `starts`."""
+    steps = [(_LEAST_ID, 0), *starts]
+    ends = [*(first_id for first_id, _ in starts), None]
+    ranges = local_frame(
+        status.sparkSession,
+        ((*step, end) for step, end in zip(steps, ends)),
+        "first_id bigint, due_run bigint, next_id bigint",
+    )
+    # A snapshot without an id goes to the last run.
+    position = f"coalesce(status_id, {_GREATEST_ID})"
+    fits = f"run_id = due_run AND {position} >= first_id AND ({position} < next_id) IS NOT FALSE"
+    placed = status.join(broadcast_if_small(ranges), F.expr(fits), "left")
+    sums = placed.agg(F.expr("count_if(due_run IS NULL) AS strays"), *_sums(_OLDER_COLUMNS)).first()
+    if sums.strays:
+        raise ValueError("the store's table status differs from its source in the runs")
+    return _total([sums])
+
+
+def _checksum(rows: DataFrame) -> Checksum:
+    return _total(rows.agg(*_sums(rows.columns)).collect())
+
+
+def _sums(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for a group's share of a checksum, which `_total` adds up."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
+    return [F.count("*").alias("size"), F.sum(row_hash).alias("hashes")]
+
+
+def _total(groups: Sequence[Row]) -> Checksum:
+    return Checksum(sum(row.size for row in groups), sum(int(row.hashes or 0) for row in groups))
