run_rollback: compare only the runs around the withdrawn one

Symptom: Withdrawing one run replayed the whole history of every SKU in it twice, though only the alerts next to the removed snapshots can change.
Evidence: On 6.5 million snapshots it read 73.7 million rows and shuffled 309 MB. Each side of the comparison scanned the history three times and sent 1.5 million snapshots through the alert windows.
Fix: The pass that finds the touched SKUs also notes the runs around each one's gap. Those snapshots are read once from the written store and serve both sides. Null ids or runs, and repeated catalogue ids, still get the whole comparison.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 665 -> 506 s, shuffle 3.40 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 2.98 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2430 -> 1427 s, shuffle 20.73 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 31.94 -> 17.87 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 804 -> 443 s, shuffle 4.44 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 3.02 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,15 +1,17 @@
 """Withdrawing a badly extracted run after later ones were loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.alerts.detection import ALERT_COLUMNS, alerts_by_run
-from shelfwatch.operators.skew import INPUT_SPLIT, lookup
+from shelfwatch.operators.frames import exprs, union_all
+from shelfwatch.operators.skew import INPUT_SPLIT, gathered, lookup
 from shelfwatch.schemas import ITEM_KEY
 from shelfwatch.sources.files import materialize, scratch
 from shelfwatch.sources.tables import StoreTables
 from shelfwatch.store.base import Store
 from shelfwatch.store.migration import copy_into
+from shelfwatch.store.views import with_platform
 
 
 def withdraw_run(tables: StoreTables, run_id: int | None, into: Store) -> DataFrame:
@@ -20,11 +22,8 @@ def withdraw_run(tables: StoreTables, run_id: int | None, into: Store) -> DataFr
     if retracted, as it was. A run that is not there changes nothing.
     """
     withdrawn = F.col("run_id").eqNullSafe(run_id)
-    touched = materialize(
-        tables.status.groupBy("specs_id")
-        .agg(F.bool_or(withdrawn).alias("touched"), F.bool_and(withdrawn).alias("emptied"))
-        .where("touched")
-    )
+    removed = materialize(tables.status.where(withdrawn))
+    touched = materialize(_touched_skus(tables, withdrawn, removed))
     specs = tables.specs.join(touched, "specs_id", "left").fillna(False, "emptied")
     by_item = specs.groupBy(*ITEM_KEY).agg(F.bool_and("emptied").alias("emptied"))
     with scratch(into.spark) as keep:
@@ -35,18 +34,62 @@ def withdraw_run(tables: StoreTables, run_id: int | None, into: Store) -> DataFr
             status=tables.status.where(~withdrawn),
         )
         written = copy_into(into, remaining)
+    nearby = materialize(_nearby_snapshots(written.status, touched))
 
-    def alerts(store: StoreTables, name: str) -> DataFrame:
-        history = lookup(store.status, touched, ["specs_id"], "semi", spread_by=["status_id"])
+    def alerts(store: StoreTables, history: DataFrame, name: str) -> DataFrame:
         raised = alerts_by_run(store._replace(status=history))
         return raised.select("run_id", "specs_id", F.struct(*ALERT_COLUMNS).alias(name))
 
     action = """CASE WHEN after IS NULL THEN 'retracted' WHEN before IS NULL THEN 'raised'
                 ELSE 'corrected' END AS action"""
     return (
-        alerts(tables, "before")
-        .join(alerts(written, "after"), ["run_id", "specs_id"], "full")
+        alerts(tables, union_all([nearby, removed]), "before")
+        .join(alerts(written, nearby, "after"), ["run_id", "specs_id"], "full")
         .where("before IS DISTINCT FROM after")
         .selectExpr("run_id", action, "specs_id", "coalesce(after, before) AS alert")
         .select("run_id", "action", "specs_id", "alert.*")
     )
+
+
+def _touched_skus(tables: StoreTables, withdrawn: Column, removed: DataFrame) -> DataFrame:
+    """The SKUs that lose snapshots, each with the runs `first_run` to `last_run` around the gap.
+
+    An alert compares two neighbours, so only those between a SKU's last snapshot before the
+    removed ids and its first one after them can change. The range holds the runs of all these
+    snapshots, even if runs interleave. It does not apply to an `irregular` SKU: one that has
+    snapshots without an id or a run, or any SKU of a catalogue that repeats ids.
+    """
+    first_id, last_id = gathered(removed).agg(F.min("status_id"), F.max("status_id")).first()
+    status_id = F.col("status_id")
+    before = F.max_by("run_id", F.when(status_id < first_id, status_id))
+    after = F.min_by("run_id", F.when(status_id > last_id, status_id))
+    between = F.when(status_id.between(first_id, last_id), F.col("run_id"))
+    unplaced = F.expr("bool_or(status_id IS NULL OR run_id IS NULL)")
+    skus = tables.status.groupBy("specs_id").agg(
+        F.bool_or(withdrawn).alias("touched"),
+        F.bool_and(withdrawn).alias("emptied"),
+        F.least(before, F.min(between), after).alias("first_run"),
+        F.greatest(before, F.max(between), after).alias("last_run"),
+        (unplaced | F.lit(_repeats_ids(tables))).alias("irregular"),
+    )
+    return skus.where("touched").drop("touched")
+
+
+def _repeats_ids(tables: StoreTables) -> bool:
+    """Whether a repeated SKU or platform id describes some SKU more than once."""
+    entries = with_platform(tables.specs, tables).groupBy("specs_id").count()
+    return not entries.where("count > 1").isEmpty()
+
+
+def _nearby_snapshots(status: DataFrame, touched: DataFrame) -> DataFrame:
+    """Each touched SKU's snapshots in its range of runs, or all of them if it is irregular."""
+    widest = exprs("min(first_run)", "max(last_run)", "bool_or(irregular)")
+    first_run, last_run, any_irregular = gathered(touched).agg(*widest).first()
+    if not any_irregular:
+        # This reaches the scan, so the runs that no SKU needs are not read.
+        status = status.where(F.col("run_id").between(first_run, last_run))
+    return (
+        lookup(status, touched, ["specs_id"], spread_by=["status_id"])
+        .where("irregular OR run_id BETWEEN first_run AND last_run")
+        .select(*status.columns)
+    )

@@ -23,8 +23,10 @@ from tests.support import (
     duck,
     new_database_url,
     observation_frame,
+    polled_store,
     rows_of,
     small_store,
+    stages_of,
     status_frame,
     stopping_at,
 )
@@ -114,6 +116,58 @@ def test_a_withdrawn_run_takes_only_its_own_skus_and_items_along(spark, tmp_path
     assert list(map(rows_of, twice.tables())) == list(map(rows_of, once.tables()))
 
 
+def changed_alerts(spark, folder, histories, specs, run_id):
+    """Withdraw a run from (status_id, run_id, price) histories by SKU."""
+    status = [
+        {"specs_id": specs_id, "status_id": status_id, "run_id": run, "current_price": price}
+        for specs_id, history in histories.items()
+        for status_id, run, price in history
+    ]
+    changes = withdraw_run(small_store(spark, status, specs), run_id, FolderStore(spark, folder))
+    return changes.select("specs_id", "run_id", "action", "previous_price", "new_price")
+
+
+def test_a_rollback_finds_the_neighbours_of_a_run_however_runs_interleave(spark, tmp_path):
+    histories = {
+        1: [(1, 1, 10.0), (2, 9, 20.0), (20, 5, 30.0), (40, 2, 40.0), (41, 3, 50.0)],
+        2: [(3, 4, 10.0), (21, 5, 20.0), (42, 6, 30.0), (43, 7, 40.0), (44, 6, 50.0)],
+        3: [(4, 4, 10.0), (22, 5, 20.0), (23, 8, 20.0), (24, 5, 20.0), (45, 6, 20.0)],
+    }
+    assert rows_of(changed_alerts(spark, str(tmp_path), histories, [{}] * 3, 5)) == [
+        (1, 2, "corrected", 20.0, 40.0),
+        (1, 5, "retracted", 20.0, 30.0),
+        (2, 5, "retracted", 10.0, 20.0),
+        (3, 8, "raised", 10.0, 20.0),
+    ]
+
+
+def test_a_rollback_compares_whole_histories_where_keys_are_null_or_repeated(spark, tmp_path):
+    histories = {
+        1: [(1, 1, 10.0), (2, None, 20.0), (10, 4, 20.0), (20, 5, 20.0)],
+        2: [(None, 1, 10.0), (21, 5, 20.0)],
+        3: [(3, 1, 10.0), (4, 2, 20.0), (11, 4, 20.0), (22, 5, 20.0)],
+        None: [(12, 4, 10.0), (23, 5, 20.0)],
+    }
+    specs = [{}, {}, {}, {"specs_id": 3, "color": None}]
+    expected = [
+        (1, None, "raised", 10.0, 20.0),
+        (1, None, "retracted", 10.0, 20.0),
+        (2, 5, "retracted", 10.0, 20.0),
+        *[(3, 2, "corrected", 10.0, 20.0)] * 2,
+    ]
+    assert_same_rows(changed_alerts(spark, f"{tmp_path}/odd", histories, specs, 5), expected)
+    assert changed_alerts(spark, f"{tmp_path}/empty", {}, [], None).isEmpty()
+
+
+def test_a_rollback_replays_only_the_runs_around_the_withdrawn_one(spark, tmp_path):
+    stored = polled_store(spark, skus=100, runs=60)
+    with stages_of(spark) as stages:
+        changes = rows_of(withdraw_run(stored, 30, FolderStore(spark, str(tmp_path))))
+    assert [row[:2] for row in changes] == [(30, "retracted")] * 100 + [(31, "corrected")] * 100
+    assert sum(stage.inputRecords() for stage in stages) < 7 * stored.status.count()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * stored.status.count()
+
+
 def test_sql_sees_every_finished_load_and_no_other(spark, tmp_path):
     name, folder = f"store_{uuid.uuid4().hex}", f"{tmp_path}/a shop's store"
 
