store_migration: search a long schedule of runs in a loop

Symptom: Giving each snapshot its run cost several times as much as reading and shuffling it.
Evidence: With 158 runs, step_function nested one condition per run. The two stages that evaluate it took 42 of the tasks' 90 raw CPU seconds on 6.5 million snapshots.
Fix: Beyond 32 steps the same binary search is a short loop over an array, so the generated code no longer grows with the number of runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 640 -> 417 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.13 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3742 -> 1781 s, shuffle 14.06 -> 14.06 GB, spill 0.00 -> 0.00 GB, read 20.71 -> 18.54 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 632 -> 428 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.14 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The JVM does not compile a method of over 8 KB, which many nested conditions would generate.
+_MOST_NESTED_STEPS = 32
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the columns of a DDL schema."""
@@ -46,16 +49,28 @@ def step_function(
     It is a binary search, so a row takes few comparisons however many steps there are.
     """
 
+    def literal(value: int | dt.datetime) -> str:
+        return f"TIMESTAMP_NTZ '{value}'" if isinstance(value, dt.datetime) else f"{value:d}L"
+
     def search(rest: Sequence[tuple], lowest: int) -> str:
         if not rest:
-            return f"{lowest:d}L"
+            return literal(lowest)
         middle = len(rest) // 2
         start, value = rest[middle]
-        bound = f"TIMESTAMP_NTZ '{start}'" if isinstance(start, dt.datetime) else f"{start:d}L"
         below, above = search(rest[:middle], lowest), search(rest[middle + 1 :], value)
-        return f"if({column} < {bound}, {below}, {above})"
-
-    return F.expr(search(steps, before))
+        return f"if({column} < {literal(start)}, {below}, {above})"
+
+    if len(steps) <= _MOST_NESTED_STEPS:
+        return F.expr(search(steps, before))
+    # The same search as a loop, whose strides each halve the number of values still possible.
+    strides, possible = [], len(steps) + 1
+    while possible > 1:
+        strides.append(str(possible // 2))
+        possible -= possible // 2
+    starts, values = (", ".join(map(literal, side)) for side in zip(*steps))
+    advance = f"if({column} < get(array({starts}), _at + _stride - 1), _at, _at + _stride)"
+    reached = f"aggregate(array({', '.join(strides)}), 0, (_at, _stride) -> {advance})"
+    return F.expr(f"get(array({literal(before)}, {values}), {reached})")
 
 
 def prefixed(rows: DataFrame, prefix: str, unchanged: Iterable[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.frames import local_frame
+from shelfwatch.operators.frames import local_frame, step_function
 from shelfwatch.schemas import RUNS
 from shelfwatch.store.folder import FolderStore
 from shelfwatch.store.migration import migrate
@@ -60,3 +60,15 @@ def test_migrating_an_empty_history_again_writes_nothing(spark, tmp_path):
     assert migrate(store, source, runs).isEmpty()
     files = set(tmp_path.rglob("*"))
     assert migrate(store, source, runs).isEmpty() and set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("count", [0, 32, 33, 200])
+def test_many_runs_are_searched_like_few_without_a_condition_for_each(spark, count):
+    steps = [(n // 2 * 3, 1000 - n) for n in range(count)]
+    ids = [*range(-1, 2 * count), None]
+    run_id = step_function("id", steps, 7)
+    found = local_frame(spark, zip(ids), "id bigint").select("id", run_id)
+    assert dict(found.collect()) == {
+        n: [7, *(value for start, value in steps if n is None or start <= n)][-1] for n in ids
+    }
+    assert str(run_id).count("if(") <= 32
